@@ -31,9 +31,9 @@ def skip_nan(column: str) -> Column:
     return F.nanvl(column, F.lit(None).cast("double"))
 
 
-def nulls_last(*columns: str) -> list[Column]:
+def nulls_last(*columns: str) -> list[Column | str]:
     """Struct members that sort by ``columns`` ascending, with NaN above numbers and nulls last."""
-    return [part for column in columns for part in (F.col(column).isNull(), F.col(column))]
+    return [part for column in columns for part in (F.isnull(column), column)]
 
 
 def varies(column: str) -> Column:

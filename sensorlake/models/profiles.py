@@ -1,17 +1,14 @@
 """Types of stations by the shape of their PM2.5 day, such as rush-hour or evening peaks."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.models.kmeans import kmeans
 from sensorlake.operators.levels import PM25, pollutant_of
 from sensorlake.operators.ordering import distribution, median
 from sensorlake.reports.pollution import local_readings
 from sensorlake.sources.scratch import materialize
 
-HOURS = range(24)
-
 
 def daily_profiles(gold: DataFrame, sensors: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's ``profile``: its 24 medians by local hour, divided by their mean."""
@@ -22,44 +19,11 @@ def daily_profiles(gold: DataFrame, sensors: DataFrame, stations: DataFrame) ->
     return (
         medians.groupBy("location_id")
         .agg(by_hour.alias("medians"), F.avg("median").alias("mean"))
-        .where((F.size("medians") == len(HOURS)) & (F.col("mean") > 0))
+        .where((F.size("medians") == 24) & (F.col("mean") > 0))
         .select("location_id", F.transform("medians", lambda m: m / F.col("mean")).alias("profile"))
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
-    """Sort ``profiles`` into clusters by k-means, keeping the best of several ``starts``.
-
-    Clusters are numbered from 0 by their lowest ``location_id``. ``distance`` is Euclidean, from
-    the profile to the mean of its cluster.
-    """
-    profiles = materialize(profiles, "profiles")
-    if profiles.isEmpty():
-        return profiles.select(
-            "location_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance")
-        )
-
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    fits = (
-        KMeans(k=clusters, seed=seed, initSteps=3, maxIter=1_000, tol=1e-5).fit(points)
-        for seed in range(starts)
-    )
-    best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
-    assigned = best.transform(points).drop("features")
-
-    # One row per cluster.
-    centres = (
-        assigned.groupBy("prediction")
-        .agg(
-            F.min("location_id").alias("first"),
-            F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre"),
-        )
-        .collect()
-    )
-    centres.sort(key=lambda cluster: cluster.first)
-    labels = F.lit([cluster.prediction for cluster in centres])
-    cluster_id = (F.array_position(labels, F.col("prediction")) - 1).cast("int")
-    centre = F.lit([cluster.centre for cluster in centres])[cluster_id]
-    squares = F.zip_with("profile", centre, lambda own, mean: F.pow(own - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.select("location_id", cluster_id.alias("cluster_id"), distance.alias("distance"))
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """Each station's ``cluster_id`` by k-means, and its ``distance`` from the cluster's mean."""
+    return kmeans(materialize(profiles, "profiles"), "location_id", "profile", clusters)

@@ -55,7 +55,7 @@ def link_clusters(
         F.min("id").alias("cluster_id"), F.sum("points").alias("cluster_size")
     )
     # Stored, so that the join below may split a cluster that holds most of the cells.
-    labels = labelled.join(materialize(clusters, "clusters"), "component")
+    labels = labelled.select("cell", "component").join(materialize(clusters, "sites"), "component")
     located = points.withColumns(earth_centred()).select(
         point_id, F.when(has_position(), _cell(width)).alias("cell")
     )

@@ -18,19 +18,17 @@ def first_per_key(
 ) -> DataFrame:
     """Keep each key's row with the lowest ``order``, optionally counting the key's rows.
 
-    This is an aggregation, so it also works on streams.
+    Columns that ``order`` does not name break any remaining tie. This is an aggregation, so it
+    also works on streams.
     """
-    others = [name for name in rows.columns if name not in keys]
+    named = {part for part in order if isinstance(part, str)}
+    ranked = F.struct(*order, *(name for name in rows.columns if name not in {*keys, *named}))
     counts = [count_as] if count_as else []
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*others), F.struct(*order)).alias("first"),
-            *(F.count("*").alias(name) for name in counts),
-        )
-        .select(*keys, "first.*", *counts)
-        .select(*rows.columns, *counts)
+    first = rows.groupBy(*keys).agg(
+        F.min(ranked).alias("_first"), *(F.count("*").alias(name) for name in counts)
     )
+    kept = (name if name in keys else F.col("_first")[name].alias(name) for name in rows.columns)
+    return first.select(*kept, *counts)
 
 
 def top_per_key(

@@ -20,7 +20,7 @@ LOOKBACK_DAYS = 7
 STATION_CAP = 1_000
 
 
-def lowest_measurement() -> list[Column]:
+def lowest_measurement() -> list[Column | str]:
     """The last tie-break between versions of a reading, which makes every choice repeatable."""
     return nulls_last("measurement_value", "latitude", "longitude")
 
