@@ -17,7 +17,7 @@ from sensorlake.operators.readings import LOOKBACK_DAYS, STATION_CAP
 from sensorlake.operators.stations import Search
 from sensorlake.plans import extract, gold, lake, publish, silver
 from sensorlake.queries.catalog import named_queries
-from sensorlake.session import create_session
+from sensorlake.session import create_session, tuned
 from sensorlake.sources.api import url_transport
 from sensorlake.sources.bronze import read_bronze
 from sensorlake.sources.gold import read_gold
@@ -204,7 +204,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 @_job("export", "gold output")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write all of Gold, newest first, with row numbers."""
+    """Write all of Gold to a new folder, newest first, with row numbers."""
     publish.export_newest_first(read_gold(spark, args.gold), args.output)
 
 
@@ -292,6 +292,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     job, _ = _JOBS[args.job]
-    stream = job(create_session(f"sensorlake {args.job}"), args)
-    if stream is not None:
-        stream.awaitTermination()
+    spark = create_session(f"sensorlake {args.job}")
+    with tuned(spark):
+        stream = job(spark, args)
+        if stream is not None:
+            stream.awaitTermination()

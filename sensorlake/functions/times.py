@@ -57,9 +57,14 @@ def hour_start(hour: Column | str) -> Column:
     return F.timestamp_seconds(hour * HOUR_SECONDS)
 
 
+def day_number(timestamp: Column | str) -> Column:
+    """The UTC date of ``timestamp``, counted from the epoch."""
+    return period_number(timestamp, DAY_SECONDS).cast("int")
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar date of ``timestamp``."""
-    return F.date_from_unix_date(period_number(timestamp, DAY_SECONDS).cast("int"))
+    return F.date_from_unix_date(day_number(timestamp))
 
 
 def local_hour_number(timestamp: str, offset_minutes: str) -> Column:

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sensorlake.sources.partitioned import no_rows
+
 # A squared distance below this is rounding: the point is its centre.
 _NEGLIGIBLE = 1e-20
 # The search ends once the best start's centres move less than this, and no start gains more.
@@ -42,7 +44,7 @@ def kmeans(
     points = points.select(F.col(point_id).alias("id"), F.col(vector).alias("vector"))
     example = points.first()
     if example is None:
-        return points.sparkSession.createDataFrame([], result)
+        return no_rows(points.sparkSession, result)
 
     centres, tallies = _search(points, np.zeros((starts, clusters, len(example.vector))))
     means, numbers = centres.copy(), np.zeros(clusters, np.int32)

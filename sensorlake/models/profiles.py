@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.models.kmeans import kmeans
-from sensorlake.operators.levels import PM25, pollutant_of
+from sensorlake.operators.levels import PM25, local_readings, pollutant_of
 from sensorlake.operators.ordering import distribution, median
-from sensorlake.reports.pollution import local_readings
 from sensorlake.sources.scratch import materialize
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.values import all_present, varies
 from sensorlake.operators.levels import PM25, pm25_levels
+from sensorlake.operators.ridership import station_loads
 from sensorlake.operators.spatial import nearest
-from sensorlake.reports.transit import station_loads
 from sensorlake.schemas import POSITION
 
 # Two inputs whose squared correlation is this close to 1 cannot be told apart.

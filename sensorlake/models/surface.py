@@ -15,12 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.geo import (
-    destination,
-    earth_centred,
-    east_north,
-    has_position,
-)
+from sensorlake.functions.geo import destination, earth_centred, east_north, has_position
 from sensorlake.functions.times import hour_start
 from sensorlake.operators.levels import pm25_levels
 from sensorlake.operators.spatial import within_radius
@@ -122,11 +117,13 @@ def pm25_surface(
     levels = materialize(levels, "levels")
     field = learn_field(levels, stations)
 
-    # The calendar bounds this list.
-    hours = F.lit([row.hour for row in levels.select("hour").distinct().collect()])
+    # The calendar bounds this set.
+    hours = levels.agg(F.collect_set("hour")).scalar()
     areas = areas.where(has_position()).select("area_id", *POSITION, "radius_m")
-    tasks = areas.withColumn("hour", F.explode(hours.cast("array<bigint>"))).join(
-        _pooled_stations(levels, stations, areas), ["area_id", "hour"], "left"
+    tasks = (
+        areas.withColumn("hour", hours)
+        .withColumn("hour", F.explode("hour"))
+        .join(_pooled_stations(levels, stations, areas), ["area_id", "hour"], "left")
     )
     lattice = _lattice(rings)
     points = _krige(tasks, field, lattice).select(

@@ -7,7 +7,7 @@ merge at any coarser grain, which lets reports shrink Gold before they shuffle o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import hour_number, utc_date
+from sensorlake.functions.times import hour_number, local_hour_number, utc_date
 from sensorlake.functions.values import all_present, is_concentration
 from sensorlake.schemas import READING_KEY
 
@@ -16,6 +16,9 @@ PM25 = "pm25"
 # A catalogue of this many sensors makes a hash table of some tens of megabytes.
 MAX_BROADCAST_SENSORS = 1_000_000
 
+# 1 January 1970 was a Thursday, three days after a Monday.
+_EPOCH_WEEKDAY = 3
+
 
 def usable_readings(gold: DataFrame) -> DataFrame:
     """Rows with a whole key and a finite value of at least 0, with their ``hour`` and date."""
@@ -31,6 +34,24 @@ def pollutant_of(sensors: DataFrame, *only: str) -> DataFrame:
     return sensors.where(wanted).select("sensor_id", "pollutant")
 
 
+def local_readings(gold: DataFrame, catalogue: DataFrame, stations: DataFrame) -> DataFrame:
+    """Usable readings with their ``pollutant``, local ``weekday`` (1 is Monday) and ``local_hour``.
+
+    Readings of a station with no known offset from UTC are left out.
+    """
+    offsets = stations.where(all_present("utc_offset_min")).select("location_id", "utc_offset_min")
+    hour = local_hour_number("utc_timestamp", "utc_offset_min")
+    weekday = F.pmod(F.floor(hour / 24) + _EPOCH_WEEKDAY, F.lit(7)) + 1
+    return (
+        usable_readings(gold)
+        .join(catalogue, "sensor_id")
+        .join(offsets, "location_id")
+        .withColumns(
+            {"weekday": weekday.cast("int"), "local_hour": F.pmod(hour, F.lit(24)).cast("int")}
+        )
+    )
+
+
 def as_totals(readings: DataFrame) -> DataFrame:
     """Treat each reading as the totals of itself."""
     value = F.col("measurement_value")

@@ -22,7 +22,7 @@ def within_radius(centres: DataFrame, points: DataFrame, radius: float | str) ->
     """
     centres = centres.where(has_position())
     if isinstance(radius, str):
-        reach = F.col(radius)
+        reach = F.col(radius).cast("double")
         centres = centres.where(reach >= 0)
         width = F.pow(4, F.ceil(F.log(4.0, 2 * (reach + 1))))
         # At most 17 powers of four, whatever the number of circles.

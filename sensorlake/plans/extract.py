@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.values import all_present
 from sensorlake.operators.contract import (
     check_contract,
+    response_items,
     succeeded,
     typed_row_is_valid,
     unnest_results,
@@ -26,15 +27,10 @@ from sensorlake.operators.stations import Search, limit_stations, stations_in_ar
 from sensorlake.schemas import BRONZE, FLAT_READING, REJECTED_ITEMS
 from sensorlake.sources.api import Transport, fetch_station_payloads
 from sensorlake.sources.bronze import write_bronze
-from sensorlake.sources.partitioned import overwrite_partitions, read_parquet
+from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 from sensorlake.sources.scratch import materialize
 
 
-def response_items(responses: DataFrame) -> DataFrame:
-    """The items of the responses that succeeded. An error's body is ignored, however it looks."""
-    return unnest_results(responses.where(succeeded()))
-
-
 def valid_readings(responses: DataFrame) -> DataFrame:
     """The valid items of ``responses`` as Bronze rows, each in the batch of its ``run_ts``."""
     tagged = tag_batch(responses, F.col("run_ts")).select("batch_id", "http_status", "body")
@@ -52,7 +48,7 @@ def rejected_items(responses: DataFrame) -> DataFrame:
 def quarantine_rejected_items(responses: DataFrame, quarantine: str) -> None:
     """Keep the rejected items in one folder per run. Doing a run again replaces its folder."""
     rejected = tag_batch(rejected_items(responses), F.col("run_ts"))
-    overwrite_partitions(rejected, "batch_id").parquet(quarantine)
+    write_partitioned(rejected, quarantine, ["batch_id"], Replace.SAME_PARTITIONS)
 
 
 def read_rejected_items(spark: SparkSession, quarantine: str) -> DataFrame:

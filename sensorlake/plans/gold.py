@@ -1,13 +1,15 @@
 """The Gold jobs: merge, backfill, upsert and repair. Running one twice changes nothing more."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import instant, utc_date
+from sensorlake.functions.times import DAY_SECONDS, day_number, instant, utc_date
 from sensorlake.functions.values import all_present
 from sensorlake.operators.ranking import top_per_key
 from sensorlake.operators.readings import (
@@ -22,7 +24,7 @@ from sensorlake.operators.readings import (
     new_readings,
 )
 from sensorlake.plans.extract import checked_feed
-from sensorlake.schemas import GOLD, READING_KEY
+from sensorlake.schemas import READING_KEY
 from sensorlake.sources.gold import (
     append_gold,
     create_gold,
@@ -30,6 +32,7 @@ from sensorlake.sources.gold import (
     refresh_gold_table,
     rewrite_gold,
 )
+from sensorlake.sources.partitioned import on_dates_of
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.silver import read_staging
 
@@ -47,8 +50,8 @@ def merge_gold(
     they would be inserted again on every run.
     """
     create_gold(silver.sparkSession, gold)
-    source = conform_gold(silver).where(all_present(*READING_KEY))
-    stored = _stored_on_dates_of(silver, gold)
+    source = _keyed(silver)
+    stored = _stored_near(source, gold)
     if dedupe:
         fresh = _absent(dedupe_readings(source), stored)
     else:
@@ -96,44 +99,31 @@ def upsert_gold(silver: DataFrame, gold: str, run_ts: datetime | None = None) ->
     spark = silver.sparkSession
     run_ts = run_ts or datetime.now(UTC)
     create_gold(spark, gold)
-    source = conform_gold(silver).where(all_present(*READING_KEY))
     order = [F.desc("batch_id"), *lowest_measurement()]
-    winners = materialize(top_per_key(source, READING_KEY, order, 1), "winners")
+    winners = materialize(top_per_key(_keyed(silver), READING_KEY, order, 1), "winners")
+    stored = _stored_near(winners, gold)
 
-    # Winners are distinct and come from storage, so a hot key in Gold can be split.
+    # Wrapped in a struct, an offer of a null value differs from no offer.
     offers = winners.select(*READING_KEY, F.struct("measurement_value").alias("offer"))
-    offered_value = F.col("offer.measurement_value")
-    differs = F.col("offer").isNotNull() & ~F.col("measurement_value").eqNullSafe(offered_value)
-    stored = _stored_on_dates_of(winners, gold)
-    corrections = materialize(
+    offered = F.col("offer.measurement_value")
+    differs = F.col("offer").isNotNull() & ~F.col("measurement_value").eqNullSafe(offered)
+    corrections = (
         stored.join(offers, READING_KEY)
         .where(differs)
-        .select(*READING_KEY, "offer", "ingest_date")
-        .distinct(),
-        "corrections",
+        .groupBy(*READING_KEY)
+        .agg(F.first("offer").alias("offer"), F.collect_set(F.struct("ingest_date")).alias("dates"))
     )
-    dates = _dates(corrections)
+    corrections = materialize(corrections, "corrections")
+
     _insert(_absent(winners, stored), gold, run_ts)
-    if not dates:
-        return
-
-    on_dates = F.col("ingest_date").isin(dates)
-    if None in dates:
-        on_dates |= F.col("ingest_date").isNull()
-    corrected = (
-        read_gold(spark, gold)
-        .where(on_dates)
-        .join(corrections.drop("ingest_date").distinct(), READING_KEY, "left")
-        .withColumns(
-            {
-                "measurement_value": F.when(differs, offered_value).otherwise(
-                    F.col("measurement_value")
-                ),
-                "last_updated": F.when(differs, instant(run_ts)).otherwise(F.col("last_updated")),
-            }
+    if not corrections.isEmpty():
+        changes = {"measurement_value": offered, "last_updated": instant(run_ts)}
+        corrected = (
+            on_dates_of(read_gold(spark, gold), corrections.select(F.inline("dates")))
+            .join(corrections, READING_KEY, "left")
+            .withColumns({c: F.when(differs, new).otherwise(F.col(c)) for c, new in changes.items()})
         )
-    )
-    rewrite_gold(corrected, gold)
+        rewrite_gold(corrected, gold)
 
 
 def repair_gold(spark: SparkSession, gold: str, quarantine: str) -> None:
@@ -150,9 +140,13 @@ def repair_gold(spark: SparkSession, gold: str, quarantine: str) -> None:
     rewrite_gold(kept.withColumn("ingest_date", utc_date("utc_timestamp")), gold, every_date=True)
 
 
+def _keyed(silver: DataFrame) -> DataFrame:
+    return conform_gold(silver).drop("ingest_date").where(all_present(*READING_KEY))
+
+
 def _insert(readings: DataFrame, gold: str, run_ts: datetime | None) -> None:
     dated = readings.withColumn("ingest_date", utc_date("utc_timestamp"))
-    append_gold(audit_stamp(dated, run_ts).select(*GOLD.names), gold)
+    append_gold(audit_stamp(dated, run_ts), gold)
 
 
 def _absent(distinct_readings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -160,30 +154,25 @@ def _absent(distinct_readings: DataFrame, stored: DataFrame) -> DataFrame:
     return distinct_readings.join(stored.select(*READING_KEY).distinct(), READING_KEY, "left_anti")
 
 
-def _dates(rows: DataFrame) -> list[date | None]:
-    """The distinct ``ingest_date`` values, of which there are no more than folders."""
-    return [row.ingest_date for row in rows.select("ingest_date").distinct().collect()]
+def _stored_near(readings: DataFrame, gold: str) -> DataFrame:
+    """The Gold rows that could match one of ``readings``: those measured on the same dates.
 
+    Gold's ``ingest_date`` is no guide, as earlier merges filed some rows by another time zone.
+    The filter is on the instants instead, where Parquet statistics can act on it.
+    """
+    days = readings.select(day_number("utc_timestamp")).distinct().collect()
+    time = F.col("utc_timestamp")
+    ranges = (
+        (time >= F.timestamp_seconds(F.lit(first * DAY_SECONDS)))
+        & (time < F.timestamp_seconds(F.lit((last + 1) * DAY_SECONDS)))
+        for first, last in _cover(sorted(day for (day,) in days))
+    )
+    return read_gold(readings.sparkSession, gold).where(reduce(or_, ranges, F.lit(False)))
 
-def _stored_on_dates_of(silver: DataFrame, gold: str) -> DataFrame:
-    """The Gold rows that could match a row of ``silver``.
 
-    Gold's own ``ingest_date`` is no guide, as earlier merges filed some rows by another time
-    zone. The filter is on the instants instead, where Parquet statistics can act on it.
-    """
-    ranges = [
-        F.col("utc_timestamp").between(
-            instant(datetime.combine(first, time.min)), instant(datetime.combine(last, time.max))
-        )
-        for first, last in _date_ranges(sorted(filter(None, _dates(silver))))
-    ]
-    return read_gold(silver.sparkSession, gold).where(reduce(or_, ranges, F.lit(False)))
-
-
-def _date_ranges(dates: list[date]) -> list[tuple[date, date]]:
-    """Cover sorted ``dates`` with few ranges, by breaking them at their widest gaps."""
-    gaps = {index: dates[index] - dates[index - 1] for index in range(1, len(dates))}
-    widest = sorted(gaps, key=gaps.get, reverse=True)[: _MAX_RANGES - 1]
-    breaks = sorted(index for index in widest if gaps[index] > timedelta(days=1))
-    bounds = zip([0, *breaks], [*breaks, len(dates)])
-    return [(dates[start], dates[stop - 1]) for start, stop in bounds if start < stop]
+def _cover(days: list[int]) -> list[tuple[int, int]]:
+    """Cover sorted ``days`` with few ranges, by breaking them at their widest gaps."""
+    gaps = [(later - earlier, earlier, later) for earlier, later in pairwise(days)]
+    breaks = [(earlier, later) for gap, earlier, later in nlargest(_MAX_RANGES - 1, gaps) if gap > 1]
+    edges = sorted([*days[:1], *chain.from_iterable(breaks), *days[-1:]])
+    return list(zip(edges[::2], edges[1::2]))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from sensorlake.operators.ordering import numbered_in_order, sort_evenly
 from sensorlake.reports import dashboard, pollution
-from sensorlake.sources.partitioned import partitioned_writer, read_parquet
+from sensorlake.reports.sensors import daily_sensor_sketches
+from sensorlake.session import tuned
+from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 
 
 def refresh_dashboard(gold: DataFrame, folder: str) -> None:
@@ -20,20 +22,30 @@ def refresh_dashboard(gold: DataFrame, folder: str) -> None:
         "recent_readings": dashboard.recent_readings(gold),
         "headline_figures": dashboard.with_mean_label(dashboard.headline_figures(gold)),
     }
-    for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{folder}/{name}")
+    with tuned(gold.sparkSession):
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
 def export_newest_first(gold: DataFrame, folder: str) -> None:
-    """Write all of Gold with row numbers. Read in order of name, the files run newest first."""
-    with numbered_in_order(gold, dashboard.newest_first()) as rows:
-        rows.write.mode("overwrite").parquet(folder)
+    """Write all of Gold, numbered, to a new folder. In order of name, its files run newest first."""
+    with tuned(gold.sparkSession), numbered_in_order(gold, dashboard.newest_first()) as rows:
+        rows.write.parquet(folder)
 
 
 def publish_daily_summary(
     gold: DataFrame, sensors: DataFrame, pollutants: DataFrame, folder: str
 ) -> DataFrame:
-    """Replace the planners' daily table, one folder per ``reading_date``, and return its scan."""
-    summary = pollution.daily_station_summary(gold, sensors, pollutants)
-    partitioned_writer(summary, "reading_date").mode("overwrite").parquet(folder)
-    return read_parquet(gold.sparkSession, folder, summary.schema)
+    """Update the planners' daily table with the dates in ``gold``, and return all of it."""
+    return _publish_dates(pollution.daily_station_summary(gold, sensors, pollutants), folder)
+
+
+def publish_sensor_sketches(gold: DataFrame, folder: str) -> DataFrame:
+    """Store a sketch of the sensors of each date in ``gold``, and return all stored sketches."""
+    return _publish_dates(daily_sensor_sketches(gold), folder)
+
+
+def _publish_dates(rows: DataFrame, folder: str) -> DataFrame:
+    """Other dates stay as they are, so a daily run needs only the readings of recent dates."""
+    write_partitioned(rows, folder, ["reading_date"], Replace.SAME_PARTITIONS)
+    return read_parquet(rows.sparkSession, folder, rows.schema)

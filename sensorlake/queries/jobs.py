@@ -156,5 +156,5 @@ def newest_first_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The planners' daily table, read back after publishing it."""
-    tables, folder = Tables(spark, tables_dir), f"{scratch_folder(spark, 'summary')}/rows"
+    tables, folder = Tables(spark, tables_dir), scratch_folder(spark, "summary")
     return publish.publish_daily_summary(tables.gold, tables.sensors, tables.pollutants, folder)

@@ -4,8 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.plans.publish import publish_sensor_sketches
 from sensorlake.reports import sensors, series
-from sensorlake.sources.scratch import materialize
+from sensorlake.sources.scratch import scratch_folder
 from sensorlake.sources.tables import Tables
 
 # The end of the last day that the exported Gold covers.
@@ -42,8 +43,8 @@ def spike_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_unique_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated sensors per day and trailing week, from one stored sketch per day."""
-    sketches = sensors.daily_sensor_sketches(Tables(spark, tables_dir).gold)
-    return sensors.active_sensors(materialize(sketches, "sketches"))
+    gold, folder = Tables(spark, tables_dir).gold, scratch_folder(spark, "sketches")
+    return sensors.active_sensors(publish_sensor_sketches(gold, folder))
 
 
 def rolling_24h_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ _ITEM_KEY = ["response_id", "item_index"]
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.response_items(Tables(spark, tables_dir).responses).select(*_ITEM_KEY, "item")
+    return contract.response_items(Tables(spark, tables_dir).responses).select(*_ITEM_KEY, "item")
 
 
 def limit_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +65,12 @@ def concat_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def concat_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze as it would be with the batches of all recorded responses landed as well."""
+    tables = Tables(spark, tables_dir)
+    return readings.concat_batches(tables.bronze, extract.valid_readings(tables.responses))
+
+
 def tag_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch that each response's readings would land in."""
     responses = Tables(spark, tables_dir).responses

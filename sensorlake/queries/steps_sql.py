@@ -24,6 +24,11 @@ SELECT 'bronze' AS feed, * FROM bronze_readings
 UNION ALL SELECT 'source', *, NULL FROM ({FLAT_FEED})
 """
 
+STACKED_BATCHES = f"""
+WITH {common.VALID_ITEMS}
+FROM bronze_readings UNION ALL SELECT {FLAT}, batch_id FROM valid_items
+"""
+
 RESPONSE_BATCHES = f"WITH {common.RESPONSES} SELECT response_id, batch_id FROM responses"
 
 BRONZE_ROWS = "SELECT * FROM bronze_readings"

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import is_json_null, object_entries
 from sensorlake.functions.times import utc_date
-from sensorlake.operators.contract import check_contract, results, succeeded, validate_contract
+from sensorlake.operators.contract import (
+    check_contract,
+    response_items,
+    results,
+    succeeded,
+    validate_contract,
+)
 from sensorlake.operators.filters import with_costly_columns
 from sensorlake.operators.readings import dedupe_readings, flatten_readings, timed_readings
-from sensorlake.plans.extract import response_items
 from sensorlake.reports.dashboard import headline_figures
 from sensorlake.schemas import FLAT_READING
 

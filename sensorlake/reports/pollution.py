@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import hour_start, local_hour_number
-from sensorlake.functions.values import all_present
+from sensorlake.functions.times import hour_start
 from sensorlake.operators.levels import (
+    local_readings,
     mean_value,
     merged_totals,
     pollutant_of,
@@ -21,9 +21,6 @@ MATRIX_POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co")
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 
-# 1 January 1970 was a Thursday, three days after a Monday.
-_EPOCH_WEEKDAY = 3
-
 
 def period_label() -> Column:
     """``reading_date`` as text, or "all" in a subtotal over every date."""
@@ -111,24 +108,6 @@ def hourly_pollutant_matrix(gold: DataFrame, sensors: DataFrame) -> DataFrame:
     return hours.agg(*map(mean_of, MATRIX_POLLUTANTS))
 
 
-def local_readings(gold: DataFrame, catalogue: DataFrame, stations: DataFrame) -> DataFrame:
-    """Usable readings with their ``pollutant``, local ``weekday`` (1 is Monday) and ``local_hour``.
-
-    Readings of a station with no known offset from UTC are left out.
-    """
-    offsets = stations.where(all_present("utc_offset_min")).select("location_id", "utc_offset_min")
-    hour = local_hour_number("utc_timestamp", "utc_offset_min")
-    weekday = F.pmod(F.floor(hour / 24) + _EPOCH_WEEKDAY, F.lit(7)) + 1
-    return (
-        usable_readings(gold)
-        .join(catalogue, "sensor_id")
-        .join(offsets, "location_id")
-        .withColumns(
-            {"weekday": weekday.cast("int"), "local_hour": F.pmod(hour, F.lit(24)).cast("int")}
-        )
-    )
-
-
 def local_hour_profile(gold: DataFrame, sensors: DataFrame, stations: DataFrame) -> DataFrame:
     """The weekly rhythm of each pollutant, by local weekday and hour, with exact medians."""
     slot, value = ["pollutant", "weekday", "local_hour"], "measurement_value"

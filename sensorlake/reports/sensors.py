@@ -14,16 +14,13 @@ from sensorlake.functions.times import (
     period_number,
     utc_date,
 )
-from sensorlake.functions.values import all_present, is_finite
+from sensorlake.functions.values import MAD_TO_SIGMA, all_present, is_finite
 from sensorlake.operators.levels import usable_readings
 from sensorlake.operators.ordering import distribution, median
 from sensorlake.operators.runs import equal_runs
 from sensorlake.schemas import POSITION, READING_KEY
 from sensorlake.sources.scratch import materialize
 
-# Makes the median absolute deviation of normal data equal their standard deviation.
-MAD_TO_SIGMA = 1.4826
-
 # 2^14 buckets: a standard error of 0.8% from a summary of about 8 KB.
 _SKETCH_BITS = 14
 

@@ -21,51 +21,16 @@ from sensorlake.operators.levels import (
 )
 from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import newest
+from sensorlake.operators.ridership import hourly_boardings, station_loads
 from sensorlake.operators.spatial import around_positions, nearest
 from sensorlake.schemas import POSITION
 
-# How far from a station a stop's passengers are taken to affect its readings.
-CATCHMENT_M = 1_000
-
-
-def stop_positions(stops: DataFrame) -> DataFrame:
-    """Just what a spatial join needs of the stops."""
-    return stops.select("stop_id", *POSITION)
-
-
-def station_positions(stations: DataFrame) -> DataFrame:
-    """Just what a spatial join needs of the stations."""
-    return stations.select("location_id", *POSITION)
-
-
-def hourly_boardings(counts: DataFrame) -> DataFrame:
-    """``boardings`` per stop and ``hour``. Counts only grow, so the largest is the final one."""
-    return (
-        counts.where(all_present("hour_start") & (F.col("boardings") >= 0))
-        .groupBy("stop_id", hour_number("hour_start").alias("hour"))
-        .agg(F.max("boardings").alias("boardings"))
-    )
-
-
-def station_loads(
-    counts: DataFrame, stops: DataFrame, stations: DataFrame, radius_m: float = CATCHMENT_M
-) -> DataFrame:
-    """``load``, the boardings at all stops around a station, per station and ``hour``."""
-    return (
-        around_positions(stations, stop_positions(stops), radius_m)
-        .join(hourly_boardings(counts), "stop_id")
-        .groupBy(*POSITION, "hour")
-        .agg(F.sum("boardings").alias("load"))
-        .join(station_positions(stations), POSITION)
-        .select("location_id", "hour", "load")
-    )
-
 
 def nearest_station_per_stop(
     stops: DataFrame, stations: DataFrame, radius_m: float = 5_000
 ) -> DataFrame:
     """Every stop with its nearest station, and how many stations it has within reach."""
-    linked = nearest(stop_positions(stops), stations, "location_id", radius_m)
+    linked = nearest(stops, stations, "location_id", radius_m)
     return linked.select(
         "stop_id", "location_id", "distance_m", F.col("in_reach").alias("stations_in_reach")
     )
@@ -111,7 +76,7 @@ def latest_reading(
     """
     pm25 = sensors.where(F.col("pollutant") == PM25)
     equipped = stations.join(pm25, "location_id", "left_semi")
-    links = nearest(stop_positions(stops), equipped, "location_id", radius_m)
+    links = nearest(stops, equipped, "location_id", radius_m)
 
     at = F.unix_micros("utc_timestamp")
     next_hour = hour_number(F.timestamp_micros(at - 1)) + 1
@@ -153,14 +118,14 @@ def stop_pm25_interpolation(
     """Daily PM2.5 at every stop, from the stations around it by inverse squared distance."""
     weight = 1 / F.pow(F.greatest("distance_m", F.lit(min_distance_m)), 2)
     return (
-        around_positions(stops, station_positions(stations), radius_m)
+        around_positions(stops, stations, radius_m)
         .join(pm25_levels(gold, sensors, "location_id", "reading_date"), "location_id")
         .groupBy(*POSITION, "reading_date")
         .agg(
             F.count("*").alias("station_count"),
             (F.sum(weight * F.col("level")) / F.sum(weight)).alias("pm25_estimate"),
         )
-        .join(stop_positions(stops), POSITION)
+        .join(stops, POSITION)
         .select("stop_id", "reading_date", "station_count", "pm25_estimate")
     )
 
@@ -174,7 +139,7 @@ def rider_exposure(
     radius_m: float = 2_000,
 ) -> DataFrame:
     """The PM2.5 level that the average boarding passenger meets, per transport mode and date."""
-    nearby = around_positions(stops, station_positions(stations), radius_m).join(
+    nearby = around_positions(stops, stations, radius_m).join(
         pm25_totals(usable_readings(gold), sensors, "location_id", "hour"), "location_id"
     )
     levels = merge_totals(nearby, *POSITION, "hour").withColumn("level", mean_value())

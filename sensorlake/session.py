@@ -1,16 +1,36 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session, and the settings under which the jobs are cheapest."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-# Results never depend on these settings; they only make the jobs cheaper.
-TUNING = {
-    # The default INT96 timestamps have no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even when the next aggregation then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+from pyspark.sql import SparkSession
 
 
 def create_session(name: str) -> SparkSession:
     """Start a session, leaving the choice of cluster to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=TUNING).getOrCreate()
+    return SparkSession.builder.appName(name).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings below, unless the session has its own, and take them back afterwards.
+
+    No result depends on them.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        # The default INT96 timestamps have no statistics for time filters to skip row groups by.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Split a hot join key even if the next aggregation then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # By default, finding 10,000 small files takes 10,000 tasks.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+    }
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

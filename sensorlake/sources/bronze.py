@@ -15,15 +15,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorlake.functions.documents import record_array
 from sensorlake.schemas import BRONZE, FLAT_READING
+from sensorlake.session import tuned
 from sensorlake.sources import folders
-from sensorlake.sources.partitioned import (
-    no_rows,
-    overwrite_partitions,
-    partitioned_writer,
-    skip_if_empty,
-)
-
-_LAYOUT = ("batch_id", "delivery")
+from sensorlake.sources.partitioned import Replace, no_rows, skip_if_empty, write_partitioned
+
 _STORED = StructType([*BRONZE, StructField("delivery", StringType())])
 _DELIVERED_FILE = r"/batch_id=[^/]+/delivery=[^/]+/[^/]+\z"
 _OMIT_NULLS = {"ignoreNullFields": "true"}
@@ -44,11 +39,8 @@ def write_bronze(readings: DataFrame, landing: str, delivery: str | None = None)
 
     def land(rows: DataFrame) -> None:
         rows = rows.select(*BRONZE.names, F.lit(delivery or uuid4().hex).alias("delivery"))
-        if delivery:
-            writer = overwrite_partitions(rows, *_LAYOUT)
-        else:
-            writer = partitioned_writer(rows, *_LAYOUT).mode("append")
-        writer.options(**_OMIT_NULLS).json(landing)
+        replace = Replace.SAME_PARTITIONS if delivery else Replace.NOTHING
+        write_partitioned(rows, landing, ["batch_id", "delivery"], replace, "json", **_OMIT_NULLS)
 
     return skip_if_empty(readings, land)
 
@@ -57,12 +49,13 @@ def read_bronze(spark: SparkSession, landing: str) -> DataFrame:
     """Every reading ever landed. A missing folder and a malformed file hold none."""
     if not folders.exists(spark, landing):
         return no_rows(spark, BRONZE)
-    readings = read_uploads(spark.read, landing)
-    deliveries = f"{landing}/batch_id=*"
-    if folders.has_match(spark, deliveries):
-        delivered = spark.read.schema(_STORED).option("basePath", landing).json(deliveries)
-        readings = readings.unionByName(delivered.select(*BRONZE.names))
-    return readings
+    batches = f"{landing}/batch_id=*"
+    with tuned(spark):
+        uploaded = read_uploads(spark.read, landing)
+        if not folders.has_match(spark, batches):
+            return uploaded
+        delivered = spark.read.schema(_STORED).option("basePath", landing).json(batches)
+    return uploaded.unionByName(delivered.select(*BRONZE.names))
 
 
 def read_uploads(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.schemas import GOLD
 from sensorlake.sources import folders
-from sensorlake.sources.partitioned import partitioned_writer, read_parquet
+from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 
 # Spark's readers skip folders whose name starts with an underscore.
 _REWRITES = "_rewrites"
@@ -62,7 +62,7 @@ def rows_added(earlier: DataFrame, path: str) -> DataFrame:
 
 def append_gold(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to Gold as they are."""
-    partitioned_writer(rows.select(*GOLD.names), "ingest_date").mode("append").parquet(path)
+    write_partitioned(rows.select(*GOLD.names), path, ["ingest_date"], Replace.NOTHING)
 
 
 def rewrite_gold(rows: DataFrame, path: str, *, every_date: bool = False) -> None:

@@ -1,51 +1,77 @@
 """Reading and writing tables that keep one folder per partition value."""
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from enum import Enum
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlake.session import tuned
 from sensorlake.sources import folders
 
 
-def skip_if_empty(rows: DataFrame, sink: Callable[[DataFrame], None]) -> bool:
-    """Hand ``rows`` to ``sink`` unless there are none, and tell whether that happened.
+class Replace(Enum):
+    """Which stored rows a write replaces, as Spark's save mode and partition overwrite mode."""
 
-    Without this, overwriting a table with an empty result would wipe it.
-    """
-    if rows.isEmpty():
-        return False
-    sink(rows)
-    return True
+    NOTHING = "append", "static"
+    SAME_PARTITIONS = "overwrite", "dynamic"
+    EVERYTHING = "overwrite", "static"
 
 
-def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that gives each partition few, well-sized files and splits the large ones."""
-    return (
-        rows.hint("rebalance", *columns)
-        .write.partitionBy(*columns)
+def write_partitioned(
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    replace: Replace,
+    file_format: str = "parquet",
+    **options: str,
+) -> None:
+    """Write ``rows`` in few, well-sized files per partition, splitting the large partitions."""
+    mode, scope = replace.value
+    writer = (
+        rows.hint("rebalance", *by)
+        .write.options(partitionOverwriteMode=scope, **options)
         # An append of no rows must leave the folder exactly as it was.
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         # By default all applications stage their files in the same folder, and the next commit
         # would publish whatever a killed one left there.
         .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     )
+    with tuned(rows.sparkSession):
+        writer.save(path, file_format, mode, partitionBy=list(by))
 
 
-def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces the partitions that ``rows`` fall into and keeps all others."""
-    writer = partitioned_writer(rows, *columns)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def skip_if_empty(rows: DataFrame, sink: Callable[[DataFrame], None]) -> bool:
+    """Hand ``rows`` to ``sink`` unless there are none, and tell whether that happened.
+
+    Without this, replacing a table with an empty result would wipe it.
+    """
+    if rows.isEmpty():
+        return False
+    sink(rows)
+    return True
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a table in its declared column order. One that does not exist yet has no rows."""
     if not folders.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    with tuned(spark):
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def on_dates_of(table: DataFrame, others: DataFrame) -> DataFrame:
+    """The part of ``table`` that shares an ``ingest_date``, even a null one, with ``others``.
+
+    There are no more dates than folders. As literals they keep all other folders from being read.
+    """
+    day = F.unix_date("ingest_date")
+    days = {row[0] for row in others.select(day).distinct().collect()}
+    return table.where(day.isin(sorted(days - {None})) | (day.isNull() & F.lit(None in days)))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.session import tuned
 from sensorlake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,5 +37,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result, cutting their lineage."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with tuned(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,24 +1,25 @@
 """Silver: every landed reading with a parsed time, as Parquet in one folder per UTC date."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from posixpath import basename
 
-from sensorlake.schemas import SILVER
-from sensorlake.sources.partitioned import partitioned_writer, read_parquet, skip_if_empty
+from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.schemas import SILVER
+from sensorlake.sources import folders
+from sensorlake.sources.partitioned import Replace, read_parquet, skip_if_empty, write_partitioned
 
-def _writer(readings: DataFrame, mode: str) -> DataFrameWriter:
-    writer = partitioned_writer(readings.select(*SILVER.names), "ingest_date").mode(mode)
-    return writer.options(compression="snappy", partitionOverwriteMode="static")
+# How the names in a Silver folder may begin: dates, and what Spark's writers leave beside them.
+_OWN_ENTRIES = ("ingest_date=", "_SUCCESS", "_temporary", ".")
 
 
 def write_silver(readings: DataFrame, path: str) -> bool:
     """Replace all of Silver, unless there are no ``readings``; tell whether it was replaced."""
-    return skip_if_empty(readings, lambda rows: _writer(rows, "overwrite").parquet(path))
+    return skip_if_empty(readings, lambda rows: _write(rows, path, Replace.EVERYTHING))
 
 
 def append_silver(readings: DataFrame, path: str) -> None:
     """Add ``readings`` to Silver, leaving its existing files alone."""
-    _writer(readings, "append").parquet(path)
+    _write(readings, path, Replace.NOTHING)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -31,5 +32,15 @@ def read_staging(spark: SparkSession, path: str, view: str = "staging_readings")
 
     The view shows every date stored at the time of the call.
     """
-    read_silver(spark, path).createOrReplaceTempView(view)
-    return spark.table(view)
+    staged = read_silver(spark, path)
+    staged.createOrReplaceTempView(view)
+    return staged
+
+
+def _write(readings: DataFrame, path: str, replace: Replace) -> None:
+    """Refuse a folder that holds anything else, such as a mistyped path or a stream's own log."""
+    for entry in folders.matching(readings.sparkSession, f"{path}/*"):
+        if not basename(entry).startswith(_OWN_ENTRIES):
+            raise ValueError(f"{path} is not a Silver folder for batch jobs: it holds {entry}")
+    rows = readings.select(*SILVER.names)
+    write_partitioned(rows, path, ["ingest_date"], replace, compression="snappy")

@@ -26,7 +26,7 @@ from sensorlake.operators.levels import (
     usable_readings,
 )
 from sensorlake.operators.runs import merge_spans
-from sensorlake.sources.partitioned import overwrite_partitions, read_parquet
+from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 from sensorlake.streaming.runner import start
 from sensorlake.streaming.stores import HourlyLog, Snapshot
 
@@ -64,7 +64,7 @@ def keep_hourly_means(
             "max_value",
             "day",
         )
-        overwrite_partitions(figures, "day").parquet(f"{folder}/table")
+        write_partitioned(figures, f"{folder}/table", ["day"], Replace.SAME_PARTITIONS)
 
     columns = ["location_id", "sensor_id", "hour", "measurement_value"]
     readings = usable_readings(on_time(gold)).select(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorlake.session import tuned
 from sensorlake.sources.scratch import scratch_folder
 
 # Values looked at to place the cuts between increments.
@@ -38,6 +39,7 @@ def replay(job: Callable[..., StreamingQuery], *tables: list[DataFrame]) -> None
     for parts in zip(*tables, strict=True):
         streams = []
         for part, inbox in zip(parts, inboxes):
-            part.write.mode("append").parquet(inbox)
+            with tuned(spark):
+                part.write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(part.schema).parquet(inbox))
         job(*streams).awaitTermination()

@@ -5,7 +5,6 @@ they write under the increment's number, so doing one twice replaces the first a
 """
 
 from dataclasses import dataclass
-from datetime import date
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from sensorlake.functions.times import hour_start, utc_date
 from sensorlake.sources import folders
-from sensorlake.sources.partitioned import no_rows, overwrite_partitions
+from sensorlake.sources.partitioned import Replace, no_rows, write_partitioned
 
 _MARKER = "_increment_"
 
@@ -32,8 +31,8 @@ class Snapshot:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest complete version, or the latest one ``before`` an increment."""
-        schema, slot = StructType.fromDDL(self.ddl), self._latest_slot(spark, before)
-        return spark.read.schema(schema).parquet(slot) if slot else no_rows(spark, schema)
+        slot = self._latest_slot(spark, before)
+        return spark.read.schema(self.ddl).parquet(slot) if slot else no_rows(spark, self.ddl)
 
     def publish(self, rows: DataFrame, increment: int) -> None:
         """Make ``rows`` the version of ``increment``."""
@@ -63,17 +62,17 @@ class HourlyLog:
 
     folder: str
 
-    def add(self, summaries: DataFrame, increment: int) -> tuple[list[date], DataFrame]:
+    def add(self, summaries: DataFrame, increment: int) -> tuple[list[str], DataFrame]:
         """Store an increment's ``summaries``; return their days and all summaries of those days."""
         spark = summaries.sparkSession
         filed = summaries.withColumns(
             {"day": utc_date(hour_start("hour")), "increment": F.lit(increment).cast("long")}
         )
-        overwrite_partitions(filed, "day", "increment").parquet(self.folder)
+        write_partitioned(filed, self.folder, ["day", "increment"], Replace.SAME_PARTITIONS)
         written = folders.matching(spark, f"{self.folder}/day=*/increment={increment}")
         touched = [dirname(path) for path in written]
         if not touched:
             return [], no_rows(spark, filed.schema)
-        days = [date.fromisoformat(basename(path).removeprefix("day=")) for path in touched]
+        days = [basename(path).removeprefix("day=") for path in touched]
         reader = spark.read.schema(filed.schema).option("basePath", self.folder)
         return days, reader.parquet(*touched)

@@ -9,14 +9,9 @@ from sensorlake.functions.times import hour_start
 from sensorlake.functions.values import all_present
 from sensorlake.operators.levels import mean_value, merge_totals, pm25_totals, usable_readings
 from sensorlake.operators.readings import concat_batches
+from sensorlake.operators.ridership import CATCHMENT_M, hourly_boardings
 from sensorlake.operators.spatial import within_radius
-from sensorlake.reports.transit import (
-    CATCHMENT_M,
-    hourly_boardings,
-    station_positions,
-    stop_positions,
-)
-from sensorlake.sources.partitioned import overwrite_partitions, read_parquet
+from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 from sensorlake.streaming.runner import start
 from sensorlake.streaming.stores import HourlyLog
 
@@ -43,7 +38,7 @@ def keep_transit_join(
     under one checkpoint, and the days that an increment touches are joined again.
     """
     log = HourlyLog(f"{folder}/summaries")
-    pairs = within_radius(stop_positions(stops), station_positions(stations), radius_m)
+    pairs = within_radius(stops, stations, radius_m)
 
     def update(arrived: DataFrame, number: int) -> None:
         fresh_levels = pm25_totals(arrived, sensors, "location_id", "hour")
@@ -69,7 +64,7 @@ def keep_transit_join(
                 "day",
             )
         )
-        overwrite_partitions(joined, "day").parquet(f"{folder}/table")
+        write_partitioned(joined, f"{folder}/table", ["day"], Replace.SAME_PARTITIONS)
 
     both = concat_batches(
         counts.select("stop_id", "hour_start", "boardings"),

@@ -19,8 +19,8 @@ def in_file_order(folder: Path) -> pa.Table:
 
 def test_the_export_runs_newest_first_across_its_files(spark, awkward, many_tasks, tmp_path):
     rows = Tables(spark, awkward).gold
-    publish.export_newest_first(rows.repartition(5), str(tmp_path))
-    export = in_file_order(tmp_path)
+    publish.export_newest_first(rows.repartition(5), str(tmp_path / "export"))
+    export = in_file_order(tmp_path / "export")
     assert export["seq_no"].to_pylist() == list(range(1, rows.count() + 1))
     times = export["utc_timestamp"]
     assert times.equals(times.sort("descending"))

@@ -47,6 +47,7 @@ STATEMENTS = {
     steps.validate_contract: steps_sql.VALID_ITEMS,
     steps.flatten_readings: steps_sql.FLAT_FEED,
     steps.concat_feeds: steps_sql.STACKED_FEEDS,
+    steps.concat_batches: steps_sql.STACKED_BATCHES,
     steps.tag_batch: steps_sql.RESPONSE_BATCHES,
     steps.write_bronze: steps_sql.BRONZE_ROWS,
     steps.read_bronze: steps_sql.UPLOADED_ROWS,

@@ -14,6 +14,7 @@ from sensorlake.plans.silver import rebuild_silver
 from sensorlake.queries import dashboard, places, pollution, pollution_sql, quality, steps, transit
 from sensorlake.queries import transit_sql
 from sensorlake.reports.layers import daily_counts
+from sensorlake.session import tuned
 from sensorlake.sources import scratch
 from sensorlake.sources.silver import read_staging
 from sensorlake.sources.tables import Tables
@@ -114,6 +115,16 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(root in file for file in stored.inputFiles())
 
 
+def test_tuning_respects_the_session_and_leaves_no_trace(spark):
+    session, own = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.set(own, "false")
+    before = session.conf.getAll
+    with tuned(session):
+        assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+        assert session.conf.get(own) == "false"
+    assert session.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

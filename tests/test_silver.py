@@ -49,6 +49,13 @@ def test_a_strict_rebuild_fails_before_it_touches_silver(spark, silver):
     assert data_files(silver) == before
 
 
+def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="not a Silver folder"):
+        rebuild_silver(bronze(spark, *FIRST), str(tmp_path))
+    assert list(data_files(tmp_path)) == ["notes.txt"]
+
+
 def test_the_staging_view_reads_silver_in_place(spark, silver):
     staged = read_staging(spark, silver, "staged")
     assert all(silver in file for file in staged.inputFiles())
