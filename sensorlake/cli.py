@@ -17,7 +17,7 @@ from sensorlake.operators.readings import LOOKBACK_DAYS, STATION_CAP
 from sensorlake.operators.stations import Search
 from sensorlake.plans import extract, gold, lake, publish, silver
 from sensorlake.queries.catalog import named_queries
-from sensorlake.session import create_session, tuned
+from sensorlake.session import session_builder, tuned
 from sensorlake.sources.api import url_transport
 from sensorlake.sources.bronze import read_bronze
 from sensorlake.sources.gold import read_gold
@@ -183,6 +183,12 @@ def _gold_repair(spark: SparkSession, args: Namespace) -> None:
     gold.repair_gold(spark, args.gold, args.quarantine)
 
 
+@_job("gold-compact", "gold")
+def _gold_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that frequent loads leave in Gold."""
+    gold.compact_gold(spark, args.gold)
+
+
 @_job("run", "responses root run-time")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take recorded responses through Bronze and Silver to Gold."""
@@ -292,7 +298,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     job, _ = _JOBS[args.job]
-    spark = create_session(f"sensorlake {args.job}")
+    spark = session_builder(f"sensorlake {args.job}").getOrCreate()
     with tuned(spark):
         stream = job(spark, args)
         if stream is not None:

@@ -11,7 +11,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.sources.scratch import materialize
@@ -19,22 +20,47 @@ from sensorlake.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
+def _block_count(rows: DataFrame) -> int:
+    """As many as a shuffle starts out with.
+
+    Naming the number keeps Spark from merging blocks by their compressed size, which would put
+    the repetitive rows of a busy key back together.
+    """
+    setting = rows.sparkSession.conf.get
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or setting("spark.sql.shuffle.partitions"))
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``_origin``: the row's input partition and, if it has one, the stretch of its file."""
+    partition = F.spark_partition_id().cast("long") * 2**32
+    try:
+        stretch = F.shiftright(rows.metadataColumn("_metadata")["row_index"], 12)
+    except AnalysisException:
+        stretch = F.lit(0)
+    return rows.select("*", (partition + stretch).alias("_origin"))
+
+
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """Sort ``rows`` so that even a flood of equal rows is spread over many tasks.
 
-    Ties are split by the partition they came from. Unlike a random salt, that is the same when
-    a lost task runs again.
+    Ties are split by where they came from. Unlike a random salt, that is the same when a lost
+    task runs again.
     """
-    return rows.withColumn("_split", F.spark_partition_id()).sort(*order, "_split").drop("_split")
+    ranged = _with_origin(rows).repartitionByRange(_block_count(rows), *order, "_origin")
+    return ranged.select(*rows.columns).sortWithinPartitions(*order)
 
 
 def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``_block``, which never decreases along ``order``. No two rows may tie in ``order``.
 
-    The block boundaries are sampled anew for every use of the result, so a plan that reads it
-    twice must store it first.
+    Each block is one partition, and Spark knows it: windows and aggregations whose keys include
+    ``_block`` need no further shuffle. The boundaries are sampled anew for every use of the
+    result, so a plan that reads it twice must store it first.
     """
-    return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+    blocks = _block_count(rows)
+    ranged = rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id())
+    return ranged.repartitionById(blocks, "_block")
 
 
 def _positioned(rows: DataFrame, order: Order) -> DataFrame:
@@ -43,8 +69,12 @@ def _positioned(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _earlier_blocks(keys: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+def _all_blocks(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys or [F.lit(0)])
+
+
+def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
+    return _all_blocks(keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _shifts(positioned: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +82,7 @@ def _shifts(positioned: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = positioned.groupBy(*keys, "_block").agg(
         F.count("*").alias("rows"), F.min("_position").alias("first")
     )
-    before = F.coalesce(F.sum("rows").over(_earlier_blocks(keys or [F.lit(0)])), F.lit(0))
+    before = F.coalesce(F.sum("rows").over(_earlier_blocks(keys)), F.lit(0))
     return sizes.select(*keys, "_block", (before + 1 - F.col("first")).alias("_shift"))
 
 
@@ -76,7 +106,7 @@ def numbered_in_order(rows: DataFrame, order: Order) -> Iterator[DataFrame]:
     """
     positioned = _positioned(rows, order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # One row per shuffle partition, however large the table.
+        # One row per block, however large the table.
         shifts = F.broadcast(_shifts(positioned, []))
         yield positioned.join(shifts, "_block").select(_seq_no(), *rows.columns)
     finally:
@@ -90,30 +120,34 @@ def running_totals(
 
     ``order`` must be unique within a key, and the ``amounts`` must not be null.
     """
-    blocks = materialize(in_blocks(rows, [*keys, order]), "sorted")
-    group = keys or [F.lit(0)]
+    in_block = Window.partitionBy("_block", *keys).orderBy(order)
+    frames = {
+        "so_far": in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "overall": in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = {f"{a}_{name}": F.sum(a).over(frames[name]) for a in amounts for name in frames}
+    local = materialize(in_blocks(rows, [*keys, order]).withColumns(sums), "totals")
+
+    # Only a key on a boundary has totals in other blocks, so this is at most two rows per block.
     carried = (
-        blocks.groupBy(*keys, "_block")
+        local.groupBy(*keys, "_block")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .select(
             *keys,
             "_block",
-            *(F.sum(a).over(_earlier_blocks(group)).alias(f"{a}_before") for a in amounts),
-            *(F.sum(a).over(Window.partitionBy(*group)).alias(f"{a}_overall") for a in amounts),
+            F.count("*").over(_all_blocks(keys)).alias("_blocks"),
+            *(F.sum(a).over(_earlier_blocks(keys)).alias(f"_{a}_before") for a in amounts),
+            *(F.sum(a).over(_all_blocks(keys)).alias(f"_{a}_overall") for a in amounts),
         )
+        .where(F.col("_blocks") > 1)
     )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return blocks.join(carried, [*keys, "_block"]).select(
+    return local.join(F.broadcast(carried), [*keys, "_block"], "left").select(
         *rows.columns,
         *(
-            (F.coalesce(f"{a}_before", F.lit(0)) + F.sum(a).over(so_far)).alias(f"{a}_so_far")
+            (F.coalesce(f"_{a}_before", F.lit(0)) + F.col(f"{a}_so_far")).alias(f"{a}_so_far")
             for a in amounts
         ),
-        *(f"{amount}_overall" for amount in amounts),
+        *(F.coalesce(f"_{a}_overall", f"{a}_overall").alias(f"{a}_overall") for a in amounts),
     )
 
 

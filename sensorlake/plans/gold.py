@@ -1,4 +1,4 @@
-"""The Gold jobs: merge, backfill, upsert and repair. Running one twice changes nothing more."""
+"""The Gold jobs: merge, backfill, upsert, repair and compaction. Each is safe to run twice."""
 
 from datetime import UTC, datetime
 from functools import reduce
@@ -32,7 +32,7 @@ from sensorlake.sources.gold import (
     refresh_gold_table,
     rewrite_gold,
 )
-from sensorlake.sources.partitioned import on_dates_of
+from sensorlake.sources.partitioned import on_dates_of, skip_if_empty
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.silver import read_staging
 
@@ -140,6 +140,21 @@ def repair_gold(spark: SparkSession, gold: str, quarantine: str) -> None:
     rewrite_gold(kept.withColumn("ingest_date", utc_date("utc_timestamp")), gold, every_date=True)
 
 
+def compact_gold(spark: SparkSession, gold: str, small_file_bytes: int = 16 * 2**20) -> None:
+    """Rewrite the dates that appends have left in many small files. No row changes."""
+    create_gold(spark, gold)
+    stored = read_gold(spark, gold)
+    if not stored.inputFiles():
+        return
+    small_files = stored.where(F.col("_metadata.file_size") < small_file_bytes)
+    fragmented = (
+        small_files.groupBy("ingest_date")
+        .agg(F.count_distinct("_metadata.file_path").alias("files"))
+        .where(F.col("files") > 1)
+    )
+    skip_if_empty(on_dates_of(stored, fragmented), lambda rows: rewrite_gold(rows, gold))
+
+
 def _keyed(silver: DataFrame) -> DataFrame:
     return conform_gold(silver).drop("ingest_date").where(all_present(*READING_KEY))
 

@@ -31,6 +31,11 @@ def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensors.reporting_gaps(Tables(spark, tables_dir).gold)
 
 
+def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest periods per station that cover all of its sensors' gaps."""
+    return sensors.backfill_requests(Tables(spark, tables_dir).gold)
+
+
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of six or more readings with exactly the same value."""
     return sensors.stuck_runs(Tables(spark, tables_dir).gold)

@@ -49,6 +49,17 @@ SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds
 FROM steps WHERE gap_end > gap_start + INTERVAL 3 HOUR
 """
 
+BACKFILL_REQUESTS = f"""
+WITH gaps AS ({REPORTING_GAPS}), openings AS (
+  SELECT DISTINCT location_id, gap_start AS request_from FROM gaps g WHERE NOT EXISTS (
+    FROM gaps earlier WHERE earlier.location_id = g.location_id
+      AND earlier.gap_start < g.gap_start AND earlier.gap_end >= g.gap_start)
+)
+SELECT g.location_id, request_from, max(gap_end) AS request_to, count(*) AS gaps
+FROM gaps g ASOF JOIN openings o ON o.location_id = g.location_id AND gap_start >= request_from
+GROUP BY ALL
+"""
+
 STUCK_RUNS = f"""
 WITH {GOLD}, lowest AS (
   SELECT {KEY}, min(measurement_value) AS measurement_value FROM gold

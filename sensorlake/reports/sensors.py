@@ -17,7 +17,7 @@ from sensorlake.functions.times import (
 from sensorlake.functions.values import MAD_TO_SIGMA, all_present, is_finite
 from sensorlake.operators.levels import usable_readings
 from sensorlake.operators.ordering import distribution, median
-from sensorlake.operators.runs import equal_runs
+from sensorlake.operators.runs import equal_runs, merge_spans
 from sensorlake.schemas import POSITION, READING_KEY
 from sensorlake.sources.scratch import materialize
 
@@ -73,6 +73,26 @@ def reporting_gaps(gold: DataFrame, max_silence_s: int = 3 * HOUR_SECONDS) -> Da
     )
 
 
+def backfill_requests(gold: DataFrame) -> DataFrame:
+    """The periods to ask the source for again: a station's gaps, joined where they overlap.
+
+    History is requested per station, so one request covers the ``gaps`` of all its sensors.
+    """
+    gaps = reporting_gaps(gold).withColumns(
+        {"start": F.unix_micros("gap_start"), "end": F.unix_micros("gap_end")}
+    )
+    # Gaps that begin in the same hour overlap, which leaves a station one span per hour at most.
+    spans = gaps.groupBy("location_id", hour_number("gap_start")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("gaps")
+    )
+    return merge_spans(spans, ["location_id"], max_gap=0, gaps=F.sum("gaps")).select(
+        "location_id",
+        F.timestamp_micros("start").alias("request_from"),
+        F.timestamp_micros("end").alias("request_to"),
+        "gaps",
+    )
+
+
 def freshness(sensors: DataFrame, gold: DataFrame, check_time: datetime) -> DataFrame:
     """When each catalogued sensor last reported, and in how many hours of the last week."""
     day_ago, week_ago = (instant(check_time - timedelta(days=days)) for days in (1, 7))

@@ -6,9 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def create_session(name: str) -> SparkSession:
-    """Start a session, leaving the choice of cluster to ``spark-submit``."""
-    return SparkSession.builder.appName(name).getOrCreate()
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder that leaves the choice of cluster to ``spark-submit``."""
+    # Recording the Python line behind every column expression triples the time to build a plan.
+    return SparkSession.builder.appName(name).config(
+        "spark.python.sql.dataFrameDebugging.enabled", "false"
+    )
 
 
 @contextmanager
@@ -25,6 +28,8 @@ def tuned(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # By default, finding 10,000 small files takes 10,000 tasks.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        # A small write to many folders is all latency, which idle cores can share.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     }
     applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from sensorlake.session import session_builder
 from tests.awkward_tables import write_awkward_tables
 
 # Every example is a Spark job, so there are few of them, each with many rows.
@@ -25,11 +26,14 @@ settings.load_profile("spark")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session, far from UTC so that any reliance on its time zone shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        # The tests are thousands of tiny jobs, none long enough to repay the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

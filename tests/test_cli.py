@@ -9,8 +9,7 @@ from tests.rows import at, body, item, tuples
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "create_session", lambda name: spark)
+def run(spark):
     return lambda line: cli.main(line.split(" "))
 
 

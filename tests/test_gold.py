@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators.readings import new_readings, parse_timestamp, refine
-from sensorlake.plans.gold import backfill_gold, merge_gold, repair_gold, silver_to_gold, upsert_gold
+from sensorlake.plans.gold import (
+    backfill_gold,
+    compact_gold,
+    merge_gold,
+    repair_gold,
+    silver_to_gold,
+    upsert_gold,
+)
 from sensorlake.plans.lake import Lake, load, responses_to_gold
 from sensorlake.plans.silver import rebuild_silver
 from sensorlake.sources import folders
@@ -179,6 +186,21 @@ def test_a_repair_that_stops_during_the_swap_loses_nothing(
     assert tuples(read_gold(spark, path), "measurement_value", "ingest_date") == REPAIRED
 
 
+def test_compaction_rewrites_only_fragmented_dates_and_changes_no_row(spark, path):
+    compact_gold(spark, path)
+    append_gold(gold(spark, merged(TIME), merged(None), merged(RUN)), path)
+    append_gold(gold(spark, merged(TIME), merged(None)), path)
+    rows, whole_date = tuples(read_gold(spark, path)), data_files(f"{path}/ingest_date=2024-02-01")
+    compact_gold(spark, path)
+    assert tuples(read_gold(spark, path)) == rows
+    assert len(read_gold(spark, path).inputFiles()) == 3
+    assert data_files(f"{path}/ingest_date=2024-02-01") == whole_date
+
+    before = data_files(path)
+    compact_gold(spark, path)
+    assert data_files(path) == before
+
+
 def test_a_merge_whose_tasks_fail_changes_nothing(spark, path):
     merge(spark, path, landed(TEXT))
     source = refine(bronze(spark, landed("2024-01-05"), landed("2024-01-06", 7.0)))

@@ -40,11 +40,14 @@ def test_number_rows(spark, rows):
     assert tuples(numbered, "key", "seq_no", "value") == expected
 
 
-def test_a_flood_of_equal_rows_is_spread_over_the_tasks(spark):
-    flood = spark.range(0, 8_000, numPartitions=16)
-    flood = flood.select((F.col("id") < 0).alias("value"))
+@pytest.mark.parametrize("from_one_file", [False, True])
+def test_a_flood_of_equal_rows_is_spread_over_the_tasks(spark, tmp_path, from_one_file):
+    flood = spark.range(0, 160_000, numPartitions=16).select((F.col("id") < 0).alias("value"))
+    if from_one_file:
+        flood.coalesce(1).write.parquet(str(tmp_path / "flood"))
+        flood = spark.read.parquet(str(tmp_path / "flood"))
     sizes = ordering.sort_evenly(flood, ["value"]).groupBy(F.spark_partition_id()).count()
-    assert max(size for _, size in tuples(sizes)) <= 2_000
+    assert max(size for _, size in tuples(sizes)) <= 40_000
 
 
 @given(keyed_values)

@@ -37,6 +37,7 @@ STATEMENTS = {
     jobs.gold_upsert_corrections: jobs_sql.UPSERTED_GOLD,
     jobs.history_backfill_to_gold: jobs_sql.BACKFILL_INSERTS,
     jobs.gold_repair: jobs_sql.REPAIRED_GOLD,
+    jobs.gold_compaction: steps_sql.GOLD_ROWS,
     jobs.responses_to_gold: jobs_sql.GOLD_FROM_RESPONSES,
     jobs.dashboard_refresh: jobs_sql.LABELLED_FIGURES,
     jobs.newest_first_export: jobs_sql.NUMBERED_GOLD,
@@ -88,6 +89,7 @@ STATEMENTS = {
     sensors.sensor_position_history: sensors_sql.POSITION_HISTORY,
     sensors.sensor_freshness: sensors_sql.SENSOR_FRESHNESS,
     sensors.reporting_gaps: sensors_sql.REPORTING_GAPS,
+    sensors.backfill_requests: sensors_sql.BACKFILL_REQUESTS,
     sensors.stuck_sensor_runs: sensors_sql.STUCK_RUNS,
     sensors.spike_outliers: sensors_sql.SPIKE_OUTLIERS,
     sensors.rolling_24h_mean: sensors_sql.ROLLING_24H_MEAN,

@@ -68,6 +68,16 @@ def test_within_radius_finds_exactly_the_pairs_in_reach(spark):
     assert [metres for *_, metres in found] == pytest.approx([apart[c, p] for c, p, _ in found], abs=0.5)
 
 
+def test_a_crowded_cell_is_shared_between_tasks_and_loses_no_pair(spark, many_tasks):
+    make = random.Random(8)
+    crowd = [(n, make.uniform(48, 48.001), make.uniform(11, 11.001)) for n in range(4_000)]
+    centres = frame(spark, POINTS, crowd).withColumnRenamed("id", "centre")
+    pairs = within_radius(centres, frame(spark, POINTS, crowd[:50]), 1_000)
+    per_task = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == pairs.select("centre", "id").distinct().count() == 4_000 * 50
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_nearest_counts_shared_positions_and_prefers_the_lowest_id(spark):
     centres, points = scatter(60, seed=3), scatter(60, seed=4)
     linked = nearest(
