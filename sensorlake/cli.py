@@ -17,9 +17,10 @@ from sensorlake.operators.readings import LOOKBACK_DAYS, STATION_CAP
 from sensorlake.operators.stations import Search
 from sensorlake.plans import extract, gold, lake, publish, silver
 from sensorlake.queries.catalog import named_queries
+from sensorlake.reports.intake import file_audit
 from sensorlake.session import session_builder, tuned
 from sensorlake.sources.api import url_transport
-from sensorlake.sources.bronze import read_bronze
+from sensorlake.sources.bronze import read_bronze, read_files
 from sensorlake.sources.gold import read_gold
 from sensorlake.sources.silver import read_staging
 from sensorlake.streaming import dashboard, ingest, monitoring, transit
@@ -65,7 +66,7 @@ _SETTINGS = {
     "output": _required("the folder to write to"),
     "checkpoint": _required("the folder in which the stream keeps its progress"),
     "tables": _required("the folder of exported tables"),
-    "name": {"required": True, "choices": named_queries(), "help": "%(choices)s", "metavar": "NAME"},
+    "name": {**_required("one of %(choices)s"), "choices": named_queries(), "metavar": "NAME"},
     "url": _required("the source's address, with {location_id} standing for the station"),
     "header": {
         "type": _header,
@@ -84,7 +85,7 @@ _SETTINGS = {
     "strict": {"action": "store_true", "help": "fail on an unreadable time"},
     "keep-repeats": {"action": "store_true", "help": "insert every copy of a new reading"},
     "table": {"help": "also declare Gold in the catalog, under this name"},
-    "every": {"help": 'keep running at an interval such as "1 minute"; by default, catch up and end'},
+    "every": {"help": 'keep running at an interval such as "1 minute"; by default, run once'},
 }
 _SEARCH = "latitude longitude radius-m station-limit"
 
@@ -146,6 +147,12 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     extract.quarantine_rejected_items(*_read(spark, args, "responses"), args.quarantine)
 
 
+@_job("audit-landing", "landing output")
+def _audit_landing(spark: SparkSession, args: Namespace) -> None:
+    """List what became of each file that a collector uploaded, into a new folder."""
+    file_audit(read_files(spark.read, args.landing)).write.parquet(args.output)
+
+
 @_job("silver", "landing silver strict")
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from everything in Bronze."""

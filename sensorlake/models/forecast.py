@@ -86,7 +86,11 @@ def train(features: DataFrame) -> dict[str, float]:
     if training.limit(_MIN_TRAINING_HOURS).count() < _MIN_TRAINING_HOURS:
         return dict(_UNTRAINED)
     regression = LinearRegression(
-        solver="normal", fitIntercept=False, regParam=1e-3, standardization=False, weightCol="weight"
+        solver="normal",
+        fitIntercept=False,
+        regParam=1e-3,
+        standardization=False,
+        weightCol="weight",
     )
     return dict(zip(FEATURES, regression.fit(training).coefficients.toArray().tolist()))
 

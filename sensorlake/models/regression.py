@@ -7,6 +7,7 @@ models are fitted in a single pass and no series is ever gathered in one place.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import hour_start
 from sensorlake.functions.values import all_present, varies
 from sensorlake.operators.levels import PM25, pm25_levels
 from sensorlake.operators.ridership import station_loads
@@ -61,6 +62,27 @@ def low_cost_calibration(
     )
 
 
+def calibrated_levels(
+    calibration: DataFrame, gold: DataFrame, sensors: DataFrame, min_slope: float = 0.1
+) -> DataFrame:
+    """Apply a :func:`low_cost_calibration` to every hour, also where the monitor was silent.
+
+    A sensor with a slope under ``min_slope`` does not follow its monitor, and is left out.
+    """
+    corrected = F.col("intercept") + F.col("slope") * F.col("level")
+    return (
+        pm25_levels(gold, sensors, "sensor_id", "hour")
+        .join(calibration.where(F.col("slope") >= min_slope), "sensor_id")
+        .select(
+            "sensor_id",
+            hour_start("hour").alias("hour_start"),
+            F.col("level").alias("pm25_raw"),
+            F.greatest(corrected, F.lit(0.0)).alias("pm25_calibrated"),
+            F.col("rmse_after").alias("typical_error"),
+        )
+    )
+
+
 def transit_effect(
     counts: DataFrame,
     stops: DataFrame,

@@ -168,7 +168,8 @@ def _pooled_stations(levels: DataFrame, stations: DataFrame, areas: DataFrame) -
         stations.select("location_id", *POSITION).withColumns(station),
         "reach_m",
     ).withColumns(east_north(*map(F.col, station)))
-    cell = (F.floor(F.col(axis) / F.col("reach_m") * _CELLS_PER_RADIUS) for axis in ("east", "north"))
+    width = F.col("reach_m") / _CELLS_PER_RADIUS
+    cell = (F.floor(F.col(axis) / width) for axis in ("east", "north"))
     measures = ["east", "north", "log_level"]
     return (
         members.join(levels, "location_id")

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import hour_number, local_hour_number, utc_date
 from sensorlake.functions.values import all_present, is_concentration
+from sensorlake.operators.joins import fits_broadcast, look_up
 from sensorlake.schemas import READING_KEY
 
 PM25 = "pm25"
 
-# A catalogue of this many sensors makes a hash table of some tens of megabytes.
-MAX_BROADCAST_SENSORS = 1_000_000
-
 # 1 January 1970 was a Thursday, three days after a Monday.
 _EPOCH_WEEKDAY = 3
 
@@ -42,13 +40,8 @@ def local_readings(gold: DataFrame, catalogue: DataFrame, stations: DataFrame) -
     offsets = stations.where(all_present("utc_offset_min")).select("location_id", "utc_offset_min")
     hour = local_hour_number("utc_timestamp", "utc_offset_min")
     weekday = F.pmod(F.floor(hour / 24) + _EPOCH_WEEKDAY, F.lit(7)) + 1
-    return (
-        usable_readings(gold)
-        .join(catalogue, "sensor_id")
-        .join(offsets, "location_id")
-        .withColumns(
-            {"weekday": weekday.cast("int"), "local_hour": F.pmod(hour, F.lit(24)).cast("int")}
-        )
+    return look_up(usable_readings(gold), catalogue, offsets).withColumns(
+        {"weekday": weekday.cast("int"), "local_hour": F.pmod(hour, F.lit(24)).cast("int")}
     )
 
 
@@ -88,7 +81,7 @@ def with_pollutant(readings: DataFrame, catalogue: DataFrame, *grain: str) -> Da
     per ``grain``.
     """
     totals = as_totals(readings)
-    if catalogue.count() <= MAX_BROADCAST_SENSORS:
+    if fits_broadcast(catalogue):
         return totals.join(F.broadcast(catalogue), "sensor_id")
     reduced = merge_totals(totals, *dict.fromkeys(["sensor_id", *grain]))
     return reduced.join(catalogue, "sensor_id")

@@ -91,10 +91,7 @@ def _links(
 ) -> DataFrame:
     """The pairs of cells, by their ids ``a`` and ``b``, that at least one link joins."""
     is_link = distance_m(*(F.col(f"{side}.{axis}") for side in "lr" for axis in POSITION)) <= link_m
-    gaps = (
-        F.greatest(F.lit(0), F.expr(f"l.low_{axis} - r.high_{axis}"), F.expr(f"r.low_{axis} - l.high_{axis}"))
-        for axis in _AXES
-    )
+    gaps = (F.expr(f"greatest(0, l.low_{a} - r.high_{a}, r.low_{a} - l.high_{a})") for a in _AXES)
     may_link = F.sqrt(reduce(add, (gap * gap for gap in gaps))) <= link_m + _MARGIN_M
 
     # A cell's members are all within a link of each other, so those of linked cells within three.

@@ -4,7 +4,8 @@ A window partitioned by key would send all rows of a busy key through one task.
 are range-partitioned into *blocks* of about equal size instead, so a busy key spans many. Each
 block is scanned on its own, and only one summary row per key and block crosses between them.
 
-Keys must not be null.
+The number of blocks is always named. Otherwise Spark would merge them by their compressed size,
+which puts the repetitive rows of a busy key back together. Keys must not be null.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,22 +16,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sensorlake.session import shuffle_partitions
 from sensorlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def _block_count(rows: DataFrame) -> int:
-    """As many as a shuffle starts out with.
-
-    Naming the number keeps Spark from merging blocks by their compressed size, which would put
-    the repetitive rows of a busy key back together.
-    """
-    setting = rows.sparkSession.conf.get
-    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or setting("spark.sql.shuffle.partitions"))
-
-
 def _with_origin(rows: DataFrame) -> DataFrame:
     """Add ``_origin``: the row's input partition and, if it has one, the stretch of its file."""
     partition = F.spark_partition_id().cast("long") * 2**32
@@ -47,7 +38,8 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     Ties are split by where they came from. Unlike a random salt, that is the same when a lost
     task runs again.
     """
-    ranged = _with_origin(rows).repartitionByRange(_block_count(rows), *order, "_origin")
+    blocks = shuffle_partitions(rows.sparkSession)
+    ranged = _with_origin(rows).repartitionByRange(blocks, *order, "_origin")
     return ranged.select(*rows.columns).sortWithinPartitions(*order)
 
 
@@ -58,7 +50,7 @@ def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     ``_block`` need no further shuffle. The boundaries are sampled anew for every use of the
     result, so a plan that reads it twice must store it first.
     """
-    blocks = _block_count(rows)
+    blocks = shuffle_partitions(rows.sparkSession)
     ranged = rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id())
     return ranged.repartitionById(blocks, "_block")
 

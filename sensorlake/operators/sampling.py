@@ -22,7 +22,7 @@ def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int =
         bits = F.shiftrightunsigned(F.xxhash64("_hash", turn), 12)
         return -F.log((bits + 0.5) / 2.0**52) / (F.col("_copies") - turn + 1)
 
-    turn = F.col("_turn")
+    turn, turns = F.col("_turn"), F.least("_copies", F.lit(size)).cast("int")
     wait = F.aggregate(F.sequence(F.lit(1), turn), F.lit(0.0), lambda total, i: total + gap(i))
     # A hash skips nulls, so it needs telling which columns they were in.
     nulls = (F.col(name).isNull() for name in rows.columns)
@@ -30,7 +30,7 @@ def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int =
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_hash", F.xxhash64(*rows.columns, *nulls, F.lit(seed)))
-        .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(1), turns)))
         .select(*rows.columns, wait.alias("_wait"))
     )
     return top_per_key(candidates, keys, ["_wait"], size).drop("_wait")

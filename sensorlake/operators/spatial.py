@@ -3,10 +3,11 @@
 Rows need ``latitude`` and ``longitude``. Those that are null or out of range never match.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import distance_m, earth_centred, has_position
+from sensorlake.operators.joins import salted_join
 from sensorlake.schemas import POSITION
 
 _CELL = ["_width", "_x", "_y", "_z"]
@@ -14,10 +15,8 @@ _CELL = ["_width", "_x", "_y", "_z"]
 # Circles are searched slightly too wide, so that rounding cannot lose a point on the rim.
 _MARGIN_M = 0.01
 
-# A cell with more circles than this is split. Past the most crowded few, none can be a hot key,
-# and a list of that length is small enough for Spark to broadcast.
+# A crowded cell is few bytes but much work, so it is split early.
 _CIRCLES_PER_SLICE = 256
-_MAX_SPLIT_CELLS = 100_000
 
 
 def within_radius(centres: DataFrame, points: DataFrame, radius: float | str) -> DataFrame:
@@ -52,36 +51,13 @@ def within_radius(centres: DataFrame, points: DataFrame, radius: float | str) ->
     )
     ends = map(F.col, ["latitude", "longitude", "_latitude", "_longitude"])
     return (
-        _join_on_cells(circles, gridded)
+        salted_join(circles, gridded, _CELL, F.xxhash64(*POSITION), _CIRCLES_PER_SLICE)
         .withColumn("distance_m", distance_m(*ends))
         .where(F.col("distance_m") <= reach)
-        .drop("_latitude", "_longitude")
+        .drop(*_CELL, "_latitude", "_longitude")
     )
 
 
-def _join_on_cells(circles: DataFrame, points: DataFrame) -> DataFrame:
-    """Deal a crowded cell's circles into slices, and give each slice a copy of the cell's points.
-
-    Such a cell is few bytes but much work, so Spark would not split it. With the copies, the
-    size of a shuffle partition reflects its work.
-    """
-    crowded = (
-        circles.groupBy(*_CELL)
-        .agg(F.ceil(F.count("*") / _CIRCLES_PER_SLICE).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .sort(F.desc("_slices"), *_CELL)
-        .limit(_MAX_SPLIT_CELLS)
-    )
-
-    def sliced(rows: DataFrame, which: Column) -> DataFrame:
-        return rows.join(crowded, _CELL, "left").withColumn("_slice", which).drop("_slices")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    circles = sliced(circles, F.pmod(F.xxhash64(*POSITION), slices))
-    points = sliced(points, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return circles.join(points.hint("merge"), [*_CELL, "_slice"]).drop(*_CELL, "_slice")
-
-
 def around_positions(centres: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """Like :func:`within_radius`, but once per distinct position among ``centres``.
 

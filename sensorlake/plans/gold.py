@@ -117,11 +117,12 @@ def upsert_gold(silver: DataFrame, gold: str, run_ts: datetime | None = None) ->
 
     _insert(_absent(winners, stored), gold, run_ts)
     if not corrections.isEmpty():
-        changes = {"measurement_value": offered, "last_updated": instant(run_ts)}
+        news = {"measurement_value": offered, "last_updated": instant(run_ts)}
+        changes = {name: F.when(differs, new).otherwise(F.col(name)) for name, new in news.items()}
         corrected = (
             on_dates_of(read_gold(spark, gold), corrections.select(F.inline("dates")))
             .join(corrections, READING_KEY, "left")
-            .withColumns({c: F.when(differs, new).otherwise(F.col(c)) for c, new in changes.items()})
+            .withColumns(changes)
         )
         rewrite_gold(corrected, gold)
 
@@ -188,6 +189,7 @@ def _stored_near(readings: DataFrame, gold: str) -> DataFrame:
 def _cover(days: list[int]) -> list[tuple[int, int]]:
     """Cover sorted ``days`` with few ranges, by breaking them at their widest gaps."""
     gaps = [(later - earlier, earlier, later) for earlier, later in pairwise(days)]
-    breaks = [(earlier, later) for gap, earlier, later in nlargest(_MAX_RANGES - 1, gaps) if gap > 1]
+    widest = nlargest(_MAX_RANGES - 1, gaps)
+    breaks = [(earlier, later) for gap, earlier, later in widest if gap > 1]
     edges = sorted([*days[:1], *chain.from_iterable(breaks), *days[-1:]])
     return list(zip(edges[::2], edges[1::2]))

@@ -28,7 +28,7 @@ def refresh_dashboard(gold: DataFrame, folder: str) -> None:
 
 
 def export_newest_first(gold: DataFrame, folder: str) -> None:
-    """Write all of Gold, numbered, to a new folder. In order of name, its files run newest first."""
+    """Write all of Gold, numbered, to a new folder whose files run newest first by name."""
     with tuned(gold.sparkSession), numbered_in_order(gold, dashboard.newest_first()) as rows:
         rows.write.parquet(folder)
 

@@ -9,7 +9,8 @@ KEY = "location_id, sensor_id, utc_timestamp"
 FLAT = "location_id, sensor_id, measurement_value, utc_timestamp, latitude, longitude"
 LOWEST = "measurement_value NULLS LAST, latitude NULLS LAST, longitude NULLS LAST"
 HAS_KEY = "location_id IS NOT NULL AND sensor_id IS NOT NULL AND utc_timestamp IS NOT NULL"
-IN_RANGE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+# DuckDB may skip a plain range check by Parquet statistics, which leave NaN out.
+IN_RANGE = "isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180"
 NEWEST_FIRST = f"""utc_timestamp DESC NULLS LAST, location_id NULLS LAST, sensor_id NULLS LAST,
   {LOWEST}, ingest_date NULLS LAST, last_updated"""
 MEAN_MEASUREMENT = "avg(measurement_value) FILTER (NOT isnan(measurement_value))"
@@ -196,7 +197,8 @@ VALID_ITEMS = f"valid_items AS (WITH {CONVERTED} SELECT * FROM converted WHERE i
 
 UPLOADED = """uploaded AS (
   WITH records AS (
-    SELECT file_path, unnest(CASE WHEN json_valid(content) THEN json_extract(content, '$[*]') END) AS r
+    SELECT file_path,
+      unnest(CASE WHEN json_valid(content) THEN json_extract(content, '$[*]') END) AS r
     FROM landing_files WHERE file_path LIKE '%.json'
   )
   SELECT (r ->> 'location_id')::BIGINT AS location_id, (r ->> 'sensor_id')::BIGINT AS sensor_id,

@@ -81,7 +81,8 @@ WITH {GOLD}, {TIMED}, winners AS (
   FROM timed QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY batch_id DESC, {LOWEST}) = 1
 ), compared AS (
   SELECT gold.*, w.measurement_value AS offered,
-    w.batch_id IS NOT NULL AND w.measurement_value IS DISTINCT FROM gold.measurement_value AS differs
+    w.batch_id IS NOT NULL
+      AND w.measurement_value IS DISTINCT FROM gold.measurement_value AS differs
   FROM gold LEFT JOIN winners w USING ({KEY})
 )
 SELECT * EXCLUDE (offered, differs) REPLACE (
@@ -98,7 +99,8 @@ WITH {GOLD}, {FEED}, recent AS (
   QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {LOWEST}) = 1
 ), capped AS (
   FROM recent
-  QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY utc_timestamp DESC, sensor_id) <= 1000
+  QUALIFY row_number() OVER (
+    PARTITION BY location_id ORDER BY utc_timestamp DESC, sensor_id) <= 1000
 )
 SELECT {_INSERTED} FROM capped ANTI JOIN gold USING ({KEY})
 """

@@ -16,7 +16,8 @@ from sensorlake.queries.common_sql import (
 )
 
 _NEIGHBOURS = f"""neighbours AS (
-  SELECT a.location_id AS location_a, b.location_id AS location_b, {distance("a", "b")} AS distance_m
+  SELECT a.location_id AS location_a, b.location_id AS location_b,
+    {distance("a", "b")} AS distance_m
   FROM {placed("stations")} a JOIN {placed("stations")} b ON {distance("a", "b")} <= 2000
 )"""
 

@@ -6,6 +6,12 @@ from sensorlake.reports import pollution
 from sensorlake.sources.tables import Tables
 
 
+def daily_air_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's worst pollutant of the day, in percent of its limit."""
+    tables = Tables(spark, tables_dir)
+    return pollution.daily_air_index(tables.gold, tables.sensors, tables.pollutants)
+
+
 def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of days on which a station's mean was above the limit."""
     tables = Tables(spark, tables_dir)

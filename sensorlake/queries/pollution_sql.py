@@ -45,3 +45,17 @@ SELECT pollutant, isodow(wall_clock)::INT AS weekday, hour(wall_clock)::INT AS l
   avg(measurement_value) AS mean_value, median(measurement_value) AS median_value
 FROM localised GROUP BY ALL
 """
+
+DAILY_AIR_INDEX = f"""
+WITH {MEASURED}, rated AS (
+  SELECT location_id, reading_date, pollutant AS worst_pollutant,
+    100 * avg(measurement_value / daily_limit) AS air_index
+  FROM measured JOIN pollutants USING (pollutant) WHERE daily_limit > 0
+  GROUP BY ALL HAVING count(DISTINCT hour_start) >= 12
+)
+SELECT *, count(*) OVER station_day AS pollutant_count,
+  CASE WHEN round(air_index, 6) > 200 THEN 'very_poor' WHEN round(air_index, 6) > 100 THEN 'poor'
+       WHEN round(air_index, 6) > 50 THEN 'fair' ELSE 'good' END AS band
+FROM rated WINDOW station_day AS (PARTITION BY location_id, reading_date)
+QUALIFY row_number() OVER (station_day ORDER BY round(air_index, 6) DESC, worst_pollutant) = 1
+"""

@@ -16,6 +16,16 @@ def run_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake.run_health(Tables(spark, tables_dir).responses)
 
 
+def polling_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often asking each station brought a reading that was new."""
+    return intake.polling_yield(Tables(spark, tables_dir).responses)
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed files were loaded, and which were empty, malformed or unfinished."""
+    return intake.file_audit(Tables(spark, tables_dir).landing_files)
+
+
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys and JSON types that the source's items carried each day."""
     return intake.schema_drift(Tables(spark, tables_dir).responses)
@@ -46,3 +56,9 @@ def catalog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown, misplaced and silent sensors."""
     tables = Tables(spark, tables_dir)
     return layers.catalog_audit(tables.gold, tables.sensors, tables.stations)
+
+
+def position_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions that sensors reported far from their listed station, with the likely cause."""
+    tables = Tables(spark, tables_dir)
+    return layers.position_audit(tables.gold, tables.stations)

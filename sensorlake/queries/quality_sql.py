@@ -5,16 +5,23 @@ from sensorlake.queries.common_sql import (
     FLAT,
     GOLD,
     HAS_KEY,
+    IN_RANGE,
     ITEMS,
     KEY,
     PARSED,
     RESPONSES,
     TIMED,
+    VALID_ITEMS,
+    distance,
+    instant,
+    placed,
 )
 
 _IF_VALID = ", ".join(f"if(is_valid, {name}, NULL) AS {name}" for name in FLAT.split(", "))
 
-ITEM_VERDICTS = f"WITH {CONVERTED} SELECT response_id, item_index, is_valid, {_IF_VALID} FROM converted"
+ITEM_VERDICTS = f"""
+WITH {CONVERTED} SELECT response_id, item_index, is_valid, {_IF_VALID} FROM converted
+"""
 
 RUN_HEALTH = f"""
 WITH {RESPONSES}, {CONVERTED},
@@ -27,6 +34,39 @@ SELECT run_ts, count(*) AS responses, count(*) FILTER (failed) AS failed,
 FROM responses LEFT JOIN passed USING (response_id) GROUP BY run_ts
 """
 
+POLLING_YIELD = f"""
+WITH {RESPONSES}, {VALID_ITEMS}, sent AS (
+  SELECT asked_id, run_ts, {instant("utc_timestamp")} AS measured_at,
+    row_number() OVER (
+      PARTITION BY asked_id, location_id, sensor_id, measured_at ORDER BY run_ts) = 1 AS is_new
+  FROM valid_items WHERE measured_at IS NOT NULL
+), polls AS (SELECT asked_id, count(DISTINCT run_ts) AS runs FROM responses GROUP BY ALL)
+SELECT asked_id AS location_id, runs, count(DISTINCT run_ts) FILTER (is_new) AS useful_runs,
+  count(measured_at) AS readings, count(*) FILTER (is_new) AS distinct_readings,
+  max(measured_at) AS newest_reading
+FROM polls LEFT JOIN sent USING (asked_id) GROUP BY asked_id, runs
+"""
+
+FILE_AUDIT = f"""
+WITH files AS (
+  SELECT *, CASE WHEN file_path LIKE '%.json' AND json_valid(content) THEN
+    CASE WHEN json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]') END END AS found
+  FROM landing_files
+), times AS (
+  SELECT file_path, r ->> 'utc_timestamp' AS spelled
+  FROM (SELECT file_path, unnest(found) AS r FROM files)
+), unreadable AS (
+  SELECT file_path, count(*) AS n FROM times WHERE ({instant("spelled")}) IS NULL GROUP BY ALL
+)
+SELECT file_path,
+  CASE WHEN file_path NOT LIKE '%.json' THEN 'unfinished'
+       WHEN content = '' OR len(found) = 0 THEN 'empty'
+       WHEN found IS NULL THEN 'malformed' ELSE 'loaded' END AS status,
+  strlen(content)::INT AS content_bytes, coalesce(len(found), 0)::INT AS records,
+  coalesce(n, 0)::INT AS unreadable_times
+FROM files LEFT JOIN unreadable USING (file_path)
+"""
+
 SCHEMA_DRIFT = f"""
 WITH {ITEMS}, outer_keys AS (
   SELECT response_id, item_index, run_ts, unnest(json_keys(item)) AS key_path,
@@ -120,3 +160,22 @@ SELECT p.*,
        WHEN readings = 0 THEN 'silent' ELSE 'ok' END AS finding
 FROM pairs p LEFT JOIN sensors s ON s.sensor_id = p.sensor_id
 """
+
+POSITION_AUDIT = f"""
+WITH {GOLD}, stays AS (
+  SELECT location_id, sensor_id, latitude, longitude, count(*) AS readings,
+    min(utc_timestamp) AS first_reading, max(utc_timestamp) AS last_reading,
+    {IN_RANGE} AS in_range,
+    CASE WHEN abs(longitude) <= 90 AND abs(latitude) <= 180
+      THEN struct_pack(latitude := longitude, longitude := latitude) END AS swapped
+  FROM gold WHERE {HAS_KEY} AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY location_id, sensor_id, latitude, longitude
+)
+SELECT g.* EXCLUDE (in_range, swapped),
+  CASE WHEN in_range THEN {distance("g", "s")} END AS distance_m,
+  CASE WHEN swapped IS NOT NULL AND {distance("swapped", "s")} <= 250 THEN 'swapped'
+       WHEN NOT in_range THEN 'out_of_range'
+       WHEN g.latitude = 0 AND g.longitude = 0 THEN 'zero' ELSE 'moved' END AS finding
+FROM stays g JOIN {placed("stations")} s USING (location_id)
+WHERE coalesce(distance_m > 250, true)
+"""

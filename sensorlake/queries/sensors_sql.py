@@ -14,7 +14,8 @@ WITH {GOLD}, positions AS (
   QUALIFY row_number() OVER (PARTITION BY sensor_id, utc_timestamp ORDER BY latitude, longitude) = 1
 ), islands AS (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY utc_timestamp)
-    - row_number() OVER (PARTITION BY sensor_id, latitude, longitude ORDER BY utc_timestamp) AS island
+    - row_number() OVER (
+        PARTITION BY sensor_id, latitude, longitude ORDER BY utc_timestamp) AS island
   FROM positions
 )
 SELECT sensor_id, min(utc_timestamp) AS valid_from,
@@ -41,7 +42,8 @@ FROM sensors LEFT JOIN seen USING (sensor_id)
 REPORTING_GAPS = f"""
 WITH {GOLD}, steps AS (
   SELECT location_id, sensor_id,
-    lag(utc_timestamp) OVER (PARTITION BY location_id, sensor_id ORDER BY utc_timestamp) AS gap_start,
+    lag(utc_timestamp) OVER (
+      PARTITION BY location_id, sensor_id ORDER BY utc_timestamp) AS gap_start,
     utc_timestamp AS gap_end
   FROM gold WHERE {HAS_KEY}
 )

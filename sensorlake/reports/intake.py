@@ -1,10 +1,10 @@
-"""What the source sent: verdicts on its items, the health of each run, and schema drift."""
+"""What came in: verdicts on items and files, the yield of runs and stations, and schema drift."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import is_json_null, object_entries
-from sensorlake.functions.times import utc_date
+from sensorlake.functions.times import parse_instant, utc_date
 from sensorlake.operators.contract import (
     check_contract,
     response_items,
@@ -15,7 +15,8 @@ from sensorlake.operators.contract import (
 from sensorlake.operators.filters import with_costly_columns
 from sensorlake.operators.readings import dedupe_readings, flatten_readings, timed_readings
 from sensorlake.reports.dashboard import headline_figures
-from sensorlake.schemas import FLAT_READING
+from sensorlake.schemas import FLAT_READING, READING_KEY
+from sensorlake.sources.bronze import file_records, is_finished
 
 
 def item_verdicts(responses: DataFrame) -> DataFrame:
@@ -64,6 +65,57 @@ def run_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def polling_yield(responses: DataFrame) -> DataFrame:
+    """Per station asked: in how many of its ``runs`` it sent a reading that was new.
+
+    Slow and dead sensors repeat their last reading, so a station with few ``useful_runs`` can be
+    polled less often.
+    """
+    asked = responses.withColumnRenamed("location_id", "asked_id")
+    polls = asked.groupBy("asked_id").agg(F.count_distinct("run_ts").alias("runs"))
+    yields = (
+        timed_readings(flatten_readings(validate_contract(response_items(asked))))
+        .groupBy("asked_id", *READING_KEY)
+        .agg(F.min("run_ts").alias("first_run"), F.count("*").alias("copies"))
+        .groupBy("asked_id")
+        .agg(
+            F.count_distinct("first_run").alias("useful_runs"),
+            F.sum("copies").alias("readings"),
+            F.count("*").alias("distinct_readings"),
+            F.max("utc_timestamp").alias("newest_reading"),
+        )
+    )
+    return (
+        polls.join(yields, "asked_id", "left")
+        .fillna(0, ["useful_runs", "readings", "distinct_readings"])
+        .withColumnRenamed("asked_id", "location_id")
+    )
+
+
+def file_audit(files: DataFrame) -> DataFrame:
+    """What became of each landed file, since the Silver job passes over a bad one in silence.
+
+    ``status`` is ``loaded``, ``empty``, ``malformed`` or ``unfinished``. Of a loaded file's
+    ``records``, those with ``unreadable_times`` do not reach Silver.
+    """
+    times = F.col("times")
+    status = (
+        F.when(~is_finished(), "unfinished")
+        .when(F.array_size(times) > 0, "loaded")
+        .when(times.isNotNull() | (F.col("content") == ""), "empty")
+        .otherwise("malformed")
+    )
+    unreadable = F.filter(times, lambda text: parse_instant(text).isNull())
+    found = F.when(is_finished(), file_records()["utc_timestamp"])
+    return with_costly_columns(files, times=found).select(
+        "file_path",
+        status.alias("status"),
+        F.octet_length("content").alias("content_bytes"),
+        F.coalesce(F.array_size(times), F.lit(0)).alias("records"),
+        F.coalesce(F.array_size(unreadable), F.lit(0)).alias("unreadable_times"),
+    )
+
+
 def _json_type(node: Column) -> Column:
     spark_type = F.substring(F.schema_of_variant(node), 1, len("ARRAY"))
     names = {"OBJEC": "object", "ARRAY": "array", "STRIN": "string", "BOOLE": "boolean"}
@@ -93,12 +145,23 @@ def _typed_paths(item: Column) -> Column:
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
-    """Which keys and JSON types the items carried on each day, and when each first appeared."""
-    path = ["key_path", "json_type"]
+    """Which keys and JSON types the items carried on each day, and when each first appeared.
+
+    Items are counted by their shape first, so only one of each shape has to be taken apart.
+    """
+    path, text = ["key_path", "json_type"], F.to_json("item")
+    # A quoted NaN is a number that has the shape of a string.
+    shape = F.when(text.contains("NaN"), text).otherwise(F.schema_of_variant("item"))
     return (
         response_items(responses)
-        .select("run_ts", F.inline(_typed_paths(F.col("item"))))
-        .groupBy(utc_date("run_ts").alias("run_date"), *path)
-        .agg(F.count("*").alias("item_count"), F.min("run_ts").alias("first_seen"))
+        .groupBy(utc_date("run_ts").alias("run_date"), shape)
+        .agg(
+            F.count("*").alias("items"),
+            F.min("run_ts").alias("first_seen"),
+            F.first("item").alias("example"),
+        )
+        .select("run_date", "items", "first_seen", F.inline(_typed_paths(F.col("example"))))
+        .groupBy("run_date", *path)
+        .agg(F.sum("items").alias("item_count"), F.min("first_seen").alias("first_seen"))
         .withColumn("first_seen", F.min("first_seen").over(Window.partitionBy(*path)))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import hour_start
+from sensorlake.operators.joins import look_up
 from sensorlake.operators.levels import (
     local_readings,
     mean_value,
@@ -13,7 +14,7 @@ from sensorlake.operators.levels import (
     with_pollutant,
 )
 from sensorlake.operators.ordering import distribution, median
-from sensorlake.operators.ranking import top_per_key
+from sensorlake.operators.ranking import first_per_key, top_per_key
 from sensorlake.operators.runs import merge_spans
 
 MATRIX_POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co")
@@ -59,6 +60,29 @@ def daily_station_summary(gold: DataFrame, sensors: DataFrame, pollutants: DataF
     )
 
 
+def daily_air_index(
+    gold: DataFrame, sensors: DataFrame, pollutants: DataFrame, min_hours: int = 12
+) -> DataFrame:
+    """One figure per station and date: its worst pollutant's mean, in percent of the limit.
+
+    That makes pollutants of different units comparable. ``pollutant_count`` tells how many had a
+    limit and ``min_hours`` of data, since the index can only rise with more of them.
+    """
+    day = ["location_id", "reading_date"]
+    share = 100 * F.col("mean_value") / F.col("daily_limit")
+    rated = (
+        station_days(gold, sensors)
+        .where(F.col("hours_covered") >= min_hours)
+        .join(pollutants.where(F.col("daily_limit") > 0), "pollutant")
+        .select(*day, F.col("pollutant").alias("worst_pollutant"), share.alias("air_index"))
+    )
+    # Rounded, so that the order in which a sum was added up cannot decide a tie or a band.
+    index = F.round("air_index", 6)
+    band = F.when(index <= 50, "good").when(index <= 100, "fair").when(index <= 200, "poor")
+    worst = first_per_key(rated, day, [-index, "worst_pollutant"], count_as="pollutant_count")
+    return worst.withColumn("band", band.otherwise("very_poor"))
+
+
 def pollution_episodes(gold: DataFrame, sensors: DataFrame, pollutants: DataFrame) -> DataFrame:
     """Runs of consecutive dates on which a station's mean was above the pollutant's limit."""
     day = F.unix_date("reading_date")
@@ -129,8 +153,7 @@ def value_quantiles(gold: DataFrame, sensors: DataFrame) -> DataFrame:
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     estimates = F.percentile_approx("measurement_value", [*quantiles.values()], _QUANTILE_ACCURACY)
     return (
-        usable_readings(gold)
-        .join(pollutant_of(sensors), "sensor_id")
+        look_up(usable_readings(gold), pollutant_of(sensors))
         .groupingSets([["pollutant", "reading_date"], ["pollutant"]], "pollutant", "reading_date")
         .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
         .select(

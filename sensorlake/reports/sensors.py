@@ -15,6 +15,7 @@ from sensorlake.functions.times import (
     utc_date,
 )
 from sensorlake.functions.values import MAD_TO_SIGMA, all_present, is_finite
+from sensorlake.operators.joins import look_up
 from sensorlake.operators.levels import usable_readings
 from sensorlake.operators.ordering import distribution, median
 from sensorlake.operators.runs import equal_runs, merge_spans
@@ -100,7 +101,10 @@ def freshness(sensors: DataFrame, gold: DataFrame, check_time: datetime) -> Data
     seen = (
         gold.where(F.col("utc_timestamp") < instant(check_time))
         .groupBy("sensor_id")
-        .agg(F.max("utc_timestamp").alias("last_reading"), F.count_distinct(recent_hour).alias("hours"))
+        .agg(
+            F.max("utc_timestamp").alias("last_reading"),
+            F.count_distinct(recent_hour).alias("hours"),
+        )
     )
     last = F.col("last_reading")
     state = (
@@ -129,7 +133,7 @@ def spike_outliers(gold: DataFrame, threshold: float = 6, min_readings: int = 24
     )
 
     offset = F.col(value) - F.col("sensor_median")
-    deviations = values.join(medians, "sensor_id").withColumn("deviation", F.abs(offset))
+    deviations = look_up(values, medians).withColumn("deviation", F.abs(offset))
     spreads = (
         distribution(deviations, ["sensor_id"], "deviation", weight="copies")
         .groupBy("sensor_id")
@@ -137,7 +141,7 @@ def spike_outliers(gold: DataFrame, threshold: float = 6, min_readings: int = 24
     )
     scales = materialize(medians.join(spreads, "sensor_id").where(F.col("spread") > 0), "scales")
     return (
-        readings.join(scales, "sensor_id")
+        look_up(readings, scales)
         .withColumn("score", F.try_divide(offset, MAD_TO_SIGMA * F.col("spread")))
         .where(F.abs("score") > threshold)
         .drop("spread")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import HOUR_MICROS, hour_number, hour_start, utc_date
-from sensorlake.functions.values import all_present, correlation, is_concentration
+from sensorlake.functions.values import all_present, correlation
+from sensorlake.operators.joins import look_up
 from sensorlake.operators.levels import (
     PM25,
     mean_value,
@@ -80,11 +81,8 @@ def latest_reading(
 
     at = F.unix_micros("utc_timestamp")
     next_hour = hour_number(F.timestamp_micros(at - 1)) + 1
-    readings = (
-        gold.where(all_present("location_id", "utc_timestamp"))
-        .where(is_concentration("measurement_value"))
-        .join(pm25.select("sensor_id"), "sensor_id")
-        .select("location_id", next_hour.alias("hour"), "utc_timestamp", "measurement_value")
+    readings = look_up(usable_readings(gold), pm25.select("sensor_id")).select(
+        "location_id", next_hour.alias("hour"), "utc_timestamp", "measurement_value"
     )
     key, order = ["location_id", "hour"], [newest(), "measurement_value"]
     offers = (
@@ -144,6 +142,7 @@ def rider_exposure(
     )
     levels = merge_totals(nearby, *POSITION, "hour").withColumn("level", mean_value())
     covered = F.sum(F.when(all_present("level"), F.col("boardings")).otherwise(0))
+    exposure = F.sum(F.col("boardings") * F.col("level"))
     return (
         hourly_boardings(counts)
         .join(stops, "stop_id")
@@ -155,6 +154,6 @@ def rider_exposure(
         .agg(
             F.sum("boardings").alias("boardings"),
             covered.alias("covered_boardings"),
-            F.try_divide(F.sum(F.col("boardings") * F.col("level")), covered).alias("mean_exposure"),
+            F.try_divide(exposure, covered).alias("mean_exposure"),
         )
     )

@@ -14,6 +14,12 @@ def session_builder(name: str) -> SparkSession.Builder:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
     """Apply the settings below, unless the session has its own, and take them back afterwards.

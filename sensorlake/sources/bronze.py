@@ -8,7 +8,7 @@ A landing folder holds two kinds of files:
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,6 +21,8 @@ from sensorlake.sources.partitioned import Replace, no_rows, skip_if_empty, writ
 
 _STORED = StructType([*BRONZE, StructField("delivery", StringType())])
 _DELIVERED_FILE = r"/batch_id=[^/]+/delivery=[^/]+/[^/]+\z"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FINISHED = ".json"
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
 
@@ -58,20 +60,33 @@ def read_bronze(spark: SparkSession, landing: str) -> DataFrame:
     return uploaded.unionByName(delivered.select(*BRONZE.names))
 
 
-def read_uploads(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """The readings in the collectors' files, as a table or a stream according to ``reader``.
+def read_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    """``file_path`` and ``content`` of every file that a collector uploaded, finished or not.
 
-    A file is parsed as a whole, so one that was cut off gives no rows rather than some.
+    The result is a table or a stream, according to ``reader``.
     """
-    files = (
-        reader.format("text")
-        .options(wholetext="true", recursiveFileLookup="true", pathGlobFilter="*.json")
-        .load(landing)
+    # The text source can read whole files too, but takes four times as long to open each.
+    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true")
+    return (
+        files.load(landing)
         .where(~F.col("_metadata.file_path").rlike(_DELIVERED_FILE))
+        .select(F.col("path").alias("file_path"), F.col("content").cast("string"))
     )
-    # Spark reports names percent-encoded, whereas url_decode also reads "+" as a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.regexp_replace(name, r"\.json\z", "").alias("batch_id"),
-        F.inline(record_array("value", FLAT_READING)),
-    ).select(*BRONZE.names)
+
+
+def is_finished() -> Column:
+    """Whether a ``file_path`` has its final name. Collectors upload under another one."""
+    return F.col("file_path").endswith(_FINISHED)
+
+
+def file_records() -> Column:
+    """The readings in a file's ``content``; null, rather than some of them, if it was cut off."""
+    return record_array("content", FLAT_READING)
+
+
+def read_uploads(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    """The readings in the collectors' finished files, each in the batch that its file names."""
+    files = read_files(reader.option("pathGlobFilter", f"*{_FINISHED}"), landing)
+    name = F.substring_index("file_path", "/", -1)
+    batch_id = F.left(name, F.length(name) - len(_FINISHED))
+    return files.select(batch_id.alias("batch_id"), F.inline(file_records())).select(*BRONZE.names)

@@ -48,7 +48,8 @@ def skip_if_empty(rows: DataFrame, sink: Callable[[DataFrame], None]) -> bool:
 
     Without this, replacing a table with an empty result would wipe it.
     """
-    if rows.isEmpty():
+    # Unlike isEmpty, take starts with a single partition and stops at the first row.
+    if not rows.select(F.lit(1)).take(1):
         return False
     sink(rows)
     return True

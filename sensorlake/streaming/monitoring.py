@@ -16,7 +16,6 @@ from sensorlake.functions.times import (
     hour_start,
     period_number,
 )
-from sensorlake.functions.values import all_present
 from sensorlake.operators.levels import (
     as_totals,
     mean_value,
@@ -155,7 +154,7 @@ def keep_station_sessions(
         bounds = {f"session_{edge}": F.timestamp_micros(edge) for edge in ("start", "end")}
         sessions.publish(merged.withColumns(bounds), number)
 
-    readings = on_time(gold).where(all_present("location_id")).select("location_id", "utc_timestamp")
+    readings = on_time(gold).select("location_id", "utc_timestamp").dropna()
     return start(readings.writeStream.foreachBatch(update), f"{folder}/checkpoint", every)
 
 

@@ -159,7 +159,8 @@ def _responses(make: _Maker, stations: list[tuple], sensors: list[tuple]) -> lis
         for station, *_ in stations + stations[:3]:
             text = body(*(any_item() for _ in range(make.randrange(4))))
             text = make.choice([text] * 20 + [text[:-1], text[:50], make.choice(ODD_BODIES)])
-            rows.append((len(rows), run_ts, station, make.choice([200] * 40 + [304, 400, None]), text))
+            status = make.choice([200] * 40 + [304, 400, None])
+            rows.append((len(rows), run_ts, station, status, text))
     return rows
 
 

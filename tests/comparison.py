@@ -19,7 +19,7 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canonical(table: pa.Table) -> pa.Table:
-    """Drop time zones and sort: by the exact columns first, so that rounding cannot reorder rows."""
+    """Drop time zones and sort, by the exact columns first so that rounding reorders nothing."""
     columns = {
         name: column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for name, column in zip(table.column_names, table.columns)
@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same &= pc.equal(ours, theirs).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~same)[:3]
-        assert same.all(), f"{name}: {left.take(wrong).to_pylist()} != {right.take(wrong).to_pylist()}"
+        found, wanted = (table.take(wrong).to_pylist() for table in (left, right))
+        assert same.all(), f"{name}: {found} != {wanted}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, tables_dir: str) -> None:

@@ -129,7 +129,8 @@ def test_an_item_with_a_repeated_key_does_not_affect_its_neighbours(spark):
 def test_another_feed_can_bring_its_own_contract(spark):
     contract = [Field("stop id", "integer", column="stop"), Field("note", "string", optional=True)]
     items = [{"stop id": "7"}, {"stop id": 8, "note": "x"}, {"stop id": 9, "note": 1}, {}]
-    valid = validate_contract(unnest_results(frame(spark, "body string", [(body(*items),)])), contract)
+    responses = frame(spark, "body string", [(body(*items),)])
+    valid = validate_contract(unnest_results(responses), contract)
     assert tuples(valid, "stop", "note") == [(7, None), (8, "x")]
 
 

@@ -66,7 +66,8 @@ def test_a_microsecond_another_station_or_any_age_makes_a_new_reading(spark, pat
 
 
 def test_a_source_on_many_scattered_dates_still_matches_all_of_them(spark, path):
-    rows = [landed(f"{date(2020, 1, 1) + timedelta(days=n * n)}T23:59:59.999999") for n in range(40)]
+    days = [date(2020, 1, 1) + timedelta(days=n * n) for n in range(40)]
+    rows = [landed(f"{day}T23:59:59.999999") for day in days]
     merge(spark, path, *rows)
     merge(spark, path, *rows)
     assert read_gold(spark, path).count() == 40

@@ -72,6 +72,16 @@ def test_calibration_recovers_a_known_line_and_skips_a_constant_sensor(spark):
     assert before == pytest.approx(rmse(truth - series[2]))
 
 
+def test_a_calibration_corrects_the_hours_that_it_was_not_fitted_to(spark):
+    truth = np.random.default_rng(2).uniform(10, 50, 72)
+    series = {1: truth[:48], 2: np.append((truth + 3) / 0.8, 0.0), 3: 60 - truth}
+    readings, sensors, stations = network(spark, series, monitors={1})
+    calibration = regression.low_cost_calibration(stations, sensors, readings)
+    rows = tuples(regression.calibrated_levels(calibration, readings, sensors))
+    assert {sensor for sensor, *_ in rows} == {2}
+    assert [calibrated for *_, calibrated, _ in rows] == pytest.approx([*truth, 0.0])
+
+
 def test_transit_effect_recovers_known_coefficients_and_needs_a_unique_fit(spark):
     load = np.random.default_rng(3).integers(0, 200, 60)
     level = [10.0]
@@ -105,7 +115,8 @@ def test_the_forecast_beats_repeating_the_last_hour(spark, exported):
 
 def test_a_forecast_uses_nothing_from_its_own_hour_or_later(spark):
     make = np.random.default_rng(4)
-    series = {n: 20 + 8 * np.sin(np.arange(120) / 24 * 2 * math.pi) + make.normal(0, 1, 120) for n in (1, 2)}
+    rhythm = 20 + 8 * np.sin(np.arange(120) / 24 * 2 * math.pi)
+    series = {n: rhythm + make.normal(0, 1, 120) for n in (1, 2)}
     altered = {n: np.append(values[:100], values[100:] * 9) for n, values in series.items()}
     train_until, changed_from = START + timedelta(hours=96), START + timedelta(hours=100)
 
@@ -151,7 +162,8 @@ def test_profile_clusters_are_tight_and_settled(spark, exported):
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 4])
 def test_there_are_fewer_clusters_only_with_fewer_distinct_profiles(spark, distinct):
-    shapes = [[1 + 10.0 ** (-3 * n) * (hour - 11.5) / 12 for hour in range(24)] for n in range(distinct)]
+    slope = [(hour - 11.5) / 12 for hour in range(24)]
+    shapes = [[1 + 10.0 ** (-3 * n) * rise for rise in slope] for n in range(distinct)]
     rows = frame(spark, "location_id bigint, profile array<double>", [*enumerate(shapes * 5)])
     clusters = tuples(profiles.cluster_profiles(rows))
     assert [cluster for _, cluster, _ in clusters] == [*range(distinct)] * 5
@@ -170,7 +182,7 @@ def test_planted_faults_are_found_and_a_real_episode_is_not(spark):
     scored = faults.sensor_faults(*network(spark, series))
     day = F.date_diff("reading_date", F.lit(START.date()))
     findings = tuples(scored.where("finding <> 'ok'").select("sensor_id", day, "finding"))
-    planted = [(1, 12, "drift"), (1, 13, "drift"), (1, 14, "drift"), (2, 5, "erratic"), (3, 8, "stuck")]
+    planted = [*((1, day, "drift") for day in (12, 13, 14)), (2, 5, "erratic"), (3, 8, "stuck")]
     assert findings == [*planted, (8, 0, "unscored"), (8, 1, "unscored")]
 
 
@@ -197,7 +209,11 @@ def test_the_surface_is_least_certain_where_there_is_no_station(spark):
     make = np.random.default_rng(6)
     weather = make.lognormal(3, 0.5, 12)
     tables = network(spark, {n: weather * make.lognormal(0, 0.05, 12) for n in range(1, 30)})
-    areas = [(1, None, 10.01, 20.0, 3_000), (2, None, 89.99, 179.9, 25_000), (3, None, 99.0, 0.0, 1)]
+    areas = [
+        (1, None, 10.01, 20.0, 3_000),
+        (2, None, 89.99, 179.9, 25_000),
+        (3, None, 99.0, 0.0, 1),
+    ]
     estimates = surface.pm25_surface(*tables, frame(spark, schemas.SEARCH_AREAS, areas))
     summary = estimates.groupBy("area_id").agg(
         F.count("*"), F.max("station_count"), F.avg(F.expr("pm25_high / pm25_low"))

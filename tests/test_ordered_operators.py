@@ -1,4 +1,4 @@
-"""Ranking, ordered scans, runs and sampling against plain Python, with one key holding most rows."""
+"""Ranking, ordered scans, runs and sampling against plain Python, with one very busy key."""
 
 import statistics
 from collections import Counter
@@ -86,7 +86,8 @@ def test_top_per_key(spark, configure, beyond_group_limit):
 
 
 def test_first_per_key_keeps_one_whole_row_even_with_nulls(spark):
-    rows = frame(spark, "key int, rank int, note string", [(1, 2, "x"), (1, 1, None), (None, 1, "y")])
+    notes = [(1, 2, "x"), (1, 1, None), (None, 1, "y")]
+    rows = frame(spark, "key int, rank int, note string", notes)
     first = first_per_key(rows, ["key"], ["rank"], count_as="copies")
     assert tuples(first) == [(1, 1, None, 2), (None, 1, "y", 1)]
 

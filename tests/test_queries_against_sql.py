@@ -80,11 +80,14 @@ STATEMENTS = {
     dashboard.recent_readings: dashboard_sql.RECENT_READINGS,
     quality.validate_items: quality_sql.ITEM_VERDICTS,
     quality.run_health_report: quality_sql.RUN_HEALTH,
+    quality.polling_yield: quality_sql.POLLING_YIELD,
+    quality.landing_file_audit: quality_sql.FILE_AUDIT,
     quality.schema_drift_report: quality_sql.SCHEMA_DRIFT,
     quality.batch_novelty: quality_sql.BATCH_NOVELTY,
     quality.conflicting_readings: quality_sql.CONFLICTING_READINGS,
     quality.layer_reconciliation: quality_sql.LAYER_RECONCILIATION,
     quality.arrival_lateness: quality_sql.ARRIVAL_LATENESS,
+    quality.position_audit: quality_sql.POSITION_AUDIT,
     quality.catalog_audit: quality_sql.CATALOG_AUDIT,
     sensors.sensor_position_history: sensors_sql.POSITION_HISTORY,
     sensors.sensor_freshness: sensors_sql.SENSOR_FRESHNESS,
@@ -95,6 +98,7 @@ STATEMENTS = {
     sensors.rolling_24h_mean: sensors_sql.ROLLING_24H_MEAN,
     sensors.hourly_gap_fill: sensors_sql.HOURLY_GAP_FILL,
     sensors.series_downsample: sensors_sql.SERIES_DOWNSAMPLE,
+    pollution.daily_air_index: pollution_sql.DAILY_AIR_INDEX,
     pollution.pollution_episodes: pollution_sql.POLLUTION_EPISODES,
     pollution.worst_stations_per_day: pollution_sql.WORST_STATIONS_PER_DAY,
     pollution.hourly_pollutant_matrix: pollution_sql.HOURLY_POLLUTANT_MATRIX,
@@ -114,6 +118,7 @@ STATEMENTS = {
     transit.rider_exposure_by_mode: transit_sql.RIDER_EXPOSURE,
     models.sensor_baseline_clipping: models_sql.CLIPPED_BASELINES,
     models.low_cost_calibration: models_sql.LOW_COST_CALIBRATION,
+    models.calibrated_pm25: models_sql.CALIBRATED_LEVELS,
     models.transit_effect_model: models_sql.TRANSIT_EFFECT,
     streams.stream_responses_to_bronze: streams_sql.LANDED_ITEMS,
     streams.stream_files_to_silver: jobs_sql.SILVER_FROM_FILES,

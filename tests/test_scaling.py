@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import levels
+from sensorlake.operators import joins
 from sensorlake.operators.readings import new_readings, refine
 from sensorlake.plans.extract import valid_readings
 from sensorlake.plans.silver import rebuild_silver
@@ -19,7 +19,7 @@ from sensorlake.sources import scratch
 from sensorlake.sources.silver import read_staging
 from sensorlake.sources.tables import Tables
 from tests.comparison import assert_matches_sql
-from tests.rows import bronze, landed
+from tests.rows import bronze, landed, tuples
 
 
 def plan_of(rows) -> str:
@@ -96,19 +96,34 @@ def test_a_hot_key_in_the_source_of_a_merge_is_split(spark, configure):
         (pollution.hourly_pollutant_matrix, pollution_sql.HOURLY_POLLUTANT_MATRIX),
         (pollution.worst_stations_per_day, pollution_sql.WORST_STATIONS_PER_DAY),
         (transit.rider_exposure_by_mode, transit_sql.RIDER_EXPOSURE),
+        (transit.transit_latest_reading, transit_sql.BOARDINGS_WITH_LATEST_READING),
     ],
-    ids=["matrix", "worst stations", "exposure"],
+    ids=["matrix", "worst stations", "exposure", "latest reading"],
 )
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_answer(
     spark, awkward, configure, monkeypatch, query, answer
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(levels, "MAX_BROADCAST_SENSORS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     result = query(spark, awkward)
     assert "Broadcast" not in plan_of(result)
     assert_matches_sql(result, answer, awkward)
 
 
+def test_copies_of_one_row_are_shared_between_the_tasks_of_a_lookup(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    key = F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 1_000)
+    rows = spark.range(0, 1_500_000, numPartitions=16).select(key.alias("a"), key.alias("b"))
+    doubles = spark.range(900).selectExpr("id AS a", "id * 2 AS double")
+    triples = spark.range(1, 1_000).selectExpr("id AS b", "id * 3 AS triple")
+    found = joins.look_up(rows, doubles, triples)
+    right = F.count_if(F.expr("double = 2 * a AND triple = 3 * b"))
+    per_task = tuples(found.groupBy(F.spark_partition_id()).agg(right, F.count("*")))
+    listed = rows.where("a BETWEEN 1 AND 899").count()
+    assert sum(right for _, right, _ in per_task) == sum(size for *_, size in per_task) == listed
+    assert max(size for *_, size in per_task) < listed / 3
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     root = spark.conf.get(scratch.CHECKPOINT_SETTING).removeprefix("file:")

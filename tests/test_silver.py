@@ -63,7 +63,8 @@ def test_the_staging_view_reads_silver_in_place(spark, silver):
 
 
 def test_a_refresh_equals_a_rebuild_and_leaves_existing_files_alone(spark, silver):
-    everything = bronze(spark, *FIRST, landed("2023-06-01", batch_id="b0"), landed("2024-01-02", batch_id="b2"))
+    others = landed("2023-06-01", batch_id="b0"), landed("2024-01-02", batch_id="b2")
+    everything = bronze(spark, *FIRST, *others)
     before = data_files(silver)
     refresh_silver(everything, silver)
     after = data_files(silver)

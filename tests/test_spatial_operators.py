@@ -37,7 +37,8 @@ def distances(left: list[tuple], right: list[tuple]) -> np.ndarray:
 
     def unit_vectors(points: list[tuple]) -> np.ndarray:
         _, north, east = np.radians(np.array(points, float)).T
-        return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)], 1)
+        axes = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
+        return np.stack(axes, 1)
 
     chords = np.linalg.norm(unit_vectors(left)[:, None] - unit_vectors(right), axis=2)
     return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / 2, 1))
@@ -65,7 +66,8 @@ def test_within_radius_finds_exactly_the_pairs_in_reach(spark):
     apart = distances(centres, points)
     found = tuples(pairs, "centre", "id", "distance_m")
     assert [pair[:2] for pair in found] == [*zip(*np.nonzero(apart <= np.array(radii)[:, None]))]
-    assert [metres for *_, metres in found] == pytest.approx([apart[c, p] for c, p, _ in found], abs=0.5)
+    true_metres = [apart[centre, point] for centre, point, _ in found]
+    assert [metres for *_, metres in found] == pytest.approx(true_metres, abs=0.5)
 
 
 def test_a_crowded_cell_is_shared_between_tasks_and_loses_no_pair(spark, many_tasks):
@@ -88,7 +90,8 @@ def test_nearest_counts_shared_positions_and_prefers_the_lowest_id(spark):
     )
     expected = [(n, None, 0) for n, *_ in sorted(NOWHERE)]
     for n, apart in enumerate(distances(centres, points)):
-        expected.append((n, apart.argmin() if apart.min() <= 1_500 else None, (apart <= 1_500).sum()))
+        in_reach = (apart <= 1_500).sum()
+        expected.append((n, apart.argmin() if in_reach else None, in_reach))
     assert tuples(linked, "centre", "id", "in_reach") == expected
 
 

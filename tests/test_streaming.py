@@ -86,7 +86,13 @@ def test_the_gold_stream_inserts_what_a_batch_merge_would(spark, request, tables
 # Each live table: its job, reader and answer, then the tables that stream in and the static ones.
 LIVE_TABLES = {
     "figures": (dashboard.keep_kpis, dashboard.read_kpis, streams_sql.LIVE_FIGURES, "gold", ""),
-    "latest": (dashboard.keep_latest, dashboard.read_latest, streams_sql.LATEST_LANDED, "bronze", ""),
+    "latest": (
+        dashboard.keep_latest,
+        dashboard.read_latest,
+        streams_sql.LATEST_LANDED,
+        "bronze",
+        "",
+    ),
     "hourly": (
         monitoring.keep_hourly_means,
         monitoring.read_hourly_means,
