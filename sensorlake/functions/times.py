@@ -62,6 +62,11 @@ def day_number(timestamp: Column | str) -> Column:
     return period_number(timestamp, DAY_SECONDS).cast("int")
 
 
+def day_of_hour(hour: str) -> Column:
+    """The :func:`day_number` of the hour numbered by :func:`hour_number`."""
+    return F.floor(F.col(hour) / 24).cast("int")
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar date of ``timestamp``."""
     return F.date_from_unix_date(day_number(timestamp))

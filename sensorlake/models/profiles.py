@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.values import is_finite
 from sensorlake.models.kmeans import kmeans
 from sensorlake.operators.levels import PM25, local_readings, pollutant_of
 from sensorlake.operators.ordering import distribution, median
@@ -18,7 +19,7 @@ def daily_profiles(gold: DataFrame, sensors: DataFrame, stations: DataFrame) ->
     return (
         medians.groupBy("location_id")
         .agg(by_hour.alias("medians"), F.avg("median").alias("mean"))
-        .where((F.size("medians") == 24) & (F.col("mean") > 0))
+        .where((F.size("medians") == 24) & (F.col("mean") > 0) & is_finite("mean"))
         .select("location_id", F.transform("medians", lambda m: m / F.col("mean")).alias("profile"))
     )
 

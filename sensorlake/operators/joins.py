@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.session import shuffle_partitions
+from sensorlake.session import task_count
 
 # A catalogue of this many rows makes a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -50,7 +50,7 @@ def salted_join(
     Every slice meets its own copy of the key's rows in ``few``. The ``salt`` of a row must be the
     same when a lost task runs again.
     """
-    most_slices = 4 * shuffle_partitions(many.sparkSession)
+    most_slices = 4 * task_count(many.sparkSession)
     busy = (
         many.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))

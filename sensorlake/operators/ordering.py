@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorlake.session import shuffle_partitions
+from sensorlake.session import task_count
 from sensorlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -38,7 +38,7 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     Ties are split by where they came from. Unlike a random salt, that is the same when a lost
     task runs again.
     """
-    blocks = shuffle_partitions(rows.sparkSession)
+    blocks = task_count(rows.sparkSession)
     ranged = _with_origin(rows).repartitionByRange(blocks, *order, "_origin")
     return ranged.select(*rows.columns).sortWithinPartitions(*order)
 
@@ -50,7 +50,7 @@ def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     ``_block`` need no further shuffle. The boundaries are sampled anew for every use of the
     result, so a plan that reads it twice must store it first.
     """
-    blocks = shuffle_partitions(rows.sparkSession)
+    blocks = task_count(rows.sparkSession)
     ranged = rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id())
     return ranged.repartitionById(blocks, "_block")
 

@@ -60,17 +60,25 @@ def equal_runs(
     )
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, **totals: Column) -> DataFrame:
-    """Join each key's spans, from integer ``start`` to ``end``, that are at most ``max_gap`` apart.
+def number_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """Add ``span``, shared by a key's consecutive spans that are at most ``max_gap`` apart.
 
-    ``totals`` are aggregates over the joined spans. A key's spans share a task, so pass
-    summaries per hour or day, whose number the calendar bounds, and not raw readings.
+    Spans run from integer ``start`` to ``end``. A key's spans share a task, so pass summaries
+    per hour or day, whose number the calendar bounds, and not raw readings.
     """
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_gap", F.col("start") - reach > max_gap)
         .withColumn("span", F.count_if("after_gap").over(in_order))
+        .drop("after_gap")
+    )
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, **totals: Column) -> DataFrame:
+    """Join the spans that :func:`number_spans` puts together, with ``totals`` over them."""
+    return (
+        number_spans(spans, keys, max_gap)
         .groupBy(*keys, "span")
         .agg(
             F.min("start").alias("start"),

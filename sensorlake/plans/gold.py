@@ -6,7 +6,7 @@ from heapq import nlargest
 from itertools import chain, pairwise
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import DAY_SECONDS, day_number, instant, utc_date
@@ -176,13 +176,17 @@ def _stored_near(readings: DataFrame, gold: str) -> DataFrame:
     Gold's ``ingest_date`` is no guide, as earlier merges filed some rows by another time zone.
     The filter is on the instants instead, where Parquet statistics can act on it.
     """
-    days = readings.select(day_number("utc_timestamp")).distinct().collect()
-    time = F.col("utc_timestamp")
-    ranges = (
-        (time >= F.timestamp_seconds(F.lit(first * DAY_SECONDS)))
-        & (time < F.timestamp_seconds(F.lit((last + 1) * DAY_SECONDS)))
-        for first, last in _cover(sorted(day for (day,) in days))
-    )
+    # Spark hands old instants to Parquet by way of the Julian calendar, which can shift a bound.
+    # All dates before 1970 therefore count as day -1, which has no beginning.
+    day = F.greatest(day_number("utc_timestamp"), F.lit(-1))
+    days = sorted(row[0] for row in readings.select(day).distinct().collect())
+
+    def within(first: int, last: int) -> Column:
+        start, end = (F.timestamp_seconds(F.lit(n * DAY_SECONDS)) for n in (first, last + 1))
+        time = F.col("utc_timestamp")
+        return time < end if first < 0 else (time >= start) & (time < end)
+
+    ranges = (within(first, last) for first, last in _cover(days))
     return read_gold(readings.sparkSession, gold).where(reduce(or_, ranges, F.lit(False)))
 
 

@@ -132,7 +132,8 @@ FROM b FULL JOIN g USING ({KEY}) LEFT JOIN unmatched USING ({KEY}) GROUP BY 1
 ARRIVAL_LATENESS = f"""
 WITH {GOLD}, delays AS (
   SELECT last_updated::DATE AS load_date,
-    floor((epoch_us(last_updated) - epoch_us(utc_timestamp)) / 1e6)::BIGINT AS delay_s
+    epoch_us(last_updated) - epoch_us(utc_timestamp) AS micros,
+    micros // 1000000 - (micros % 1000000 < 0)::INT AS delay_s
   FROM gold WHERE utc_timestamp IS NOT NULL
 ), ranked AS (
   SELECT *, 100 * row_number() OVER (PARTITION BY load_date ORDER BY delay_s) AS reached,

@@ -1,10 +1,17 @@
-"""The Spark session, and the settings under which the jobs are cheapest."""
+"""The Spark session, and the settings under which the jobs are cheapest.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+No result depends on these settings, and a session's own always take precedence.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder that leaves the choice of cluster to ``spark-submit``."""
@@ -14,18 +21,26 @@ def session_builder(name: str) -> SparkSession.Builder:
     )
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts out with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
-@contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings below, unless the session has its own, and take them back afterwards.
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share a step whose partitions Spark must not merge by their size.
 
-    No result depends on them.
+    This is the session's number of shuffle partitions, if it names one. Spark's default is far
+    too many for one machine and too few for a large cluster.
     """
+    named = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS, None)
+    if named:
+        return int(named)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(4 * cores, int(spark.conf.get(_PARTITIONS)))
+
+
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings for listing, joining and writing, for the length of a ``with`` block."""
     cores = spark.sparkContext.defaultParallelism
     settings = {
         # The default INT96 timestamps have no statistics for time filters to skip row groups by.
@@ -37,6 +52,22 @@ def tuned(spark: SparkSession) -> Iterator[None]:
         # A small write to many folders is all latency, which idle cores can share.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     }
+    return _defaults(spark, settings)
+
+
+def tuned_for_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which to start a stream that keeps state. Its checkpoint retains them."""
+    settings = {
+        _PARTITIONS: str(task_count(spark)),
+        # By default, all state has to fit in the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return _defaults(spark, settings)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:
         spark.conf.set(key, settings[key])

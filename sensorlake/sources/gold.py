@@ -4,6 +4,7 @@ Gold takes one writer at a time. Unlike Silver it cannot be rebuilt, so it is ne
 in place: :func:`rewrite_gold` writes the new folders aside first and then swaps them in.
 """
 
+import re
 from posixpath import basename, dirname
 from uuid import uuid4
 
@@ -18,6 +19,9 @@ from sensorlake.sources.partitioned import Replace, read_parquet, write_partitio
 _REWRITES = "_rewrites"
 _DATE_FOLDERS = "ingest_date=*"
 
+# The task and file numbers in a file's name. The rest is the same for all files of one write.
+_FILE_NUMBERS = r"^part-\d+|[.-]c\d+\..*$"
+
 
 def create_gold(spark: SparkSession, path: str, table: str | None = None) -> None:
     """Make Gold ready for writing: create it if absent and finish any interrupted rewrite.
@@ -55,9 +59,10 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 def rows_added(earlier: DataFrame, path: str) -> DataFrame:
     """The rows that were appended to Gold since the scan ``earlier`` was made."""
-    known = sorted({basename(file) for file in earlier.inputFiles()})
+    known = sorted({re.sub(_FILE_NUMBERS, "", basename(file)) for file in earlier.inputFiles()})
+    write = F.regexp_replace(F.col("_metadata.file_name"), _FILE_NUMBERS, "")
     current = read_gold(earlier.sparkSession, path)
-    return current.where(~F.col("_metadata.file_name").isin(known)) if known else current
+    return current.where(~write.isin(known)) if known else current
 
 
 def append_gold(rows: DataFrame, path: str) -> None:

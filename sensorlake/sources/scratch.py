@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.session import tuned
+from sensorlake.session import is_local, tuned
 from sensorlake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
     return context.getCheckpointDir()

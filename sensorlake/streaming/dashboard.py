@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.readings import latest_per_sensor, timed_readings
 from sensorlake.reports.dashboard import figure_parts, figures_from_parts
 from sensorlake.schemas import GOLD
+from sensorlake.session import tuned_for_state
 from sensorlake.sources.partitioned import no_rows
 from sensorlake.streaming.runner import start
 from sensorlake.streaming.stores import Snapshot
@@ -34,7 +35,8 @@ def keep_kpis(gold: DataFrame, folder: str, every: str | None = None) -> Streami
     figures = Snapshot(f"{folder}/table", _FIGURES)
     writer = _per_sensor(gold).writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda sensors, number: figures.publish(_overall(sensors), number))
-    return start(writer, f"{folder}/checkpoint", every)
+    with tuned_for_state(gold.sparkSession):
+        return start(writer, f"{folder}/checkpoint", every)
 
 
 def read_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +50,8 @@ def keep_latest(bronze: DataFrame, folder: str, every: str | None = None) -> Str
     latest = latest_per_sensor(timed_readings(bronze), first_by=["batch_id"])
     writer = latest.writeStream.outputMode("complete")
     writer = writer.foreachBatch(Snapshot(f"{folder}/table", _LATEST).publish)
-    return start(writer, f"{folder}/checkpoint", every)
+    with tuned_for_state(bronze.sparkSession):
+        return start(writer, f"{folder}/checkpoint", every)
 
 
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,13 @@ from pyspark.sql.types import StructType
 
 from sensorlake.functions.times import (
     DAY_MICROS,
+    DAY_SECONDS,
+    HOUR_MICROS,
     HOUR_SECONDS,
     SECOND_MICROS,
+    day_number,
+    day_of_hour,
+    hour_number,
     hour_start,
     period_number,
 )
@@ -24,20 +29,14 @@ from sensorlake.operators.levels import (
     pollutant_totals,
     usable_readings,
 )
-from sensorlake.operators.runs import merge_spans
 from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 from sensorlake.streaming.runner import start
-from sensorlake.streaming.stores import HourlyLog, Snapshot
+from sensorlake.streaming.stores import DailyLog, SpanTable
 
 _HOURLY = (
     "location_id bigint, pollutant string, hour_start timestamp, readings bigint, "
     "mean_value double, max_value double, day date"
 )
-_SPELLS = "sensor_id bigint, day date, start bigint, end bigint, peak_mean double"
-_ALERTS = (
-    "sensor_id bigint, first_hour timestamp, last_hour timestamp, hour_count int, peak_mean double"
-)
-_SESSIONS = "location_id bigint, session_start timestamp, session_end timestamp, readings bigint"
 
 
 def on_time(gold: DataFrame) -> DataFrame:
@@ -49,11 +48,11 @@ def keep_hourly_means(
     gold: DataFrame, sensors: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of each station's readings per pollutant and hour, open hours included."""
-    log = HourlyLog(f"{folder}/summaries")
+    log = DailyLog(f"{folder}/summaries")
 
     def update(readings: DataFrame, number: int) -> None:
         fresh = pollutant_totals(readings, pollutant_of(sensors), "location_id", "hour")
-        _, summaries = log.add(fresh, number)
+        _, summaries = log.add(fresh.withColumn("day", day_of_hour("hour")), number)
         figures = merge_totals(summaries, "location_id", "pollutant", "hour", "day").select(
             "location_id",
             "pollutant",
@@ -61,7 +60,7 @@ def keep_hourly_means(
             "readings",
             mean_value().alias("mean_value"),
             "max_value",
-            "day",
+            F.date_from_unix_date("day").alias("day"),
         )
         write_partitioned(figures, f"{folder}/table", ["day"], Replace.SAME_PARTITIONS)
 
@@ -75,6 +74,10 @@ def read_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/table", StructType.fromDDL(_HOURLY)).drop("day")
 
 
+def _alerts(folder: str) -> SpanTable:
+    return SpanTable(f"{folder}/table", "sensor_id", "peak_mean", "double")
+
+
 def keep_limit_alerts(
     gold: DataFrame,
     sensors: DataFrame,
@@ -86,35 +89,22 @@ def keep_limit_alerts(
     """Keep a table of the runs of ``min_hours`` or more in which a sensor was above its limit.
 
     A further reading can pull an hour back under the limit, and so split or withdraw an alert.
-    High spells are therefore worked out afresh for the days that an increment touches, and then
-    joined across midnight with the spells kept from all other days.
+    The runs of the days that an increment can affect are therefore worked out afresh.
     """
-    log = HourlyLog(f"{folder}/summaries")
-    spells, alerts = Snapshot(f"{folder}/spells", _SPELLS), Snapshot(f"{folder}/table", _ALERTS)
+    log = DailyLog(f"{folder}/summaries")
     limits = sensors.join(pollutants, "pollutant").select("sensor_id", "daily_limit")
-    peak = {"peak_mean": F.max("peak_mean")}
 
     def update(readings: DataFrame, number: int) -> None:
-        spark = readings.sparkSession
-        days, summaries = log.add(merge_totals(as_totals(readings), "sensor_id", "hour"), number)
+        fresh = merge_totals(as_totals(readings), "sensor_id", "hour")
+        days, hours = log.add(fresh.withColumn("day", day_of_hour("hour")), number, onwards=True)
+        at = F.col("hour") * HOUR_MICROS
         high_hours = (
-            merge_totals(summaries, "sensor_id", "day", "hour")
+            merge_totals(hours, "sensor_id", "day", "hour")
             .join(limits, "sensor_id")
-            .withColumns({"start": F.col("hour"), "end": F.col("hour"), "peak_mean": mean_value()})
+            .withColumns({"start": at, "end": at, "peak_mean": mean_value()})
             .where(F.col("peak_mean") > F.col("daily_limit"))
         )
-        unchanged = spells.read(spark, before=number).where(~F.col("day").isin(days))
-        fresh = merge_spans(high_hours, ["sensor_id", "day"], max_gap=1, **peak)
-        spells.publish(unchanged.unionByName(fresh), number)
-
-        runs = merge_spans(spells.read(spark), ["sensor_id"], max_gap=1, **peak).select(
-            "sensor_id",
-            hour_start("start").alias("first_hour"),
-            hour_start("end").alias("last_hour"),
-            (F.col("end") - F.col("start") + 1).alias("hour_count"),
-            "peak_mean",
-        )
-        alerts.publish(runs.where(F.col("hour_count") >= min_hours), number)
+        _alerts(folder).update(high_hours, days, F.max, HOUR_MICROS, (min_hours - 1) * HOUR_MICROS)
 
     readings = usable_readings(on_time(gold)).select("sensor_id", "hour", "measurement_value")
     return start(readings.writeStream.foreachBatch(update), f"{folder}/checkpoint", every)
@@ -122,7 +112,18 @@ def keep_limit_alerts(
 
 def read_limit_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The table that :func:`keep_limit_alerts` maintains."""
-    return Snapshot(f"{folder}/table", _ALERTS).read(spark)
+    alerts = _alerts(folder).read(spark)
+    return alerts.select(
+        "sensor_id",
+        F.col("start").alias("first_hour"),
+        F.col("end").alias("last_hour"),
+        (hour_number("end") - hour_number("start") + 1).cast("int").alias("hour_count"),
+        "peak_mean",
+    )
+
+
+def _sessions(folder: str) -> SpanTable:
+    return SpanTable(f"{folder}/table", "location_id", "readings", "bigint")
 
 
 def keep_station_sessions(
@@ -131,28 +132,19 @@ def keep_station_sessions(
     """Keep a table of the sessions in which each station was online, open ones included.
 
     Readings within one slot of ``max_silence_s`` always share a session, so each increment is
-    reduced to slots before it is merged into the sessions so far, which it may extend or join.
+    reduced to slots, which may start, extend or join sessions.
     """
-    sessions = Snapshot(f"{folder}/table", _SESSIONS)
+    if not 0 < max_silence_s <= DAY_SECONDS:
+        raise ValueError("max_silence_s must be positive and at most a day")
+    log = DailyLog(f"{folder}/summaries")
 
     def update(readings: DataFrame, number: int) -> None:
-        at = F.unix_micros("utc_timestamp")
-        slots = (
-            readings.groupBy("location_id", period_number("utc_timestamp", max_silence_s))
-            .agg(F.min(at).alias("start"), F.max(at).alias("end"), F.count("*").alias("readings"))
-            .select("location_id", "start", "end", "readings")
-        )
-        so_far = sessions.read(readings.sparkSession, before=number).select(
-            "location_id", F.unix_micros("session_start"), F.unix_micros("session_end"), "readings"
-        )
-        merged = merge_spans(
-            slots.union(so_far),
-            ["location_id"],
-            max_gap=max_silence_s * SECOND_MICROS,
-            readings=F.sum("readings"),
-        )
-        bounds = {f"session_{edge}": F.timestamp_micros(edge) for edge in ("start", "end")}
-        sessions.publish(merged.withColumns(bounds), number)
+        at, slot = F.unix_micros("utc_timestamp"), period_number("utc_timestamp", max_silence_s)
+        fresh = readings.groupBy(
+            "location_id", day_number("utc_timestamp").alias("day"), slot.alias("slot")
+        ).agg(F.min(at).alias("start"), F.max(at).alias("end"), F.count("*").alias("readings"))
+        days, slots = log.add(fresh.drop("slot"), number, onwards=True)
+        _sessions(folder).update(slots, days, F.sum, max_silence_s * SECOND_MICROS)
 
     readings = on_time(gold).select("location_id", "utc_timestamp").dropna()
     return start(readings.writeStream.foreachBatch(update), f"{folder}/checkpoint", every)
@@ -160,4 +152,5 @@ def keep_station_sessions(
 
 def read_station_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The table that :func:`keep_station_sessions` maintains."""
-    return Snapshot(f"{folder}/table", _SESSIONS).read(spark)
+    sessions = _sessions(folder).read(spark).select("location_id", "start", "end", "readings")
+    return sessions.withColumnsRenamed({"start": "session_start", "end": "session_end"})

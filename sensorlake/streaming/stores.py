@@ -1,48 +1,51 @@
 """Tables that a stream keeps up to date.
 
-Spark delivers an increment again if the job stopped while handling it. Both stores file what
-they write under the increment's number, so doing one twice replaces the first attempt.
+Spark delivers an increment again if the job stopped while handling it. Doing one twice replaces
+the first attempt, because no store overwrites what the same increment reads. A ``day`` is a UTC
+date, counted from the epoch.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.functions.times import hour_start, utc_date
+from sensorlake.operators.readings import concat_batches
+from sensorlake.operators.runs import number_spans
 from sensorlake.sources import folders
-from sensorlake.sources.partitioned import Replace, no_rows, write_partitioned
+from sensorlake.sources.partitioned import Replace, no_rows, read_parquet, write_partitioned
 
 _MARKER = "_increment_"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A small table that is replaced as a whole by every increment.
+    """A table of current values, which is replaced as a whole by every increment.
 
-    Versions alternate between two folders. The previous one stays whole while the next is
-    written, for readers and as the starting point of a repeated attempt.
+    Versions alternate between two folders, so that readers have the previous one while the next
+    is written.
     """
 
     folder: str
     ddl: str
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The latest complete version, or the latest one ``before`` an increment."""
-        slot = self._latest_slot(spark, before)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The latest complete version."""
+        slot = self._latest_slot(spark)
         return spark.read.schema(self.ddl).parquet(slot) if slot else no_rows(spark, self.ddl)
 
     def publish(self, rows: DataFrame, increment: int) -> None:
         """Make ``rows`` the version of ``increment``."""
         spark = rows.sparkSession
-        previous = self._latest_slot(spark, increment)
+        previous = self._latest_slot(spark, before=increment)
         slot = f"{self.folder}/{'b' if previous and basename(previous) == 'a' else 'a'}"
         rows.to(StructType.fromDDL(self.ddl)).write.mode("overwrite").parquet(slot)
         folders.make_marker(spark, f"{slot}/{_MARKER}{increment}")
 
-    def _latest_slot(self, spark: SparkSession, before: int | None) -> str | None:
+    def _latest_slot(self, spark: SparkSession, before: int | None = None) -> str | None:
         slots = {
             int(basename(marker).removeprefix(_MARKER)): dirname(marker)
             for marker in folders.matching(spark, f"{self.folder}/*/{_MARKER}*")
@@ -52,8 +55,8 @@ class Snapshot:
 
 
 @dataclass(frozen=True)
-class HourlyLog:
-    """Every increment's mergeable summaries per ``hour``, filed by UTC ``day``.
+class DailyLog:
+    """Every increment's mergeable summaries, filed by their ``day``.
 
     It stands in for watermarked state. A watermark follows the newest reading time, so a single
     sensor with its clock set ahead would make Spark drop everyone else's rows as late. Here
@@ -62,17 +65,100 @@ class HourlyLog:
 
     folder: str
 
-    def add(self, summaries: DataFrame, increment: int) -> tuple[list[str], DataFrame]:
-        """Store an increment's ``summaries``; return their days and all summaries of those days."""
+    def add(
+        self, summaries: DataFrame, increment: int, *, onwards: bool = False
+    ) -> tuple[list[int], DataFrame]:
+        """Store an increment's ``summaries``; return their days and all summaries of those days.
+
+        With ``onwards``, the days are all that the log has from the eve of the earliest one on.
+        """
         spark = summaries.sparkSession
-        filed = summaries.withColumns(
-            {"day": utc_date(hour_start("hour")), "increment": F.lit(increment).cast("long")}
-        )
+        filed = summaries.withColumn("increment", F.lit(increment).cast("long"))
         write_partitioned(filed, self.folder, ["day", "increment"], Replace.SAME_PARTITIONS)
         written = folders.matching(spark, f"{self.folder}/day=*/increment={increment}")
-        touched = [dirname(path) for path in written]
-        if not touched:
-            return [], no_rows(spark, filed.schema)
-        days = [basename(path).removeprefix("day=") for path in touched]
-        reader = spark.read.schema(filed.schema).option("basePath", self.folder)
-        return days, reader.parquet(*touched)
+        days = _days_of([dirname(path) for path in written])
+        if days and onwards:
+            logged = _days_of(folders.matching(spark, f"{self.folder}/day=*"))
+            days = [day for day in logged if day >= days[0] - 1]
+        return days, _read_days(spark, self.folder, days, filed.schema)
+
+
+@dataclass(frozen=True)
+class SpanTable:
+    """Each ``key``'s spans of time, from ``start`` to ``end``, under the ``day`` on which they end.
+
+    A span that passes midnight also leaves a row that ``continues``, with its start and ``amount``
+    so far. Any day can be worked out again from such rows of the day before, so an update costs
+    the same however long the history or the span.
+    """
+
+    folder: str
+    key: str
+    amount: str
+    amount_type: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The spans, including those that may yet grow."""
+        return read_parquet(spark, self.folder, self._schema()).where(~F.col("continues"))
+
+    def update(
+        self,
+        pieces: DataFrame,
+        days: list[int],
+        combine: Callable[[str], Column],
+        max_gap: int,
+        min_length: int = 0,
+    ) -> None:
+        """Replace ``days`` with the spans made of ``pieces`` that are at most ``max_gap`` apart.
+
+        ``days`` and the ``pieces`` on them are as :meth:`DailyLog.add` gives them ``onwards``.
+        ``combine`` is the aggregate that merges amounts. Bounds and lengths are in microseconds,
+        and the gap is a day at most.
+        """
+        if not days:
+            return
+        spark, edges = pieces.sparkSession, ("start", "end")
+        carried = _read_days(spark, self.folder, [days[0] - 1], self._schema()).where("continues")
+        carried = carried.withColumns({edge: F.unix_micros(edge) for edge in edges})
+        so_far = Window.partitionBy(self.key, "span").orderBy("day")
+        length = F.unix_micros("end") - F.unix_micros("start")
+        spans = (
+            number_spans(concat_batches(pieces, carried), [self.key], max_gap)
+            .groupBy(self.key, "span", "day")
+            .agg(
+                F.min("start").alias("start"),
+                F.max("end").alias("end"),
+                combine(self.amount).alias(self.amount),
+            )
+            .select(
+                self.key,
+                F.timestamp_micros(F.min("start").over(so_far)).alias("start"),
+                F.timestamp_micros("end").alias("end"),
+                combine(self.amount).over(so_far).alias(self.amount),
+                F.lead("day").over(so_far).isNotNull().alias("continues"),
+                "day",
+            )
+            .where((F.col("day") >= days[0]) & (F.col("continues") | (length >= min_length)))
+        )
+        # A blank row makes the write replace a day whose spans have all gone.
+        blanks = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(days)).alias("day"))
+        rows = concat_batches(spans, blanks).to(self._schema())
+        write_partitioned(rows, self.folder, ["day"], Replace.SAME_PARTITIONS)
+
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(
+            f"{self.key} bigint, start timestamp, end timestamp, "
+            f"{self.amount} {self.amount_type}, continues boolean, day int"
+        )
+
+
+def _days_of(day_folders: list[str]) -> list[int]:
+    return sorted(int(basename(path).removeprefix("day=")) for path in day_folders)
+
+
+def _read_days(spark: SparkSession, folder: str, days: list[int], schema: StructType) -> DataFrame:
+    """Scan the folders of ``days``, without listing the files of any other."""
+    paths = [path for day in days if folders.exists(spark, path := f"{folder}/day={day}")]
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths)

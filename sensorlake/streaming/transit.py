@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sensorlake.functions.times import hour_start
+from sensorlake.functions.times import day_of_hour, hour_start
 from sensorlake.functions.values import all_present
 from sensorlake.operators.levels import mean_value, merge_totals, pm25_totals, usable_readings
 from sensorlake.operators.readings import concat_batches
 from sensorlake.operators.ridership import CATCHMENT_M, hourly_boardings
 from sensorlake.operators.spatial import within_radius
 from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
+from sensorlake.sources.scratch import materialize
 from sensorlake.streaming.runner import start
-from sensorlake.streaming.stores import HourlyLog
+from sensorlake.streaming.stores import DailyLog
 
 _JOINED = (
     "stop_id bigint, location_id bigint, hour_start timestamp, boardings int, readings bigint, "
@@ -37,12 +38,14 @@ def keep_transit_join(
     only allow by keeping every raw row for ever. Both streams are summarised per hour instead,
     under one checkpoint, and the days that an increment touches are joined again.
     """
-    log = HourlyLog(f"{folder}/summaries")
-    pairs = within_radius(stops, stations, radius_m)
+    log = DailyLog(f"{folder}/summaries")
+    pairs = within_radius(stops, stations, radius_m).select("stop_id", "location_id")
+    pairs = materialize(pairs, "stop-stations")
 
     def update(arrived: DataFrame, number: int) -> None:
         fresh_levels = pm25_totals(arrived, sensors, "location_id", "hour")
-        _, summaries = log.add(concat_batches(hourly_boardings(arrived), fresh_levels), number)
+        fresh = concat_batches(hourly_boardings(arrived), fresh_levels)
+        _, summaries = log.add(fresh.withColumn("day", day_of_hour("hour")), number)
         boardings = (
             summaries.where(all_present("stop_id"))
             .groupBy("stop_id", "hour")
@@ -61,7 +64,7 @@ def keep_transit_join(
                 "boardings",
                 "readings",
                 mean_value().alias("pm25_mean"),
-                "day",
+                F.date_from_unix_date("day").alias("day"),
             )
         )
         write_partitioned(joined, f"{folder}/table", ["day"], Replace.SAME_PARTITIONS)

@@ -73,6 +73,13 @@ def test_a_source_on_many_scattered_dates_still_matches_all_of_them(spark, path)
     assert read_gold(spark, path).count() == 40
 
 
+def test_readings_from_the_ends_of_the_calendar_are_inserted_once(spark, path):
+    times = ["0001-01-03", "1582-10-10", "1969-12-31T23:59:59.5", "1970-01-01", "9999-12-31"]
+    merge(spark, path, *map(landed, times))
+    merge(spark, path, *map(landed, times))
+    assert read_gold(spark, path).count() == len(times)
+
+
 @pytest.mark.parametrize("dedupe, kept", [(True, [10.0]), (False, [5.0, 10.0, "NaN", None])])
 def test_copies_in_the_source(spark, path, dedupe, kept):
     rows = landed(TEXT, None), landed(TEXT, NAN), landed(TEXT), landed(TEXT, 5.0, batch_id="b2")

@@ -14,7 +14,7 @@ from sensorlake.plans.silver import rebuild_silver
 from sensorlake.queries import dashboard, places, pollution, pollution_sql, quality, steps, transit
 from sensorlake.queries import transit_sql
 from sensorlake.reports.layers import daily_counts
-from sensorlake.session import tuned
+from sensorlake.session import task_count, tuned
 from sensorlake.sources import scratch
 from sensorlake.sources.silver import read_staging
 from sensorlake.sources.tables import Tables
@@ -140,6 +140,14 @@ def test_tuning_respects_the_session_and_leaves_no_trace(spark):
     assert session.conf.getAll == before
 
 
+def test_steps_that_spark_cannot_adapt_are_sized_by_the_session_or_else_the_cores(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 37)
+    assert task_count(session) == 37
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert task_count(session) == spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -16,8 +16,9 @@ from sensorlake.sources.silver import read_silver
 from sensorlake.sources.tables import Tables
 from sensorlake.streaming import dashboard, ingest, monitoring, transit
 from sensorlake.streaming.replay import increments, replay
+from sensorlake.streaming.stores import SpanTable
 from tests.comparison import assert_matches_sql
-from tests.rows import at, bronze, frame, gold, landed, merged, tuples
+from tests.rows import at, bronze, data_files, frame, gold, landed, merged, tuples
 
 NIGHT = at("2024-03-01 22:00")
 
@@ -153,30 +154,63 @@ def test_an_alert_is_raised_across_midnight_and_withdrawn_by_a_later_reading(spa
     assert seen == [[], [(11, NIGHT, NIGHT + timedelta(hours=2), 3, 32.0)], []]
 
 
-def test_a_stop_while_publishing_keeps_the_last_version_and_loses_nothing(
-    spark, tmp_path, monkeypatch
-):
-    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "sessions")
+def deliverer(spark, tmp_path, job):
+    """A function that hands ``job`` the readings of some hours after nightfall."""
+    inbox = str(tmp_path / "inbox")
 
     def deliver(*hours):
         rows = gold(spark, *(merged(NIGHT + timedelta(hours=n)) for n in hours))
         rows.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(schemas.GOLD).parquet(inbox)
-        monitoring.keep_station_sessions(stream, folder).awaitTermination()
+        job(stream, str(tmp_path / "live")).awaitTermination()
+
+    return deliver
+
 
-    def stop(*_):
-        raise InterruptedError
+def stop(*_):
+    raise InterruptedError
 
+
+def test_a_stop_while_publishing_keeps_the_last_version_and_loses_nothing(
+    spark, tmp_path, monkeypatch
+):
+    deliver, folder = deliverer(spark, tmp_path, dashboard.keep_kpis), str(tmp_path / "live")
     deliver(0, 6)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(folders, "make_marker", stop)
         deliver(3)
+    assert tuples(dashboard.read_kpis(spark, folder), "total_measurements") == [(2,)]
+    deliver(9)
+    assert tuples(dashboard.read_kpis(spark, folder), "total_measurements") == [(4,)]
+
+
+def test_a_stop_between_the_log_and_the_sessions_keeps_the_last_version_and_loses_nothing(
+    spark, tmp_path, monkeypatch
+):
+    deliver = deliverer(spark, tmp_path, monitoring.keep_station_sessions)
+    folder = str(tmp_path / "live")
+    deliver(0, 6)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(SpanTable, "update", stop)
+        deliver(3)
     assert tuples(monitoring.read_station_sessions(spark, folder), "readings") == [(1,), (1,)]
     deliver(9)
     sessions = tuples(monitoring.read_station_sessions(spark, folder))
     assert sessions == [(1, NIGHT, NIGHT + timedelta(hours=9), 4)]
 
 
+def test_a_long_session_grows_without_its_earlier_days_being_rewritten(spark, tmp_path):
+    deliver = deliverer(spark, tmp_path, monitoring.keep_station_sessions)
+    table = tmp_path / "live" / "table"
+    deliver(*range(0, 145, 3))
+    before = data_files(table)
+    deliver(147)
+    sessions = tuples(monitoring.read_station_sessions(spark, str(table.parent)))
+    assert sessions == [(1, NIGHT, NIGHT + timedelta(hours=147), 50)]
+    changed = {name.split("/")[0] for name, _ in before.items() ^ data_files(table).items()}
+    assert len(changed) == 2
+
+
 def test_figures_before_any_increment_are_those_of_an_empty_table(spark, tmp_path):
     assert tuples(dashboard.read_kpis(spark, str(tmp_path))) == [(0, 0, None, None)]
 
