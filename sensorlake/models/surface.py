@@ -30,6 +30,8 @@ _CELLS_PER_RADIUS = 8
 _SCALES_M = (1_000.0, 4_000.0, 16_000.0, 64_000.0)
 _RANGES_M = (1_000.0, 2_000.0, 4_000.0, 8_000.0, 16_000.0, 32_000.0, 64_000.0)
 _MIN_VARIANCE = 1e-4
+# The network is running in the hours that have this share of its busiest hour's stations.
+_RUNNING_SHARE = 0.05
 # Numbers in the covariance matrices that a task solves at once.
 _SOLVE_BUDGET = 4_000_000
 
@@ -106,8 +108,9 @@ def pm25_surface(
     rings: int = 2,
     confidence: float = 0.9,
 ) -> DataFrame:
-    """Estimate PM2.5 on a lattice over every area, for every hour in which any station reported.
+    """Estimate PM2.5 on a lattice over every area, for every hour in which the network ran.
 
+    Other hours, such as that of a dead sensor's last reading, are estimated only near their data.
     The lattice is the area's centre and ``rings`` circles around it, numbered by ``point_no``.
     A station at that point would read between ``pm25_low`` and ``pm25_high`` with the given
     ``confidence``. Where ``station_count`` is 0, that is the range of stations in general.
@@ -117,13 +120,12 @@ def pm25_surface(
     levels = materialize(levels, "levels")
     field = learn_field(levels, stations)
 
-    # The calendar bounds this set.
-    hours = levels.agg(F.collect_set("hour")).scalar()
     areas = areas.where(has_position()).select("area_id", *POSITION, "radius_m")
     tasks = (
-        areas.withColumn("hour", hours)
+        areas.select("area_id", _running_hours(levels).alias("hour"))
         .withColumn("hour", F.explode("hour"))
-        .join(_pooled_stations(levels, stations, areas), ["area_id", "hour"], "left")
+        .join(_pooled_stations(levels, stations, areas), ["area_id", "hour"], "full")
+        .join(areas, "area_id")
     )
     lattice = _lattice(rings)
     points = _krige(tasks, field, lattice).select(
@@ -151,6 +153,13 @@ def pm25_surface(
     )
 
 
+def _running_hours(levels: DataFrame) -> Column:
+    """An array, which the calendar bounds."""
+    hours = levels.groupBy("hour").count()
+    running = hours.where(F.col("count") >= _RUNNING_SHARE * hours.agg(F.max("count")).scalar())
+    return running.agg(F.collect_set("hour")).scalar()
+
+
 def _lattice(rings: int) -> np.ndarray:
     """Evenly spread points of the unit disc: its centre, then 6, 12, ... on each ring."""
     around = (

@@ -23,7 +23,8 @@ def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int =
         return -F.log((bits + 0.5) / 2.0**52) / (F.col("_copies") - turn + 1)
 
     turn, turns = F.col("_turn"), F.least("_copies", F.lit(size)).cast("int")
-    wait = F.aggregate(F.sequence(F.lit(1), turn), F.lit(0.0), lambda total, i: total + gap(i))
+    summed = F.aggregate(F.sequence(F.lit(1), turn), F.lit(0.0), lambda total, i: total + gap(i))
+    wait = F.when(turn == 1, gap(turn)).otherwise(summed)
     # A hash skips nulls, so it needs telling which columns they were in.
     nulls = (F.col(name).isNull() for name in rows.columns)
     candidates = (

@@ -232,3 +232,15 @@ def test_awkward_tables_give_finite_numbers(spark, awkward, query):
     for column in result.columns:
         if column.type == "double":
             assert np.isfinite(column.drop_null().to_numpy()).all()
+
+
+def test_a_stray_old_reading_adds_an_hour_only_to_the_areas_near_it(spark):
+    readings, sensors, stations = network(spark, {n: [10.0 + n, 12.0] for n in range(30)})
+    long_ago = START - timedelta(days=300)
+    readings = readings.union(gold(spark, merged(long_ago, 5.0, location_id=1, sensor_id=1)))
+    areas = [(1, None, 10.01, 20.0, 3_000), (2, None, -40.0, 20.0, 3_000)]
+    areas = frame(spark, schemas.SEARCH_AREAS, areas)
+    centres = surface.pm25_surface(readings, sensors, stations, areas).where("point_no = 0")
+    hours = [START, START + timedelta(hours=1)]
+    expected = [(1, long_ago), *((area, hour) for area in (1, 2) for hour in hours)]
+    assert tuples(centres, "area_id", "hour_start") == expected

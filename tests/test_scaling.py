@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import joins
+from sensorlake.operators import joins, ordering
 from sensorlake.operators.readings import new_readings, refine
 from sensorlake.plans.extract import valid_readings
 from sensorlake.plans.silver import rebuild_silver
@@ -124,6 +124,18 @@ def test_copies_of_one_row_are_shared_between_the_tasks_of_a_lookup(spark, many_
     assert max(size for *_, size in per_task) < listed / 3
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark):
+    rows = spark.range(0, 50_000, numPartitions=8).select((F.col("id") % 100).alias("value"))
+    with ordering.numbered_in_order(rows, ["value"]) as numbered:
+        before = tuples(numbered)
+        context = spark.sparkContext._jsc
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        assert tuples(numbered) == before == [(n + 1, n // 500) for n in range(50_000)]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     root = spark.conf.get(scratch.CHECKPOINT_SETTING).removeprefix("file:")
