@@ -4,6 +4,7 @@ Settings are checked before Spark starts. Input tables are Parquet files or fold
 """
 
 import argparse
+import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -20,7 +21,7 @@ from sensorlake.queries.catalog import named_queries
 from sensorlake.reports.intake import file_audit
 from sensorlake.session import session_builder, tuned
 from sensorlake.sources.api import url_transport
-from sensorlake.sources.bronze import read_bronze, read_files
+from sensorlake.sources.bronze import read_bronze, read_files, stream_bronze
 from sensorlake.sources.gold import read_gold
 from sensorlake.sources.silver import read_staging
 from sensorlake.streaming import dashboard, ingest, monitoring, transit
@@ -32,7 +33,6 @@ _TABLES = {
     "areas": schemas.SEARCH_AREAS,
     "responses": schemas.RESPONSES,
     "feed": schemas.SOURCE_READINGS,
-    "bronze": schemas.BRONZE,
     "gold": schemas.GOLD,
     "stops": schemas.TRANSIT_STOPS,
     "counts": schemas.TRANSIT_COUNTS,
@@ -243,14 +243,14 @@ def _stream_bronze(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 @_job("stream-silver", "landing silver checkpoint every")
 def _stream_silver(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Append each file that a collector uploads to Silver."""
+    """Append each file that is landed to Silver."""
     return ingest.files_to_silver(spark, args.landing, args.silver, args.checkpoint, args.every)
 
 
-@_job("stream-gold", "bronze gold checkpoint every")
+@_job("stream-gold", "landing gold checkpoint every")
 def _stream_gold(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Merge Bronze rows into Gold as they arrive."""
-    bronze = _stream(spark, args, "bronze")
+    bronze = stream_bronze(spark, args.landing)
     return ingest.bronze_to_gold(bronze, args.gold, args.checkpoint, args.every)
 
 
@@ -260,10 +260,10 @@ def _stream_kpis(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return dashboard.keep_kpis(_stream(spark, args, "gold"), args.output, args.every)
 
 
-@_job("stream-latest", "bronze output every")
+@_job("stream-latest", "landing output every")
 def _stream_latest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each sensor's newest reading."""
-    return dashboard.keep_latest(_stream(spark, args, "bronze"), args.output, args.every)
+    return dashboard.keep_latest(stream_bronze(spark, args.landing), args.output, args.every)
 
 
 @_job("stream-hourly", "gold sensors output every")
@@ -304,6 +304,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(f"--{setting}", **_SETTINGS[setting])
     args = parser.parse_args(argv)
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     job, _ = _JOBS[args.job]
     spark = session_builder(f"sensorlake {args.job}").getOrCreate()
     with tuned(spark):

@@ -127,10 +127,8 @@ def spike_outliers(gold: DataFrame, threshold: float = 6, min_readings: int = 24
     value = "measurement_value"
     readings = usable_readings(gold).select("sensor_id", "utc_timestamp", value)
     values = distribution(readings, ["sensor_id"], value)
-    values = values.where(F.col("copies_overall") >= min_readings)
-    medians = materialize(
-        values.groupBy("sensor_id").agg(median(value).alias("sensor_median")), "medians"
-    )
+    well_known = values.where(F.col("copies_overall") >= min_readings).groupBy("sensor_id")
+    medians = materialize(well_known.agg(median(value).alias("sensor_median")), "medians")
 
     offset = F.col(value) - F.col("sensor_median")
     deviations = look_up(values, medians).withColumn("deviation", F.abs(offset))

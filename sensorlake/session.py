@@ -49,6 +49,8 @@ def tuned(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # By default, finding 10,000 small files takes 10,000 tasks.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        # By default, a few megabytes of well-compressed rows are read by one task.
+        "spark.sql.files.openCostInBytes": "512KB",
         # A small write to many folders is all latency, which idle cores can share.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     }

@@ -19,7 +19,10 @@ from sensorlake.session import tuned
 from sensorlake.sources import folders
 from sensorlake.sources.partitioned import Replace, no_rows, skip_if_empty, write_partitioned
 
+Reader = DataFrameReader | DataStreamReader
+
 _STORED = StructType([*BRONZE, StructField("delivery", StringType())])
+_BATCH_FOLDERS = "batch_id=*"
 _DELIVERED_FILE = r"/batch_id=[^/]+/delivery=[^/]+/[^/]+\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FINISHED = ".json"
@@ -51,16 +54,26 @@ def read_bronze(spark: SparkSession, landing: str) -> DataFrame:
     """Every reading ever landed. A missing folder and a malformed file hold none."""
     if not folders.exists(spark, landing):
         return no_rows(spark, BRONZE)
-    batches = f"{landing}/batch_id=*"
     with tuned(spark):
-        uploaded = read_uploads(spark.read, landing)
-        if not folders.has_match(spark, batches):
+        uploaded = _read_uploads(spark.read, landing)
+        if not folders.has_match(spark, f"{landing}/{_BATCH_FOLDERS}"):
             return uploaded
-        delivered = spark.read.schema(_STORED).option("basePath", landing).json(batches)
-    return uploaded.unionByName(delivered.select(*BRONZE.names))
+        return uploaded.unionByName(_read_deliveries(spark.read, landing))
+
 
+def stream_bronze(spark: SparkSession, landing: str) -> DataFrame:
+    """Every reading ever landed, and all that are yet to be, as a stream that reads a file once.
+
+    A delivery that is repeated after a stop consists of new files, so its rows come again.
+    """
+    folders.make_folder(spark, landing)
+    # By default a file is ignored if it is a week older than the newest, as restored ones are.
+    uploads, deliveries = (spark.readStream.option("maxFileAge", "36500d") for _ in range(2))
+    delivered = _read_deliveries(deliveries.option("ignoreMissingFiles", "true"), landing)
+    return _read_uploads(uploads, landing).unionByName(delivered)
 
-def read_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+
+def read_files(reader: Reader, landing: str) -> DataFrame:
     """``file_path`` and ``content`` of every file that a collector uploaded, finished or not.
 
     The result is a table or a stream, according to ``reader``.
@@ -84,9 +97,14 @@ def file_records() -> Column:
     return record_array("content", FLAT_READING)
 
 
-def read_uploads(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+def _read_uploads(reader: Reader, landing: str) -> DataFrame:
     """The readings in the collectors' finished files, each in the batch that its file names."""
     files = read_files(reader.option("pathGlobFilter", f"*{_FINISHED}"), landing)
     name = F.substring_index("file_path", "/", -1)
     batch_id = F.left(name, F.length(name) - len(_FINISHED))
     return files.select(batch_id.alias("batch_id"), F.inline(file_records())).select(*BRONZE.names)
+
+
+def _read_deliveries(reader: Reader, landing: str) -> DataFrame:
+    stored = reader.schema(_STORED).option("basePath", landing).json(f"{landing}/{_BATCH_FOLDERS}")
+    return stored.select(*BRONZE.names)

@@ -4,6 +4,7 @@ Gold takes one writer at a time. Unlike Silver it cannot be rebuilt, so it is ne
 in place: :func:`rewrite_gold` writes the new folders aside first and then swaps them in.
 """
 
+import logging
 import re
 from posixpath import basename, dirname
 from uuid import uuid4
@@ -15,6 +16,8 @@ from sensorlake.schemas import GOLD
 from sensorlake.sources import folders
 from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 
+_log = logging.getLogger(__name__)
+
 # Spark's readers skip folders whose name starts with an underscore.
 _REWRITES = "_rewrites"
 _DATE_FOLDERS = "ingest_date=*"
@@ -30,6 +33,7 @@ def create_gold(spark: SparkSession, path: str, table: str | None = None) -> Non
     """
     folders.make_folder(spark, path)
     for marker in folders.matching(spark, f"{path}/{_REWRITES}/*/PENDING"):
+        _log.warning("finishing the interrupted rewrite in %s", dirname(marker))
         _swap_in(spark, dirname(marker), path)
     if table:
         spark.sql(
@@ -95,3 +99,4 @@ def _swap_in(spark: SparkSession, rewrite: str, path: str) -> None:
             folders.move(spark, stored, f"{rewrite}/old/{basename(fresh)}")
         folders.move(spark, fresh, stored)
     folders.move(spark, f"{rewrite}/PENDING", f"{rewrite}/DONE")
+    _log.info("rewrote %s; what it replaced is kept in %s/old", path, rewrite)

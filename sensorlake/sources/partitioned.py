@@ -1,5 +1,6 @@
 """Reading and writing tables that keep one folder per partition value."""
 
+import logging
 import secrets
 from collections.abc import Callable, Sequence
 from enum import Enum
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from sensorlake.session import tuned
 from sensorlake.sources import folders
 
+_log = logging.getLogger(__name__)
+
 
 class Replace(Enum):
     """Which stored rows a write replaces, as Spark's save mode and partition overwrite mode."""
@@ -41,6 +44,7 @@ def write_partitioned(
     )
     with tuned(rows.sparkSession):
         writer.save(path, file_format, mode, partitionBy=list(by))
+    _log.info("wrote to %s, replacing %s", path, replace.name.lower().replace("_", " "))
 
 
 def skip_if_empty(rows: DataFrame, sink: Callable[[DataFrame], None]) -> bool:
@@ -50,6 +54,7 @@ def skip_if_empty(rows: DataFrame, sink: Callable[[DataFrame], None]) -> bool:
     """
     # Unlike isEmpty, take starts with a single partition and stops at the first row.
     if not rows.select(F.lit(1)).take(1):
+        _log.info("there are no rows to write")
         return False
     sink(rows)
     return True

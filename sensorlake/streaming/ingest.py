@@ -10,8 +10,7 @@ from sensorlake.operators.readings import refine
 from sensorlake.plans.extract import valid_readings
 from sensorlake.plans.gold import merge_gold
 from sensorlake.schemas import SILVER
-from sensorlake.sources import folders
-from sensorlake.sources.bronze import read_uploads, write_bronze
+from sensorlake.sources.bronze import stream_bronze, write_bronze
 from sensorlake.streaming.runner import start
 
 
@@ -33,16 +32,14 @@ def responses_to_bronze(
 def files_to_silver(
     spark: SparkSession, landing: str, silver: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Watch ``landing`` and append the readings of each file that a collector uploads, once.
+    """Watch ``landing`` and append the readings of each new file to Silver, once.
 
     Spark's file sink keeps a log of the files it has committed, and readers of the folder see
     only those. No other job may write to this ``silver``.
     """
-    folders.make_folder(spark, landing)
-    # By default a file is ignored if it is a week older than the newest, as restored ones are.
-    uploads = read_uploads(spark.readStream.option("maxFileAge", "36500d"), landing)
-    readings = refine(uploads).select(*SILVER.names).hint("rebalance", "ingest_date")
-    writer = readings.writeStream.format("parquet").partitionBy("ingest_date")
+    readings = refine(stream_bronze(spark, landing)).select(*SILVER.names)
+    by_date = readings.hint("rebalance", "ingest_date")
+    writer = by_date.writeStream.format("parquet").partitionBy("ingest_date")
     return start(writer.options(path=silver, compression="snappy"), checkpoint, every)
 
 

@@ -2,10 +2,11 @@
 
 import pytest
 
-from sensorlake import cli
+from sensorlake import cli, schemas
 from sensorlake.sources.gold import read_gold
-from sensorlake.streaming.dashboard import read_kpis
-from tests.rows import at, body, item, tuples
+from sensorlake.sources.silver import read_silver
+from sensorlake.streaming.dashboard import read_kpis, read_latest
+from tests.rows import at, body, frame, item, tuples
 
 
 @pytest.fixture
@@ -48,6 +49,29 @@ def test_the_jobs_chain_from_the_source_to_the_dashboard(spark, run, exported, t
     assert tuples(read_kpis(spark, f"{tmp_path}/live")) == [(2, 2, 9.75, at("2024-01-02 01:00"))]
 
 
+def test_the_streams_chain_from_responses_and_uploads_to_gold(spark, run, tmp_path):
+    inbox, landing = tmp_path / "inbox", tmp_path / "bronze"
+
+    def catch_up():
+        for layer in ("silver", "gold"):
+            target = f"--{layer} {tmp_path}/{layer} --checkpoint {tmp_path}/{layer}-progress"
+            run(f"stream-{layer} --landing {landing} {target}")
+        run(f"stream-latest --landing {landing} --output {tmp_path}/live")
+
+    catch_up()
+    response = 1, at("2024-03-02"), 1, 200, body(item())
+    frame(spark, schemas.RESPONSES, [response]).write.parquet(str(inbox))
+    run(f"stream-bronze --responses {inbox} --landing {landing} --checkpoint {tmp_path}/progress")
+    upload = '[{"location_id": 1, "sensor_id": 12, "utc_timestamp": "2024-01-01"}]'
+    (landing / "upload.json").write_text(upload)
+    catch_up()
+
+    landed = [(11, "measurements_20240302_000000"), (12, "upload")]
+    assert tuples(read_silver(spark, f"{tmp_path}/silver"), "sensor_id", "batch_id") == landed
+    assert tuples(read_latest(spark, f"{tmp_path}/live"), "sensor_id", "batch_id") == landed
+    assert tuples(read_gold(spark, f"{tmp_path}/gold"), "sensor_id") == [(11,), (12,)]
+
+
 def test_a_named_query_is_written_to_a_folder(spark, run, exported, tmp_path):
     run(f"query --name recent_readings --tables {exported} --output {tmp_path}/recent")
     assert spark.read.parquet(f"{tmp_path}/recent").count() == 100

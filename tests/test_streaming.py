@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.queries import jobs_sql, streams, streams_sql
 from sensorlake.sources import folders
-from sensorlake.sources.bronze import read_bronze
+from sensorlake.sources.bronze import read_bronze, stream_bronze, write_bronze
 from sensorlake.sources.gold import read_gold
 from sensorlake.sources.silver import read_silver
 from sensorlake.sources.tables import Tables
@@ -65,6 +65,19 @@ def test_each_file_reaches_silver_once_and_a_bad_one_stops_nothing(spark, tmp_pa
     assert tuples(read_silver(spark, silver), "batch_id") == [("same",), ("same",)]
 
 
+def test_a_running_stream_sees_the_first_delivery_to_an_empty_landing_folder(spark, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "live")
+    stream = dashboard.keep_latest(stream_bronze(spark, landing), folder, every="100 milliseconds")
+    try:
+        write_bronze(bronze(spark, landed("2024-03-01", batch_id="007")), landing)
+        # The first wait may be ended by a listing that began before the write.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(dashboard.read_latest(spark, folder), "sensor_id", "batch_id") == [(11, "007")]
+
+
 def test_gold_takes_the_first_version_and_backfills_of_any_age(spark, tmp_path):
     path, checkpoint = str(tmp_path / "gold"), str(tmp_path / "checkpoint")
     job = with_last_increment_repeated(
