@@ -15,7 +15,6 @@ from sensorlake.sources.gold import append_gold, read_gold, rows_added
 from sensorlake.sources.scratch import scratch_folder
 from sensorlake.sources.silver import read_silver, read_staging
 from sensorlake.sources.tables import Tables
-from sensorlake.streaming.replay import increments
 
 
 def empty_lake(spark: SparkSession) -> Lake:
@@ -132,15 +131,6 @@ def gold_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_gold(spark, scratch.gold)
 
 
-def gold_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold after loading it in several appends and compacting the small files that they leave."""
-    path = empty_lake(spark).gold
-    for merges in increments(Tables(spark, tables_dir).gold, "last_updated", 3):
-        append_gold(merges, path)
-    gold.compact_gold(spark, path)
-    return read_gold(spark, path)
-
-
 def responses_to_gold(
     spark: SparkSession, tables_dir: str, run_ts: datetime = EXPORTED_AT
 ) -> DataFrame:

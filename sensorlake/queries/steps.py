@@ -13,7 +13,6 @@ from sensorlake.plans import extract
 from sensorlake.plans import gold as gold_jobs
 from sensorlake.queries import EXPORTED_AT
 from sensorlake.queries.jobs import empty_lake, lake_with_gold
-from sensorlake.schemas import BRONZE
 from sensorlake.sources import bronze, gold, silver
 from sensorlake.sources.archive import unpack_files
 from sensorlake.sources.tables import Tables
@@ -113,15 +112,6 @@ def write_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.read_silver(spark, path)
 
 
-def skip_if_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver after a second rebuild whose only input is unreadable, which must not wipe it."""
-    landed, path = Tables(spark, tables_dir).bronze, empty_lake(spark).silver
-    unreadable = readings.parse_timestamp(landed).where(F.col("timestamp_casted").isNull())
-    for rows in (landed, unreadable.select(*BRONZE.names)):
-        silver.write_silver(readings.refine(rows), path)
-    return silver.read_silver(spark, path)
-
-
 def read_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver as SQL sees it through the staging view."""
     path = empty_lake(spark).silver

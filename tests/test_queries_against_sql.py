@@ -37,7 +37,6 @@ STATEMENTS = {
     jobs.gold_upsert_corrections: jobs_sql.UPSERTED_GOLD,
     jobs.history_backfill_to_gold: jobs_sql.BACKFILL_INSERTS,
     jobs.gold_repair: jobs_sql.REPAIRED_GOLD,
-    jobs.gold_compaction: steps_sql.GOLD_ROWS,
     jobs.responses_to_gold: jobs_sql.GOLD_FROM_RESPONSES,
     jobs.dashboard_refresh: jobs_sql.LABELLED_FIGURES,
     jobs.newest_first_export: jobs_sql.NUMBERED_GOLD,
@@ -55,7 +54,6 @@ STATEMENTS = {
     steps.parse_timestamp: steps_sql.PARSED_ROWS,
     steps.partition_date: steps_sql.DATED_ROWS,
     steps.write_silver: steps_sql.SILVER_ROWS,
-    steps.skip_if_empty: steps_sql.SILVER_ROWS,
     steps.read_staging: steps_sql.SILVER_ROWS,
     steps.conform_gold: steps_sql.CONFORMED_ROWS,
     steps.audit_stamp: steps_sql.STAMPED_ROWS,
