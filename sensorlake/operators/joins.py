@@ -43,12 +43,18 @@ def look_up(rows: DataFrame, *catalogues: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], salt: Column, rows_per_slice: int
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    salt: Column,
+    rows_per_slice: int,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join that deals a busy key's rows in ``many`` into slices, by the integer ``salt``.
+    """A join that deals a busy key's rows in ``many`` into slices, by the integer ``salt``.
 
-    Every slice meets its own copy of the key's rows in ``few``. The ``salt`` of a row must be the
-    same when a lost task runs again.
+    Every slice meets its own copy of the key's rows in ``few``, so ``how`` is any kind of join
+    that keeps no unmatched row of ``few``. The ``salt`` of a row must be the same when a lost task
+    runs again.
     """
     most_slices = 4 * task_count(many.sparkSession)
     busy = (
@@ -66,4 +72,4 @@ def salted_join(
     many = sliced(many.withColumn("_salt", salt), F.pmod("_salt", slices)).drop("_salt")
     few = sliced(few, F.explode(F.sequence(F.lit(0), slices - 1)))
     # A broadcast would leave the rows of ``many`` where they are, and the slices together.
-    return many.join(few.hint("merge"), [*keys, "_slice"]).drop("_slice")
+    return many.join(few.hint("merge"), [*keys, "_slice"], how).drop("_slice")
