@@ -9,12 +9,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from sensorlake.llm.texts import whole_text
-from sensorlake.operators.joins import fits_broadcast, salted_join
+from sensorlake.operators.joins import salted_join
 from sensorlake.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD = 32
 _ROWS_PER_SLICE = 1_000_000
 
 
@@ -50,7 +52,15 @@ def spare_name() -> str:
 
 
 def _is_small(table: DataFrame) -> bool:
-    if not fits_broadcast(table):
-        return False
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    row_bytes = sum((_bytes(F.col(f.name), f.dataType) for f in table.schema), F.lit(_ROW_OVERHEAD))
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what ``value`` takes in a hash table."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        each = F.aggregate(value, F.lit(16), lambda total, item: total + _bytes(item, kind.elementType))
+        return F.coalesce(each, F.lit(8))
+    return 16 + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType) else F.lit(8)
