@@ -72,7 +72,7 @@ def fit_neighbours(
     labels: DataFrame,
     max_examples: int = 4096,
     dimensions: int = 64,
-    neighbours: int = 9,
+    neighbours: int = 5,
 ) -> NeighbourModel:
     """Learn from at most ``max_examples`` of the ``docs`` that have a 0 or 1 ``label`` in ``labels``.
 
