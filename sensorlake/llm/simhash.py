@@ -6,13 +6,14 @@ bucketed by the rest. Only members of one bucket are compared. A crowded bucket
 split again in the same way, by blocks of its free bits, so no link is lost and no bucket is large.
 """
 
+import json
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -88,12 +89,12 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_limit: int =
     No bucket of more than ``bucket_limit`` members is joined with itself, unless its free bits are
     too few to split, in which case they bound its size.
     """
-    spark, parents, buckets = fingerprints.sparkSession, [_Table(0, _ALL_BITS, ())], []
+    parents, buckets = [_Table(0, _ALL_BITS, ())], []
     crowded = fingerprints.select("fingerprint", F.lit(0).alias("parent"))
     first_id = 0
     while parents:
         tables = [child for parent in parents for child in parent.split(max_distance)]
-        placed = crowded.join(_table_rows(spark, tables, first_id), "parent").withColumn(
+        placed = crowded.select("fingerprint", F.inline(_children(tables, first_id))).withColumn(
             "bucket", F.col("fingerprint").bitwiseAND(F.bitwise_not("free"))
         )
         shared = placed.groupBy("table", "bucket").count().where(F.col("count") > 1)
@@ -149,17 +150,13 @@ class _Table:
         ]
 
 
-def _table_rows(spark: SparkSession, tables: list[_Table], first_id: int) -> DataFrame:
-    """Their number depends only on the distance, so they can always be broadcast."""
-    rows = pa.table(
-        {
-            "table": range(first_id, first_id + len(tables)),
-            "parent": [table.parent for table in tables],
-            "free": pa.array([table.free for table in tables], pa.int64()),
-            "must_differ": pa.array([table.must_differ for table in tables], pa.list_(pa.int64())),
-        }
-    )
-    return F.broadcast(spark.createDataFrame(rows))
+def _children(tables: list[_Table], first_id: int) -> Column:
+    """The ``tables`` below a row's ``parent``. How many there can be depends only on the distance."""
+    below = defaultdict(list)
+    for number, table in enumerate(tables, first_id):
+        below[table.parent].append({"table": number, "free": table.free, "must_differ": table.must_differ})
+    schema = "map<string, array<struct<table: int, free: long, must_differ: array<long>>>>"
+    return F.from_json(F.lit(json.dumps(below)), schema)[F.col("parent").cast("string")]
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
