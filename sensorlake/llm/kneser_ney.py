@@ -71,7 +71,8 @@ def train(docs: DataFrame) -> DataFrame:
     """Count all of ``text`` by ``lang``, and return the stored model.
 
     The probability of a ``gram`` of some ``order`` is its discounted ``share`` plus its context's
-    ``backoff`` weight times the probability at the next lower order.
+    ``backoff`` weight times the probability at the next lower order. ``share_without`` and
+    ``backoff_without`` are what these would be if the n-gram had been counted once less.
     """
     highest = materialize(
         docs.select(whole_text("lang").alias("lang"), whole_text().alias("text"))
@@ -98,15 +99,21 @@ def train(docs: DataFrame) -> DataFrame:
         "adjusted-counts",
     )
     discounts = counts.groupBy("lang", "order").agg(_discounts().alias("discounts"))
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
+    count = F.col("count")
+    discount, discount_without = (
+        F.coalesce(F.get("discounts", F.least(n, F.lit(3)).cast("int") - 1), F.lit(0.0))
+        for n in (count, count - 1)
+    )
     context = Window.partitionBy("lang", "order", F.shiftright(gram, SYMBOL_BITS))
-    total = F.sum("count").over(context)
+    total, freed = F.sum(count).over(context), F.sum(discount).over(context)
+    values = {
+        "share": (count - discount) / total,
+        "backoff": freed / total,
+        "share_without": (count - 1 - discount_without) / F.greatest(total - 1, F.lit(1)),
+        "backoff_without": F.when(total > 1, (freed - discount + discount_without) / (total - 1)).otherwise(1),
+    }
     model = attach(counts, discounts, ["lang", "order"]).select(
-        "lang",
-        "order",
-        "gram",
-        ((F.col("count") - discount) / total).cast("float").alias("share"),
-        (F.sum(discount).over(context) / total).cast("float").alias("backoff"),
+        "lang", "order", "gram", *(value.cast("float").alias(name) for name, value in values.items())
     )
     return materialize(model, "language-model")
 
@@ -119,6 +126,8 @@ class HashedModel:
     shares: np.ndarray
     context_keys: np.ndarray
     backoffs: np.ndarray
+    shares_without: np.ndarray
+    backoffs_without: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> "HashedModel":
@@ -126,7 +135,8 @@ class HashedModel:
         gram_keys, by_gram = np.unique(_key(orders, grams), return_index=True)
         context_keys, by_context = np.unique(_key(orders, grams >> SYMBOL_BITS), return_index=True)
         shares, backoffs = rows["share"].to_numpy(), rows["backoff"].to_numpy()
-        return cls(gram_keys, shares[by_gram], context_keys, backoffs[by_context])
+        without = (rows[name].to_numpy()[by_gram] for name in ("share_without", "backoff_without"))
+        return cls(gram_keys, shares[by_gram], context_keys, backoffs[by_context], *without)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last symbol after its others."""
@@ -138,6 +148,23 @@ class HashedModel:
             probability = share + backoff * probability
         return probability
 
+    def held_out_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """The same for n-grams that were counted, each with its own occurrence left out.
+
+        Otherwise gibberish would seem likely, as the only thing that ever follows its contexts.
+        """
+        probability, weight = np.zeros(len(grams)), np.ones(len(grams))
+        counted = np.ones(len(grams), bool)
+        for order in range(ORDER, 0, -1):
+            suffix = grams & _last_symbols(order)
+            at = np.searchsorted(self.gram_keys, _key(order, suffix))
+            context = np.searchsorted(self.context_keys, _key(order, suffix >> SYMBOL_BITS))
+            probability += weight * np.where(counted, self.shares_without[at], self.shares[at])
+            weight *= np.where(counted, self.backoffs_without[at], self.backoffs[context])
+            # A lower order loses a count only if the longer n-gram vanishes altogether.
+            counted &= self.shares_without[at] == 0
+        return probability + weight / (1 << SYMBOL_BITS)
+
 
 def language_shards(model: DataFrame) -> list[list[str]]:
     """Groups of languages to broadcast together: one language, or up to ``MAX_SHARD_ENTRIES``."""
@@ -158,7 +185,7 @@ def load(model: DataFrame, languages: list[str]) -> dict[str, HashedModel]:
 
 
 def cross_entropies(models: dict[str, HashedModel], texts: pa.Array, languages: pa.Array) -> np.ndarray:
-    """Each text's mean negative log probability per character.
+    """The mean negative log of the held-out probabilities of each text that was counted.
 
     It is NaN for an empty text, and for a language without a model.
     """
@@ -167,7 +194,7 @@ def cross_entropies(models: dict[str, HashedModel], texts: pa.Array, languages:
         grams, lengths = ngrams(texts.take(rows))
         if language in models and len(grams):
             encoded = pa.array(grams).dictionary_encode()
-            costs = -np.log(models[language].probabilities(encoded.dictionary.to_numpy()))
+            costs = -np.log(models[language].held_out_probabilities(encoded.dictionary.to_numpy()))
             filled = lengths > 0
             sums = np.add.reduceat(costs[encoded.indices.to_numpy()], offsets_of(lengths)[:-1][filled])
             entropies[rows[filled]] = sums / lengths[filled]

@@ -50,6 +50,8 @@ def test_the_language_model_is_the_textbook_one(spark):
     unseen, _ = kneser_ney.ngrams(pa.array([prose(99, 10) + " Qx!"]))
     expected = [plain_kneser_ney(seen, gram) for gram in unseen.tolist()]
     assert model.probabilities(unseen) == pytest.approx(expected, rel=1e-5)
+    left_out = [plain_kneser_ney(seen[:at] + seen[at + 1 :], seen[at]) for at in range(0, len(seen), 50)]
+    assert model.held_out_probabilities(np.array(seen[::50])) == pytest.approx(left_out, rel=0.1)
     for gram in unseen[::9]:
         assert model.probabilities(gram // 64 * 64 + np.arange(64)).sum() == pytest.approx(1, rel=1e-5)
 
