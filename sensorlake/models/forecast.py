@@ -7,8 +7,7 @@ no rhythm yet and is forecast from its recent hours alone.
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +17,9 @@ from sensorlake.sources.scratch import materialize
 
 FEATURES = ("carried_over", "last_hour", "hour_before", "usual_now", "past_day")
 
-# With too little history to learn from, the forecast is the last hour without its spikes.
-_MIN_TRAINING_HOURS = 100
-_UNTRAINED = {"last_hour": 1.0}
+# The weights are pulled towards repeating the last hour, about as hard as ten typical hours pull.
+_PRIOR_WEIGHTS = np.array([float(name == "last_hour") for name in FEATURES])
+_PRIOR_STRENGTH = 100.0
 
 # A level this far above the hours before it, on a log scale, is a spike that will not last.
 _SPIKE = 1.2
@@ -76,23 +75,19 @@ def hourly_features(gold: DataFrame, sensors: DataFrame, train_until: datetime)
 def train(features: DataFrame) -> dict[str, float]:
     """Learn a weight for each of :data:`FEATURES` from the training hours, in one pass.
 
-    Errors count relative to the sensor's level, so that a few wild sensors cannot set the weights.
+    This is a ridge regression whose prior is the last hour, so little history gives a cautious
+    model. Errors count relative to the sensor's level, so that a few wild sensors cannot set the
+    weights.
     """
-    training = features.where("is_training").select(
-        array_to_vector(F.array(*FEATURES)).alias("features"),
-        "label",
-        (1 / (1 + F.greatest(*FEATURES, "label"))).alias("weight"),
+    weight = 1 / (1 + F.greatest(*FEATURES, "label"))
+    sums = (F.sum(weight * F.col(a) * F.col(b)) for a in FEATURES for b in (*FEATURES, "label"))
+    row = features.where("is_training").agg(*sums).first()
+    moments = np.array([value or 0.0 for value in row]).reshape(len(FEATURES), -1)
+    weights = np.linalg.solve(
+        moments[:, :-1] + _PRIOR_STRENGTH * np.eye(len(FEATURES)),
+        moments[:, -1] + _PRIOR_STRENGTH * _PRIOR_WEIGHTS,
     )
-    if training.limit(_MIN_TRAINING_HOURS).count() < _MIN_TRAINING_HOURS:
-        return dict(_UNTRAINED)
-    regression = LinearRegression(
-        solver="normal",
-        fitIntercept=False,
-        regParam=1e-3,
-        standardization=False,
-        weightCol="weight",
-    )
-    return dict(zip(FEATURES, regression.fit(training).coefficients.toArray().tolist()))
+    return dict(zip(FEATURES, weights.tolist()))
 
 
 def predict(weights: dict[str, float]) -> Column:

@@ -67,18 +67,20 @@ def calibrated_levels(
 ) -> DataFrame:
     """Apply a :func:`low_cost_calibration` to every hour, also where the monitor was silent.
 
-    A sensor with a slope under ``min_slope`` does not follow its monitor, and is left out.
+    A sensor with a slope under ``min_slope`` says little about what its monitor measures. Its
+    rows are kept, with ``follows_monitor`` false.
     """
     corrected = F.col("intercept") + F.col("slope") * F.col("level")
     return (
         pm25_levels(gold, sensors, "sensor_id", "hour")
-        .join(calibration.where(F.col("slope") >= min_slope), "sensor_id")
+        .join(calibration, "sensor_id")
         .select(
             "sensor_id",
             hour_start("hour").alias("hour_start"),
             F.col("level").alias("pm25_raw"),
             F.greatest(corrected, F.lit(0.0)).alias("pm25_calibrated"),
             F.col("rmse_after").alias("typical_error"),
+            (F.col("slope") >= min_slope).alias("follows_monitor"),
         )
     )
 

@@ -8,7 +8,7 @@ sites are taken in the same pass, with the result of taking them one by one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.geo import earth_centred, has_position
+from sensorlake.functions.geo import has_position
 from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import concat_batches
 from sensorlake.operators.ridership import CATCHMENT_M, hourly_boardings
@@ -16,10 +16,6 @@ from sensorlake.operators.spatial import nearest, within_radius
 from sensorlake.schemas import POSITION
 from sensorlake.sources.scratch import materialize
 
-# Only one stop per grid cell is a candidate, which bounds the offers to a stop however dense the
-# network is. Cells are small enough for their candidate to reach all of their stops.
-_CELLS_PER_RADIUS = 4
-
 
 def uncovered_stops(
     counts: DataFrame, stops: DataFrame, stations: DataFrame, radius_m: float = CATCHMENT_M
@@ -34,12 +30,10 @@ def uncovered_stops(
     )
 
 
-def candidate_sites(demand: DataFrame, radius_m: float = CATCHMENT_M) -> DataFrame:
-    """The busiest stop of each grid cell, as ``site_id``; ties go to the lowest id."""
-    width = radius_m / _CELLS_PER_RADIUS
-    cell = {name: F.floor(axis / width) for name, axis in earth_centred().items()}
-    busiest = first_per_key(demand.withColumns(cell), [*cell], [-F.col("boardings"), "stop_id"])
-    return busiest.select(F.col("stop_id").alias("site_id"), *POSITION)
+def candidate_sites(demand: DataFrame) -> DataFrame:
+    """Every distinct position, with the lowest id of the stops there as ``site_id``."""
+    sites = demand.groupBy(*POSITION).agg(F.min("stop_id").alias("site_id"))
+    return sites.select("site_id", *POSITION)
 
 
 def propose_sites(demand: DataFrame, radius_m: float = CATCHMENT_M) -> DataFrame:
@@ -49,7 +43,7 @@ def propose_sites(demand: DataFrame, radius_m: float = CATCHMENT_M) -> DataFrame
     the most ``covered_boardings``, as that is the order in which the greedy rule takes them.
     """
     demand = materialize(demand, "demand")
-    offers = within_radius(candidate_sites(demand, radius_m), demand, radius_m)
+    offers = within_radius(candidate_sites(demand), demand, radius_m)
     passes = []
     while True:
         offers = materialize(offers.select("site_id", "stop_id", "boardings"), "offers")

@@ -1,8 +1,9 @@
 """An hourly PM2.5 surface with uncertainty, by kriging on a log scale.
 
 How quickly levels stop agreeing with distance is learned once from all stations. Each area and
-hour is then a small Gaussian-process regression. Its stations are first pooled on a fixed grid,
-which bounds the size of that regression however crowded the area is.
+hour is then a small Gaussian-process regression. Stations are pooled in cells that are small
+next to the points being estimated and grow with the distance from them. Each point thus sees its
+own neighbourhood in detail, and the regression stays small however crowded the area is.
 """
 
 import math
@@ -24,14 +25,12 @@ from sensorlake.sources.scratch import materialize
 
 # Stations this far outside an area still inform it.
 _REACH_M = 10_000
-# The pooling grid has this many cells from an area's centre to the end of its reach.
-_CELLS_PER_RADIUS = 8
+# The innermost pooling cells around a point end here, and each further ring is twice as wide.
+_FINEST_CELL_M = 50
 # The scales at which agreement is measured, and the correlation lengths that are tried.
 _SCALES_M = (1_000.0, 4_000.0, 16_000.0, 64_000.0)
 _RANGES_M = (1_000.0, 2_000.0, 4_000.0, 8_000.0, 16_000.0, 32_000.0, 64_000.0)
 _MIN_VARIANCE = 1e-4
-# The network is running in the hours that have this share of its busiest hour's stations.
-_RUNNING_SHARE = 0.05
 # Numbers in the covariance matrices that a task solves at once.
 _SOLVE_BUDGET = 4_000_000
 
@@ -108,9 +107,8 @@ def pm25_surface(
     rings: int = 2,
     confidence: float = 0.9,
 ) -> DataFrame:
-    """Estimate PM2.5 on a lattice over every area, for every hour in which the network ran.
+    """Estimate PM2.5 on a lattice over every area, for every hour in which any station measured.
 
-    Other hours, such as that of a dead sensor's last reading, are estimated only near their data.
     The lattice is the area's centre and ``rings`` circles around it, numbered by ``point_no``.
     A station at that point would read between ``pm25_low`` and ``pm25_high`` with the given
     ``confidence``. Where ``station_count`` is 0, that is the range of stations in general.
@@ -121,13 +119,14 @@ def pm25_surface(
     field = learn_field(levels, stations)
 
     areas = areas.where(has_position()).select("area_id", *POSITION, "radius_m")
+    lattice = _lattice(rings)
+    # The calendar bounds this array.
+    hours = levels.agg(F.collect_set("hour")).scalar()
     tasks = (
-        areas.select("area_id", _running_hours(levels).alias("hour"))
+        areas.select("area_id", "radius_m", *POSITION, hours.alias("hour"))
         .withColumn("hour", F.explode("hour"))
-        .join(_pooled_stations(levels, stations, areas), ["area_id", "hour"], "full")
-        .join(areas, "area_id")
+        .join(_pooled_stations(levels, stations, areas, lattice), ["area_id", "hour"], "left")
     )
-    lattice = _lattice(rings)
     points = _krige(tasks, field, lattice).select(
         "*", F.posexplode(F.arrays_zip("means", "deviations")).alias("point_no", "point")
     )
@@ -153,13 +152,6 @@ def pm25_surface(
     )
 
 
-def _running_hours(levels: DataFrame) -> Column:
-    """An array, which the calendar bounds."""
-    hours = levels.groupBy("hour").count()
-    running = hours.where(F.col("count") >= _RUNNING_SHARE * hours.agg(F.max("count")).scalar())
-    return running.agg(F.collect_set("hour")).scalar()
-
-
 def _lattice(rings: int) -> np.ndarray:
     """Evenly spread points of the unit disc: its centre, then 6, 12, ... on each ring."""
     around = (
@@ -169,20 +161,37 @@ def _lattice(rings: int) -> np.ndarray:
     return np.concatenate([[0j], *around])
 
 
-def _pooled_stations(levels: DataFrame, stations: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per area and hour, the occupied cells of its pooling grid: at most 17 by 17 of them."""
+def _pooling_cell(lattice: np.ndarray) -> Column:
+    """The lattice point nearest to a station, and the ring and quadrant around it that it is in."""
+
+    def seen_from(point: Column, number: Column) -> Column:
+        east, north = (
+            F.col(axis) - point[index] * F.col("radius_m")
+            for index, axis in enumerate(("east", "north"))
+        )
+        apart = F.hypot(east, north)
+        ring = F.floor(F.log2(1 + apart / _FINEST_CELL_M))
+        return F.struct(apart, F.struct(number, ring, east < 0, north < 0).alias("cell"))
+
+    points = F.array(*(F.lit([point.real, point.imag]) for point in lattice.tolist()))
+    return F.xxhash64(F.array_min(F.transform(points, seen_from)).cell)
+
+
+def _pooled_stations(
+    levels: DataFrame, stations: DataFrame, areas: DataFrame, lattice: np.ndarray
+) -> DataFrame:
+    """Per area and hour, its occupied pooling cells: some 30 for each lattice point at most."""
     station = {"station_latitude": F.col("latitude"), "station_longitude": F.col("longitude")}
     members = within_radius(
         areas.withColumn("reach_m", F.greatest("radius_m", F.lit(0)).cast("long") + _REACH_M),
         stations.select("location_id", *POSITION).withColumns(station),
         "reach_m",
     ).withColumns(east_north(*map(F.col, station)))
-    width = F.col("reach_m") / _CELLS_PER_RADIUS
-    cell = (F.floor(F.col(axis) / width) for axis in ("east", "north"))
     measures = ["east", "north", "log_level"]
     return (
-        members.join(levels, "location_id")
-        .groupBy("area_id", "hour", *cell)
+        members.withColumn("cell", _pooling_cell(lattice))
+        .join(levels, "location_id")
+        .groupBy("area_id", "hour", "cell")
         .agg(*(F.avg(name).alias(name) for name in measures), F.count("*").alias("stations"))
         .groupBy("area_id", "hour")
         .agg(

@@ -52,8 +52,8 @@ CALIBRATED_LEVELS = f"""
 WITH {PM25}, fits AS ({LOW_COST_CALIBRATION})
 SELECT sensor_id, hour_start, avg(measurement_value) AS pm25_raw,
   greatest(avg(intercept + slope * measurement_value), 0) AS pm25_calibrated,
-  rmse_after AS typical_error
-FROM pm25 JOIN fits USING (sensor_id) WHERE slope >= 0.1 GROUP BY ALL
+  rmse_after AS typical_error, slope >= 0.1 AS follows_monitor
+FROM pm25 JOIN fits USING (sensor_id) GROUP BY ALL
 """
 
 # Each coefficient is the slope against the part of its input that the other input leaves over.

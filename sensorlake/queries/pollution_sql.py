@@ -49,9 +49,9 @@ FROM localised GROUP BY ALL
 DAILY_AIR_INDEX = f"""
 WITH {MEASURED}, rated AS (
   SELECT location_id, reading_date, pollutant AS worst_pollutant,
-    100 * avg(measurement_value / daily_limit) AS air_index
-  FROM measured JOIN pollutants USING (pollutant) WHERE daily_limit > 0
-  GROUP BY ALL HAVING count(DISTINCT hour_start) >= 12
+    100 * avg(measurement_value / daily_limit) AS air_index,
+    count(DISTINCT hour_start) AS hours_covered
+  FROM measured JOIN pollutants USING (pollutant) WHERE daily_limit > 0 GROUP BY ALL
 )
 SELECT *, count(*) OVER station_day AS pollutant_count,
   CASE WHEN round(air_index, 6) > 200 THEN 'very_poor' WHEN round(air_index, 6) > 100 THEN 'poor'

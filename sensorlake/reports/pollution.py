@@ -60,21 +60,20 @@ def daily_station_summary(gold: DataFrame, sensors: DataFrame, pollutants: DataF
     )
 
 
-def daily_air_index(
-    gold: DataFrame, sensors: DataFrame, pollutants: DataFrame, min_hours: int = 12
-) -> DataFrame:
+def daily_air_index(gold: DataFrame, sensors: DataFrame, pollutants: DataFrame) -> DataFrame:
     """One figure per station and date: its worst pollutant's mean, in percent of the limit.
 
     That makes pollutants of different units comparable. ``pollutant_count`` tells how many had a
-    limit and ``min_hours`` of data, since the index can only rise with more of them.
+    limit and data, since the index can only rise with more of them. ``hours_covered`` tells in how
+    many hours the worst one was measured, so that readers can set thin days aside.
     """
     day = ["location_id", "reading_date"]
     share = 100 * F.col("mean_value") / F.col("daily_limit")
     rated = (
         station_days(gold, sensors)
-        .where(F.col("hours_covered") >= min_hours)
         .join(pollutants.where(F.col("daily_limit") > 0), "pollutant")
-        .select(*day, F.col("pollutant").alias("worst_pollutant"), share.alias("air_index"))
+        .withColumnRenamed("pollutant", "worst_pollutant")
+        .select(*day, "worst_pollutant", share.alias("air_index"), "hours_covered")
     )
     # Rounded, so that the order in which a sum was added up cannot decide a tie or a band.
     index = F.round("air_index", 6)

@@ -78,8 +78,9 @@ def test_a_calibration_corrects_the_hours_that_it_was_not_fitted_to(spark):
     readings, sensors, stations = network(spark, series, monitors={1})
     calibration = regression.low_cost_calibration(stations, sensors, readings)
     rows = tuples(regression.calibrated_levels(calibration, readings, sensors))
-    assert {sensor for sensor, *_ in rows} == {2}
-    assert [calibrated for *_, calibrated, _ in rows] == pytest.approx([*truth, 0.0])
+    assert {(row[0], row[-1]) for row in rows} == {(2, True), (3, False)}
+    assert [row[3] for row in rows if row[0] == 2] == pytest.approx([*truth, 0.0])
+    assert sum(row[0] == 3 for row in rows) == 72
 
 
 def test_transit_effect_recovers_known_coefficients_and_needs_a_unique_fit(spark):
@@ -234,13 +235,28 @@ def test_awkward_tables_give_finite_numbers(spark, awkward, query):
             assert np.isfinite(column.drop_null().to_numpy()).all()
 
 
-def test_a_stray_old_reading_adds_an_hour_only_to_the_areas_near_it(spark):
+def test_every_area_has_every_hour_in_which_any_station_measured(spark):
     readings, sensors, stations = network(spark, {n: [10.0 + n, 12.0] for n in range(30)})
     long_ago = START - timedelta(days=300)
     readings = readings.union(gold(spark, merged(long_ago, 5.0, location_id=1, sensor_id=1)))
     areas = [(1, None, 10.01, 20.0, 3_000), (2, None, -40.0, 20.0, 3_000)]
     areas = frame(spark, schemas.SEARCH_AREAS, areas)
     centres = surface.pm25_surface(readings, sensors, stations, areas).where("point_no = 0")
-    hours = [START, START + timedelta(hours=1)]
-    expected = [(1, long_ago), *((area, hour) for area in (1, 2) for hour in hours)]
+    hours = [long_ago, START, START + timedelta(hours=1)]
+    expected = [(area, hour) for area in (1, 2) for hour in hours]
     assert tuples(centres, "area_id", "hour_start") == expected
+
+
+def test_the_surface_of_a_large_area_resolves_its_points_own_neighbourhood(spark):
+    make = np.random.default_rng(7)
+    tables = network(spark, {n: np.exp(1 + n / 10 + make.normal(0, 0.01, 6)) for n in range(30)})
+    areas = frame(spark, schemas.SEARCH_AREAS, [(1, None, 10.0, 20.0, 25_000)])
+    estimates = tuples(surface.pm25_surface(*tables, areas, rings=0), "pm25_estimate")
+    assert np.mean(estimates) < math.exp(1.5)
+
+
+def test_a_short_history_is_learnt_from(spark):
+    readings, sensors, _ = network(spark, {1: [30.0, 50.0] * 30})
+    result = forecast.next_hour_forecast(readings, sensors, START + timedelta(hours=48))
+    actual, previous, predicted = np.array(tuples(result, "actual", "previous", "predicted")).T
+    assert rmse(predicted - actual) < 0.5 * rmse(previous - actual)

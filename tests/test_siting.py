@@ -55,3 +55,10 @@ def test_only_placed_stops_with_passengers_and_no_station_need_one(spark):
     counts = frame(spark, schemas.TRANSIT_COUNTS, [(n, hour, count, hour) for n, count in reports])
     stations = frame(spark, schemas.STATIONS, [(1, None, 10.0, 0.0, 0, True)])
     assert tuples(siting.uncovered_stops(counts, stops, stations)) == [(3, 10.01, 0.0, 7)]
+
+
+def test_a_quiet_stop_can_be_the_best_site(spark):
+    along = [(1, 0, 100), (2, 200, 1), (3, 1_140, 90)]
+    demand = [(stop, metres / 111_195, 0.0, boardings) for stop, metres, boardings in along]
+    sites = siting.propose_sites(frame(spark, DEMAND, demand))
+    assert tuples(sites, "stop_id", "covered_boardings") == [(2, 191)]
