@@ -4,40 +4,49 @@ Bare ``NaN`` is accepted, as collectors write it. Anything else that is not exac
 value gives null.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# A key that no document can know.
+_END = f"end_{uuid4().hex}"
 
 
-def _parse_whole(text: str, ddl: str, empty: str) -> Column:
-    """Parse ``text`` as ``ddl``, of which ``empty`` is the empty value.
+def _parse_whole(text: str, ddl: str, ending: str, marker: Callable[[Column], Column]) -> Column:
+    """Parse ``text`` as ``ddl``. ``ending`` is a value of that type in which ``marker`` is true.
 
-    ``from_json`` ignores trailing text and turns a lone object into an array. Parsing
-    ``[text, empty]`` instead yields two elements only if ``text`` is one complete value.
+    ``from_json`` ignores trailing text and turns a lone object into an array. In
+    ``[text, ending]``, the ending is the second element only if ``text`` is one complete value.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{empty}]")), f"array<{ddl}>", _OPTIONS)
-    return F.get(F.transform(F.array(pair), lambda both: F.when(F.size(both) == 2, both[0])), 0)
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{ending}]"))
+    pair = F.from_json(wrapped, f"array<{ddl}>", _OPTIONS)
+
+    def first_if_whole(both: Column) -> Column:
+        return F.when(marker(F.get(both, 1)), F.get(both, 0))
+
+    return F.get(F.transform(F.array(pair), first_if_whole), 0)
 
 
 def record_array(text: str, record: StructType) -> Column:
     """The records of a document that is one JSON array of objects."""
-    return _parse_whole(text, f"array<{record.simpleString()}>", "[]")
-
-
-def member_array(text: str, member: str) -> Column:
-    """The elements, as variants, of the array that a JSON object holds under ``member``."""
-    elements = _parse_whole(text, f"struct<{member}:array<variant>>", "{}")[member]
-    # No variant can hold an object that repeats a key. So that it does not take its neighbours
-    # with it, such a document is parsed element by element and the culprit is kept as a string.
-    one_by_one = F.transform(
-        _parse_whole(text, f"struct<{member}:array<string>>", "{}")[member],
-        lambda element: F.coalesce(
-            F.from_json(element, "variant", _OPTIONS), element.cast("variant")
-        ),
-    )
-    return F.coalesce(elements, one_by_one)
+    ddl = f"array<struct<{record.toDDL()}, {_END} boolean>>"
+    records = _parse_whole(text, ddl, f'[{{"{_END}":true}}]', lambda last: F.get(last, 0)[_END])
+    return F.transform(records, lambda parsed: parsed.dropFields(_END))
+
+
+def member_array(spark: SparkSession, text: str, member: str) -> Column:
+    """The elements, as variants, of the array that a JSON object holds under ``member``.
+
+    Where an object repeats a key, the last value counts. Spark has only a session setting for
+    that, which this turns on. Without it, one such element would void the whole document.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    ddl = f"struct<{member} array<variant>, {_END} boolean>"
+    return _parse_whole(text, ddl, f'{{"{_END}":true}}', lambda last: last[_END])[member]
 
 
 def is_json_null(node: Column) -> Column:

@@ -63,14 +63,15 @@ def succeeded() -> Column:
     return F.coalesce(F.col("http_status") < 400, F.lit(False))
 
 
-def results() -> Column:
+def results(responses: DataFrame) -> Column:
     """The items in a response's ``body``; null unless it is an object with a results array."""
-    return member_array("body", "results")
+    return member_array(responses.sparkSession, "body", "results")
 
 
 def unnest_results(responses: DataFrame) -> DataFrame:
     """One row per item, with the ``body`` replaced by ``item_index`` and the variant ``item``."""
-    return responses.select("*", F.posexplode(results()).alias("item_index", "item")).drop("body")
+    items = F.posexplode(results(responses)).alias("item_index", "item")
+    return responses.select("*", items).drop("body")
 
 
 def response_items(responses: DataFrame) -> DataFrame:

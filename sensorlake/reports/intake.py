@@ -39,7 +39,7 @@ def responses_to_kpis(responses: DataFrame) -> DataFrame:
 
 def run_health(responses: DataFrame) -> DataFrame:
     """Per run: requests that failed or came back malformed, items, and stations with no data."""
-    parsed = with_costly_columns(responses, items=F.when(succeeded(), results()))
+    parsed = with_costly_columns(responses, items=F.when(succeeded(), results(responses)))
     items = parsed.select(
         "run_ts",
         "location_id",

@@ -107,6 +107,8 @@ def test_only_a_whole_object_with_a_results_array_has_items(spark):
         '{"results":[{"a":1},5,null,{"a":"z"}]}': 4,
         '\n {"results" : [\n{"a":NaN},\n{"a":2}]}\n': 2,
         '{"results":[{"a":1,"a":2},{"a":3}]}': 2,
+        '{"results":[1]},{}] trailing': 0,
+        '{"results":[1]},{"results":[2]}': 0,
         **dict.fromkeys(['{"results":[]}', "{}", '{"results":null}', '{"Results":[1]}', ""], 0),
         **dict.fromkeys(['{"results":{"a":1}}', '[{"results":[1]}]', "{'results':[1]}", "oops"], 0),
         **dict.fromkeys(['{"results":[1]', '{"results":[1]}x', '{"results":[1]}]', None], 0),
@@ -190,3 +192,21 @@ def test_items_and_quarantine_match_a_plain_python_reading(spark, request, table
     rejected = {key: (faults(entry), entry) for key, entry in items.items() if faults(entry)}
     assert {(r, n): (reasons, json.loads(text)) for r, n, _, reasons, text in kept} == rejected
     assert len(kept) + steps.validate_contract(spark, folder).count() == len(items)
+
+
+def test_no_item_changes_the_verdict_on_another(spark):
+    valid = json.dumps(item())
+    verdicts = {
+        valid: True,
+        valid[:-1] + ',"note":1,"note":2}': True,
+        valid[:-1] + ',"value":"last one counts"}': False,
+        json.dumps(valid): False,
+        json.dumps(item(datetime={"utc": NAN, "local": "x"})): False,
+        "null": False,
+        '[{"a":1,"a":2}]': False,
+    }
+    pairs = [(first, second) for first in verdicts for second in verdicts]
+    rows = [(n, at("2024-01-02"), 1, 200, f'{{"results":[{a},{b}]}}') for n, (a, b) in enumerate(pairs)]
+    found = item_verdicts(frame(spark, schemas.RESPONSES, rows))
+    expected = [(n, at, verdicts[text]) for n, pair in enumerate(pairs) for at, text in enumerate(pair)]
+    assert sorted(tuples(found, "response_id", "item_index", "is_valid")) == expected
