@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import DAY_SECONDS, day_number, instant, utc_date
+from sensorlake.functions.times import DAY_SECONDS, instant, utc_date
 from sensorlake.functions.values import all_present
 from sensorlake.operators.ranking import top_per_key
 from sensorlake.operators.readings import (
@@ -28,7 +28,9 @@ from sensorlake.schemas import READING_KEY
 from sensorlake.sources.gold import (
     append_gold,
     create_gold,
+    measured_day,
     read_gold,
+    read_gold_days,
     refresh_gold_table,
     rewrite_gold,
 )
@@ -87,7 +89,8 @@ def backfill_gold(
     create_gold(spark, gold)
     recent = lookback_filter(conform_gold(checked_feed(feed).where("is_valid")), run_ts, days)
     history = cap_per_station(dedupe_readings(recent.drop("is_valid"), first_by=()), cap)
-    _insert(_absent(history, lookback_filter(read_gold(spark, gold), run_ts, days)), gold, run_ts)
+    history = materialize(history, "history")
+    _insert(_absent(history, _stored_near(history, gold)), gold, run_ts)
 
 
 def upsert_gold(silver: DataFrame, gold: str, run_ts: datetime | None = None) -> None:
@@ -131,12 +134,12 @@ def repair_gold(spark: SparkSession, gold: str, quarantine: str) -> None:
     """Leave one row per reading, the first one merged, under the reading's UTC date.
 
     Rows with a null key go to ``quarantine``. They are written there first, so a stop loses
-    nothing, although running again may then quarantine them a second time.
+    nothing, and running again adds only those that it lacks.
     """
     create_gold(spark, gold)
     stored = read_gold(spark, gold)
     has_key = all_present(*READING_KEY)
-    append_gold(stored.where(~has_key), quarantine)
+    append_gold(stored.where(~has_key).exceptAll(read_gold(spark, quarantine)), quarantine)
     kept = dedupe_readings(stored.where(has_key).drop("ingest_date"), ["last_updated"])
     rewrite_gold(kept.withColumn("ingest_date", utc_date("utc_timestamp")), gold, every_date=True)
 
@@ -162,7 +165,7 @@ def _keyed(silver: DataFrame) -> DataFrame:
 
 def _insert(readings: DataFrame, gold: str, run_ts: datetime | None) -> None:
     dated = readings.withColumn("ingest_date", utc_date("utc_timestamp"))
-    append_gold(audit_stamp(dated, run_ts), gold)
+    append_gold(audit_stamp(dated, run_ts), gold, under_utc_dates=True)
 
 
 def _absent(distinct_readings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -173,13 +176,10 @@ def _absent(distinct_readings: DataFrame, stored: DataFrame) -> DataFrame:
 def _stored_near(readings: DataFrame, gold: str) -> DataFrame:
     """The Gold rows that could match one of ``readings``: those measured on the same dates.
 
-    Gold's ``ingest_date`` is no guide, as earlier merges filed some rows by another time zone.
-    The filter is on the instants instead, where Parquet statistics can act on it.
+    Only the folders that hold such rows are listed, and within them Parquet statistics can act
+    on the instants.
     """
-    # Spark hands old instants to Parquet by way of the Julian calendar, which can shift a bound.
-    # All dates before 1970 therefore count as day -1, which has no beginning.
-    day = F.greatest(day_number("utc_timestamp"), F.lit(-1))
-    days = sorted(row[0] for row in readings.select(day).distinct().collect())
+    days = sorted(row[0] for row in readings.select(measured_day()).distinct().collect())
 
     def within(first: int, last: int) -> Column:
         start, end = (F.timestamp_seconds(F.lit(n * DAY_SECONDS)) for n in (first, last + 1))
@@ -187,7 +187,8 @@ def _stored_near(readings: DataFrame, gold: str) -> DataFrame:
         return time < end if first < 0 else (time >= start) & (time < end)
 
     ranges = (within(first, last) for first, last in _cover(days))
-    return read_gold(readings.sparkSession, gold).where(reduce(or_, ranges, F.lit(False)))
+    stored = read_gold_days(readings.sparkSession, gold, set(days))
+    return stored.where(reduce(or_, ranges, F.lit(False)))
 
 
 def _cover(days: list[int]) -> list[tuple[int, int]]:

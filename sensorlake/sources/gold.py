@@ -2,25 +2,36 @@
 
 Gold takes one writer at a time. Unlike Silver it cannot be rebuilt, so it is never overwritten
 in place: :func:`rewrite_gold` writes the new folders aside first and then swaps them in.
+
+Most rows are filed under the UTC date on which they were measured. A small index lists the folders
+that hold rows of other days, so that a merge opens only those that concern it. :func:`append_gold`
+keeps it up. Without it all folders are opened, so remove ``_strays`` after writing in another way.
 """
 
 import logging
 import re
+from collections.abc import Collection
+from datetime import date
 from posixpath import basename, dirname
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import day_number
 from sensorlake.schemas import GOLD
+from sensorlake.session import tuned
 from sensorlake.sources import folders
-from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
+from sensorlake.sources.partitioned import Replace, no_rows, read_parquet, write_partitioned
 
 _log = logging.getLogger(__name__)
 
 # Spark's readers skip folders whose name starts with an underscore.
 _REWRITES = "_rewrites"
+_STRAYS = "_strays"
+_INDEXED = f"{_STRAYS}/_COMPLETE"
 _DATE_FOLDERS = "ingest_date=*"
+_EPOCH = date(1970, 1, 1)
 
 # The task and file numbers in a file's name. The rest is the same for all files of one write.
 _FILE_NUMBERS = r"^part-\d+|[.-]c\d+\..*$"
@@ -61,6 +72,45 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, GOLD)
 
 
+def measured_day() -> Column:
+    """A row's UTC day number. All days before 1970 count as day -1, which has no beginning.
+
+    Spark hands old instants to Parquet by way of the Julian calendar, which can shift a bound.
+    """
+    return F.greatest(day_number("utc_timestamp"), F.lit(-1))
+
+
+def read_gold_days(spark: SparkSession, path: str, days: Collection[int]) -> DataFrame:
+    """Scan only the folders that can hold a row whose :func:`measured_day` is one of ``days``."""
+    if not folders.exists(spark, f"{path}/{_INDEXED}"):
+        return read_gold(spark, path)
+    stored = folders.matching(spark, f"{path}/{_DATE_FOLDERS}")
+    strays = spark.read.schema("day long, folder long").parquet(f"{path}/{_STRAYS}").collect()
+    wanted = {*days, *(folder for day, folder in strays if day in days), None}
+    chosen = [folder for folder in stored if _folder_day(folder) in wanted]
+    if not chosen:
+        return no_rows(spark, GOLD)
+    with tuned(spark):
+        return spark.read.schema(GOLD).option("basePath", path).parquet(*chosen).select(*GOLD.names)
+
+
+def _record_strays(rows: DataFrame, index: str) -> None:
+    """Add to the index each pair of a day and another day's folder. The calendar bounds them."""
+    folder = F.greatest(F.unix_date("ingest_date"), F.lit(-1))
+    pairs = rows.select(measured_day().cast("long").alias("day"), folder.cast("long").alias("folder"))
+    strays = pairs.where("day <> folder").distinct().toArrow()
+    if strays.num_rows:
+        rows.sparkSession.createDataFrame(strays).coalesce(1).write.mode("append").parquet(index)
+
+
+def _folder_day(folder: str) -> int | None:
+    """None for the folder of null dates, and for any other that is always read."""
+    try:
+        return max((date.fromisoformat(folder.rpartition("=")[2]) - _EPOCH).days, -1)
+    except ValueError:
+        return None
+
+
 def rows_added(earlier: DataFrame, path: str) -> DataFrame:
     """The rows that were appended to Gold since the scan ``earlier`` was made."""
     known = sorted({re.sub(_FILE_NUMBERS, "", basename(file)) for file in earlier.inputFiles()})
@@ -69,21 +119,33 @@ def rows_added(earlier: DataFrame, path: str) -> DataFrame:
     return current.where(~write.isin(known)) if known else current
 
 
-def append_gold(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to Gold as they are."""
+def append_gold(rows: DataFrame, path: str, *, under_utc_dates: bool = False) -> None:
+    """Add ``rows`` to Gold as they are. Saying that none is filed under another date saves a pass."""
+    spark, dates, marker = rows.sparkSession, f"{path}/{_DATE_FOLDERS}", f"{path}/{_INDEXED}"
+    is_new = not folders.has_match(spark, dates)
+    if not under_utc_dates:
+        _record_strays(rows, f"{path}/{_STRAYS}")
+    _write(rows, path)
+    if is_new and folders.has_match(spark, dates):
+        folders.make_marker(spark, marker)
+
+
+def _write(rows: DataFrame, path: str) -> None:
     write_partitioned(rows.select(*GOLD.names), path, ["ingest_date"], Replace.NOTHING)
 
 
 def rewrite_gold(rows: DataFrame, path: str, *, every_date: bool = False) -> None:
     """Replace the dates that ``rows`` fall on; with ``every_date``, empty the others too.
 
+    Each row must keep its date or get its UTC date.
+
     ``rows`` may be read from Gold itself. A stop before they are all written leaves Gold as it
     was, and a stop during the swap is completed by the next :func:`create_gold`. The replaced
     folders stay under ``_rewrites/<id>/old`` as a backup.
     """
     spark = rows.sparkSession
     rewrite = f"{path}/{_REWRITES}/{uuid4().hex}"
-    append_gold(rows, f"{rewrite}/new")
+    _write(rows, f"{rewrite}/new")
     if every_date:
         for stored in folders.matching(spark, f"{path}/{_DATE_FOLDERS}"):
             folders.make_folder(spark, f"{rewrite}/new/{basename(stored)}")

@@ -23,7 +23,13 @@ from sensorlake.plans.gold import (
 from sensorlake.plans.lake import Lake, load, responses_to_gold
 from sensorlake.plans.silver import rebuild_silver
 from sensorlake.sources import folders
-from sensorlake.sources.gold import append_gold, create_gold, read_gold, read_gold_table
+from sensorlake.sources.gold import (
+    append_gold,
+    create_gold,
+    read_gold,
+    read_gold_days,
+    read_gold_table,
+)
 from tests.rows import NAN, at, body, bronze, data_files, frame, gold, item, landed, merged, tuples
 
 TEXT, TIME = "2024-01-02T01:00:00Z", at("2024-01-02 01:00")
@@ -244,3 +250,22 @@ def test_the_whole_flow_can_be_rerun_and_writes_nothing_for_nothing(spark, tmp_p
     responses_to_gold(frame(spark, schemas.RESPONSES, responses), lake, LATER_RUN)
     assert data_files(lake.gold) == before
     assert values(spark, lake.gold) == [(12.5, RUN)]
+
+
+def test_a_merge_opens_only_the_folders_that_hold_its_days(spark, path):
+    history = [merged(TIME + timedelta(days=n)) for n in range(5)]
+    append_gold(gold(spark, *history, merged(TIME, sensor_id=12, ingest_date=date(2019, 1, 1))), path)
+    merge_gold(refine(bronze(spark, landed(TEXT))), path, RUN)
+    append_gold(gold(spark, merged(TIME, sensor_id=13, ingest_date=date(2030, 1, 1))), path)
+    opened = read_gold_days(spark, path, {(TIME.date() - date(1970, 1, 1)).days}).inputFiles()
+    assert {Path(file).parent.name[-10:] for file in opened} == {"2019-01-01", "2024-01-02", "2030-01-01"}
+    merge_gold(refine(bronze(spark, *(landed(TEXT, sensor_id=n) for n in (11, 12, 13, 14)))), path, RUN)
+    assert tuples(read_gold(spark, path).where(F.col("last_updated") == RUN), "sensor_id") == [(14,)]
+
+
+def test_a_restarted_repair_quarantines_each_row_once(spark, path, tmp_path):
+    quarantine, keyless = str(tmp_path / "quarantine"), merged(TIME, sensor_id=None)
+    append_gold(gold(spark, merged(TIME), keyless, keyless), path)
+    append_gold(gold(spark, keyless), quarantine)
+    repair_gold(spark, path, quarantine)
+    assert read_gold(spark, quarantine).count() == 2
