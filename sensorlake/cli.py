@@ -84,7 +84,7 @@ _SETTINGS = {
     "cap": {"type": int, "default": STATION_CAP, "help": "the most readings per station"},
     "strict": {"action": "store_true", "help": "fail on an unreadable time"},
     "keep-repeats": {"action": "store_true", "help": "insert every copy of a new reading"},
-    "table": {"help": "also declare Gold in the catalog, under this name"},
+    "table": {"help": "also declare the layer in the catalog, under this name"},
     "every": {"help": 'keep running at an interval such as "1 minute"; by default, run once'},
 }
 _SEARCH = "latitude longitude radius-m station-limit"
@@ -153,16 +153,16 @@ def _audit_landing(spark: SparkSession, args: Namespace) -> None:
     file_audit(read_files(spark.read, args.landing)).write.parquet(args.output)
 
 
-@_job("silver", "landing silver strict")
+@_job("silver", "landing silver strict table")
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from everything in Bronze."""
-    silver.bronze_to_silver(spark, args.landing, args.silver, strict=args.strict)
+    silver.bronze_to_silver(spark, args.landing, args.silver, strict=args.strict, table=args.table)
 
 
-@_job("silver-refresh", "landing silver")
+@_job("silver-refresh", "landing silver table")
 def _silver_refresh(spark: SparkSession, args: Namespace) -> None:
     """Add to Silver the batches that it lacks."""
-    silver.refresh_silver(read_bronze(spark, args.landing), args.silver)
+    silver.refresh_silver(read_bronze(spark, args.landing), args.silver, table=args.table)
 
 
 @_job("gold", "silver gold run-time keep-repeats table")

@@ -1,9 +1,11 @@
 """Restoring a landing folder from an archive table that holds one file per row."""
 
 import posixpath
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from sensorlake.sources import folders
 
@@ -12,7 +14,8 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to ``file_path`` below ``folder``.
 
     Spark's writers choose their own file names, so the tasks write these directly. A retried
-    task writes the same bytes again.
+    task writes the same bytes again. Names that Spark could not read are escaped, and
+    :func:`original_name` restores them.
     """
     root_uri = folders.task_uri(archive.sparkSession, folder)
 
@@ -22,8 +25,20 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
             path = posixpath.normpath(f"{root}/{row.file_path}")
             if not path.startswith(f"{root}/"):
                 raise ValueError(f"{row.file_path!r} points outside the landing folder")
+            path = root + _escaped(path.removeprefix(root))
             system.create_dir(posixpath.dirname(path))
             with system.open_output_stream(path, compression=None) as file:
                 file.write(row.content.encode())
 
     archive.select("file_path", "content").foreachPartition(write_files)
+
+
+def original_name(name: Column) -> Column:
+    """The name in the archive of a file that :func:`unpack_files` wrote as ``name``."""
+    visible = F.regexp_replace(name, r"\A%00", "")
+    return F.regexp_replace(F.regexp_replace(visible, "%3A", ":"), "%25", "%")
+
+
+def _escaped(path: str) -> str:
+    """Spark skips names that start with ``_`` or ``.``, and Hadoop cannot open one with a ``:``."""
+    return re.sub(r"/(?=[_.])", "/%00", path.replace("%", "%25").replace(":", "%3A"))

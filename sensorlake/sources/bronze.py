@@ -6,6 +6,8 @@ A landing folder holds two kinds of files:
 * ``<batch>.json``, at any depth: one JSON array of records, uploaded by a collector.
 """
 
+from posixpath import basename, dirname
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,6 +19,7 @@ from sensorlake.functions.documents import record_array
 from sensorlake.schemas import BRONZE, FLAT_READING
 from sensorlake.session import tuned
 from sensorlake.sources import folders
+from sensorlake.sources.archive import original_name
 from sensorlake.sources.partitioned import Replace, no_rows, skip_if_empty, write_partitioned
 
 Reader = DataFrameReader | DataStreamReader
@@ -26,6 +29,7 @@ _BATCH_FOLDERS = "batch_id=*"
 _DELIVERED_FILE = r"/batch_id=[^/]+/delivery=[^/]+/[^/]+\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FINISHED = ".json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
 
@@ -39,12 +43,15 @@ def write_bronze(readings: DataFrame, landing: str, delivery: str | None = None)
     """Land ``readings`` under their ``batch_id`` and tell whether there were any.
 
     Each call is a new delivery, so two runs in the same second both survive. Naming the
-    ``delivery`` makes the call repeatable: it then replaces its own earlier files.
+    ``delivery`` makes the call repeatable. A batch's folder then appears whole or not at all,
+    and a second call adds only those that are missing, so a stream sees each row once.
     """
 
     def land(rows: DataFrame) -> None:
         rows = rows.select(*BRONZE.names, F.lit(delivery or uuid4().hex).alias("delivery"))
         replace = Replace.SAME_PARTITIONS if delivery else Replace.NOTHING
+        if delivery and (landed := _delivered_batches(rows.sparkSession, landing, delivery)):
+            rows = rows.where(~F.coalesce("batch_id", F.lit(_NULL_PARTITION)).isin(landed))
         write_partitioned(rows, landing, ["batch_id", "delivery"], replace, "json", **_OMIT_NULLS)
 
     return skip_if_empty(readings, land)
@@ -62,10 +69,7 @@ def read_bronze(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_bronze(spark: SparkSession, landing: str) -> DataFrame:
-    """Every reading ever landed, and all that are yet to be, as a stream that reads a file once.
-
-    A delivery that is repeated after a stop consists of new files, so its rows come again.
-    """
+    """Every reading ever landed, and all that are yet to be, as a stream that reads a file once."""
     folders.make_folder(spark, landing)
     # By default a file is ignored if it is a week older than the newest, as restored ones are.
     uploads, deliveries = (spark.readStream.option("maxFileAge", "36500d") for _ in range(2))
@@ -97,10 +101,15 @@ def file_records() -> Column:
     return record_array("content", FLAT_READING)
 
 
+def _delivered_batches(spark: SparkSession, landing: str, delivery: str) -> list[str]:
+    found = folders.matching(spark, f"{landing}/{_BATCH_FOLDERS}/delivery={delivery}")
+    return [unquote(basename(dirname(path)).removeprefix("batch_id=")) for path in found]
+
+
 def _read_uploads(reader: Reader, landing: str) -> DataFrame:
     """The readings in the collectors' finished files, each in the batch that its file names."""
     files = read_files(reader.option("pathGlobFilter", f"*{_FINISHED}"), landing)
-    name = F.substring_index("file_path", "/", -1)
+    name = original_name(F.substring_index("file_path", "/", -1))
     batch_id = F.left(name, F.length(name) - len(_FINISHED))
     return files.select(batch_id.alias("batch_id"), F.inline(file_records())).select(*BRONZE.names)
 

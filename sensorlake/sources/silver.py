@@ -37,6 +37,17 @@ def read_staging(spark: SparkSession, path: str, view: str = "staging_readings")
     return staged
 
 
+def declare_staging(spark: SparkSession, path: str, table: str) -> None:
+    """Make Silver a catalog ``table`` that any session can query, with the dates it has now."""
+    folders.make_folder(spark, path)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({SILVER.toDDL()}) "
+        "USING parquet PARTITIONED BY (ingest_date) LOCATION :path",
+        {"table": table, "path": path},
+    )
+    spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
+
+
 def _write(readings: DataFrame, path: str, replace: Replace) -> None:
     """Refuse a folder that holds anything else, such as a mistyped path or a stream's own log."""
     for entry in folders.matching(readings.sparkSession, f"{path}/*"):

@@ -6,8 +6,10 @@ import pytest
 
 from sensorlake.operators.readings import refine
 from sensorlake.plans.silver import bronze_to_silver, rebuild_silver, refresh_silver
+from sensorlake.sources.archive import unpack_files
+from sensorlake.sources.bronze import read_bronze, write_bronze
 from sensorlake.sources.silver import read_silver, read_staging
-from tests.rows import bronze, data_files, landed, tuples
+from tests.rows import bronze, data_files, frame, landed, tuples
 
 FIRST = [landed("2024-01-01T23:00:00-03:00"), landed("2024-01-01"), landed("2024-01-01")]
 
@@ -81,3 +83,39 @@ def test_a_refresh_completes_a_batch_that_silver_has_only_in_part(spark, silver)
     everything = bronze(spark, *FIRST, landed("2024-01-01"), landed("2024-01-01", None))
     refresh_silver(everything, silver)
     assert tuples(read_silver(spark, silver)) == tuples(refine(everything))
+
+
+def test_a_refresh_with_another_part_of_a_batch_loses_nothing(spark, tmp_path):
+    path, rows = str(tmp_path / "silver"), [landed("2024-01-01", value) for value in (1.0, 2.0, 3.0)]
+    for part in (rows[:2], rows[2:], rows):
+        refresh_silver(bronze(spark, *part), path)
+    assert tuples(read_silver(spark, path), "measurement_value") == [(1.0,), (2.0,), (3.0,)]
+
+
+def test_another_session_sees_silver_through_the_catalog(spark, silver):
+    def dates() -> list:
+        return tuples(spark.newSession().table("lasting_staging"), "ingest_date")
+
+    rebuild_silver(bronze(spark, landed("2024-04-04")), silver, table="lasting_staging")
+    rebuild_silver(bronze(spark, landed("2024-05-05")), silver, table="lasting_staging")
+    assert dates() == [(date(2024, 5, 5),)]
+    refresh_silver(bronze(spark, landed("2024-06-06")), silver, table="lasting_staging")
+    assert dates() == [(date(2024, 5, 5),), (date(2024, 6, 6),)]
+
+
+def test_files_of_any_name_are_loaded_under_that_name(spark, tmp_path):
+    names = ["_u", ".d", "m_12:00", "100%3A", "%00x", ""]
+    paths = [*(f"c/{name}.json" for name in names), "_c/in.json", ".a:b/deep.json", "c/_x.json.tmp"]
+    archive = [(path, '[{"location_id":1}]') for path in paths]
+    unpack_files(frame(spark, "file_path string, content string", archive), str(tmp_path))
+    batches = tuples(read_bronze(spark, str(tmp_path)), "batch_id")
+    assert sorted(batch for (batch,) in batches) == sorted([*names, "in", "deep"])
+
+
+def test_a_repeated_delivery_adds_only_its_missing_batches(spark, tmp_path):
+    rows = [landed("2024-01-01", batch_id=batch) for batch in ("a:1", None, "b")]
+    write_bronze(bronze(spark, *rows[:2]), str(tmp_path), "one")
+    before = data_files(tmp_path)
+    write_bronze(bronze(spark, *rows), str(tmp_path), "one")
+    assert before.items() < data_files(tmp_path).items()
+    assert read_bronze(spark, str(tmp_path)).count() == 3
