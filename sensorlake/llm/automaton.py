@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 START = 0
+# How long a token can be is looked up by this many of its first symbols.
+_HEAD = 3
 
 
 @dataclass(frozen=True)
@@ -23,18 +25,15 @@ class Automaton:
 
     inner_tokens: dict[str, int]
     final_tokens: dict[str, int]
-    longest: int
+    longest_by_head: dict[str, int]
     targets: array
     columns: array
-    row_starts: array
-    gaps: array
+    gaps: list[array]
 
     def step(self, state: int, token: int) -> int | None:
         """The state behind the arc ``token``, or None if ``state`` has no such arc."""
-        starts = self.row_starts
-        if bisect_right(self.gaps, self.columns[token], starts[state], starts[state + 1]) & 1:
-            return None
-        return self.targets[token]
+        lacks_arc = bisect_right(self.gaps[state], self.columns[token]) & 1
+        return None if lacks_arc else self.targets[token]
 
     def encode(self, word: str) -> list[int]:
         """The tokens on the one path that spells ``word``.
@@ -42,21 +41,27 @@ class Automaton:
         The longest arc is tried first. At most one path leads to any position of the word, so
         backing out of a dead end never repeats work, and the time is linear in its length.
         """
-        size, path = len(word), []
-        start, state, end = 0, START, min(size, self.longest)
+        inner, final, longest = self.inner_tokens, self.final_tokens, self.longest_by_head.get
+        gaps, columns, targets = self.gaps, self.columns, self.targets
+        size, tokens, starts = len(word), [], []
+        start, row, end = 0, gaps[START], longest(word[:_HEAD], _HEAD - 1)
         while start < size:
-            if end == start:
-                start, state, _ = path.pop()
-                end -= 1
-                continue
-            token = (self.final_tokens if end == size else self.inner_tokens).get(word[start:end])
-            behind = None if token is None else self.step(state, token)
-            if behind is None:
-                end -= 1
+            if end >= size:
+                end, token = size, final.get(word[start:])
             else:
-                path.append((start, state, token))
-                start, state, end = end, behind, min(size, end + self.longest)
-        return [token for _, _, token in path]
+                token = inner.get(word[start:end])
+            if token is not None and not bisect_right(row, columns[token]) & 1:
+                tokens.append(token)
+                starts.append(start)
+                start, row = end, gaps[targets[token]]
+                end += longest(word[start : start + _HEAD], _HEAD - 1)
+                continue
+            end -= 1
+            while end == start:
+                tokens.pop()
+                start, end = starts.pop(), end - 1
+                row = gaps[targets[tokens[-1]] if tokens else START]
+        return tokens
 
 
 def compile_merges(
@@ -97,20 +102,20 @@ def compile_merges(
             behind[left] = row[:place] + gap + row[place:]
 
     numbers, targets = {id(start): START}, array("i", [START] * len(widths))
-    row_starts, gaps = array("i", (0, 0)), array("i")
+    gaps = [start]
     for token, row in behind.items():
         if id(row) not in numbers:
-            numbers[id(row)] = len(numbers)
-            gaps.extend(row)
-            row_starts.append(len(gaps))
+            numbers[id(row)] = len(gaps)
+            gaps.append(row)
         targets[token] = numbers[id(row)]
 
     inner = final = {label: token for label, token in vocabulary.items() if token in behind}
     if word_end:
         final = {k.removesuffix(word_end): t for k, t in inner.items() if k.endswith(word_end)}
         inner = {k: t for k, t in inner.items() if not k.endswith(word_end)}
-    longest = max(map(len, [*inner, *final]))
-    return Automaton(inner, final, longest, targets, array("i", columns), row_starts, gaps)
+    spellings = sorted([*inner, *final], key=len)
+    longest = {spelling[:_HEAD]: len(spelling) for spelling in spellings if len(spelling) >= _HEAD}
+    return Automaton(inner, final, longest, targets, array("i", columns), gaps)
 
 
 def _require_trained_order(symbols: list[int], rules: list[tuple[int, int, int]]) -> None:

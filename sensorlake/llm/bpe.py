@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.texts import share, vectorized, whole_text, with_fields
-from sensorlake.llm.tokenizer import BpeTokenizer, ChunkMapper, load_tokenizer
-
-# Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+from sensorlake.llm.tokenizer import BYTE_SYMBOLS, BpeTokenizer, ChunkMapper, load_tokenizer
 
 
 def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
@@ -60,9 +57,7 @@ def _decoder(tokenizer: BpeTokenizer) -> Callable[[pa.Array], pa.Array]:
     """Without a decoder in the file, the library joins the labels themselves with blanks."""
     if not tokenizer.decodes_bytes:
         return partial(_emit_labels, tokenizer.labels, " ")
-    others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
-    byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(others)}
+    byte_of = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
     def spelled(label: str) -> bytes:
         return bytes(map(byte_of.get, label)) if set(label) <= byte_of.keys() else label.encode()

@@ -7,8 +7,10 @@ its count is one more than that shorter prefix's. The finished table answers "ho
 """
 
 from array import array
+from bisect import bisect_right
 from functools import partial
 from itertools import accumulate, pairwise
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -79,16 +81,17 @@ def _word_counts(automaton: Automaton, word: str | int) -> list[int]:
     """The token count of every prefix of a word, by its length in bytes."""
     if isinstance(word, int):
         return [0, 1]
-    counts, states, token_of = [0], [START], automaton.inner_tokens.get
+    token_of, gaps = automaton.inner_tokens.get, automaton.gaps
+    columns, targets = automaton.columns, automaton.targets
+    counts, rows = [0], [gaps[START]]
     for end in range(1, len(word) + 1):
-        start, state = end, None
-        while state is None:
+        start = end - 1
+        token = token_of(word[start])
+        while token is None or bisect_right(rows[start], columns[token]) & 1:
             start -= 1
             token = token_of(word[start:end])
-            if token is not None:
-                state = automaton.step(states[start], token)
         counts.append(counts[start] + 1)
-        states.append(state)
+        rows.append(gaps[targets[token]])
     return counts
 
 
@@ -104,7 +107,8 @@ def _chunk_increments(tokenizer: BpeTokenizer, chunk: str) -> bytes:
             own = counts[1:]
         else:
             own = [counts[size] for size in accumulate(len(c.encode()) for c in source)]
-        own = [total + count for count in own]
+        if total:
+            own = [total + count for count in own]
         for cut in _unstable_cuts(word, source, previous):
             tail = tokenizer.words(previous + source[:cut])
             own[cut - 1] = before_previous + sum(
@@ -112,7 +116,7 @@ def _chunk_increments(tokenizer: BpeTokenizer, chunk: str) -> bytes:
             )
         table += own
         previous, before_previous, total = source, total, total + counts[-1]
-    return array("h", [after - before for before, after in pairwise(table)]).tobytes()
+    return array("h", map(sub, table[1:], table)).tobytes()
 
 
 def _unstable_cuts(word: str | int, source: str, previous: str) -> range:

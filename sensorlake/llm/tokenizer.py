@@ -8,7 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from pathlib import Path
 
@@ -25,6 +25,18 @@ from sensorlake.llm.texts import from_utf8, utf8
 _MEMO_ENTRIES = 1_000_000
 _MEMO_CHUNK_LENGTH = 48
 
+# Most chunks are a blank and such letters, which need neither normalising nor splitting.
+_PLAIN_CHUNK = re.compile(r" [a-zß-öø-ÿ]+")
+_PLAIN_LETTERS = "".join(c for c in map(chr, range(256)) if _PLAIN_CHUNK.match(f" {c}"))
+
+# Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_OTHER_BYTES = tuple(byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+BYTE_SYMBOLS = "".join(
+    chr(byte if byte in _PRINTABLE_BYTES else 0x100 + _OTHER_BYTES.index(byte))
+    for byte in range(256)
+)
+
 _PROBE = ("It's", " 42", "  Öl,", "\n\nb.", "\nc!", " d")
 
 
@@ -40,9 +52,14 @@ class BpeTokenizer:
     pre_tokenizer: PreTokenizer
     word_end: str
     decodes_bytes: bool
+    # Where the word of a plain chunk begins, if the library is known to make one word of it.
+    plain_start: int | None = None
 
     def words(self, text: str) -> list[tuple[str | int, str]]:
         """Each word in the automaton's symbols, or a special token's id, with its source text."""
+        if self.plain_start is not None and _PLAIN_CHUNK.fullmatch(text):
+            source = text[self.plain_start :]
+            return [(source.encode().decode("latin-1").translate(BYTE_SYMBOLS), source)]
         found = []
         for index, part in enumerate(self.special_pattern.split(text)):
             if index % 2:
@@ -88,6 +105,16 @@ def _compile(description: str) -> BpeTokenizer:
     apart = [word for chunk in _PROBE for word, _ in tokenizer.words(chunk)]
     if apart != [word for word, _ in tokenizer.words("".join(_PROBE))]:
         raise ValueError("words must end where white space follows a visible character")
+    return _with_shortcut(tokenizer)
+
+
+def _with_shortcut(tokenizer: BpeTokenizer) -> BpeTokenizer:
+    """Skip the library for plain chunks, if that changes nothing for any pair of plain letters."""
+    probe = " " + "".join(a + b for a in _PLAIN_LETTERS for b in _PLAIN_LETTERS)
+    if not any(_PLAIN_CHUNK.fullmatch(f" {special}") for special in tokenizer.specials):
+        for quick in (replace(tokenizer, plain_start=start) for start in (0, 1)):
+            if quick.words(probe) == tokenizer.words(probe):
+                return quick
     return tokenizer
 
 
