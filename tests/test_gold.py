@@ -52,7 +52,8 @@ def values(spark, path):
 def test_the_first_merge_creates_gold(spark, path):
     merge(spark, path, landed(TEXT))
     assert tuples(read_gold(spark, path)) == [(1, 11, 10.0, TIME, None, None, TIME.date(), RUN)]
-    assert {name.split("/")[0] for name in data_files(path)} == {"ingest_date=2024-01-02"}
+    entries = {name.split("/")[0] for name in data_files(path)}
+    assert entries == {"ingest_date=2024-01-02", "_strays"}
 
 
 def test_nothing_that_matches_a_stored_key_changes_gold(spark, path):
