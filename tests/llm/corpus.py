@@ -34,15 +34,15 @@ def by_id(rows: DataFrame) -> dict:
     return {row.doc_id: row for row in rows.collect()}
 
 
-LONG_TEXT = prose(-1, 100_000)
+LONG_TEXT = prose(9001, 100_000)
 # A null and an empty text, one of blanks, a null id, a repeated row, a shared id and a very long text.
 ODD_ROWS = [
     (901, None),
     (902, ""),
     (903, " \n\t "),
-    (None, prose(-2)),
-    (904, prose(-3)),
-    (904, prose(-3)),
-    (904, prose(-4)),
+    (None, prose(9002)),
+    (904, prose(9003)),
+    (904, prose(9003)),
+    (904, prose(9004)),
     (905, LONG_TEXT),
 ]
