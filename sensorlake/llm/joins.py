@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from sensorlake.llm.texts import whole_text
 from sensorlake.operators.joins import salted_join
 from sensorlake.sources.scratch import materialize
 
@@ -22,7 +21,8 @@ _ROWS_PER_SLICE = 1_000_000
 
 def document_key() -> Column:
     """A document's id and a hash of its text. Unlike a bare id, it also joins where that is null."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("document")
+    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("document")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
