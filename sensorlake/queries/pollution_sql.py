@@ -50,7 +50,7 @@ DAILY_AIR_INDEX = f"""
 WITH {MEASURED}, rated AS (
   SELECT location_id, reading_date, pollutant AS worst_pollutant,
     100 * avg(measurement_value / daily_limit) AS air_index,
-    count(DISTINCT hour_start) AS hours_covered
+    count(DISTINCT hour_start)::INTEGER AS hours_covered
   FROM measured JOIN pollutants USING (pollutant) WHERE daily_limit > 0 GROUP BY ALL
 )
 SELECT *, count(*) OVER station_day AS pollutant_count,
