@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.texts import share, vectorized, whole_text, with_fields
-from sensorlake.llm.tokenizer import BYTE_SYMBOLS, BpeTokenizer, ChunkMapper, load_tokenizer
+from sensorlake.llm.texts import share, utf8, vectorized, whole_text, with_fields
+from sensorlake.llm.tokenizer import BYTE_OF_SYMBOL, BpeTokenizer, ChunkMapper, load_tokenizer
 
 
 def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
@@ -26,7 +26,7 @@ def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) ->
     columns with the names of the results are replaced.
     """
     tokenizer = load_tokenizer(tokenizer_path)
-    encoder = ChunkMapper(partial(_encode_chunk, tokenizer), np.int32)
+    encoder = ChunkMapper(tokenizer, _encode_words, _encode_chunk, np.int32)
     shared = share(docs.sparkSession, (encoder, _decoder(tokenizer)))
 
     def compute(texts: pa.Array) -> list:
@@ -46,6 +46,11 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return with_fields(rows, vectorized(lambda lists: [shared.value(lists)], "decoded string")(ids))
 
 
+def _encode_words(tokenizer: BpeTokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = utf8(words)
+    return tokenizer.paths.arcs(data, offsets).encodings(offsets)
+
+
 def _encode_chunk(tokenizer: BpeTokenizer, chunk: str) -> bytes:
     ids = array("i")
     for word, _ in tokenizer.words(chunk):
@@ -57,10 +62,10 @@ def _decoder(tokenizer: BpeTokenizer) -> Callable[[pa.Array], pa.Array]:
     """Without a decoder in the file, the library joins the labels themselves with blanks."""
     if not tokenizer.decodes_bytes:
         return partial(_emit_labels, tokenizer.labels, " ")
-    byte_of = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
     def spelled(label: str) -> bytes:
-        return bytes(map(byte_of.get, label)) if set(label) <= byte_of.keys() else label.encode()
+        is_bytes = set(label) <= BYTE_OF_SYMBOL.keys()
+        return bytes(map(BYTE_OF_SYMBOL.get, label)) if is_bytes else label.encode()
 
     labels = [label and spelled(label) for label in tokenizer.labels.to_pylist()]
     return partial(_emit_bytes, pa.array(labels, pa.binary()))

@@ -8,7 +8,6 @@ its count is one more than that shorter prefix's. The finished table answers "ho
 
 from array import array
 from bisect import bisect_right
-from functools import partial
 from itertools import accumulate, pairwise
 from operator import sub
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.automaton import START, Automaton
-from sensorlake.llm.texts import share, vectorized, whole_text, with_fields
+from sensorlake.llm.texts import offsets_of, share, utf8, vectorized, whole_text, with_fields
 from sensorlake.llm.tokenizer import BpeTokenizer, ChunkMapper, load_tokenizer
 
 
@@ -67,7 +66,7 @@ def _share_counter(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     tokenizer = load_tokenizer(tokenizer_path)
     if tokenizer.normalizer or tokenizer.word_end or not tokenizer.decodes_bytes:
         raise ValueError("prefix counts need a tokenizer that encodes every byte as it stands")
-    return share(spark, ChunkMapper(partial(_chunk_increments, tokenizer), np.int16))
+    return share(spark, ChunkMapper(tokenizer, _word_increments, _chunk_increments, np.int16))
 
 
 def _tables(increments_of: ChunkMapper, texts: pa.Array) -> list[np.ndarray]:
@@ -77,6 +76,17 @@ def _tables(increments_of: ChunkMapper, texts: pa.Array) -> list[np.ndarray]:
     return [running[start : end + 1] - running[start] for start, end in pairwise(offsets)]
 
 
+def _word_increments(tokenizer: BpeTokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """By how much each character of many words changes the count, and the words' lengths."""
+    data, offsets = utf8(words)
+    ends_character = np.append(data[1:] & 0xC0 != 0x80, True)
+    counts = tokenizer.paths.arcs(data, offsets).counts[ends_character]
+    lengths = pc.utf8_length(words).to_numpy()
+    increments, firsts = np.diff(counts, prepend=0), offsets_of(lengths)[:-1]
+    increments[firsts] = counts[firsts]
+    return increments, lengths
+
+
 def _word_counts(automaton: Automaton, word: str | int) -> list[int]:
     """The token count of every prefix of a word, by its length in bytes."""
     if isinstance(word, int):

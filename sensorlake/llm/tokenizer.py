@@ -10,23 +10,27 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
+from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
 from sensorlake.llm.automaton import Automaton, compile_merges
-from sensorlake.llm.texts import from_utf8, utf8
+from sensorlake.llm.texts import from_utf8, offsets_of, utf8
+from sensorlake.llm.word_paths import PathTable
 
-# Each worker remembers the results for this many short chunks, in about 150 MB.
-_MEMO_ENTRIES = 1_000_000
+# Each worker remembers the results for this many short chunks, in about 80 MB.
+_MEMO_ENTRIES = 500_000
 _MEMO_CHUNK_LENGTH = 48
 
 # Most chunks are a blank and such letters, which need neither normalising nor splitting.
-_PLAIN_CHUNK = re.compile(r" [a-zß-öø-ÿ]+")
+_PLAIN_CHUNK = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]{1,48}")
 _PLAIN_LETTERS = "".join(c for c in map(chr, range(256)) if _PLAIN_CHUNK.match(f" {c}"))
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
@@ -36,8 +40,15 @@ BYTE_SYMBOLS = "".join(
     chr(byte if byte in _PRINTABLE_BYTES else 0x100 + _OTHER_BYTES.index(byte))
     for byte in range(256)
 )
+BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
-_PROBE = ("It's", " 42", "  Öl,", "\n\nb.", "\nc!", " d")
+# No word goes on from a letter into one of these.
+_STOPS = ".,!?;:"
+_IS_STOP, _IS_LETTER = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (_STOPS, ascii_letters)
+)
+
+_PROBE = ("It's", " 42", "  Öl", ",", "\n\nb", ".", "\nc", "!", " d", "?e", ";'s", ":1")
 
 
 @dataclass(frozen=True)
@@ -45,6 +56,7 @@ class BpeTokenizer:
     """Everything that encoding and decoding need, of a size set by the vocabulary alone."""
 
     automaton: Automaton
+    paths: PathTable
     labels: pa.Array
     specials: dict[str, int]
     special_pattern: re.Pattern
@@ -54,12 +66,15 @@ class BpeTokenizer:
     decodes_bytes: bool
     # Where the word of a plain chunk begins, if the library is known to make one word of it.
     plain_start: int | None = None
+    lowers_plain: bool = False
+
+    def plain_words(self, chunks: pa.Array) -> pa.Array:
+        """The one word of each plain chunk, as normalised text."""
+        words = pc.utf8_slice_codeunits(chunks, self.plain_start)
+        return pc.utf8_lower(words) if self.lowers_plain else words
 
     def words(self, text: str) -> list[tuple[str | int, str]]:
         """Each word in the automaton's symbols, or a special token's id, with its source text."""
-        if self.plain_start is not None and _PLAIN_CHUNK.fullmatch(text):
-            source = text[self.plain_start :]
-            return [(source.encode().decode("latin-1").translate(BYTE_SYMBOLS), source)]
         found = []
         for index, part in enumerate(self.special_pattern.split(text)):
             if index % 2:
@@ -92,8 +107,10 @@ def _compile(description: str) -> BpeTokenizer:
     ordinary = {label: token for label, token in model["vocab"].items() if label not in specials}
     by_id = {token: label for label, token in (ordinary | specials).items()}
     longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
+    automaton = compile_merges(ordinary, merges, word_end)
     tokenizer = BpeTokenizer(
-        automaton=compile_merges(ordinary, merges, word_end),
+        automaton=automaton,
+        paths=PathTable.of(automaton, BYTE_OF_SYMBOL),
         labels=pa.array([by_id.get(token) for token in range(max(by_id) + 1)], pa.string()),
         specials=specials,
         special_pattern=re.compile(f"({longest_first or '(?!)'})"),
@@ -104,16 +121,19 @@ def _compile(description: str) -> BpeTokenizer:
     )
     apart = [word for chunk in _PROBE for word, _ in tokenizer.words(chunk)]
     if apart != [word for word, _ in tokenizer.words("".join(_PROBE))]:
-        raise ValueError("words must end where white space follows a visible character")
+        raise ValueError("words must end before white space, and between a letter and a stop")
     return _with_shortcut(tokenizer)
 
 
 def _with_shortcut(tokenizer: BpeTokenizer) -> BpeTokenizer:
     """Skip the library for plain chunks, if that changes nothing for any pair of plain letters."""
     probe = " " + "".join(a + b for a in _PLAIN_LETTERS for b in _PLAIN_LETTERS)
+    expected = [word for word, _ in tokenizer.words(probe)]
     if not any(_PLAIN_CHUNK.fullmatch(f" {special}") for special in tokenizer.specials):
-        for quick in (replace(tokenizer, plain_start=start) for start in (0, 1)):
-            if quick.words(probe) == tokenizer.words(probe):
+        for start, lowers in product((0, 1), (False, True)):
+            quick = replace(tokenizer, plain_start=start, lowers_plain=lowers)
+            word = quick.plain_words(pa.array([probe]))[0].as_py()
+            if [word.encode().decode("latin-1").translate(BYTE_SYMBOLS)] == expected:
                 return quick
     return tokenizer
 
@@ -128,7 +148,9 @@ def _require_supported(settings: dict) -> None:
     problems = {
         "a model option": any(model.get(option) for option in options),
         "an added token's option": any(token[flag] for token in added for flag in flags),
-        "white space in an added token": any(re.search(r"\s", token["content"]) for token in added),
+        "white space or a stop in an added token": any(
+            re.search(rf"\s|\w[{_STOPS}]", token["content"]) for token in added
+        ),
         "its decoder": (settings["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel",
         "an alphabet other than bytes": "ByteLevel" not in json.dumps(settings["pre_tokenizer"])
         or any(c + end not in model["vocab"] for c in ByteLevel.alphabet() for end in suffixes),
@@ -141,11 +163,15 @@ def _require_supported(settings: dict) -> None:
 class ChunkMapper:
     """Maps texts to arrays of numbers, one chunk of white space and visible characters at a time.
 
-    No word spans two chunks, and most chunks recur, so ``compute`` runs once per distinct chunk.
-    It returns the chunk's numbers as the bytes of a ``dtype`` array.
+    No word spans two chunks, and most chunks recur, so only distinct chunks are computed. Nearly
+    all are plain. ``compute_plain`` gets the words of these together, and returns their numbers end
+    to end and how many each has. ``compute`` gets any other chunk by itself, and returns its
+    numbers as the bytes of a ``dtype`` array.
     """
 
-    compute: Callable[[str], bytes]
+    tokenizer: BpeTokenizer
+    compute_plain: Callable[[BpeTokenizer, pa.Array], tuple[np.ndarray, np.ndarray]]
+    compute: Callable[[BpeTokenizer, str], bytes]
     dtype: type
     memo: dict[str, bytes] = field(default_factory=dict)
 
@@ -154,28 +180,45 @@ class ChunkMapper:
         data, offsets = utf8(texts)
         cuts = _chunk_offsets(data, offsets)
         chunks = from_utf8(data, cuts).dictionary_encode()
+        distinct = chunks.dictionary
+        plain = np.zeros(len(distinct), bool)
+        if self.tokenizer.plain_start is not None:
+            plain = np.asarray(pc.match_substring_regex(distinct, rf"\A{_PLAIN_CHUNK.pattern}\z"))
+        results = pa.concat_arrays([self._others(distinct.filter(~plain)), self._plain(distinct.filter(plain))])
+        places = np.where(plain, np.cumsum(plain) + np.sum(~plain), np.cumsum(~plain)) - 1
+        lists = results.take(places[chunks.indices.to_numpy()])
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _plain(self, chunks: pa.Array) -> pa.Array:
+        numbers, sizes = [], []
+        if len(chunks):
+            numbers, sizes = self.compute_plain(self.tokenizer, self.tokenizer.plain_words(chunks))
+        return pa.LargeListArray.from_arrays(offsets_of(sizes), np.asarray(numbers, self.dtype))
+
+    def _others(self, chunks: pa.Array) -> pa.Array:
         if len(self.memo) > _MEMO_ENTRIES:
             self.memo.clear()
-        known = self.memo.get
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        results = pa.array([known(c) or self._learn(c) for c in distinct], pa.large_binary())
-        numbers, ends = utf8(results.take(chunks.indices))
-        width = np.dtype(self.dtype).itemsize
-        return numbers.view(self.dtype), ends[np.searchsorted(cuts, offsets)] // width
+        results = [self.memo.get(chunk) or self._learn(chunk) for chunk in chunks.to_pylist()]
+        numbers = np.frombuffer(b"".join(results), self.dtype)
+        return pa.LargeListArray.from_arrays(offsets_of(list(map(len, results))) // numbers.itemsize, numbers)
 
     def _learn(self, chunk: str) -> bytes:
-        result = self.compute(chunk)
+        result = self.compute(self.tokenizer, chunk)
         if len(chunk) <= _MEMO_CHUNK_LENGTH:
             self.memo[chunk] = result
         return result
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before a blank or newline that follows a surely visible character."""
+    """Cut between texts, at a blank or newline after a visible character, and at a stop after a letter."""
     visible = (data > 0x20) & (data < 0x7F)
     # Two-byte characters from U+00C0 on include no white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    letter = _IS_LETTER[data]
+    # The characters from U+00C0 to U+00FF are letters, but for the signs to multiply and divide.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cut[1:-1] |= letter[:-1] & _IS_STOP[data[1:]]
     cut[offsets] = True
     return np.flatnonzero(cut)

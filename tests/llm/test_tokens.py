@@ -6,14 +6,16 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sensorlake.llm import bpe, queries
 from sensorlake.llm.automaton import START, compile_merges
+from sensorlake.llm.texts import offsets_of
 from sensorlake.llm.token_counts import count_tokens, longest_fit, prefix_token_counts
-from sensorlake.llm.tokenizer import load_tokenizer, tokenizer_file
+from sensorlake.llm.tokenizer import BYTE_SYMBOLS, load_tokenizer, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 
 FILES = (queries.COUNTING_TOKENIZER, queries.ENCODING_TOKENIZER)
@@ -23,7 +25,10 @@ PARTS = [
     *("é", "e\u0301", "İ", "Σ", "中", "😀", "<|", "<|endoftext|>", "<|startoftext|>"),
 ]
 TRICKY = ["".join(Random(seed).choices(PARTS, k=seed % 13)) for seed in range(1500)]
-ROWS = [*enumerate([*TRICKY, "a" * 5001, "-" * 777, " " * 300 + "x"], 1000), *ODD_ROWS]
+SYLLABLES = ["a", "aa", "the", "ing", "ou", "É", "é", "ß", "ÿ", "T", "×", " ", " ", " ", *".,!?;:'"]
+WORDY = [" " + "".join(Random(seed).choices(SYLLABLES, k=12)) for seed in range(300)]
+WORDY += [" " + ("Ouéthe" * 9)[:size] + "." for size in range(44, 52)]
+ROWS = [*enumerate([*TRICKY, *WORDY, "a" * 5001, "-" * 777, " " * 300 + "x"], 1000), *ODD_ROWS]
 
 
 def merged_one_rule_at_a_time(word: str, merges: list) -> list[str]:
@@ -54,6 +59,18 @@ def test_the_automaton_accepts_only_what_merging_gives(seed):
         assert accepted == (merged_one_rule_at_a_time("".join(pair), merges) == pair)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_that_advance_together_take_the_paths_of_single_words(name):
+    tokenizer, random = load_tokenizer(tokenizer_file(name)), Random(0)
+    words = [bytes(random.choices(b"aeinst \xc3\xa9\x00", k=1 + n % 20)) for n in range(2000)]
+    offsets = offsets_of(list(map(len, words)))
+    arcs = tokenizer.paths.arcs(np.frombuffer(b"".join(words), np.uint8), offsets)
+    tokens, counts = arcs.encodings(offsets)
+    single = [tokenizer.automaton.encode(w.decode("latin-1").translate(BYTE_SYMBOLS)) for w in words]
+    assert counts.tolist() == list(map(len, single))
+    assert tokens.tolist() == [token for path in single for token in path]
+
+
 def test_unusable_tokenizers_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="earlier ones"):
         compile_merges({"a": 0, "aaa": 1, "aa": 2}, [("aa", "a"), ("a", "a")])
