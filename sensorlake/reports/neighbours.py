@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.values import correlation
+from sensorlake.functions.values import all_present, correlation
 from sensorlake.operators.levels import pm25_levels
 from sensorlake.operators.linkage import link_clusters
 from sensorlake.operators.spatial import within_radius
@@ -11,6 +11,7 @@ from sensorlake.schemas import POSITION
 from sensorlake.sources.scratch import materialize
 
 NEIGHBOUR_M = 2_000
+_WEEK_HOURS = 7 * 24
 
 
 def station_sites(stations: DataFrame, link_m: float = NEIGHBOUR_M) -> DataFrame:
@@ -28,23 +29,28 @@ def neighbour_agreement(
 ) -> DataFrame:
     """Compare the hourly PM2.5 of each pair of neighbours, over the hours that both have.
 
-    The report is one row per pair. Stations with too few hours are removed before pairing.
+    The report is one row per pair. Stations with too few hours are removed before pairing. Series
+    are joined a week at a time, and a pair's hours are summed up in the task that lines them up.
     """
-    levels = materialize(pm25_levels(gold, sensors, "location_id", "hour"), "levels")
-    active = levels.groupBy("location_id").count().where(F.col("count") >= min_hours)
+    weeks = materialize(_by_week(pm25_levels(gold, sensors, "location_id", "hour")), "weeks")
+    active = weeks.groupBy("location_id").agg(F.sum("hours").alias("hours"))
+    active = active.where(F.col("hours") >= min_hours)
     placed = stations.join(active, "location_id", "left_semi")
 
     def place(side: str) -> DataFrame:
         return placed.select(F.col("location_id").alias(f"location_{side}"), *POSITION)
 
     def series(side: str) -> DataFrame:
-        return levels.withColumnsRenamed({"location_id": f"location_{side}", "level": side})
+        names = {"location_id": f"location_{side}", "levels": side}
+        return weeks.drop("hours").withColumnsRenamed(names)
 
     return (
         within_radius(place("a"), place("b"), radius_m)
         .where(F.col("location_a") < F.col("location_b"))
         .join(series("a"), "location_a")
-        .join(series("b"), ["location_b", "hour"])
+        .join(series("b"), ["location_b", "week"])
+        .select("location_a", "location_b", "distance_m", F.inline(F.arrays_zip("a", "b")))
+        .where(all_present("a", "b"))
         .groupBy("location_a", "location_b", "distance_m")
         .agg(
             F.count("*").alias("shared_hours"),
@@ -53,3 +59,15 @@ def neighbour_agreement(
         )
         .where(F.col("shared_hours") >= min_hours)
     )
+
+
+def _by_week(levels: DataFrame) -> DataFrame:
+    """One row per station and ``week``, whose ``levels`` have a place for each of its hours."""
+    place = F.pmod("hour", F.lit(_WEEK_HOURS)).cast("int")
+    known = F.map_from_entries(F.collect_list(F.struct(place, "level")))
+    places = F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))
+    # The one-element array has the map built once, instead of once for each hour.
+    filled = F.transform(F.array(known), lambda at: F.transform(places, lambda n: F.try_element_at(at, n)))
+    return levels.groupBy("location_id", F.floor(F.col("hour") / _WEEK_HOURS).alias("week")).agg(
+        F.count("*").alias("hours"), filled[0].alias("levels")
+    )
