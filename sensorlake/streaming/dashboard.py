@@ -1,59 +1,93 @@
-"""The dashboard's live tables. Their state is one row per sensor, in Spark's state store."""
+"""The dashboard's live tables.
+
+Their state is one row per sensor, in Spark's state store. An increment emits only the sensors that
+it touches, so its cost does not grow with the number of sensors that stay silent.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.operators.readings import latest_per_sensor, timed_readings
-from sensorlake.reports.dashboard import figure_parts, figures_from_parts
-from sensorlake.schemas import GOLD
+from sensorlake.functions.values import all_present, skip_nan
+from sensorlake.operators.readings import concat_batches, latest_per_sensor, timed_readings
 from sensorlake.session import tuned_for_state
-from sensorlake.sources.partitioned import no_rows
 from sensorlake.streaming.runner import start
-from sensorlake.streaming.stores import Snapshot
+from sensorlake.streaming.stores import KeyedTable, Snapshot
 
-_FIGURES = (
-    "total_measurements bigint, unique_sensors bigint, mean_measurement double, "
-    "newest_reading timestamp"
-)
+LATEST_BUCKETS = 16
+
+_TOTALS = "rows bigint, valued_rows bigint, sensors bigint, value_sum double, newest timestamp"
 _LATEST = (
     "location_id bigint, sensor_id bigint, measurement_value double, utc_timestamp timestamp, "
     "latitude double, longitude double, batch_id string"
 )
 
 
-def _per_sensor(gold: DataFrame) -> DataFrame:
-    return gold.groupBy("sensor_id").agg(*figure_parts(), F.max("utc_timestamp").alias("newest"))
-
-
-def _overall(sensors: DataFrame) -> DataFrame:
-    return sensors.agg(*figures_from_parts(), F.max("newest").alias("newest_reading"))
+def keep_kpis(gold: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Add each increment of rows that reached Gold to the totals behind the headline figures."""
+    totals = Snapshot(f"{folder}/table", _TOTALS)
 
+    def add(parts: DataFrame, number: int) -> None:
+        so_far = totals.read(parts.sparkSession, before=number)
+        totals.publish(_summed(concat_batches(so_far, parts)), number)
 
-def keep_kpis(gold: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Publish the headline figures after each increment of rows that reached Gold."""
-    figures = Snapshot(f"{folder}/table", _FIGURES)
-    writer = _per_sensor(gold).writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda sensors, number: figures.publish(_overall(sensors), number))
+    value = skip_nan("measurement_value")
+    readings = gold.select(
+        F.lit(1).alias("rows"),
+        value.isNotNull().cast("int").alias("valued_rows"),
+        value.alias("value_sum"),
+        F.col("utc_timestamp").alias("newest"),
+    )
+    parts = concat_batches(readings, _debuts(gold).select(F.lit(1).alias("sensors")))
     with tuned_for_state(gold.sparkSession):
+        writer = parts.writeStream.outputMode("update").foreachBatch(add)
         return start(writer, f"{folder}/checkpoint", every)
 
 
 def read_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The one row that :func:`keep_kpis` last published, or the figures of no rows at all."""
-    figures = Snapshot(f"{folder}/table", _FIGURES).read(spark)
-    return figures if figures.inputFiles() else _overall(_per_sensor(no_rows(spark, GOLD)))
+    """The one row of figures that :func:`keep_kpis` last published, or those of no rows at all."""
+    return _summed(Snapshot(f"{folder}/table", _TOTALS).read(spark)).select(
+        F.col("rows").alias("total_measurements"),
+        F.col("sensors").alias("unique_sensors"),
+        F.try_divide("value_sum", "valued_rows").alias("mean_measurement"),
+        F.col("newest").alias("newest_reading"),
+    )
 
 
-def keep_latest(bronze: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_latest(
+    bronze: DataFrame, folder: str, every: str | None = None, buckets: int = LATEST_BUCKETS
+) -> StreamingQuery:
     """Keep each sensor's newest reading. Late arrivals cannot set it back, nor silence drop it."""
     latest = latest_per_sensor(timed_readings(bronze), first_by=["batch_id"])
-    writer = latest.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(Snapshot(f"{folder}/table", _LATEST).publish)
+    writer = latest.writeStream.outputMode("update").foreachBatch(_latest(folder, buckets).upsert)
     with tuned_for_state(bronze.sparkSession):
         return start(writer, f"{folder}/checkpoint", every)
 
 
-def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+def read_latest(spark: SparkSession, folder: str, buckets: int = LATEST_BUCKETS) -> DataFrame:
     """The table that :func:`keep_latest` maintains."""
-    return Snapshot(f"{folder}/table", _LATEST).read(spark)
+    return _latest(folder, buckets).read(spark)
+
+
+def _debuts(gold: DataFrame) -> DataFrame:
+    """The sensors that no earlier increment had.
+
+    In a stream the current time is that of the increment, also when that is delivered again. Unlike
+    dropping duplicates, an aggregation reduces a busy sensor's rows before the shuffle.
+    """
+    return (
+        gold.where(all_present("sensor_id"))
+        .withColumn("seen", F.current_timestamp())
+        .groupBy("sensor_id")
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+        .where(F.col("first_seen") == F.col("last_seen"))
+    )
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows", "valued_rows", "sensors"))
+    return parts.agg(*counts, F.sum("value_sum").alias("value_sum"), F.max("newest").alias("newest"))
+
+
+def _latest(folder: str, buckets: int) -> KeyedTable:
+    return KeyedTable(f"{folder}/table", _LATEST, ("location_id", "sensor_id"), buckets)

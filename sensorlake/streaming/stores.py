@@ -19,6 +19,7 @@ from sensorlake.sources import folders
 from sensorlake.sources.partitioned import Replace, no_rows, read_parquet, write_partitioned
 
 _MARKER = "_increment_"
+_NO_SLOT = -1
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,9 @@ class Snapshot:
     folder: str
     ddl: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The latest complete version."""
-        slot = self._latest_slot(spark)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The latest complete version, or the one that the increment ``before`` builds on."""
+        slot = self._latest_slot(spark, before)
         return spark.read.schema(self.ddl).parquet(slot) if slot else no_rows(spark, self.ddl)
 
     def publish(self, rows: DataFrame, increment: int) -> None:
@@ -54,6 +55,55 @@ class Snapshot:
         return slots[max(eligible)] if eligible else None
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key, in hash buckets. An increment rewrites only the buckets that it changes.
+
+    Each bucket alternates between two slots, and a :class:`Snapshot` names the current ones, so
+    readers see all of an increment or none of it. The number of ``buckets`` must never change.
+    """
+
+    folder: str
+    ddl: str
+    keys: tuple[str, ...]
+    buckets: int
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The latest complete version."""
+        return self._read(spark, self._slots(spark))
+
+    def upsert(self, changes: DataFrame, increment: int) -> None:
+        """Put ``changes``, which have one row per key, in place of the stored rows of their keys."""
+        spark, bucket = changes.sparkSession, F.pmod(F.hash(*self.keys), F.lit(self.buckets))
+        slots = self._slots(spark, before=increment)
+        # The changes are read twice, but the stream's state must be updated only once.
+        incoming = Snapshot(f"{self.folder}/changes", self.ddl)
+        incoming.publish(changes, increment)
+        fresh = incoming.read(spark)
+        touched = [row[0] for row in fresh.select(bucket).distinct().collect()]
+        stored = self._read(spark, {n: slots[n] for n in touched if n in slots})
+        slots |= {n: 1 - slots.get(n, 1) for n in touched}
+        by_bucket = F.lit([slots.get(n, _NO_SLOT) for n in range(self.buckets)])
+        rows = stored.join(fresh, list(self.keys), "left_anti").unionByName(fresh)
+        filed = rows.withColumns({"bucket": bucket, "slot": by_bucket[bucket]})
+        write_partitioned(filed, f"{self.folder}/rows", ["bucket", "slot"], Replace.SAME_PARTITIONS)
+        self._index().publish(spark.range(0, 1, numPartitions=1).select(by_bucket.alias("slots")), increment)
+
+    def _index(self) -> Snapshot:
+        return Snapshot(f"{self.folder}/index", "slots array<int>")
+
+    def _slots(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        index = self._index().read(spark, before).first()
+        slots = dict(enumerate(index.slots if index else ()))
+        if slots and len(slots) != self.buckets:
+            raise ValueError(f"{self.folder} has {len(slots)} buckets, not {self.buckets}")
+        return {bucket: slot for bucket, slot in slots.items() if slot != _NO_SLOT}
+
+    def _read(self, spark: SparkSession, slots: dict[int, int]) -> DataFrame:
+        paths = [f"{self.folder}/rows/bucket={bucket}/slot={slot}" for bucket, slot in slots.items()]
+        return spark.read.schema(self.ddl).parquet(*paths) if paths else no_rows(spark, self.ddl)
+
+
 @dataclass(frozen=True)
 class DailyLog:
     """Every increment's mergeable summaries, filed by their ``day``.

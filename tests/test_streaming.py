@@ -224,6 +224,24 @@ def test_a_long_session_grows_without_its_earlier_days_being_rewritten(spark, tm
     assert len(changed) == 2
 
 
+def test_one_new_reading_rewrites_one_bucket_of_the_latest_table(spark, tmp_path):
+    rows, seen = tmp_path / "table" / "rows", []
+
+    def job(readings):
+        stream = dashboard.keep_latest(readings, str(tmp_path))
+        stream.awaitTermination()
+        seen.append(data_files(rows))
+        return stream
+
+    everyone = bronze(spark, *(landed("2024-03-01", 1.0, sensor_id=n) for n in range(100)))
+    replay(job, [everyone, bronze(spark, landed("2024-03-02", 2.0, sensor_id=7))])
+    assert len({name.split("/")[0] for name, _ in seen[0].items() ^ seen[1].items()}) == 1
+    latest = tuples(dashboard.read_latest(spark, str(tmp_path)), "sensor_id", "measurement_value")
+    assert latest == [(n, 2.0 if n == 7 else 1.0) for n in range(100)]
+    with pytest.raises(ValueError, match="buckets"):
+        dashboard.read_latest(spark, str(tmp_path), buckets=3)
+
+
 def test_figures_before_any_increment_are_those_of_an_empty_table(spark, tmp_path):
     assert tuples(dashboard.read_kpis(spark, str(tmp_path))) == [(0, 0, None, None)]
 
