@@ -1,113 +1,125 @@
 """Each sensor's normal level, by sigma clipping: drop extreme values until none is left.
 
-Readings are first counted per distinct value. A sensor whose counts fit in a task is clipped
-there from start to finish. A larger one is clipped by all executors together, in one Spark pass
-per step.
+Clipping eats into a sensor's values from both ends. A pass therefore hands one task only the
+lowest and highest distinct values, and all between them as a single row of moments. The task takes
+steps until the sensor settles or a step cuts into that core, which takes another pass.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.levels import usable_readings
 from sensorlake.operators.readings import concat_batches
 from sensorlake.sources.scratch import materialize
 
-_BASELINE = (
-    "sensor_id bigint, readings bigint, kept bigint, rounds int, "
-    "baseline_mean double, baseline_max double"
+# ``reach`` is null once a sensor has settled. Otherwise it is the step that is left to apply.
+_PASS = (
+    "sensor_id bigint, readings bigint, kept bigint, rounds bigint, "
+    "mean double, low double, high double, reach double"
 )
 
 
 def clipped_baselines(
-    gold: DataFrame, sigmas: float = 3, max_values_per_task: int = 1_000_000
+    gold: DataFrame, sigmas: float = 3, max_values_per_task: int = 2_000
 ) -> DataFrame:
     """Per sensor: how many readings were ``kept``, and their mean and maximum.
 
     Each step removes what lies more than ``sigmas`` sample standard deviations from the mean of
     the values kept so far. ``rounds`` counts the steps that removed something.
+    ``max_values_per_task`` affects only the number of passes.
     """
-    values = materialize(
+    kept = (
         usable_readings(gold)
         .groupBy("sensor_id", F.col("measurement_value").alias("value"))
-        .agg(F.count("*").alias("copies")),
-        "values",
+        .agg(F.count("*").alias("copies"))
     )
-    large = values.groupBy("sensor_id").count().where(F.col("count") > max_values_per_task)
-    if large.isEmpty():
-        return _clip_in_tasks(values, sigmas)
-    large = materialize(large.select("sensor_id"), "large-sensors")
-    small = _clip_in_tasks(values.join(large, "sensor_id", "left_anti"), sigmas)
-    return small.union(_clip_together(values.join(large, "sensor_id"), sigmas))
-
-
-def _clip_in_tasks(values: DataFrame, sigmas: float) -> DataFrame:
-    def clip(sensor: pa.Table) -> pa.Table:
-        value, copies = sensor["value"].to_numpy(), sensor["copies"].to_numpy()
-        readings, steps = copies.sum(), 0
-        while value.min() < value.max():
-            offset = value - np.average(value, weights=copies)
-            deviation = np.sqrt((copies * offset**2).sum() / (copies.sum() - 1))
-            extreme = np.abs(offset) > sigmas * deviation
-            if not extreme.any():
-                break
-            value, copies, steps = value[~extreme], copies[~extreme], steps + 1
-        return pa.table(
-            {
-                "sensor_id": sensor["sensor_id"][:1],
-                "readings": [readings],
-                "kept": [copies.sum()],
-                "rounds": pa.array([steps], pa.int32()),
-                "baseline_mean": [np.average(value, weights=copies)],
-                "baseline_max": [value.max()],
-            }
-        )
-
-    return values.groupBy("sensor_id").applyInArrow(clip, _BASELINE)
-
-
-def _clip_together(values: DataFrame, sigmas: float) -> DataFrame:
-    """What is kept is always a range of values, so one row per sensor describes each step."""
-
-    def is_normal(value: str) -> Column:
-        return F.abs(F.col(value) - F.col("mean")) <= sigmas * F.col("deviation")
-
-    settled = (F.col("low") == F.col("high")) | (is_normal("low") & is_normal("high"))
-    steps, kept = [], values
+    in_reach = F.abs(F.col("value") - F.col("mean")) <= F.col("reach")
+    passes = []
     while True:
-        step = materialize(_describe(kept).withColumn("step", F.lit(len(steps))), "clipping")
-        steps.append(step)
-        unsettled = step.where(~settled)
+        values = materialize(kept, "values")
+        parts = _tails_and_core(values, max(max_values_per_task // 2, 1))
+        passes.append(materialize(_clip(parts, sigmas), "clipping"))
+        unsettled = passes[-1].where(F.isnotnull("reach"))
         if unsettled.isEmpty():
             break
-        still_kept = F.col("value").between(F.col("low"), F.col("high")) & is_normal("value")
+        still_kept = F.col("value").between(F.col("low"), F.col("high")) & in_reach
         kept = values.join(unsettled, "sensor_id").where(still_kept).select(*values.columns)
 
     return (
-        concat_batches(*steps)
+        concat_batches(*passes)
         .groupBy("sensor_id")
         .agg(
-            F.max("kept").alias("readings"),
+            F.max("readings").alias("readings"),
             F.min("kept").alias("kept"),
-            F.max("step").alias("rounds"),
-            F.max_by("mean", "step").alias("baseline_mean"),
+            F.sum("rounds").cast("int").alias("rounds"),
+            F.max(F.when(F.isnull("reach"), F.col("mean"))).alias("baseline_mean"),
             F.min("high").alias("baseline_max"),
         )
     )
 
 
-def _describe(values: DataFrame) -> DataFrame:
-    copies, value = F.col("copies"), F.col("value")
-    means = values.groupBy("sensor_id").agg((F.sum(copies * value) / F.sum(copies)).alias("mean"))
-    squares = F.sum(copies * F.pow(value - F.col("mean"), 2))
+def _tails_and_core(values: DataFrame, depth: int) -> DataFrame:
+    """Per sensor, one row for the values at least ``depth`` from both ends, and one for each other."""
+
+    def edge(order: Column, name: str) -> DataFrame:
+        # Spark applies a limit on the rank in every task, before the shuffle.
+        rank = F.row_number().over(Window.partitionBy("sensor_id").orderBy(order))
+        last = values.withColumn("rank", rank).where(F.col("rank") <= depth)
+        return last.groupBy("sensor_id").agg(F.max_by("value", "rank").alias(name))
+
+    edges = edge(F.asc("value"), "floor").join(edge(F.desc("value"), "ceiling"), "sensor_id")
+    value, copies = F.col("value"), F.col("copies")
+    in_core = value.between(F.col("floor"), F.col("ceiling"))
+    # Moments are taken about the row's own lowest value, so that high levels cost no precision.
+    offset = value - F.col("origin")
+    shift = F.sum(copies * offset) / F.sum(copies)
     return (
-        values.join(materialize(means, "means"), "sensor_id")
-        .groupBy("sensor_id", "mean")
+        values.join(materialize(edges, "edges"), "sensor_id")
+        .withColumn("origin", F.when(in_core, F.col("floor")).otherwise(value))
+        .groupBy("sensor_id", "origin", in_core.alias("in_core"))
         .agg(
-            F.sum(copies).alias("kept"),
+            F.sum(copies).alias("copies"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
-            F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("deviation"),
+            (F.col("origin") + shift).alias("mean"),
+            (F.sum(copies * offset * offset) - F.sum(copies) * shift * shift).alias("squares"),
         )
+        .drop("origin", "in_core")
     )
+
+
+def _clip(parts: DataFrame, sigmas: float) -> DataFrame:
+    def clip(sensor: pa.Table) -> pa.Table:
+        names = ("copies", "low", "high", "mean", "squares")
+        copies, low, high, means, squares = (sensor[name].to_numpy() for name in names)
+        kept, steps, left_to_apply = np.arange(len(copies)), 0, None
+        while True:
+            mean = np.average(means[kept], weights=copies[kept])
+            if low[kept].min() == high[kept].max():
+                break
+            spread = squares[kept].clip(0) + copies[kept] * (means[kept] - mean) ** 2
+            reach = sigmas * np.sqrt(spread.sum() / (copies[kept].sum() - 1))
+            extreme = np.maximum(mean - low[kept], high[kept] - mean) > reach
+            if not extreme.any():
+                break
+            steps += 1
+            if (low < high)[kept[extreme]].any():
+                left_to_apply = reach
+                break
+            kept = kept[~extreme]
+        return pa.table(
+            {
+                "sensor_id": sensor["sensor_id"][:1],
+                "readings": [copies.sum()],
+                "kept": [copies[kept].sum()],
+                "rounds": [steps],
+                "mean": [mean],
+                "low": [low[kept].min()],
+                "high": [high[kept].max()],
+                "reach": pa.array([left_to_apply], pa.float64()),
+            }
+        )
+
+    return parts.groupBy("sensor_id").applyInArrow(clip, _PASS)

@@ -49,7 +49,7 @@ def clipped(values: list[float]) -> tuple:
     return len(values), len(kept), steps, statistics.mean(kept), max(kept)
 
 
-@pytest.mark.parametrize("max_values_per_task", [1, 1_000])
+@pytest.mark.parametrize("max_values_per_task", [1, 4, 12, 1_000])
 def test_clipping_in_one_task_or_across_many(spark, max_values_per_task):
     make = np.random.default_rng(1)
     wild = [*make.normal(1e9, 1, 60), 0, 1e9 + 9, 1e15]
