@@ -14,6 +14,7 @@ from sensorlake.operators.contract import (
     unnest_results,
     validate_contract,
 )
+from sensorlake.operators.joins import fits_broadcast
 from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import (
     flatten_readings,
@@ -106,7 +107,11 @@ def extract_feed(
         *lowest_measurement(),
         "utc_timestamp",
     ]
-    latest = first_per_key(checked_feed(feed), ["location_id", "sensor_id"], order)
-    covered = stations_in_areas(areas, stations).select("location_id").distinct()
+    covered = materialize(stations_in_areas(areas, stations).select("location_id").distinct(), "covered")
+    rows = checked_feed(feed)
+    # A list too long to broadcast waits for the reduced rows, in which no station is hot.
+    if fits_broadcast(covered):
+        rows = readings_for_stations(rows, F.broadcast(covered))
+    latest = first_per_key(rows, ["location_id", "sensor_id"], order)
     picks = readings_for_stations(latest.where("is_valid"), covered).select(*FLAT_READING.names)
     return write_bronze(tag_batch(materialize(picks, "latest"), run_ts), landing)
