@@ -14,6 +14,7 @@ DAY_SECONDS = 86_400
 SECOND_MICROS = 1_000_000
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 DAY_MICROS = DAY_SECONDS * SECOND_MICROS
+WEEK_HOURS = 7 * 24
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 

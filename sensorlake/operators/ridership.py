@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import hour_number
 from sensorlake.functions.values import all_present
-from sensorlake.operators.spatial import around_positions
+from sensorlake.operators.spatial import hourly_sums_around
 from sensorlake.schemas import POSITION
 
 # How far from a station a stop's passengers are taken to affect its readings.
@@ -26,10 +26,7 @@ def station_loads(
 ) -> DataFrame:
     """``load``, the boardings at all stops around a station, per station and ``hour``."""
     return (
-        around_positions(stations, stops, radius_m)
-        .join(hourly_boardings(counts), "stop_id")
-        .groupBy(*POSITION, "hour")
-        .agg(F.sum("boardings").alias("load"))
+        hourly_sums_around(stations, stops, hourly_boardings(counts), "stop_id", radius_m)
         .join(stations, POSITION)
-        .select("location_id", "hour", "load")
+        .select("location_id", "hour", F.col("boardings").alias("load"))
     )

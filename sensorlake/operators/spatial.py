@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import distance_m, earth_centred, has_position
+from sensorlake.functions.times import WEEK_HOURS
 from sensorlake.operators.joins import salted_join
 from sensorlake.schemas import POSITION
 
@@ -67,6 +68,30 @@ def around_positions(centres: DataFrame, points: DataFrame, radius: float) -> Da
     return within_radius(centres.select(*POSITION).distinct(), points, radius)
 
 
+def hourly_sums_around(
+    centres: DataFrame, points: DataFrame, hourly: DataFrame, point_id: str, radius: float
+) -> DataFrame:
+    """Add up the amounts of all ``points`` within ``radius``, per position of ``centres`` and hour.
+
+    ``hourly`` has one row per ``point_id`` and ``hour``, and its other columns are the amounts. A
+    point enters the join with a week of them in each row. Pairs are summed in the task that forms
+    them and are never shuffled: a position sends on one row per hour from each cell it touches.
+    """
+    amounts = [name for name in hourly.columns if name not in (point_id, "hour")]
+    weeks = (
+        hourly.groupBy(point_id, F.floor(F.col("hour") / WEEK_HOURS))
+        .agg(F.collect_list(F.struct("hour", *amounts)).alias("hours"))
+        .join(points, point_id)
+        .select(*POSITION, "hours")
+    )
+    return (
+        around_positions(centres, weeks, radius)
+        .select(*POSITION, F.inline("hours"))
+        .groupBy(*POSITION, "hour")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+
+
 def nearest(centres: DataFrame, points: DataFrame, point_id: str, radius: float) -> DataFrame:
     """Add to every centre its nearest point within ``radius``; ties go to the lowest id.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import WEEK_HOURS
 from sensorlake.functions.values import all_present, correlation
 from sensorlake.operators.levels import pm25_levels
 from sensorlake.operators.linkage import link_clusters
@@ -11,7 +12,6 @@ from sensorlake.schemas import POSITION
 from sensorlake.sources.scratch import materialize
 
 NEIGHBOUR_M = 2_000
-_WEEK_HOURS = 7 * 24
 
 
 def station_sites(stations: DataFrame, link_m: float = NEIGHBOUR_M) -> DataFrame:
@@ -63,11 +63,11 @@ def neighbour_agreement(
 
 def _by_week(levels: DataFrame) -> DataFrame:
     """One row per station and ``week``, whose ``levels`` have a place for each of its hours."""
-    place = F.pmod("hour", F.lit(_WEEK_HOURS)).cast("int")
+    place = F.pmod("hour", F.lit(WEEK_HOURS)).cast("int")
     known = F.map_from_entries(F.collect_list(F.struct(place, "level")))
-    places = F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))
+    places = F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))
     # The one-element array has the map built once, instead of once for each hour.
     filled = F.transform(F.array(known), lambda at: F.transform(places, lambda n: F.try_element_at(at, n)))
-    return levels.groupBy("location_id", F.floor(F.col("hour") / _WEEK_HOURS).alias("week")).agg(
+    return levels.groupBy("location_id", F.floor(F.col("hour") / WEEK_HOURS).alias("week")).agg(
         F.count("*").alias("hours"), filled[0].alias("levels")
     )

@@ -4,7 +4,7 @@ Both sides are reduced to hours or days before they meet, and places are matched
 tables of stops and stations, never on the readings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import HOUR_MICROS, hour_number, hour_start, utc_date
@@ -13,7 +13,6 @@ from sensorlake.operators.joins import look_up
 from sensorlake.operators.levels import (
     PM25,
     mean_value,
-    merge_totals,
     pm25_levels,
     pm25_totals,
     pollutant_of,
@@ -23,7 +22,7 @@ from sensorlake.operators.levels import (
 from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import newest
 from sensorlake.operators.ridership import hourly_boardings, station_loads
-from sensorlake.operators.spatial import around_positions, nearest
+from sensorlake.operators.spatial import around_positions, hourly_sums_around, nearest
 from sensorlake.schemas import POSITION
 
 
@@ -46,16 +45,21 @@ def pollution_correlation(
     max_lag_hours: int = 3,
     min_pairs: int = 24,
 ) -> DataFrame:
-    """How each station's pollutants follow the boardings around it, some hours later."""
+    """How each station's pollutants follow the boardings around it, some hours later.
+
+    Loads and levels share one timeline per station, on which each level looks back for its loads.
+    """
     levels = pollutant_totals(usable_readings(gold), pollutant_of(sensors), "location_id", "hour")
-    lagged = (
-        station_loads(counts, stops, stations)
-        .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
-        .withColumn("hour", F.col("hour") + F.col("lag_hours"))
-    )
+    timeline = levels.select("location_id", "hour", "pollutant", mean_value().alias("level"))
+    timeline = timeline.unionByName(station_loads(counts, stops, stations), allowMissingColumns=True)
+    load = F.when(all_present("load"), F.struct(F.col("hour").alias("load_hour"), "load"))
+    recent = Window.partitionBy("location_id").orderBy("hour").rangeBetween(-max_lag_hours, 0)
+    lag = (F.col("hour") - F.col("load_hour")).cast("int")
     return (
-        lagged.join(levels.withColumn("level", mean_value()), ["location_id", "hour"])
-        .groupBy("location_id", "pollutant", "lag_hours")
+        timeline.withColumn("loads", F.collect_list(load).over(recent))
+        .where(all_present("pollutant"))
+        .select("location_id", "hour", "pollutant", "level", F.inline("loads"))
+        .groupBy("location_id", "pollutant", lag.alias("lag_hours"))
         .agg(F.count("*").alias("pairs"), correlation("load", "level").alias("correlation"))
         .where(F.col("pairs") >= min_pairs)
     )
@@ -137,10 +141,10 @@ def rider_exposure(
     radius_m: float = 2_000,
 ) -> DataFrame:
     """The PM2.5 level that the average boarding passenger meets, per transport mode and date."""
-    nearby = around_positions(stops, stations, radius_m).join(
-        pm25_totals(usable_readings(gold), sensors, "location_id", "hour"), "location_id"
-    )
-    levels = merge_totals(nearby, *POSITION, "hour").withColumn("level", mean_value())
+    totals = pm25_totals(usable_readings(gold), sensors, "location_id", "hour")
+    sums = totals.select("location_id", "hour", "readings", "value_sum")
+    nearby = hourly_sums_around(stops, stations, sums, "location_id", radius_m)
+    levels = nearby.withColumn("level", mean_value())
     covered = F.sum(F.when(all_present("level"), F.col("boardings")).otherwise(0))
     exposure = F.sum(F.col("boardings") * F.col("level"))
     return (

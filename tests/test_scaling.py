@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import joins, ordering
 from sensorlake.operators.readings import new_readings, refine
+from sensorlake.operators.spatial import hourly_sums_around
 from sensorlake.plans.extract import valid_readings
 from sensorlake.plans.silver import rebuild_silver
 from sensorlake.queries import dashboard, places, pollution, pollution_sql, quality, steps, transit
@@ -76,6 +77,27 @@ def test_joins_are_equi_joins_and_stay_in_the_jvm(spark, exported, configure, qu
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(query(spark, exported)))
 
 
+def rows_shuffled(plan) -> list[int]:
+    """How many rows each exchange of a plan that has run wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    children, written = plan.children(), plan.metrics().get("shuffleRecordsWritten")
+    below = [rows for n in range(children.size()) for rows in rows_shuffled(children.apply(n))]
+    return [written.get().value(), *below] if written.isDefined() else below
+
+
+def test_pairs_in_a_dense_spot_are_summed_without_being_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    places, hours = 2_000, 4
+    crowd = spark.range(places).selectExpr("id", "10 + id / 1e6 AS latitude", "20d AS longitude")
+    hourly = crowd.selectExpr("id", f"explode(sequence(1, {hours})) AS hour", "1 AS amount")
+    sums = hourly_sums_around(crowd, crowd, hourly, "id", 1_000)
+    assert [row.amount for row in sums.collect()] == [places] * (places * hours)
+    assert 0 < max(rows_shuffled(sums._jdf.queryExecution().executedPlan())) <= 8 * places * hours
+
+
 def test_a_hot_key_in_the_source_of_a_merge_is_split(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.geo import EARTH_RADIUS_M, destination, east_north
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.linkage import link_clusters
-from sensorlake.operators.spatial import nearest, within_radius
+from sensorlake.operators.spatial import hourly_sums_around, nearest, within_radius
 from tests.rows import NAN, frame, tuples
 
 POINTS = "id bigint, latitude double, longitude double"
@@ -135,3 +135,12 @@ def test_link_clusters(spark, points, link_m, max_comparisons):
     sizes = Counter(lowest.values())
     clusters = link_clusters(frame(spark, POINTS, points + NOWHERE), "id", link_m, max_comparisons)
     assert tuples(clusters) == sorted((n, lowest[n], sizes[lowest[n]]) for n in ids)
+
+
+def test_hourly_sums_follow_the_pairs_across_weeks(spark):
+    places = frame(spark, POINTS, [*scatter(60, 5), *NOWHERE])
+    hours = F.explode(F.lit([-169, -1, 0, 167, 168])).alias("hour")
+    hourly = places.select("id", hours).where("(id + hour) % 3 <> 0").withColumn("amount", F.col("id") + 1)
+    pairs = within_radius(places.drop("id").distinct(), places, 2_000).join(hourly, "id")
+    expected = tuples(pairs.groupBy("latitude", "longitude", "hour").agg(F.sum("amount")))
+    assert expected and tuples(hourly_sums_around(places, places, hourly, "id", 2_000)) == expected
