@@ -2,6 +2,8 @@
 
 Gibberish and text in the wrong language surprise the language's model far more than typical prose
 does. Padding, keyword lists and shouting surprise it far less. So there is a bound on either side.
+A model of word trigrams sees rare words and word order. One of characters sees spelling, and also
+serves scripts without blanks. A text has to be usual for both.
 """
 
 from collections import Counter
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm import kneser_ney
+from sensorlake.llm import kneser_ney, word_model
 from sensorlake.llm.joins import attach
 from sensorlake.llm.texts import as_bytes, share, vectorized, whole_text
 from sensorlake.sources.scratch import materialize
@@ -24,6 +26,7 @@ _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 5
 _MAD_TO_DEVIATION = 1.4826
+_ENTROPIES = ("entropy", "word_entropy", "fresh_entropy")
 
 
 @dataclass(frozen=True)
@@ -32,25 +35,32 @@ class QualityRules:
 
     Chance moves the perplexity of a short text more, so the bands widen below about
     ``steady_chars`` characters. ``min_deviation`` keeps them open where a language has few texts.
+    Near copies make each other's words a little more likely, hence ``word_deviations_below``.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     deviations_below: float = 3.0
-    deviations_above: float = 5.0
+    deviations_above: float = 3.0
+    word_deviations_below: float = 4.0
     steady_chars: int = 3000
     min_deviation: float = 0.01
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row's ``doc_id``, counts, ``perplexity`` with its two bounds, ``base_failed`` and ``kept``.
+    """Each row's ``doc_id``, counts, three perplexities with their bounds, ``base_failed`` and ``kept``.
+
+    ``perplexity`` is that of the characters, and ``word_perplexity`` that of the words. Copies of
+    a text lower the latter, so it has only an upper bound. ``fresh_perplexity`` takes each of the
+    text's word trigrams as new to the corpus, and has both. Many near copies lower even that, so
+    its lower bound is 1 for a text that other texts mostly repeat.
 
     Words are separated by ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in five-word windows that occur more than once.
-    The model is counted over all of ``docs``, by ``lang``. The bands come from all distinct texts
+    The models are counted over all of ``docs``, by ``lang``. The bands come from all distinct texts
     that pass the base rules, so a text with many copies does not shift them.
 
-    A null or empty text has zero counts and a null perplexity, and fails. Rows with a null ``lang``
+    A null or empty text has zero counts and null perplexities, and fails. Rows with a null ``lang``
     form one more language. Repeated rows and null ids are all returned. Other columns are ignored.
     """
     texts = docs.select("doc_id", whole_text("lang").alias("lang"), whole_text().alias("text"))
@@ -67,19 +77,29 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    measured = materialize(measured.withColumn("base_failed", failed), "measures")
-
-    leeway = F.col("deviation") * _short_text_factor(rules)
-    lowest = F.col("centre") - rules.deviations_below * leeway
-    highest = F.col("centre") + rules.deviations_above * leeway
+    measured = materialize(measured.withColumn("base_failed", failed), "characters")
+    words = word_model.cross_entropies(texts)
+    measured = materialize(measured.join(words, ["text_key"], "left"), "measures")
+
+    def bound(entropy: str, deviations: float) -> Column:
+        return F.col(f"{entropy}_centre") + deviations * F.col(f"{entropy}_deviation") * _short_text_factor(rules)
+
+    repeated = 2 * F.col("word_entropy") < F.col("fresh_entropy")
+    lowest = {
+        "entropy": bound("entropy", -rules.deviations_below),
+        "fresh_entropy": F.when(repeated, 0).otherwise(bound("fresh_entropy", -rules.word_deviations_below)),
+    }
+    kept, figures = ~F.col("base_failed"), []
+    for entropy in _ENTROPIES:
+        name, highest = entropy.replace("entropy", "perplexity"), bound(entropy, rules.deviations_above)
+        figures.append(F.exp(entropy).alias(name))
+        if entropy in lowest:
+            kept &= F.col(entropy) >= lowest[entropy]
+            figures.append(F.exp(lowest[entropy]).alias(f"min_{name}"))
+        kept &= F.col(entropy) <= highest
+        figures.append(F.exp(highest).alias(f"max_{name}"))
     return attach(measured, _bands(measured, rules), ["lang"], "left").select(
-        "doc_id",
-        *BASE_COUNTS,
-        "base_failed",
-        F.coalesce(~F.col("base_failed") & F.col("entropy").between(lowest, highest), F.lit(False)).alias("kept"),
-        F.exp("entropy").alias("perplexity"),
-        F.exp(lowest).alias("min_perplexity"),
-        F.exp(highest).alias("max_perplexity"),
+        "doc_id", *BASE_COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), *figures
     )
 
 
@@ -117,7 +137,7 @@ def _measure(texts: DataFrame, models: dict[str, kneser_ney.HashedModel]) -> Dat
     return texts.select(
         "doc_id",
         "lang",
-        F.xxhash64("text").alias("text_hash"),
+        word_model.text_key(),
         F.length("text").alias("n_chars"),
         F.inline(F.array(measures(F.col("text"), F.col("lang")))),
     )
@@ -128,15 +148,19 @@ def _short_text_factor(rules: QualityRules) -> Column:
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's median entropy, and the typical distance from it.
+    """Each language's median of each entropy, and the typical distance from it.
 
     Rounding leaves a few thousand distinct values, so the exact medians merge small histograms.
     """
     passing = materialize(
-        measured.where(~F.col("base_failed")).select("lang", "text_hash", "n_chars", "entropy").distinct(),
+        measured.where(~F.col("base_failed")).select("lang", "text_key", "n_chars", *_ENTROPIES).distinct(),
         "distinct-texts",
     )
-    centres = passing.groupBy("lang").agg(F.median(F.round("entropy", 3)).alias("centre"))
-    distance = F.abs(F.col("entropy") - F.col("centre")) / _short_text_factor(rules)
-    deviation = F.greatest(_MAD_TO_DEVIATION * F.median(F.round(distance, 4)), F.lit(rules.min_deviation))
-    return attach(passing, centres, ["lang"]).groupBy("lang", "centre").agg(deviation.alias("deviation"))
+    centres, deviations = [], []
+    for entropy in _ENTROPIES:
+        centres.append(F.median(F.round(entropy, 3)).alias(f"{entropy}_centre"))
+        distance = F.abs(F.col(entropy) - F.col(f"{entropy}_centre")) / _short_text_factor(rules)
+        deviation = F.greatest(_MAD_TO_DEVIATION * F.median(F.round(distance, 4)), F.lit(rules.min_deviation))
+        deviations.append(deviation.alias(f"{entropy}_deviation"))
+    centres = passing.groupBy("lang").agg(*centres)
+    return attach(passing, centres, ["lang"]).groupBy(*centres.columns).agg(*deviations)

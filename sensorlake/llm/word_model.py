@@ -1,0 +1,336 @@
+"""An interpolated, modified Kneser-Ney model of word trigrams per language, sharded by hash.
+
+Every trigram of every text is counted, and none is pruned. A trigram goes to the shard of its middle
+word's hash, where it meets all others that share its context or its last two words. So a shard
+counts, smooths and scores its own sorted arrays, and asks the others only how many words precede
+each word. The model is never gathered in one place.
+
+Arrays travel as compressed messages between shards. These are RDDs, as their shuffle can be read
+twice, for counting and for scoring, without storing it a second time.
+"""
+
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
+
+from sensorlake.llm.texts import Words, as_bytes, offsets_of, slices, whole_text
+from sensorlake.session import task_count
+from sensorlake.sources.scratch import materialize
+
+SHARD_BYTES = 12 << 20
+CHUNK_WORDS = 6_000_000
+
+# The discounts of counts of 0, 1, 2 and more, where the counts are too few or too even to estimate them.
+_FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+# Costs are summed as integers, so that the order in which shards answer does not matter.
+_COST_UNITS = 4096
+_BLOCK = 1 << 15
+# What pads the start of a text. No word is empty.
+_START = pa.array([""])
+
+
+def text_key() -> Column:
+    """What :func:`cross_entropies` knows a text by. Copies in one language share it."""
+    return F.xxhash64(whole_text("lang"), whole_text()).alias("text_key")
+
+
+def cross_entropies(docs: DataFrame) -> DataFrame:
+    """Two entropies of each ``text_key`` that has a word, by the model of its ``lang``.
+
+    ``word_entropy`` is the mean negative log of its words' probabilities, each with its own
+    occurrence left out. Copies of a text vouch for each other there, so ``fresh_entropy`` leaves out
+    all occurrences of the trigram. Words are separated by ASCII white space, and are taken as they are.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(text_key(), whole_text("lang").alias("lang"), whole_text().alias("text"))
+    shards, n_shards = {}, 0
+    for language, size in sorted(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()):
+        shards[language] = range(n_shards, n_shards + size // SHARD_BYTES + 1)
+        n_shards = shards[language].stop
+    tasks = max(n_shards, task_count(spark))
+
+    dealt = texts.mapInArrow(partial(_deal, shards), "shard int, lang string, chunk binary, arrays binary")
+    trigrams = dealt.rdd.map(lambda row: (row.shard, ("trigrams", *row[1:]))).partitionBy(tasks)
+    counts = trigrams.mapPartitions(partial(_count, shards)).partitionBy(tasks)
+    tallies = counts.mapPartitions(_tally).reduceByKey(np.add, 1).collectAsMap()
+    answers = counts.mapPartitions(_answer).partitionBy(tasks)
+    costs = trigrams.union(answers).partitionBy(tasks).mapPartitions(partial(_score, shards, tallies))
+    means = costs.partitionBy(task_count(spark), lambda chunk: int.from_bytes(chunk[:4])).mapPartitions(_means)
+    entropies = spark.createDataFrame(means, "text_key long, word_entropy double, fresh_entropy double")
+    return materialize(entropies.dropDuplicates(["text_key"]), "word-entropies")
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A shard's distinct trigrams and bigrams in sorted order, over its sorted words."""
+
+    words: pa.Array
+    occurrences: np.ndarray
+    trigram_counts: np.ndarray
+    trigram_contexts: np.ndarray
+    trigram_suffixes: np.ndarray
+    bigram_counts: np.ndarray
+    bigram_contexts: np.ndarray
+    bigram_suffixes: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[list]) -> "_Shard":
+        words, all_codes = _merged([part[0] for part in parts])
+        first, middle, last = (
+            np.concatenate([codes[part[place]] for part, codes in zip(parts, all_codes)]) for place in (1, 2, 3)
+        )
+        size = np.int64(len(words))
+        pairs, contexts = _distinct(middle * size + first)
+        trigrams, occurrences = _distinct(contexts * size + last)
+        del first, middle
+        contexts, last = (values.astype(np.int32) for values in np.divmod(trigrams, size))
+        # A lower order counts the distinct words that precede an n-gram, not its occurrences.
+        bigrams, suffixes = _distinct((pairs // size * size)[contexts] + last)
+        return cls(
+            words, occurrences, np.bincount(occurrences), contexts, suffixes,
+            np.bincount(suffixes), *np.divmod(bigrams, size),
+        )
+
+    def last_words(self, shards: range) -> Iterator[tuple[int, np.ndarray]]:
+        """The codes of the words that end a bigram, by the shard that sums their counts."""
+        codes = np.flatnonzero(np.bincount(self.bigram_suffixes))
+        for shard, at in _by_shard(_shard_of(self.words.take(codes), shards)):
+            yield shards[shard], codes[at]
+
+    def costs(self, word_counts: np.ndarray, tally: np.ndarray) -> np.ndarray:
+        """What each trigram's last word costs, had the trigram been counted once less, and never."""
+        of_words, of_bigrams, of_trigrams = map(_discounts, tally)
+        vocabulary = tally[0, 1:6].sum()
+        word_sums = tally[0, 6], tally[0, 1:6] @ of_words[[1, 2, 3, 3, 3]]
+        bigram_sums = _context_sums(self.bigram_counts, self.bigram_contexts, of_bigrams)
+        trigram_sums = _context_sums(self.trigram_counts, self.trigram_contexts, of_trigrams)
+        costs = np.empty((2, len(self.trigram_counts)), np.int32)
+        for start in range(0, len(self.trigram_counts), _BLOCK):
+            block = slice(start, start + _BLOCK)
+            counts, bigrams = self.trigram_counts[block], self.trigram_suffixes[block]
+            of_word, of_bigram = word_counts[self.bigram_suffixes[bigrams]], self.bigram_counts[bigrams]
+            lower_sums = bigram_sums[:, self.bigram_contexts[bigrams]]
+            own_sums = trigram_sums[:, self.trigram_contexts[block]]
+            for row, left_out in enumerate((1, counts)):
+                # A lower order loses a count only if the longer n-gram vanishes altogether.
+                gone = counts == left_out
+                chance = _interpolated(of_word, *word_sums, of_words, gone & (of_bigram == 1), 1 / vocabulary)
+                chance = _interpolated(of_bigram, *lower_sums, of_bigrams, gone, chance)
+                chance = _interpolated(counts, *own_sums, of_trigrams, left_out, chance)
+                costs[row, block] = np.rint(-_COST_UNITS * np.log(chance))
+        return costs
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``values``, and the place of each value among them."""
+    order = np.argsort(values)
+    values = values[order]
+    is_new = np.append(True, values[1:] != values[:-1])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return values[is_new], places
+
+
+def _merged(vocabularies: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The sorted distinct words, and the places of each vocabulary's words among them."""
+    encoded = pa.concat_arrays(vocabularies).dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    places = np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()]
+    return encoded.dictionary.take(order), np.split(places, np.cumsum(list(map(len, vocabularies)))[:-1])
+
+
+def _context_sums(counts: np.ndarray, contexts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """The total count of each context, and how much of that the discounts free."""
+    return np.array([np.bincount(contexts, values) for values in (counts, discounts[np.minimum(counts, 3)])])
+
+
+def _interpolated(counts, total, freed, discounts, left_out, lower) -> np.ndarray:
+    discount = discounts[np.minimum(counts - left_out, 3)]
+    freed = freed - discounts[np.minimum(counts, 3)] + discount
+    total = total - left_out
+    return np.where(total > 0, (counts - left_out - discount + freed * lower) / np.maximum(total, 1), lower)
+
+
+def _discounts(n: np.ndarray) -> np.ndarray:
+    """The discounts, from how many n-grams have each count from one to four."""
+    if n[1:5].all():
+        y = n[1] / (n[1] + 2 * n[2])
+        estimates = [count - (count + 1) * y * n[count + 1] / n[count] for count in (1, 2, 3)]
+        if min(estimates) > 0:
+            return np.array([0, *estimates])
+    return np.array(_FALLBACK_DISCOUNTS)
+
+
+def _histogram(counts: np.ndarray) -> np.ndarray:
+    """How many n-grams have each count from none to five or more, and then the sum of all counts."""
+    return np.append(np.bincount(np.minimum(counts, 5), minlength=6), counts.sum())
+
+
+def _deal(shards: dict[str, range], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, size = defaultdict(list), 0
+    for batch in batches:
+        for part in slices(batch["text"]):
+            languages = batch["lang"][part].dictionary_encode()
+            for code, rows in _by_shard(languages.indices.to_numpy()):
+                words = Words.of(batch["text"][part].take(rows))
+                lengths = np.bincount(words.text_index, minlength=len(rows))
+                if lengths.any():
+                    keys = batch["text_key"][part].to_numpy()[rows]
+                    found = (keys[lengths > 0], lengths[lengths > 0], words.vocabulary, words.codes)
+                    pending[languages.dictionary[code].as_py()].append(found)
+                    size += len(words.codes)
+            if size > CHUNK_WORDS:
+                yield from _chunks(shards, pending)
+                size = 0
+    yield from _chunks(shards, pending)
+
+
+def _chunks(shards: dict[str, range], pending: dict[str, list]) -> Iterator[pa.RecordBatch]:
+    """Empty ``pending`` into a message per shard. Each chunk's keys travel with its first message."""
+    schema = pa.schema({"shard": pa.int32(), "lang": pa.string(), "chunk": pa.binary(), "arrays": pa.binary()})
+    while pending:
+        language, parts = pending.popitem()
+        keys, lengths = (np.concatenate([part[place] for part in parts]) for place in (0, 1))
+        words, (_, *places) = _merged([_START, *(part[2] for part in parts)])
+        last = np.concatenate([codes[part[3]] for part, codes in zip(parts, places)])
+        del parts, places
+        # Frequent words get small codes and rare ones stay sorted, so that both compress well.
+        order = np.argsort(-np.frexp(np.bincount(last) // 16)[1], kind="stable")
+        codes = np.argsort(order).astype(np.int32)
+        words, last, padding = words.take(order), codes[last], codes[0]
+        starts = offsets_of(lengths)[:-1]
+        middle = np.roll(last, 1)
+        middle[starts] = padding
+        first = np.roll(middle, 1)
+        first[starts] = padding
+        text_of = np.repeat(np.arange(len(keys), dtype=np.int32), lengths)
+        chunk, header = xxh3_128_digest(keys.tobytes()), [keys.view(np.uint64), lengths]
+        for shard, at in _by_shard(_shard_of(words, shards[language])[middle]):
+            outer = first[at], last[at]
+            # Middle words are few in a shard, and come first so that their codes stay small.
+            inner, others = np.zeros((2, len(words)), bool)
+            inner[middle[at]] = others[outer[0]] = others[outer[1]] = True
+            used = np.append(np.flatnonzero(inner), np.flatnonzero(others & ~inner))
+            codes[used] = np.arange(len(used))
+            trigrams = codes[outer[0]], codes[middle[at]], codes[outer[1]]
+            arrays = _pack(words.take(used), *trigrams, np.diff(text_of[at], prepend=0), *header)
+            yield pa.record_batch([[shards[language][shard]], [language], [chunk], [arrays]], schema=schema)
+            header = []
+
+
+def _count(shards: dict[str, range], messages: Iterable[tuple]) -> Iterator[tuple]:
+    """Each shard's histograms, and its part of the words' counts for the shards that sum them."""
+    for number, received in _inboxes(messages):
+        language = received[0][1]
+        shard = _Shard.of([_unpack(message[3])[:4] for message in received])
+        yield number, ("histograms", language, _histogram(shard.bigram_counts), _histogram(shard.trigram_counts))
+        counts = np.bincount(shard.bigram_suffixes)
+        for owner, codes in shard.last_words(shards[language]):
+            yield owner, ("words", language, number, _pack(shard.words.take(codes), counts[codes]))
+
+
+def _word_counts(received: list[tuple]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The summed counts of a shard's words, and where those that each other shard sent are."""
+    asked = {message[2]: _unpack(message[3]) for message in received if message[0] == "words"}
+    if not asked:
+        return np.zeros(0, np.int64), {}
+    vocabularies, counts = zip(*asked.values())
+    places = _merged(list(vocabularies))[1]
+    return np.bincount(np.concatenate(places), np.concatenate(counts)).astype(np.int64), dict(zip(asked, places))
+
+
+def _tally(messages: Iterable[tuple]) -> Iterator[tuple[str, np.ndarray]]:
+    """Each shard's language, with a histogram for each order."""
+    for _, received in _inboxes(messages):
+        higher = next((message[2:] for message in received if message[0] == "histograms"), np.zeros((2, 7), int))
+        yield received[0][1], np.array([_histogram(_word_counts(received)[0]), *higher])
+
+
+def _answer(messages: Iterable[tuple]) -> Iterator[tuple]:
+    for number, received in _inboxes(messages):
+        counts, asked = _word_counts(received)
+        for sender, places in asked.items():
+            yield sender, ("counts", received[0][1], number, _pack(counts[places]))
+
+
+def _score(shards: dict[str, range], tallies: dict[str, np.ndarray], messages: Iterable[tuple]) -> Iterator[tuple]:
+    """For each chunk, what a shard's trigrams cost each of its texts."""
+    for _, received in _inboxes(messages):
+        language = received[0][1]
+        answers = {message[2]: message[3] for message in received if message[0] == "counts"}
+        chunks = [(message[2], _unpack(message[3])) for message in received if message[0] == "trigrams"]
+        shard = _Shard.of([arrays[:4] for _, arrays in chunks])
+        word_counts = np.zeros(len(shard.words), np.int64)
+        for owner, codes in shard.last_words(shards[language]):
+            word_counts[codes] = _unpack(answers[owner])[0]
+        costs = shard.costs(word_counts, tallies[language])
+        bounds = offsets_of([len(arrays[4]) for _, arrays in chunks])
+        for (chunk, arrays), start, end in zip(chunks, bounds, bounds[1:]):
+            steps = arrays[4]
+            starts = np.flatnonzero(np.append(True, steps[1:]))
+            sums = np.add.reduceat(costs[:, shard.occurrences[start:end]], starts, axis=1, dtype=np.int64)
+            yield chunk, _pack(steps[starts], *sums, *arrays[5:])
+
+
+def _means(messages: Iterable[tuple]) -> Iterator[tuple[int, float, float]]:
+    for _, received in _inboxes(messages):
+        parts = list(map(_unpack, received))
+        # Chunks that hold the same texts have one name, and each of them sent its keys.
+        headers = [part[3:] for part in parts if len(part) > 3]
+        keys, lengths = headers[0]
+        sums = np.zeros((2, len(keys)))
+        for part in parts:
+            sums[:, np.cumsum(part[0], dtype=np.int64)] += part[1:3]
+        means = sums / len(headers) / lengths / _COST_UNITS
+        yield from zip(keys.astype(np.uint64).view(np.int64).tolist(), *means.tolist())
+
+
+def _inboxes(messages: Iterable[tuple]) -> Iterable[tuple]:
+    inboxes = defaultdict(list)
+    for address, message in messages:
+        inboxes[address].append(message)
+    return inboxes.items()
+
+
+def _shard_of(words: pa.Array, shards: range) -> np.ndarray:
+    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))
+    return (hashes % np.uint64(len(shards))).astype(np.min_scalar_type(len(shards)))
+
+
+def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order, bounds = np.argsort(shards, kind="stable"), offsets_of(np.bincount(shards))
+    return ((int(shard), order[bounds[shard] : bounds[shard + 1]]) for shard in np.flatnonzero(np.diff(bounds)))
+
+
+def _pack(*arrays: np.ndarray | pa.Array) -> bytes:
+    """Compress arrays of words, or of whole numbers from zero up, whose bytes go by significance."""
+    packed = []
+    for array in arrays:
+        if is_words := isinstance(array, pa.Array):
+            planes = [pc.binary_join(pa.ListArray.from_arrays([0, len(array)], array), " ")[0].as_buffer()]
+        else:
+            narrow = array.astype(np.min_scalar_type(int(array.max())))
+            planes = [plane.tobytes() for plane in narrow.view(np.uint8).reshape(len(array), -1).T]
+        packed.append((is_words, len(planes[0]), [pa.compress(plane, "zstd", asbytes=True) for plane in planes]))
+    return pickle.dumps(packed)
+
+
+def _unpack(packed: bytes) -> list:
+    arrays = []
+    for is_words, size, planes in pickle.loads(packed):
+        planes = [pa.decompress(plane, size, "zstd", asbytes=True) for plane in planes]
+        if is_words:
+            arrays.append(pc.split_pattern(pa.array(planes, pa.string()), " ").flatten())
+        else:
+            joined = np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1)
+            arrays.append(joined.view(f"u{len(planes)}").ravel())
+    return arrays
