@@ -12,6 +12,7 @@ are counted, so that any leaf can be spread over the cluster and row order does
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ class TemplateRules:
     """How lines are generalised, and how many distinct texts make a template recurring.
 
     A line whose common tokens are under the share ``similarity`` is its own template. Exact copies
-    of a document are one text, so they do not turn its lines into boilerplate.
+    of a document are one text, so they do not turn its lines into boilerplate. A line of
+    ``long_tokens`` or more does not recur by chance, so a second text is enough for it.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.8
     min_texts: int = 5
+    long_tokens: int = 10
 
 
 def drop_template_lines(
@@ -47,6 +50,10 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from ``text`` every line whose template recurs, in all documents that have it.
 
+    A long line that is in several texts, but too few for boilerplate, stays only in the text with
+    the smallest id and in its exact copies. Such lines must be equal but for their white space.
+    A text of nothing but such lines is a near copy, and keeps them for deduplication to find.
+
     Lines end at ``\\n``. Blank ones are kept, and so is a line that repeats only within one text.
     Every row stays, also a repeated one or one with a null id, even if its text becomes empty. A
     null text stays null. Other columns are untouched, but for ``count_column``, which gets the
@@ -73,8 +80,8 @@ def _without(numbers: str) -> Column:
 def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``document`` key and number of each ``line`` to drop. Only hashes are shuffled."""
     parse = vectorized(
-        lambda texts: [_parse(texts, rules.leading_tokens)],
-        "lines array<struct<line: int, leaf: long, form: long>>",
+        lambda texts: [_parse(texts, rules)],
+        "lines array<struct<line: int, leaf: long, form: long, passage: long>>",
     )
     lines = materialize(docs.select(document_key(), F.inline(parse(whole_text()).lines)), "lines")
     n_texts = F.count_distinct("document.text_hash").alias("n_texts")
@@ -88,7 +95,30 @@ def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     templates = generalised.groupBy("template").agg(n_texts).where(common).select("template")
     by_form = attach(lines, forms.where(common).select("form"), ["form"], "left_semi")
     by_template = attach(generalised, templates, ["template"], "left_semi")
-    return by_form.select("document", "line").union(by_template.select("document", "line"))
+    found = (rows.select("document", "line") for rows in (by_form, by_template, _repeated_passages(lines)))
+    return reduce(DataFrame.union, found)
+
+
+def _repeated_passages(lines: DataFrame) -> DataFrame:
+    """The long ``lines`` that an earlier text has too. Null ids come last."""
+    long_lines = lines.where(F.col("passage").isNotNull())
+    text_hash = F.col("document.text_hash")
+    first = F.min(F.struct(F.isnull("document.doc_id"), "document.doc_id", text_hash))["text_hash"]
+    owners = (
+        long_lines.groupBy("passage")
+        .agg(first.alias("owner"), (F.min(text_hash) != F.max(text_hash)).alias("shared"))
+        .where("shared")
+        .select("passage", "owner")
+    )
+    repeated = attach(long_lines, owners, ["passage"]).where(text_hash != F.col("owner"))
+    sizes = lines.groupBy("document").agg(F.count_distinct("line").alias("n_lines"))
+    return (
+        repeated.groupBy("document")
+        .agg(F.collect_set("line").alias("lines"))
+        .join(sizes, "document")
+        .where(F.size("lines") < F.col("n_lines"))
+        .select("document", F.explode("lines").alias("line"))
+    )
 
 
 def _templates(docs: DataFrame, forms: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -139,17 +169,23 @@ def _leaf(tokens: list[bytes], leading_tokens: int) -> int:
     return xxh3_64_intdigest(b"\n".join(tokens[:leading_tokens]), len(tokens))
 
 
-def _parse(texts: pa.Array, leading_tokens: int) -> pa.Array:
-    numbers, leaves, forms, ends = [], [], [], [0]
+def _parse(texts: pa.Array, rules: TemplateRules) -> pa.Array:
+    """Each line's number and hashes. Only a long line has a ``passage``, the hash of its unmasked tokens."""
+    numbers, leaves, forms, passages, ends = [], [], [], [], [0]
     for text in as_bytes(texts):
         for number, line in enumerate(text.split(b"\n")):
             if tokens := _masked_tokens(line):
                 numbers.append(number)
-                leaves.append(_leaf(tokens, leading_tokens))
+                leaves.append(_leaf(tokens, rules.leading_tokens))
                 forms.append(xxh3_64_intdigest(b"\n".join(tokens)))
+                if len(tokens) < rules.long_tokens:
+                    passages.append(None)
+                else:
+                    passages.append(xxh3_64_intdigest(b"\n".join(line.split())) if _WILDCARD in tokens else forms[-1])
         ends.append(len(numbers))
-    columns = [pa.array(numbers, pa.int32()), _signed(leaves), _signed(forms)]
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["line", "leaf", "form"]))
+    passages = pa.array(passages, pa.uint64()).view(pa.int64())
+    columns = [pa.array(numbers, pa.int32()), _signed(leaves), _signed(forms), passages]
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["line", "leaf", "form", "passage"]))
 
 
 def _cells(texts: pa.Array, numbers: pa.Array, leading_tokens: int) -> pa.Array:

@@ -89,6 +89,15 @@ def test_a_line_in_too_few_texts_stays(spark, without_broadcasts):
     assert [cleaned[n].text for n in (0, 1)] == [prose(0), f"{prose(1)}\nin four texts"]
 
 
+def test_a_long_line_in_a_few_texts_stays_only_in_the_first(spark):
+    line, passage = prose(70, 12), prose(71, 55)
+    rows = [(103, f"{prose(1)}\n{line}"), (216, f"{line}\n{prose(2)}"), (None, f"{prose(3)}\n{line} ")]
+    rows += [(400, rows[0][1]), (5, f"{passage}\nshort and shared"), (6, f"{passage}\nshort and shared\nmore")]
+    rows += [(7, f"{prose(72, 12)} 1990"), (8, f"{prose(72, 12)} 2024"), (9, passage)]
+    expected = dict(rows) | {216: prose(2), None: prose(3), 6: "short and shared\nmore"}
+    assert {row.doc_id: row.text for row in drop_template_lines(documents(spark, rows)).collect()} == expected
+
+
 def test_some_mask_fits_between_any_substitutions():
     overlap = Overlap()
     for wrong in combinations(range(overlap.window), overlap.window - overlap.agreeing):
