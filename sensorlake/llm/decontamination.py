@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.joins import document_key, join_documents
+from sensorlake.llm.joins import attach, document_key, join_documents
 from sensorlake.llm.texts import (
     Words,
     combine_hashes,
@@ -61,12 +61,25 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` found, and the ``first_token`` of a verified seed.
 
-    ``benchmark`` has ``item_id`` and ``text``. Where items share a passage, the smallest id stands
-    for all, and an item with a null id contaminates without being listed. Null and empty texts
+    ``benchmark`` has ``item_id`` and ``text``. Where items share a passage, all of them are
+    listed, and an item with a null id contaminates without being listed. Null and empty texts
     match nothing on either side, and an empty benchmark leaves all documents clean. Repeated rows
     are all returned. Input columns with the names of the results are replaced.
     """
-    found = _overlaps(docs, benchmark, overlap).withColumn("contaminated", F.lit(True))
+    seeds = _item_seeds(benchmark, overlap)
+    # Seeds that the same items share have the same members, so a document meets each list once.
+    quoted = _overlaps(docs, seeds, overlap).groupBy("document", "members").agg(F.min("position").alias("position"))
+    members = seeds.select("members", "item_ids").dropDuplicates(["members"])
+    found = (
+        attach(quoted, members, ["members"])
+        .select("document", "position", F.explode_outer("item_ids").alias("item_id"))
+        .groupBy("document")
+        .agg(
+            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+            F.min("position").alias("first_token"),
+        )
+        .withColumn("contaminated", F.lit(True))
+    )
     return join_documents(docs, found, "left").withColumns(
         {
             "contaminated": F.coalesce("contaminated", F.lit(False)),
@@ -79,12 +92,14 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
-    return join_documents(docs, _overlaps(docs, benchmark, overlap).select("document"), "left_anti")
+    found = _overlaps(docs, _item_seeds(benchmark, overlap), overlap)
+    return join_documents(docs, found.select("document").distinct(), "left_anti")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each distinct seed and context, with the ``item_ids`` that have it and a digest of these ``members``."""
     all_seeds = vectorized(lambda texts: _seeds(texts, overlap, None), _SEED_FIELDS)
-    items = materialize(
+    return materialize(
         benchmark.select("item_id", F.inline(F.array(all_seeds(whole_text()))))
         .select("item_id", "n_tokens", F.inline("seeds"))
         .groupBy(
@@ -92,9 +107,15 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
             F.col("context").alias("item_context"),
             F.least("n_tokens", F.lit(overlap.agreeing)).alias("needed"),
         )
-        .agg(F.min("item_id").alias("item_id")),
+        .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("members", F.md5(F.to_json("item_ids"))),
         "item-seeds",
     )
+
+
+def _overlaps(docs: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ``document``, ``position`` and ``members`` of every verified hit."""
+    items = seeds.drop("item_ids")
     # Nearly all seeds of the corpus are in no item. The filter keeps them out of the shuffle.
     bloom = share(docs.sparkSession, _bloom_filter(items))
     likely_seeds = vectorized(lambda texts: _seeds(texts, overlap, bloom.value), _SEED_FIELDS)
@@ -104,11 +125,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     return (
         salted_join(hits, items, ["seed"], F.xxhash64("document", "position"), _HITS_PER_SLICE)
         .where(_verified(overlap))
-        .groupBy("document")
-        .agg(
-            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-            F.min("position").alias("first_token"),
-        )
+        .select("document", "position", "members")
     )
 
 

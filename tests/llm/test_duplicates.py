@@ -129,6 +129,15 @@ def test_overlaps_are_those_of_comparing_all_alignments(spark):
     assert all(row.contaminated == bool(row.item_ids) for row in found.values())
 
 
+def test_every_item_that_shares_a_quoted_passage_is_listed(spark):
+    shared = prose(610, 60)
+    items = [(n, f"{prose(620 + n, 15)} {shared} {prose(630 + n, 15)}") for n in range(3)]
+    benchmark = spark.createDataFrame([*items, (7, items[0][1]), (8, prose(640))], "item_id long, text string")
+    rows = [(1, " ".join(shared.split()[20:40])), (2, prose(620, 15))]
+    found = by_id(find_contamination(documents(spark, rows), benchmark))
+    assert [found[n].item_ids for n in (1, 2)] == [[0, 1, 2, 7], [0, 7]]
+
+
 def test_odd_items_and_odd_documents(spark, without_broadcasts):
     short, unnamed = "Which river flows through the old town?", prose(600, 20)
     items = [(2, short), (1, short), (None, unnamed), (3, None), (4, ""), (5, "the of")]
@@ -137,7 +146,7 @@ def test_odd_items_and_odd_documents(spark, without_broadcasts):
     docs = with_clashes(documents(spark, leaks + clean), "contaminated", "seed", "document")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = find_contamination(docs, benchmark).where("contaminated").select("doc_id", "item_ids")
-    assert sorted(map(tuple, found.collect()), key=str) == [(1, [1]), (None, []), (None, [])]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, [1, 2]), (None, []), (None, [])]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted((tuple(row)[:2] for row in kept.collect()), key=str) == sorted(clean, key=str)
