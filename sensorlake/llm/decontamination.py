@@ -3,12 +3,15 @@
 A document is contaminated by an item if 13 of some 16 consecutive tokens agree, position by
 position. A seed is the hash of the tokens that a mask selects. However three substitutions fall in
 16 tokens, one of the masks fits between them, so the join on seeds misses no such overlap. Each hit
-is then verified on the tokens around it.
+is then verified on the tokens around it. A shorter item must agree in about the same share of its
+tokens, and gets further masks that give it the same guarantee.
 
 Tokens are runs of letters and digits, in lower case, so punctuation and layout hide nothing.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -42,19 +45,45 @@ _PUNCTUATION_TO_BLANK = np.array(
 class Overlap:
     """What counts as an overlap, and masks that are sure to find it, with 1 for a token in use.
 
-    An item of fewer than ``agreeing`` tokens must occur whole. If it is shorter than every mask, it
-    is too short to be evidence and matches nothing.
+    An item shorter than ``window`` is compared whole, with fewer substitutions allowed. One of under
+    ``min_quoted`` tokens occurs in any prose by chance, so it matches only a text of just these tokens.
     """
 
     window: int = 16
     agreeing: int = 13
     masks: tuple[str, ...] = ("111111", "1111011", "1101111")
+    min_quoted: int = 3
 
     @property
     def reach(self) -> int:
         """How far before a seed a window that holds it can begin."""
         return self.window - min(map(len, self.masks))
 
+    def needed(self, length: int) -> int:
+        """How many tokens must agree, of an item with this ``length`` up to ``window``."""
+        return length - (length + 1) * (self.window - self.agreeing) // self.window
+
+    def masks_for(self, length: int) -> list[str]:
+        """Masks of which one fits between any allowed substitutions in ``length`` tokens."""
+        if length == self.window:
+            return list(self.masks)
+        wrong = length - self.needed(length)
+        weight = min(length - wrong, *map(len, self.masks))
+        cases = {sum(1 << at for at in places) for places in combinations(range(length), wrong)}
+
+        def served(mask: str) -> set[int]:
+            placed = [int(mask[::-1], 2) << start for start in range(length - len(mask) + 1)]
+            return {case for case in cases if any(not case & bits for bits in placed)}
+
+        # The first tokens that agree always form one of these.
+        candidates = [f"{bits:b}" for bits in range(1, 1 << weight + wrong, 2) if bits.bit_count() == weight]
+        chosen = [mask for mask in self.masks if len(mask) <= length]
+        cases = cases.difference(*map(served, chosen))
+        while cases:
+            chosen.append(max(candidates, key=lambda mask: len(served(mask))))
+            cases -= served(chosen[-1])
+        return chosen
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
@@ -98,16 +127,19 @@ def drop_contaminated(
 
 def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each distinct seed and context, with the ``item_ids`` that have it and a digest of these ``members``."""
-    all_seeds = vectorized(lambda texts: _seeds(texts, overlap, None), _SEED_FIELDS)
+    lengths = range(1, overlap.window + 1)
+    masks = _lengths_by_mask(overlap, lengths)
+    all_seeds = vectorized(lambda texts: _seeds(texts, overlap, masks, None), _SEED_FIELDS)
     return materialize(
         benchmark.select("item_id", F.inline(F.array(all_seeds(whole_text()))))
         .select("item_id", "n_tokens", F.inline("seeds"))
         .groupBy(
             "seed",
             F.col("context").alias("item_context"),
-            F.least("n_tokens", F.lit(overlap.agreeing)).alias("needed"),
+            F.least("n_tokens", F.lit(overlap.window)).alias("length"),
         )
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("needed", F.get(F.lit([*map(overlap.needed, lengths)]), F.col("length") - 1))
         .withColumn("members", F.md5(F.to_json("item_ids"))),
         "item-seeds",
     )
@@ -115,10 +147,12 @@ def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _overlaps(docs: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
     """The ``document``, ``position`` and ``members`` of every verified hit."""
-    items = seeds.drop("item_ids")
+    items = seeds.drop("item_ids", "length")
+    lengths = [row.length for row in seeds.select("length").distinct().collect()]
+    masks = _lengths_by_mask(overlap, [overlap.window, *lengths])
     # Nearly all seeds of the corpus are in no item. The filter keeps them out of the shuffle.
     bloom = share(docs.sparkSession, _bloom_filter(items))
-    likely_seeds = vectorized(lambda texts: _seeds(texts, overlap, bloom.value), _SEED_FIELDS)
+    likely_seeds = vectorized(lambda texts: _seeds(texts, overlap, masks, bloom.value), _SEED_FIELDS)
     hits = materialize(
         docs.select(document_key(), F.inline(likely_seeds(whole_text()).seeds)), "hits"
     )
@@ -142,19 +176,32 @@ def _verified(overlap: Overlap) -> Column:
     return F.array_max(windows) >= F.col("needed")
 
 
-def _seeds(texts: pa.Array, overlap: Overlap, bloom: np.ndarray | None) -> list:
-    """Each text's seeds, with hashes of the surrounding tokens that are zero beyond its ends."""
+def _lengths_by_mask(overlap: Overlap, lengths: Sequence[int]) -> dict[str, list[int]]:
+    masks = {}
+    for length in lengths:
+        for mask in overlap.masks_for(length):
+            masks.setdefault(mask, []).append(length)
+    return masks
+
+
+def _seeds(texts: pa.Array, overlap: Overlap, masks: Mapping[str, list[int]], bloom: np.ndarray | None) -> list:
+    """Each text's seeds, with hashes of the surrounding tokens that are zero beyond its ends.
+
+    Items come without a ``bloom`` filter, and take only the masks for their own length.
+    """
     words = Words.of(_normalized(texts))
     tokens, text_of = words.hashes(), words.text_index
     n_tokens = np.bincount(text_of, minlength=len(texts))
     bounds = offsets_of(n_tokens)
     places, seeds = [], []
-    for number, mask in enumerate(overlap.masks):
+    for mask, lengths in masks.items():
         count = max(len(tokens) - len(mask) + 1, 0)
         used = (tokens[shift : shift + count] for shift, bit in enumerate(mask) if bit == "1")
-        hashes = combine_hashes(number, *used)
+        hashes = combine_hashes(int(mask, 2), *used)
         at = np.arange(count) if bloom is None else _passing(bloom, hashes)
         at = at[text_of[at] == text_of[at + len(mask) - 1]]
+        if bloom is None or max(lengths) < overlap.min_quoted:
+            at = at[np.isin(np.minimum(n_tokens[text_of[at]], overlap.window), lengths)]
         places.append(at)
         seeds.append(hashes[at])
     order = np.argsort(np.concatenate(places), kind="stable")

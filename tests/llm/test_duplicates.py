@@ -119,7 +119,8 @@ def test_overlaps_are_those_of_comparing_all_alignments(spark):
     def overlaps(text: str, item: str) -> bool:
         ours, theirs = dict(enumerate(text.split())), item.split()
         agree = ([ours.get(at + shift) == word for at, word in enumerate(theirs)] for shift in range(-9, 9))
-        return any(sum(line[at : at + 16]) >= 13 for line in agree for at in range(len(line)))
+        needed = 12 if len(theirs) == 14 else 13
+        return any(sum(line[at : at + 16]) >= needed for line in agree for at in range(len(line)))
 
     expected = {n: [item_id for item_id, item in items if overlaps(text, item)] for n, text in rows}
     assert 100 < sum(map(bool, expected.values())) < 250
@@ -129,6 +130,19 @@ def test_overlaps_are_those_of_comparing_all_alignments(spark):
     assert all(row.contaminated == bool(row.item_ids) for row in found.values())
 
 
+def test_short_items_are_found_after_any_allowed_substitutions(spark):
+    allowed = {n: 0 if n < 5 else 1 if n < 10 else 2 if n < 15 else 3 for n in range(3, 16)}
+    items = {n: " ".join(f"w{n}x{at}" for at in range(n)) for n in allowed}
+    rows, expected = [], []
+    for n, most in allowed.items():
+        for wrong in (*combinations(range(n), most), *combinations(range(n), most + 1)):
+            rows.append((len(rows), f"{prose(n, len(rows) % 3)} {substituted(items[n], wrong)} {prose(n, n % 2)}"))
+            expected.append([n] if len(wrong) == most else [])
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = by_id(find_contamination(documents(spark, rows), benchmark))
+    assert [found[n].item_ids for n in range(len(rows))] == expected
+
+
 def test_every_item_that_shares_a_quoted_passage_is_listed(spark):
     shared = prose(610, 60)
     items = [(n, f"{prose(620 + n, 15)} {shared} {prose(630 + n, 15)}") for n in range(3)]
@@ -142,11 +156,13 @@ def test_odd_items_and_odd_documents(spark, without_broadcasts):
     short, unnamed = "Which river flows through the old town?", prose(600, 20)
     items = [(2, short), (1, short), (None, unnamed), (3, None), (4, ""), (5, "the of")]
     leaks = [(1, "so: “WHICH river\nflows, through the old town”"), (None, unnamed), (None, unnamed)]
-    clean = [(2, "which river flows through the old city"), *ODD_ROWS]
+    leaks += [(3, "which river flows through the old city"), (4, "The, of.")]
+    clean = [(2, "which river flows through the new city"), *ODD_ROWS]
     docs = with_clashes(documents(spark, leaks + clean), "contaminated", "seed", "document")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = find_contamination(docs, benchmark).where("contaminated").select("doc_id", "item_ids")
-    assert sorted(map(tuple, found.collect()), key=str) == [(1, [1, 2]), (None, []), (None, [])]
+    expected = [(1, [1, 2]), (3, [1, 2]), (4, [5]), (None, []), (None, [])]
+    assert sorted(map(tuple, found.collect()), key=str) == expected
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted((tuple(row)[:2] for row in kept.collect()), key=str) == sorted(clean, key=str)
