@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, over a folder of exported tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url), each as ``<name>.parquet``.
+toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 Bulky results such as token ids are returned as digests, so that runs can be compared.
 """
 
@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bpe
+from sensorlake.llm import bpe, warc
 from sensorlake.llm.decontamination import find_contamination
+from sensorlake.llm.infilling import fill_in_middle, restored_text
 from sensorlake.llm.joins import attach
 from sensorlake.llm.line_templates import drop_template_lines
+from sensorlake.llm.periodic_runs import find_runs, strongest_run
 from sensorlake.llm.personal_data import find_personal_data, fit_span_classifier
 from sensorlake.llm.personal_examples import labelled_examples
 from sensorlake.llm.quality_classifier import NeighbourModel, fit_neighbours, score_quality
@@ -23,6 +25,7 @@ from sensorlake.llm.simhash import near_duplicate_groups
 from sensorlake.llm.token_counts import count_tokens
 from sensorlake.llm.tokenizer import tokenizer_file
 from sensorlake.llm.url_reputation import UrlRule, filter_urls
+from sensorlake.sources.scratch import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
@@ -119,6 +122,43 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *digests, counts[0].alias("n_live"), counts[1].alias("n_example"))
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back after archiving all pages in a scratch folder."""
+    folder = f"{scratch_folder(spark, 'warc')}/archive"
+    warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_archive(spark, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
+    of_payload = ["payload_bytes", "payload_digest"]
+    resolved = warc.resolve_revisits(records.drop("payload", "url"), of_payload)
+    return resolved.select("page_id", *of_payload, "record_type", "refers_to")
+
+
+def infilling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the result and of its inverse."""
+    return fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, with digests of all its runs and of its collapsed text."""
+    found = find_runs(docs.select("doc_id", "text")).withColumn("strongest", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> NeighbourModel:
     """The classifier for ``labels.quality``, which leaves a fifth of the ids for evaluation."""
     return fit_neighbours(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")))

@@ -23,6 +23,8 @@ QUERIES = [
     queries.bpe_digests,
     queries.quality_scores,
     queries.secret_spans,
+    queries.archived_pages,
+    queries.infilling_digests,
     corpus_pipeline.run,
 ]
 
