@@ -57,6 +57,11 @@ def tuned(spark: SparkSession) -> AbstractContextManager[None]:
     return _defaults(spark, settings)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each query's shuffle files removed when it ends, not at some later garbage collection."""
+    return _defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def tuned_for_state(spark: SparkSession) -> AbstractContextManager[None]:
     """The settings under which to start a stream that keeps state. Its checkpoint retains them."""
     settings = {

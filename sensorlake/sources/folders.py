@@ -1,6 +1,9 @@
 """Folder operations on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit, urlunsplit
+from uuid import uuid4
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -45,6 +48,18 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a new name in ``parent``, and remove it when the ``with`` block ends."""
+    path = f"{parent}/{label}-{uuid4().hex}"
+    make_temporary_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, location = _locate(spark, path)

@@ -4,11 +4,14 @@ They outlive any executor, and are removed when the application that made them e
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.session import is_local, tuned
+from sensorlake.session import freeing_shuffles, is_local, tuned
 from sensorlake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,8 +38,37 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result, cutting their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    with tuned(spark):
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for the intermediate results of one step."""
+
+    folder: str
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`."""
+        return _stored(rows, f"{self.folder}/{uuid4().hex}")
+
+    def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Store ``rows`` so that they can be grouped or joined by ``key`` without a shuffle."""
+        spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+        # Only a catalog table has buckets. Its scan keeps them when the name is gone.
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{self.folder}/{name}")
+        stored = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return stored
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A workspace for a step too large to leave its files behind. They end with the ``with`` block."""
+    with folders.temporary_folder(spark, checkpoint_root(spark), label) as folder, freeing_shuffles(spark):
+        yield Workspace(folder)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with tuned(rows.sparkSession):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
