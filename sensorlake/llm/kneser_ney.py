@@ -1,253 +1,222 @@
-"""An interpolated, modified Kneser-Ney model per language (Chen and Goodman, 1998).
+"""An interpolated, modified Kneser-Ney trigram model per language (Chen and Goodman, 1998).
 
-Its n-grams are four characters long, over an alphabet of 64 classes. That needs no vocabulary, suits
-scripts without blanks, and lets every n-gram of the corpus be counted and kept: however large the
-corpus, a language has at most 17 million. Spark counts and smooths them. Tasks look them up in
-sorted arrays, under a perfect hash that packs an n-gram's order and symbols into one integer.
+Every n-gram of every text is counted and none is pruned, so the model grows with the corpus. It is a
+table of sorted hash arrays, sharded by the hash of the whole n-gram, and is never gathered or broadcast.
+An n-gram's counters are its count and, as a context, its followers' total count and how many of
+them have a count of one, two and more.
+
+The texts are read once, into chunks that stay where they are. The orders are then counted from the
+highest down. A lower order counts distinct longer n-grams rather than occurrences: the chunk that
+owns a longer n-gram adds it to its suffix and its context, so only hashes and counts are shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sensorlake.llm.joins import attach
-from sensorlake.llm.texts import offsets_of, slices, utf8, whole_text
-from sensorlake.sources.scratch import materialize
-
-ORDER = 4
-SYMBOL_BITS = 6
-MAX_SHARD_ENTRIES = 4_000_000
-
-# ASCII characters that share a symbol. Symbol 0 pads the start of a text, and those that follow
-# these classes are shared out among all other characters.
-_CLASSES = (
-    *ascii_lowercase,
-    "AEIOU",
-    "".join(c for c in ascii_uppercase if c not in "AEIOU"),
-    digits,
-    " \t", "\n\r", ".", ",", "!", "?;:", "'\"`", "-_", "([{<", ")]}>", "|/\\", "#*&", "$%@=+^~",
-)
-# The discounts of counts of 1, 2 and more, where the counts are too few or too even to estimate them.
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_PENDING_COUNTS = 2_000_000
-
-
-def _symbol_table() -> np.ndarray:
-    first_free = len(_CLASSES) + 1
-    table = first_free + np.arange(256) % ((1 << SYMBOL_BITS) - first_free)
-    for symbol, characters in enumerate(_CLASSES, 1):
-        table[list(characters.encode())] = symbol
-    return table.astype(np.uint8)
-
-
-_SYMBOLS = _symbol_table()
-
-
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The packed n-gram that ends at each character, and the number of characters of each text."""
-    data, _ = utf8(texts)
-    # A character is represented by its last byte.
-    is_last = np.ones(len(data), bool)
-    is_last[:-1] = (data[1:] & 0xC0) != 0x80
-    symbols = _SYMBOLS[data[is_last]].astype(np.int32)
-    grams = symbols.copy()
-    for back in range(1, ORDER):
-        grams[back:] |= symbols[:-back] << (SYMBOL_BITS * back)
-    lengths = pc.utf8_length(texts).to_numpy()
-    starts = offsets_of(lengths)[:-1]
-    for known in range(1, ORDER):
-        grams[starts[lengths >= known] + known - 1] &= _last_symbols(known)
-    return grams, lengths
-
-
-def train(docs: DataFrame) -> DataFrame:
-    """Count all of ``text`` by ``lang``, and return the stored model.
-
-    The probability of a ``gram`` of some ``order`` is its discounted ``share`` plus its context's
-    ``backoff`` weight times the probability at the next lower order. ``share_without`` and
-    ``backoff_without`` are what these would be if the n-gram had been counted once less.
-    """
-    highest = materialize(
-        docs.select(whole_text("lang").alias("lang"), whole_text().alias("text"))
-        .mapInArrow(_count, "lang string, gram int, count long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count")),
-        "ngram-counts",
-    )
-    gram = F.col("gram")
-    suffixes = [
-        F.struct(
-            F.lit(order).alias("order"),
-            gram.bitwiseAND(_last_symbols(order)).alias("gram"),
-            gram.bitwiseAND(_last_symbols(order + 1)).alias("extension"),
-        )
-        for order in range(1, ORDER)
-    ]
-    # A lower order counts the distinct symbols that precede an n-gram, not its occurrences.
-    counts = materialize(
-        highest.select("lang", F.inline(F.array(*suffixes)))
-        .groupBy("lang", "order", "gram")
-        .agg(F.count_distinct("extension").alias("count"))
-        .unionByName(highest.withColumn("order", F.lit(ORDER))),
-        "adjusted-counts",
-    )
-    discounts = counts.groupBy("lang", "order").agg(_discounts().alias("discounts"))
-    count = F.col("count")
-    discount, discount_without = (
-        F.coalesce(F.get("discounts", F.least(n, F.lit(3)).cast("int") - 1), F.lit(0.0))
-        for n in (count, count - 1)
-    )
-    context = Window.partitionBy("lang", "order", F.shiftright(gram, SYMBOL_BITS))
-    total, freed = F.sum(count).over(context), F.sum(discount).over(context)
-    values = {
-        "share": (count - discount) / total,
-        "backoff": freed / total,
-        "share_without": (count - 1 - discount_without) / F.greatest(total - 1, F.lit(1)),
-        "backoff_without": F.when(total > 1, (freed - discount + discount_without) / (total - 1)).otherwise(1),
-    }
-    model = attach(counts, discounts, ["lang", "order"]).select(
-        "lang", "order", "gram", *(value.cast("float").alias(name) for name, value in values.items())
-    )
-    return materialize(model, "language-model")
+from sensorlake.llm import hash_arrays
+from sensorlake.llm.texts import whole_text
+from sensorlake.llm.token_chunks import Chunk, TextCounts, carried_rows, chunked
+from sensorlake.session import task_count
+from sensorlake.sources.partitioned import no_rows
+from sensorlake.sources.scratch import Workspace
+
+ORDERS = (1, 2, 3)
+
+# The discounts of counts of 0, 1, 2 and more, where the counts are too few or too even to estimate them.
+_FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+_REQUESTS = from_arrow_schema(hash_arrays.REQUESTS)
+_BLOCK = 1 << 15
+_ALL = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
-class HashedModel:
-    """One language's sorted n-gram and context hashes, each with its value."""
+class _Texts:
+    """Stored chunks, and the columns that they carry."""
 
-    gram_keys: np.ndarray
-    shares: np.ndarray
-    context_keys: np.ndarray
-    backoffs: np.ndarray
-    shares_without: np.ndarray
-    backoffs_without: np.ndarray
+    chunks: DataFrame
+    buckets: int
+    carried: StructType
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "HashedModel":
-        orders, grams = rows["order"].to_numpy(), rows["gram"].to_numpy()
-        gram_keys, by_gram = np.unique(_key(orders, grams), return_index=True)
-        context_keys, by_context = np.unique(_key(orders, grams >> SYMBOL_BITS), return_index=True)
-        shares, backoffs = rows["share"].to_numpy(), rows["backoff"].to_numpy()
-        without = (rows[name].to_numpy()[by_gram] for name in ("share_without", "backoff_without"))
-        return cls(gram_keys, shares[by_gram], context_keys, backoffs[by_context], *without)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last symbol after its others."""
-        probability = np.full(len(grams), 1 / (1 << SYMBOL_BITS))
-        for order in range(1, ORDER + 1):
-            suffix = grams & _last_symbols(order)
-            share = _look_up(self.gram_keys, self.shares, _key(order, suffix), 0)
-            backoff = _look_up(self.context_keys, self.backoffs, _key(order, suffix >> SYMBOL_BITS), 1)
-            probability = share + backoff * probability
-        return probability
-
-    def held_out_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The same for n-grams that were counted, each with its own occurrence left out.
-
-        Otherwise gibberish would seem likely, as the only thing that ever follows its contexts.
+    def of(cls, docs: DataFrame, space: Workspace, counts: TextCounts = TextCounts()) -> "_Texts":
+        buckets = max(docs.rdd.getNumPartitions(), task_count(docs.sparkSession))
+        added = {"lang": whole_text("lang"), **dict.fromkeys(counts.names, F.lit(None).cast("long"))}
+        carried = docs.withColumns(added).drop("text").schema.toNullable()
+        return cls(space.store_bucketed(chunked(docs, counts), "chunk", buckets), buckets, carried)
+
+    def each_chunk(self, work: Callable, schema: StructType, replies: DataFrame | None = None) -> DataFrame:
+        """Apply ``work`` to each stored chunk and its ``replies``."""
+        if replies is None:
+            replies = no_rows(self.chunks.sparkSession, "chunk long")
+        by_chunk = replies.repartition(self.buckets, "chunk").groupBy("chunk")
+        return self.chunks.groupBy("chunk").cogroup(by_chunk).applyInArrow(lambda own, got: work(own, got), schema)
+
+    def scored(self, model: DataFrame, replies: DataFrame, left_out: dict[str, int]) -> DataFrame:
+        """The carried rows with entropies, under prefixes that leave out so many counts of each trigram."""
+        names = [prefix + name for prefix in left_out for name in ("entropy", "word_entropy")]
+        schema = StructType([*self.carried, *(StructField(name, DoubleType()) for name in names)])
+        return self.each_chunk(partial(_score, _histograms(model), list(left_out.values()), names), schema, replies)
+
+
+@dataclass(frozen=True)
+class CountedCorpus:
+    """A corpus and its ``model``, both in a workspace. Write the model elsewhere to keep it."""
+
+    model: DataFrame
+    _texts: _Texts
+    _replies: DataFrame
+
+    def held_out_entropies(self) -> DataFrame:
+        """The corpus without ``text``, and with the entropies of :func:`cross_entropies` in two forms.
+
+        ``entropy`` and ``word_entropy`` leave out each token's own occurrence, as gibberish would
+        else predict itself. Copies of a text still vouch for each other there, so ``fresh_entropy``
+        and ``fresh_word_entropy`` leave out all occurrences of the trigram.
         """
-        probability, weight = np.zeros(len(grams)), np.ones(len(grams))
-        counted = np.ones(len(grams), bool)
-        for order in range(ORDER, 0, -1):
-            suffix = grams & _last_symbols(order)
-            at = np.searchsorted(self.gram_keys, _key(order, suffix))
-            context = np.searchsorted(self.context_keys, _key(order, suffix >> SYMBOL_BITS))
-            probability += weight * np.where(counted, self.shares_without[at], self.shares[at])
-            weight *= np.where(counted, self.backoffs_without[at], self.backoffs[context])
-            # A lower order loses a count only if the longer n-gram vanishes altogether.
-            counted &= self.shares_without[at] == 0
-        return probability + weight / (1 << SYMBOL_BITS)
-
-
-def language_shards(model: DataFrame) -> list[list[str]]:
-    """Groups of languages to broadcast together: one language, or up to ``MAX_SHARD_ENTRIES``."""
-    shards, filled = [[]], 0
-    for language, entries in sorted(model.groupBy("lang").count().collect()):
-        if shards[-1] and filled + entries > MAX_SHARD_ENTRIES:
-            shards.append([])
-            filled = 0
-        shards[-1].append(language)
-        filled += entries
-    return shards
-
-
-def load(model: DataFrame, languages: list[str]) -> dict[str, HashedModel]:
-    """The sorted arrays of one of the :func:`language_shards`."""
-    rows = model.where(F.col("lang").isin(languages)).toArrow()
-    return {name: HashedModel.of(rows.take(at)) for name, at in _rows_by(rows["lang"].combine_chunks())}
-
-
-def cross_entropies(models: dict[str, HashedModel], texts: pa.Array, languages: pa.Array) -> np.ndarray:
-    """The mean negative log of the held-out probabilities of each text that was counted.
-
-    It is NaN for an empty text, and for a language without a model.
+        return self._texts.scored(self.model, self._replies, {"": 1, "fresh_": _ALL})
+
+
+def count_ngrams(docs: DataFrame, space: Workspace, counts: TextCounts = TextCounts()) -> CountedCorpus:
+    """Count all of ``text`` by ``lang``. A null ``lang`` becomes the language with the empty name."""
+    texts = _Texts.of(docs, space, counts)
+    sizes = texts.chunks.groupBy("lang").agg(F.sum("size")).collect()
+    shards = {language: size // hash_arrays.SHARD_KEYS + 1 for language, size in sizes}
+    tables, replies = [], []
+    for order in reversed(ORDERS):
+        sent = texts.each_chunk(partial(_send_counts, shards, order), _REQUESTS, *replies[-1:])
+        results = space.store(hash_arrays.add_up(sent, shards))
+        tables.append(hash_arrays.table_in(results).withColumn("order", F.lit(order)))
+        replies.append(hash_arrays.replies_in(results).withColumn("order", F.lit(order)))
+    return CountedCorpus(reduce(DataFrame.union, tables), texts, reduce(DataFrame.union, replies))
+
+
+def cross_entropies(model: DataFrame, docs: DataFrame, space: Workspace) -> DataFrame:
+    """Score other ``docs`` by a stored ``model``, and return them without their ``text``.
+
+    ``entropy`` is the mean negative log probability of a text's tokens, and ``word_entropy`` that of
+    its tokens other than ASCII symbols. They are null without such tokens, and in a language that
+    the model lacks.
     """
-    entropies = np.full(len(texts), np.nan)
-    for language, rows in _rows_by(languages):
-        grams, lengths = ngrams(texts.take(rows))
-        if language in models and len(grams):
-            encoded = pa.array(grams).dictionary_encode()
-            costs = -np.log(models[language].held_out_probabilities(encoded.dictionary.to_numpy()))
-            filled = lengths > 0
-            sums = np.add.reduceat(costs[encoded.indices.to_numpy()], offsets_of(lengths)[:-1][filled])
-            entropies[rows[filled]] = sums / lengths[filled]
-    return entropies
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count within the task, so that a frequent n-gram is shuffled as a few rows."""
-    pending, size = defaultdict(list), 0
-    for batch in batches:
-        for part in slices(batch["text"]):
-            for language, rows in _rows_by(batch["lang"][part]):
-                grams, _ = ngrams(batch["text"][part].take(rows))
-                pending[language].append(np.unique(grams, return_counts=True))
-                size += len(pending[language][-1][0])
-            if size > _PENDING_COUNTS:
-                yield from _summed(pending)
-                pending, size = defaultdict(list), 0
-    yield from _summed(pending)
-
-
-def _summed(pending: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
-    for language, parts in pending.items():
-        grams, counts = map(np.concatenate, zip(*parts))
-        distinct, index = np.unique(grams, return_inverse=True)
-        sums = np.bincount(index, counts).astype(np.int64)
-        yield pa.record_batch([pa.repeat(language, len(sums)), distinct, sums], ["lang", "gram", "count"])
-
-
-def _discounts() -> Column:
-    """The three discounts, from how many n-grams have each count from one to four."""
-    n = [None, *(F.count_if(F.col("count") == count) for count in range(1, 5))]
-    y = F.try_divide(n[1], n[1] + 2 * n[2])
-    estimates = [count - (count + 1) * y * F.try_divide(n[count + 1], n[count]) for count in (1, 2, 3)]
-    usable = (n[4] > 0) & (estimates[0] > 0) & (estimates[1] > 0) & (estimates[2] > 0)
-    return F.when(usable, F.array(*estimates)).otherwise(F.array(*map(F.lit, _FALLBACK_DISCOUNTS)))
-
-
-def _rows_by(values: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    encoded = values.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    ends = np.cumsum(np.bincount(codes))
-    return zip(encoded.dictionary.to_pylist(), np.split(np.argsort(codes, kind="stable"), ends[:-1]))
-
-
-def _last_symbols(count: int) -> int:
-    return (1 << SYMBOL_BITS * count) - 1
-
-
-def _key(order: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
-    return symbols | (order << SYMBOL_BITS * ORDER)
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+    texts = _Texts.of(docs, space)
+    shards = hash_arrays.shard_counts(model)
+    replies = []
+    for order in ORDERS:
+        sent = texts.each_chunk(partial(_send_keys, shards, order), _REQUESTS)
+        table = model.where(F.col("order") == order)
+        results = hash_arrays.look_up(table, sent, shards, n_counters=1 if order == ORDERS[-1] else 5)
+        replies.append(space.store(hash_arrays.replies_in(results).withColumn("order", F.lit(order))))
+    return texts.scored(model, reduce(DataFrame.union, replies), {"": 0})
+
+
+def _send_keys(shards: dict[str, int], order: int, stored: pa.Table, _replies: pa.Table) -> pa.Table:
+    chunk = Chunk.of(stored)
+    if chunk.language not in shards:
+        return hash_arrays.REQUESTS.empty_table()
+    keys, _, _ = hash_arrays.distinct_keys(chunk.ngram_hashes(order), shards[chunk.language])
+    return hash_arrays.requests(chunk.language, chunk.number, keys)
+
+
+def _send_counts(shards: dict[str, int], order: int, stored: pa.Table, replies: pa.Table) -> pa.Table:
+    """What a chunk adds to the n-grams of an ``order``, given the ``replies`` for the next higher."""
+    chunk = Chunk.of(stored)
+    keys, _, key_at = hash_arrays.distinct_keys(chunk.ngram_hashes(order), shards[chunk.language])
+    tally = partial(np.bincount, minlength=len(keys))
+    if order == ORDERS[-1]:
+        amounts = [tally(np.delete(key_at, chunk.starts))]
+    else:
+        ends = hash_arrays.distinct_keys(chunk.ngram_hashes(order + 1), shards[chunk.language])[1]
+        owned, (counts, *_) = hash_arrays.read_replies(replies)
+        ends, counts = (values.compress(owned & (counts > 0)) for values in (ends, counts))
+        contexts = key_at[ends - 1]
+        followers = (tally(contexts.compress(kind)) for kind in (counts == 1, counts == 2, counts > 2))
+        amounts = [tally(key_at[ends]), tally(contexts, counts), *followers]
+    return hash_arrays.requests(chunk.language, chunk.number, keys, amounts)
+
+
+def _histograms(model: DataFrame) -> dict[str, tuple[int, np.ndarray]]:
+    """Each language's number of shards, and the histogram of each of its orders."""
+    sums = [F.sum(F.when(F.col("order") == order, F.col("histogram")[at])) for order in ORDERS for at in range(7)]
+    rows = model.groupBy("lang", "shards").agg(*sums).collect()
+    return {language: (shards, np.reshape(totals, (len(ORDERS), -1))) for language, shards, *totals in rows}
+
+
+@dataclass(frozen=True)
+class _Order:
+    """For each token: the count of the n-gram that it ends, and its context's total and discounted mass."""
+
+    counts: np.ndarray
+    total: np.ndarray
+    freed: np.ndarray
+    discounts: np.ndarray
+
+    def probability(self, left_out: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        counts, total = self.counts - left_out, np.maximum(self.total, self.counts) - left_out
+        discount = self.discounts[np.minimum(counts, 3)]
+        freed = self.freed - self.discounts[np.minimum(self.counts, 3)] + discount
+        # The floor changes nothing unless two n-grams share a key.
+        freed = np.maximum(freed, self.discounts[1:].min())
+        return np.where(total > 0, (counts - discount + freed * lower) / np.maximum(total, 1), lower)
+
+
+def _score(languages: dict, left_out: list[int], names: list[str], stored: pa.Table, replies: pa.Table) -> pa.Table:
+    chunk, rows = Chunk.of(stored), carried_rows(stored)
+    entropies = [pa.nulls(rows.num_rows, pa.float64())] * len(names)
+    if chunk.language in languages:
+        costs = _costs(chunk, *languages[chunk.language], replies, left_out)
+        entropies = [chunk.means(row, among) for row in costs for among in (chunk.tokens > 0, chunk.is_word)]
+    return pa.table([*rows.columns, *entropies], [*rows.column_names, *names])
+
+
+def _costs(chunk: Chunk, shards: int, histograms: np.ndarray, replies: pa.Table, left_out: list[int]) -> np.ndarray:
+    """The negative log probability of every token, in a row for each number of counts left out."""
+    discounts = list(map(_discounts, histograms))
+    key_at, counts, contexts = [], [], []
+    for order in ORDERS:
+        key_at.append(hash_arrays.distinct_keys(chunk.ngram_hashes(order), shards)[2])
+        own, *as_context = hash_arrays.read_replies(replies.filter(pc.field("order") == order))[1]
+        counts.append(own)
+        if as_context:
+            contexts.append((as_context[0], sum(map(np.multiply, discounts[order][1:], as_context[1:]))))
+    by_count, total = histograms[0, 1:6], histograms[0, 6]
+    empty_context = total, by_count @ discounts[0][[1, 2, 3, 3, 3]]
+
+    costs = np.zeros((len(left_out), len(chunk.tokens)))
+    for start in range(1, len(chunk.tokens), _BLOCK):
+        end = min(start + _BLOCK, len(chunk.tokens))
+        before = ([sums[at[start - 1 : end - 1]] for sums in context] for context, at in zip(contexts, key_at))
+        orders = [
+            _Order(count[at[start:end]], *context, discount)
+            for count, at, context, discount in zip(counts, key_at, (empty_context, *before), discounts)
+        ]
+        for row, most in enumerate(left_out):
+            costs[row, start:end] = -np.log(_probability(orders, most, 1 / max(by_count.sum(), 1)))
+    return costs
+
+
+def _probability(orders: list[_Order], most_left_out: np.ndarray | int, uniform: float) -> np.ndarray | float:
+    if not orders:
+        return uniform
+    *lower, highest = orders
+    left_out = np.minimum(highest.counts, most_left_out)
+    # A lower order loses a count only if the longer n-gram vanishes altogether.
+    vanishes = (left_out > 0) & (left_out == highest.counts)
+    return highest.probability(left_out, _probability(lower, vanishes, uniform))
+
+
+def _discounts(n: np.ndarray) -> np.ndarray:
+    """The discounts, from how many n-grams have each count from one to four."""
+    if n[1:5].all():
+        y = n[1] / (n[1] + 2 * n[2])
+        estimates = [count - (count + 1) * y * n[count + 1] / n[count] for count in (1, 2, 3)]
+        if min(estimates) > 0:
+            return np.array([0, *estimates])
+    return np.array(_FALLBACK_DISCOUNTS)

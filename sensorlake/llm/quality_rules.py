@@ -2,8 +2,7 @@
 
 Gibberish and text in the wrong language surprise the language's model far more than typical prose
 does. Padding, keyword lists and shouting surprise it far less. So there is a bound on either side.
-A model of word trigrams sees rare words and word order. One of characters sees spelling, and also
-serves scripts without blanks. A text has to be usual for both.
+The model's trigrams see rare words, word order and punctuation, and characters in scripts without blanks.
 """
 
 from collections import Counter
@@ -11,14 +10,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm import kneser_ney, word_model
 from sensorlake.llm.joins import attach
-from sensorlake.llm.texts import as_bytes, share, vectorized, whole_text
-from sensorlake.sources.scratch import materialize
+from sensorlake.llm.kneser_ney import count_ngrams
+from sensorlake.llm.texts import as_bytes, whole_text
+from sensorlake.llm.token_chunks import TextCounts
+from sensorlake.sources.scratch import materialize, workspace
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -26,7 +25,7 @@ _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 5
 _MAD_TO_DEVIATION = 1.4826
-_ENTROPIES = ("entropy", "word_entropy", "fresh_entropy")
+_ENTROPIES = ("entropy", "fresh_entropy", "fresh_word_entropy")
 
 
 @dataclass(frozen=True)
@@ -35,71 +34,63 @@ class QualityRules:
 
     Chance moves the perplexity of a short text more, so the bands widen below about
     ``steady_chars`` characters. ``min_deviation`` keeps them open where a language has few texts.
-    Near copies make each other's words a little more likely, hence ``word_deviations_below``.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     deviations_below: float = 3.0
     deviations_above: float = 3.0
-    word_deviations_below: float = 4.0
     steady_chars: int = 3000
     min_deviation: float = 0.01
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row's ``doc_id``, counts, three perplexities with their bounds, ``base_failed`` and ``kept``.
+    """Each row's ``doc_id``, counts, ``base_failed``, ``kept``, and perplexities with their bounds.
 
-    ``perplexity`` is that of the characters, and ``word_perplexity`` that of the words. Copies of
-    a text lower the latter, so it has only an upper bound. ``fresh_perplexity`` takes each of the
-    text's word trigrams as new to the corpus, and has both. Many near copies lower even that, so
-    its lower bound is 1 for a text that other texts mostly repeat.
+    Copies of a text lower its ``perplexity``, so that has only an upper bound. ``fresh_perplexity``
+    takes each of the text's trigrams as new to the corpus, and has both. Many near copies lower even
+    that, so its lower bound is 1 for a text that other texts mostly repeat. Predictable symbols can
+    hide unlikely words in a mean over tokens, so ``word_perplexity``, the fresh perplexity of the
+    words alone, has an upper bound too. A text of nothing but symbols fails. A value on a bound passes.
 
     Words are separated by ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in five-word windows that occur more than once.
     The models are counted over all of ``docs``, by ``lang``. The bands come from all distinct texts
     that pass the base rules, so a text with many copies does not shift them.
 
-    A null or empty text has zero counts and null perplexities, and fails. Rows with a null ``lang``
-    form one more language. Repeated rows and null ids are all returned. Other columns are ignored.
+    A null, empty or blank text has zero counts and null perplexities, and fails. A long one is scored
+    whole. Rows with a null ``lang`` form one more language. Repeated rows and null ids are all
+    returned, and no rows give no rows. Other columns are ignored.
     """
     texts = docs.select("doc_id", whole_text("lang").alias("lang"), whole_text().alias("text"))
-    model = kneser_ney.train(texts)
-    shards = kneser_ney.language_shards(model)
-    # A language whose texts are all empty is in no shard, so the first takes all that are left.
-    elsewhere = [language for shard in shards[1:] for language in shard]
-    parts = [texts.where(~F.col("lang").isin(elsewhere))]
-    parts += [texts.where(F.col("lang").isin(shard)) for shard in shards[1:]]
-    measured = reduce(
-        DataFrame.union,
-        (_measure(part, kneser_ney.load(model, shard)) for part, shard in zip(parts, shards)),
-    )
+    waves = [_measure(texts.where(F.col("lang").isin(wave))) for wave in _language_waves(texts)]
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    measured = materialize(measured.withColumn("base_failed", failed), "characters")
-    words = word_model.cross_entropies(texts)
-    measured = materialize(measured.join(words, ["text_key"], "left"), "measures")
+    measured = reduce(DataFrame.union, waves).withColumn("base_failed", failed)
 
     def bound(entropy: str, deviations: float) -> Column:
         return F.col(f"{entropy}_centre") + deviations * F.col(f"{entropy}_deviation") * _short_text_factor(rules)
 
-    repeated = 2 * F.col("word_entropy") < F.col("fresh_entropy")
-    lowest = {
-        "entropy": bound("entropy", -rules.deviations_below),
-        "fresh_entropy": F.when(repeated, 0).otherwise(bound("fresh_entropy", -rules.word_deviations_below)),
+    entropy, fresh, of_words = map(F.col, _ENTROPIES)
+    highest, highest_fresh, highest_of_words = (bound(name, rules.deviations_above) for name in _ENTROPIES)
+    lowest_fresh = F.when(2 * entropy < fresh, 0).otherwise(bound("fresh_entropy", -rules.deviations_below))
+    usual = (entropy <= highest) & fresh.between(lowest_fresh, highest_fresh) & (of_words <= highest_of_words)
+    figures = {
+        "perplexity": entropy,
+        "max_perplexity": highest,
+        "fresh_perplexity": fresh,
+        "min_fresh_perplexity": lowest_fresh,
+        "max_fresh_perplexity": highest_fresh,
+        "word_perplexity": of_words,
+        "max_word_perplexity": highest_of_words,
     }
-    kept, figures = ~F.col("base_failed"), []
-    for entropy in _ENTROPIES:
-        name, highest = entropy.replace("entropy", "perplexity"), bound(entropy, rules.deviations_above)
-        figures.append(F.exp(entropy).alias(name))
-        if entropy in lowest:
-            kept &= F.col(entropy) >= lowest[entropy]
-            figures.append(F.exp(lowest[entropy]).alias(f"min_{name}"))
-        kept &= F.col(entropy) <= highest
-        figures.append(F.exp(highest).alias(f"max_{name}"))
     return attach(measured, _bands(measured, rules), ["lang"], "left").select(
-        "doc_id", *BASE_COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), *figures
+        "doc_id",
+        *BASE_COUNTS,
+        "base_failed",
+        F.coalesce(usual & ~F.col("base_failed"), F.lit(False)).alias("kept"),
+        *(F.exp(value).alias(name) for name, value in figures.items()),
     )
 
 
@@ -125,22 +116,28 @@ def _repeated_words(words: list[bytes]) -> int:
     return _REPEAT_WINDOW + int(np.minimum(np.diff(starts), _REPEAT_WINDOW).sum())
 
 
-def _measure(texts: DataFrame, models: dict[str, kneser_ney.HashedModel]) -> DataFrame:
-    shared = share(texts.sparkSession, models)
+def _language_waves(texts: DataFrame) -> list[list[str]]:
+    """At most three groups of languages, each a single one or no more than half of the corpus.
+
+    Languages share no counts, so one group's model can leave the disk before the next is counted.
+    """
+    sizes = Counter(dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()))
+    half, waves, filled = sizes.total() / 2, [[]], 0
+    for language, size in sizes.most_common():
+        if waves[-1] and filled + size > half:
+            waves.append([])
+            filled = 0
+        waves[-1].append(language)
+        filled += size
+    return waves
 
-    def compute(batch: pa.Array, languages: pa.Array) -> list:
-        entropies = kneser_ney.cross_entropies(shared.value, batch, languages)
-        counts = zip(*map(base_counts, as_bytes(batch)))
-        return [*counts, pa.array(entropies, mask=np.isnan(entropies))]
 
-    measures = vectorized(compute, ", ".join(f"{name} long" for name in BASE_COUNTS) + ", entropy double")
-    return texts.select(
-        "doc_id",
-        "lang",
-        word_model.text_key(),
-        F.length("text").alias("n_chars"),
-        F.inline(F.array(measures(F.col("text"), F.col("lang")))),
-    )
+def _measure(texts: DataFrame) -> DataFrame:
+    """Each row's counts and entropies, from one reading of the ``texts``."""
+    described = texts.withColumns({"text_key": F.xxhash64("lang", "text"), "n_chars": F.length("text")})
+    counts = TextCounts(BASE_COUNTS, lambda batch: zip(*map(base_counts, as_bytes(batch))))
+    with workspace(texts.sparkSession, "language-model") as space:
+        return materialize(count_ngrams(described, space, counts).held_out_entropies(), "measures")
 
 
 def _short_text_factor(rules: QualityRules) -> Column:
@@ -152,10 +149,8 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
     Rounding leaves a few thousand distinct values, so the exact medians merge small histograms.
     """
-    passing = materialize(
-        measured.where(~F.col("base_failed")).select("lang", "text_key", "n_chars", *_ENTROPIES).distinct(),
-        "distinct-texts",
-    )
+    passing = measured.where(~F.col("base_failed")).select("lang", "text_key", "n_chars", *_ENTROPIES)
+    passing = materialize(passing.dropDuplicates(["lang", "text_key"]), "distinct-texts")
     centres, deviations = [], []
     for entropy in _ENTROPIES:
         centres.append(F.median(F.round(entropy, 3)).alias(f"{entropy}_centre"))

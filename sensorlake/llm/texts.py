@@ -18,6 +18,9 @@ from xxhash import xxh3_64_intdigest
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1024
 
+# The scripts that put no blanks between their words, as a class of Arrow's regular expressions.
+UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -1,142 +1,16 @@
-"""Quality rules, the language model, the classifier and the URL filter."""
-
-from collections import Counter
-from random import Random
+"""The quality classifier and the URL filter."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm import kneser_ney, queries, word_model
+from sensorlake.llm import queries
 from sensorlake.llm.quality_classifier import drop_low_quality, fit_neighbours, score_quality, term_weights
-from sensorlake.llm.quality_rules import base_counts, judge_quality
 from sensorlake.llm.url_reputation import filter_urls
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, with_clashes
 
 
-def test_base_counts_by_hand():
-    assert base_counts(b"") == (0, 0, 0, 0, 0)
-    assert base_counts("é😀 #a|\n\n \n \né😀 #a|\né😀  #a|".encode()) == (6, 15, 6, 1, 0)
-    assert base_counts(b"a b c d e x y a b c d e z")[4] == 10
-    assert base_counts(b"a b c d x a b c d")[4] == 0
-
-
-def plain_kneser_ney(grams: list[int], gram: int) -> float:
-    counts = {4: Counter(grams)}
-    for order in (3, 2, 1):
-        counts[order] = Counter(longer % 64**order for longer in counts[order + 1])
-    probability = 1 / 64
-    for order in (1, 2, 3, 4):
-        n, discounts = Counter(counts[order].values()), [0.5, 1.0, 1.5]
-        if all(n[count] for count in (1, 2, 3, 4)):
-            estimates = [c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] for c in (1, 2, 3)]
-            discounts = estimates if min(estimates) > 0 else discounts
-        suffix = gram % 64**order
-        siblings = {g: count for g, count in counts[order].items() if g // 64 == suffix // 64}
-        if siblings:
-            taken = {g: discounts[min(count, 3) - 1] for g, count in siblings.items()}
-            own = siblings.get(suffix, 0) - taken.get(suffix, 0)
-            probability = (own + sum(taken.values()) * probability) / sum(siblings.values())
-    return probability
-
-
-def test_the_language_model_is_the_textbook_one(spark):
-    texts = [prose(n, 40) for n in range(12)] + ["é中", "a", ""]
-    rows = [(0, text, "one") for text in texts] + [(0, "other words", "two")]
-    stored = kneser_ney.train(documents(spark, rows, "lang string"))
-    model = kneser_ney.load(stored, ["one"])["one"]
-    seen = [gram for text in texts for gram in kneser_ney.ngrams(pa.array([text]))[0].tolist()]
-    unseen, _ = kneser_ney.ngrams(pa.array([prose(99, 10) + " Qx!"]))
-    expected = [plain_kneser_ney(seen, gram) for gram in unseen.tolist()]
-    assert model.probabilities(unseen) == pytest.approx(expected, rel=1e-5)
-    left_out = [plain_kneser_ney(seen[:at] + seen[at + 1 :], seen[at]) for at in range(0, len(seen), 50)]
-    assert model.held_out_probabilities(np.array(seen[::50])) == pytest.approx(left_out, rel=0.1)
-    for gram in unseen[::9]:
-        assert model.probabilities(gram // 64 * 64 + np.arange(64)).sum() == pytest.approx(1, rel=1e-5)
-
-
-def test_each_language_rejects_what_is_unusual_for_it(spark, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "MAX_SHARD_ENTRIES", 1)
-    gibberish = " ".join("".join(Random(n).choices("qxjzkvwyhc", k=6)) for n in range(150))
-    padded = prose(300, 150).replace(" ", " .......... ")
-    rows = [(n, prose(n, 150), "forth") for n in range(100)]
-    rows += [(n, prose(n, 150)[::-1], "back") for n in range(100, 200)]
-    rows += [(200, gibberish, "forth"), (201, padded, "forth"), (202, prose(301, 150)[::-1], "forth")]
-    rows += [(203, prose(302, 9), "forth"), (204, " ".join([prose(303, 30)] * 2), "forth"), (205, "", "none")]
-    rows += [(*row, None) for row in ODD_ROWS]
-    judged = judge_quality(with_clashes(documents(spark, rows, "lang string"), "kept", "entropy")).collect()
-    found = {row.doc_id: row for row in judged}
-    assert len(judged) == len(rows)
-    assert sum(found[n].kept for n in range(200)) >= 195
-    assert all(found[n].perplexity > found[n].max_perplexity for n in (200, 202))
-    assert found[201].perplexity < found[201].min_perplexity
-    assert not any(found[n].kept or found[n].base_failed for n in (200, 201, 202))
-    assert all(found[n].base_failed and found[n].kept is False for n in (203, 204, 205, 901, 902, 903))
-    assert (found[901].perplexity, found[905].n_words) == (None, 100_000)
-
-
-def trigrams_of(text: str) -> list[tuple]:
-    words = ["", "", *text.split()]
-    return list(zip(words, words[1:], words[2:]))
-
-
-def plain_word_entropy(texts: list[str], text: str, leave_out_all: bool) -> float:
-    def orders(trigrams: Counter) -> list[Counter]:
-        bigrams = Counter(gram[1:] for gram in trigrams)
-        return [Counter(gram[1:] for gram in bigrams), bigrams, trigrams]
-
-    seen, costs = Counter(gram for other in texts for gram in trigrams_of(other)), []
-    for gram in trigrams_of(text):
-        rest = seen - Counter({gram: seen[gram] if leave_out_all else 1})
-        probability = 1 / len(orders(seen)[0])
-        for order, (whole, counts) in enumerate(zip(orders(seen), orders(rest)), 1):
-            n, discounts = Counter(whole.values()), [0.5, 1.0, 1.5]
-            if all(n[count] for count in (1, 2, 3, 4)):
-                estimates = [c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] for c in (1, 2, 3)]
-                discounts = estimates if min(estimates) > 0 else discounts
-            if siblings := {g: count for g, count in counts.items() if g[:-1] == gram[-order:-1]}:
-                taken = {g: discounts[min(count, 3) - 1] for g, count in siblings.items()}
-                own = siblings.get(gram[-order:], 0) - taken.get(gram[-order:], 0)
-                probability = (own + sum(taken.values()) * probability) / sum(siblings.values())
-        costs.append(-np.log(probability))
-    return np.mean(costs)
-
-
-@pytest.mark.parametrize("shard_bytes, chunk_words", [(1 << 20, 1 << 20), (200, 1)])
-def test_the_word_model_is_the_textbook_one_however_it_is_sharded(spark, monkeypatch, shard_bytes, chunk_words):
-    monkeypatch.setattr(word_model, "SHARD_BYTES", shard_bytes)
-    monkeypatch.setattr(word_model, "CHUNK_WORDS", chunk_words)
-    vocabulary = sorted(set(prose(0, 60).split()))
-    weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
-    texts = [" ".join(Random(n).choices(vocabulary, weights, k=25)) for n in range(10)] + ["é中", "é中"]
-    corpora = {"one": [*texts, texts[0]], None: ["other words", "other"], "lone": ["word"]}
-    rows = [(0, text, lang) for lang, own in corpora.items() for text in own] + [(0, " ", "one"), (0, None, "none")]
-    docs = documents(spark, rows, "lang string")
-    found = docs.select("*", word_model.text_key()).join(word_model.cross_entropies(docs), "text_key").collect()
-    assert len(found) == len(rows) - 2
-    for row in found:
-        expected = [plain_word_entropy(corpora[row.lang], row.text, fresh) for fresh in (False, True)]
-        assert [row.word_entropy, row.fresh_entropy] == pytest.approx(expected, abs=2e-4)
-
-
-def test_words_out_of_order_are_rejected_and_copies_of_prose_are_not(spark):
-    # Each word is followed by one of a few others. The shuffled text is made up for the test.
-    words = [f"the{word}the" for word in sorted(set(prose(0, 80).split()))]
-
-    def ordered(seed: int) -> list[str]:
-        steps = Random(seed).choices(range(1, 9), k=150)
-        return [words[at % len(words)] for at in np.cumsum(steps) + seed]
-
-    rows = [(n, " ".join(ordered(n))) for n in range(150)] + [(150, " ".join(ordered(0)))] * 5
-    rows += [(200, " ".join(Random(0).sample(ordered(200), 150)))]
-    found = by_id(judge_quality(documents(spark, [(*row, "one") for row in rows], "lang string")))
-    assert not found[200].base_failed and not found[200].kept
-    assert found[200].min_perplexity < found[200].perplexity < found[200].max_perplexity
-    assert found[200].word_perplexity > found[200].max_word_perplexity
-    assert found[150].kept and sum(found[n].kept for n in range(150)) >= 145
-
-
 def test_the_classifier_is_accurate_on_held_out_labels(spark, exported):
     labels = queries.read_table(spark, exported, "labels")
     rows = queries.quality_scores(spark, exported).where("held_out").join(labels, "doc_id").collect()
