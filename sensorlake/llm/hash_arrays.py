@@ -38,11 +38,18 @@ _RESULTS = pa.schema(
 )
 
 
-def distinct_keys(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted keys of 64-bit ``hashes``, one place where each occurs, and the number of each hash's key."""
+def distinct_keys(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct keys of 64-bit ``hashes``, and the place of each hash among them."""
     return _distinct((hashes % np.uint64(shards << _KEY_BITS)).view(np.int64))
 
 
+def one_of_each(places: np.ndarray) -> np.ndarray:
+    """For the ``places`` of some hashes among their distinct keys, the index of one hash per key."""
+    chosen = np.empty(places.max() + 1, np.int32)
+    chosen[places] = np.arange(len(places), dtype=np.int32)
+    return chosen
+
+
 def requests(language: str, chunk: int, keys: np.ndarray, amounts: Sequence[np.ndarray] = ()) -> pa.Table:
     """The requests for sorted, distinct ``keys``, with any ``amounts`` to add to their counters."""
     shards, rows = keys >> _KEY_BITS, []
@@ -94,13 +101,13 @@ def _by_shard(rows: DataFrame, shards: Mapping[str, int]) -> GroupedData:
 def _add_up(sent: pa.Table, shards: Mapping[str, int]) -> pa.Table:
     received = list(_unpacked(sent["request"]))
     bounds = offsets_of([len(request[0]) for request in received])
-    keys, owners, places = _distinct(np.concatenate([np.cumsum(request.pop(0)) for request in received]))
+    keys, places = _distinct(np.concatenate([np.cumsum(request.pop(0)) for request in received]))
     counters = np.zeros((len(received[0]), len(keys)), np.int64)
     for start, end in pairwise(bounds):
         for counter, amount in zip(counters, received.pop(0)):
             counter[places[start:end]] += amount
     owned = np.zeros(len(places), bool)
-    owned[owners] = True
+    owned[one_of_each(places)] = True
     replies = (pack(owned[start:end], *counters.take(places[start:end], axis=1)) for start, end in pairwise(bounds))
     shard = {
         "shards": shards[sent["lang"][0].as_py()],
@@ -134,10 +141,22 @@ def _unpacked(column: pa.ChunkedArray) -> Iterator[list[np.ndarray]]:
     return (unpack(packed.as_py()) for packed in column)
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.argsort(values)
-    values = values[order]
-    is_new = np.append(True, values[1:] != values[:-1])
-    places = np.empty(len(values), np.int32)
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, order = _sorted_with_order(keys)
+    is_new = np.append(True, keys[1:] != keys[:-1])
+    places = np.empty(len(keys), np.int32)
     places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return values.compress(is_new), order.compress(is_new), places
+    return keys.compress(is_new), places
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting keys with their places in the low bits is several times faster than ``argsort``."""
+    place_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max()).bit_length() + place_bits - 64, 0)
+    both = (keys >> lost_bits << place_bits | np.arange(len(keys))).view(np.uint64)
+    both.sort()
+    order = (both & (1 << place_bits) - 1).view(np.int64)
+    if not lost_bits:
+        return (both >> place_bits).view(np.int64), order
+    order = order[np.argsort(keys[order], kind="stable")]
+    return keys[order], order

@@ -121,19 +121,19 @@ def _send_keys(shards: dict[str, int], order: int, stored: pa.Table, _replies: p
     chunk = Chunk.of(stored)
     if chunk.language not in shards:
         return hash_arrays.REQUESTS.empty_table()
-    keys, _, _ = hash_arrays.distinct_keys(chunk.ngram_hashes(order), shards[chunk.language])
+    keys, _ = chunk.ngrams(order, shards[chunk.language])
     return hash_arrays.requests(chunk.language, chunk.number, keys)
 
 
 def _send_counts(shards: dict[str, int], order: int, stored: pa.Table, replies: pa.Table) -> pa.Table:
     """What a chunk adds to the n-grams of an ``order``, given the ``replies`` for the next higher."""
     chunk = Chunk.of(stored)
-    keys, _, key_at = hash_arrays.distinct_keys(chunk.ngram_hashes(order), shards[chunk.language])
+    keys, key_at = chunk.ngrams(order, shards[chunk.language])
     tally = partial(np.bincount, minlength=len(keys))
     if order == ORDERS[-1]:
         amounts = [tally(np.delete(key_at, chunk.starts))]
     else:
-        ends = hash_arrays.distinct_keys(chunk.ngram_hashes(order + 1), shards[chunk.language])[1]
+        ends = hash_arrays.one_of_each(chunk.ngrams(order + 1, shards[chunk.language])[1])
         owned, (counts, *_) = hash_arrays.read_replies(replies)
         ends, counts = (values.compress(owned & (counts > 0)) for values in (ends, counts))
         contexts = key_at[ends - 1]
@@ -181,7 +181,7 @@ def _costs(chunk: Chunk, shards: int, histograms: np.ndarray, replies: pa.Table,
     discounts = list(map(_discounts, histograms))
     key_at, counts, contexts = [], [], []
     for order in ORDERS:
-        key_at.append(hash_arrays.distinct_keys(chunk.ngram_hashes(order), shards)[2])
+        key_at.append(chunk.ngrams(order, shards)[1])
         own, *as_context = hash_arrays.read_replies(replies.filter(pc.field("order") == order))[1]
         counts.append(own)
         if as_context:

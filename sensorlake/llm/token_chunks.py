@@ -7,7 +7,7 @@ without blanks every character is a token. Case is kept, and no vocabulary limit
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sensorlake.llm.hash_arrays import distinct_keys
 from sensorlake.llm.packing import pack, unpack
 from sensorlake.llm.texts import UNSPACED_SCRIPTS, offsets_of, slices, utf8, whole_text
 
@@ -49,14 +50,19 @@ class Chunk:
 
     number: int
     language: str
-    tokens: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
     starts: np.ndarray
 
     @classmethod
     def of(cls, stored: pa.Table) -> "Chunk":
         gaps, codes, lengths = unpack(stored["tokens"][0].as_py())
-        tokens = (np.cumsum(gaps) & _TOKEN_MASK).view(np.uint64)[codes]
-        return cls(stored["chunk"][0].as_py(), stored["lang"][0].as_py(), tokens, offsets_of(lengths)[:-1])
+        vocabulary, starts = (np.cumsum(gaps) & _TOKEN_MASK).view(np.uint64), offsets_of(lengths)[:-1]
+        return cls(stored["chunk"][0].as_py(), stored["lang"][0].as_py(), vocabulary, codes.astype(np.int32), starts)
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        return self.vocabulary[self.codes]
 
     @property
     def is_word(self) -> np.ndarray:
@@ -68,13 +74,17 @@ class Chunk:
         sums, counts = (np.add.reduceat(part, self.starts, dtype=float) for part in (np.where(among, values, 0), among))
         return pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
 
-    def ngram_hashes(self, order: int) -> np.ndarray:
-        """A hash of the ``order`` tokens that end at each place. None reaches into another text."""
-        hashes = np.zeros_like(self.tokens)
-        for _ in range(order):
+    def ngrams(self, order: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of the n-grams, and which of them ends at each place. None spans two texts."""
+        hashes = _scrambled(self.vocabulary.copy())
+        if order == 1:
+            keys, key_of_code = distinct_keys(hashes, shards)
+            return keys, key_of_code[self.codes]
+        hashes = hashes[self.codes]
+        for _ in range(1, order):
             hashes = _scrambled(np.roll(hashes, 1) + self.tokens)
             hashes[self.starts] = 0
-        return hashes
+        return distinct_keys(hashes, shards)
 
 
 def chunked(docs: DataFrame, counts: TextCounts) -> DataFrame:
