@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorlake.llm.packing import pack, unpack
+from sensorlake.llm.packing import fold_counters, pack, unfold_counters, unpack
 from sensorlake.llm.texts import offsets_of
 
 SHARD_KEYS = 1 << 21
@@ -54,7 +54,7 @@ def requests(language: str, chunk: int, keys: np.ndarray, amounts: Sequence[np.n
     """The requests for sorted, distinct ``keys``, with any ``amounts`` to add to their counters."""
     shards, rows = keys >> _KEY_BITS, []
     for start, end in pairwise(np.flatnonzero(np.diff(shards, prepend=-1, append=-1))):
-        request = pack(np.diff(keys[start:end], prepend=0), *(amount[start:end] for amount in amounts))
+        request = _pack_entries(keys[start:end], [amount[start:end] for amount in amounts])
         rows.append({"lang": language, "shard": shards[start], "chunk": chunk, "request": request})
     return pa.Table.from_pylist(rows, REQUESTS)
 
@@ -90,7 +90,8 @@ def replies_in(results: DataFrame) -> DataFrame:
 
 def read_replies(replies: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     """Whether a chunk owns each of its keys, and their counters."""
-    owned, *counters = map(np.concatenate, zip(*_unpacked(replies.sort_by("shard")["reply"])))
+    parts = (unfold_counters(unpack(reply.as_py())) for reply in replies.sort_by("shard")["reply"])
+    owned, *counters = map(np.concatenate, zip(*parts))
     return owned.astype(bool), counters
 
 
@@ -99,19 +100,20 @@ def _by_shard(rows: DataFrame, shards: Mapping[str, int]) -> GroupedData:
 
 
 def _add_up(sent: pa.Table, shards: Mapping[str, int]) -> pa.Table:
-    received = list(_unpacked(sent["request"]))
+    sent = sent.sort_by("chunk")
+    received = list(map(_entries, sent["request"]))
     bounds = offsets_of([len(request[0]) for request in received])
-    keys, places = _distinct(np.concatenate([np.cumsum(request.pop(0)) for request in received]))
+    keys, places = _distinct(np.concatenate([request.pop(0) for request in received]))
     counters = np.zeros((len(received[0]), len(keys)), np.int64)
     for start, end in pairwise(bounds):
         for counter, amount in zip(counters, received.pop(0)):
             counter[places[start:end]] += amount
     owned = np.zeros(len(places), bool)
     owned[one_of_each(places)] = True
-    replies = (pack(owned[start:end], *counters.take(places[start:end], axis=1)) for start, end in pairwise(bounds))
+    replies = (_reply(owned[start:end], counters.take(places[start:end], axis=1)) for start, end in pairwise(bounds))
     shard = {
         "shards": shards[sent["lang"][0].as_py()],
-        "arrays": pack(np.diff(keys, prepend=0), *counters),
+        "arrays": _pack_entries(keys, counters),
         "histogram": [*np.bincount(np.minimum(counters[0], 5), minlength=6), counters[0].sum()],
     }
     return _results(sent, replies, shard)
@@ -120,15 +122,14 @@ def _add_up(sent: pa.Table, shards: Mapping[str, int]) -> pa.Table:
 def _look_up(sent: pa.Table, stored: pa.Table, n_counters: int) -> pa.Table:
     if not sent.num_rows:
         return _RESULTS.empty_table()
-    gaps, *counters = next(_unpacked(stored["arrays"]), np.zeros((1 + n_counters, 1), np.int64))
-    keys = np.cumsum(gaps)
+    keys, *counters = next(map(_entries, stored["arrays"]), np.zeros((1 + n_counters, 1), np.int64))
 
-    def reply(request: list[np.ndarray]) -> bytes:
-        wanted = np.cumsum(request[0])
+    def reply(request: pa.Scalar) -> bytes:
+        (wanted,) = _entries(request)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return pack(np.zeros(len(at), bool), *(counter[at] * (keys[at] == wanted) for counter in counters))
+        return _reply(np.zeros(len(at), bool), [counter[at] * (keys[at] == wanted) for counter in counters])
 
-    return _results(sent, map(reply, _unpacked(sent["request"])))
+    return _results(sent, map(reply, sent["request"]))
 
 
 def _results(sent: pa.Table, replies: Iterator[bytes], *others: dict) -> pa.Table:
@@ -137,8 +138,17 @@ def _results(sent: pa.Table, replies: Iterator[bytes], *others: dict) -> pa.Tabl
     return pa.Table.from_pylist([shard | row for row in (*rows, *others)], _RESULTS)
 
 
-def _unpacked(column: pa.ChunkedArray) -> Iterator[list[np.ndarray]]:
-    return (unpack(packed.as_py()) for packed in column)
+def _pack_entries(keys: np.ndarray, counters: Sequence[np.ndarray]) -> bytes:
+    return pack(np.diff(keys, prepend=0), *fold_counters(counters) if len(counters) else ())
+
+
+def _entries(packed: pa.Scalar) -> list[np.ndarray]:
+    gaps, *folded = unpack(packed.as_py())
+    return [np.cumsum(gaps), *(unfold_counters(folded) if folded else ())]
+
+
+def _reply(owned: np.ndarray, counters: Sequence[np.ndarray]) -> bytes:
+    return pack(*fold_counters([owned, *counters]))
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,42 +4,70 @@ A number is cut into groups of seven bits, and the groups of equal significance
 together. Small counts, and the gaps between sorted hashes, then take little more than their entropy.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
+import zstandard
 
 from sensorlake.llm.texts import offsets_of
 
 _MORE = 0x80
+# The groups repeat only by chance, and coding such matches costs more than it saves.
+_FEW_MATCHES = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "hash_log": 6}
+_LARGE = 3
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Pack arrays that are not empty and hold no negative number."""
-    codec, sizes, planes = pa.Codec("zstd", 1), [], []
+    codec = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_FEW_MATCHES))
+    planes = []
     for values in arrays:
         values = values.astype(np.min_scalar_type(int(values.max())))
         while len(values):
             more = values >= _MORE
-            planes.append(codec.compress(values.astype(np.uint8) | more.view(np.uint8) << 7, asbytes=True))
-            sizes += [len(values), len(planes[-1])]
+            planes.append(codec.compress(values.astype(np.uint8) | more.view(np.uint8) << 7))
             values = values.compress(more) >> 7
-    return np.array([len(sizes), *sizes], "<u4").tobytes() + b"".join(planes)
+    return np.array([len(planes), *map(len, planes)], "<u4").tobytes() + b"".join(planes)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays that were packed, as 64-bit integers."""
-    codec, arrays, planes = pa.Codec("zstd"), [], []
+    codec, arrays, planes = zstandard.ZstdDecompressor(), [], []
     sizes = np.frombuffer(packed, "<u4", int.from_bytes(packed[:4], "little"), 4)
     data = memoryview(packed)[4 + sizes.nbytes :]
-    for length, (start, end) in zip(sizes[::2].tolist(), pairwise(offsets_of(sizes[1::2]))):
-        planes.append(np.frombuffer(codec.decompress(data[start:end], length, asbytes=True), np.uint8))
+    for start, end in pairwise(offsets_of(sizes)):
+        planes.append(np.frombuffer(codec.decompress(data[start:end]), np.uint8))
         if planes[-1].max() < _MORE:
             arrays.append(_joined(planes))
             planes = []
     return arrays
 
 
+def fold_counters(counters: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Equally long arrays of counts in a form that packs better.
+
+    Most counts are tiny, and those at one place go together. So each place gets one code for all its
+    counts, by frequency, and only the large counts are listed apart.
+    """
+    patterns = np.zeros(len(counters[0]), np.uint16)
+    for counter in reversed(counters):
+        patterns = patterns << 2 | np.minimum(counter, _LARGE).astype(np.uint16)
+    frequencies = np.bincount(patterns)
+    by_frequency = np.argsort(-frequencies)
+    large = (np.append(0, counter.compress(counter >= _LARGE)) for counter in counters)
+    return [by_frequency[: np.count_nonzero(frequencies)], np.argsort(by_frequency)[patterns], *large]
+
+
+def unfold_counters(folded: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The inverse of :func:`fold_counters`."""
+    patterns, codes, *large = folded
+    counters = [(patterns >> 2 * number & _LARGE)[codes] for number in range(len(large))]
+    for counter, values in zip(counters, large):
+        counter[np.flatnonzero(counter == _LARGE)] = values[1:]
+    return counters
+
+
 def _joined(planes: list[np.ndarray]) -> np.ndarray:
     values = planes[-1].astype(np.int64)
     for plane in planes[-2::-1]:

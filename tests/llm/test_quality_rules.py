@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import functions as F
 
 from sensorlake.llm import hash_arrays, kneser_ney, queries, token_chunks
-from sensorlake.llm.packing import pack, unpack
+from sensorlake.llm.packing import fold_counters, pack, unfold_counters, unpack
 from sensorlake.llm.quality_rules import BASE_COUNTS, QualityRules, base_counts, judge_quality
 from sensorlake.sources.scratch import workspace
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, with_clashes
@@ -80,6 +80,15 @@ def test_base_counts_by_hand():
 def test_packed_numbers_come_back():
     arrays = [np.array([0]), np.array([127, 128, 2**63 - 1, 0, 2**14]), np.arange(70_000), np.array([True, False])]
     assert [array.tolist() for array in unpack(pack(*arrays))] == [array.tolist() for array in arrays]
+    counters = [*np.random.default_rng(0).zipf(1.5, (5, 2000)) - 1, np.zeros(2000, int)]
+    assert np.array_equal(unfold_counters(unpack(pack(*fold_counters(counters)))), counters)
+
+
+@pytest.mark.parametrize("shards", [1, 1 << 25])
+def test_keys_are_sorted_however_wide_they_are(shards):
+    hashes = np.random.default_rng(0).integers(0, 3000, 5000).astype(np.uint64) + np.uint64(1 << 61)
+    expected = np.unique(hashes % np.uint64(shards << 37), return_inverse=True)
+    assert all(map(np.array_equal, hash_arrays.distinct_keys(hashes, shards), expected))
 
 
 def test_equal_tokens_and_no_others_have_equal_hashes():
