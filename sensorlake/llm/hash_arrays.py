@@ -38,16 +38,45 @@ _RESULTS = pa.schema(
 )
 
 
-def distinct_keys(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct keys of 64-bit ``hashes``, and the place of each hash among them."""
-    return _distinct((hashes % np.uint64(shards << _KEY_BITS)).view(np.int64))
-
-
-def one_of_each(places: np.ndarray) -> np.ndarray:
-    """For the ``places`` of some hashes among their distinct keys, the index of one hash per key."""
-    chosen = np.empty(places.max() + 1, np.int32)
-    chosen[places] = np.arange(len(places), dtype=np.int32)
-    return chosen
+class Distinct:
+    """The distinct values among some whole numbers from zero up, which must not be none."""
+
+    def __init__(self, values: np.ndarray):
+        # Sorting values with their index in the low bits is several times faster than ``argsort``.
+        index_bits = len(values).bit_length()
+        lost_bits = max(int(values.max()).bit_length() + index_bits - 64, 0)
+        both = values >> lost_bits
+        both <<= index_bits
+        both |= np.arange(len(values), dtype=np.int32)
+        both = both.view(np.uint64)
+        both.sort()
+        self._order = (both & (1 << index_bits) - 1).view(np.int64)
+        if lost_bits:
+            self._order = self._order[np.argsort(values[self._order], kind="stable")]
+            self._sorted = values[self._order]
+        else:
+            both >>= index_bits
+            self._sorted = both.view(np.int64)
+        self._is_new = np.append(True, self._sorted[1:] != self._sorted[:-1])
+
+    def values(self) -> np.ndarray:
+        """The distinct values, in order."""
+        return self._sorted.compress(self._is_new)
+
+    def firsts(self) -> np.ndarray:
+        """The index at which each of them first occurs."""
+        return self._order.compress(self._is_new)
+
+    def places(self) -> np.ndarray:
+        """The place of each given number among them."""
+        places = np.empty(len(self._order), np.int32)
+        places[self._order] = np.cumsum(self._is_new, dtype=np.int32) - 1
+        return places
+
+
+def distinct_keys(hashes: np.ndarray, shards: int) -> Distinct:
+    """The keys that 64-bit ``hashes`` have in a table of so many ``shards``."""
+    return Distinct((hashes // np.uint64(2**64 // (shards << _KEY_BITS) + 1)).view(np.int64))
 
 
 def requests(language: str, chunk: int, keys: np.ndarray, amounts: Sequence[np.ndarray] = ()) -> pa.Table:
@@ -103,13 +132,14 @@ def _add_up(sent: pa.Table, shards: Mapping[str, int]) -> pa.Table:
     sent = sent.sort_by("chunk")
     received = list(map(_entries, sent["request"]))
     bounds = offsets_of([len(request[0]) for request in received])
-    keys, places = _distinct(np.concatenate([request.pop(0) for request in received]))
+    distinct = Distinct(np.concatenate([request.pop(0) for request in received]))
+    keys, places = distinct.values(), distinct.places()
     counters = np.zeros((len(received[0]), len(keys)), np.int64)
     for start, end in pairwise(bounds):
         for counter, amount in zip(counters, received.pop(0)):
-            counter[places[start:end]] += amount
+            np.add.at(counter, places[start:end], amount)
     owned = np.zeros(len(places), bool)
-    owned[one_of_each(places)] = True
+    owned[distinct.firsts()] = True
     replies = (_reply(owned[start:end], counters.take(places[start:end], axis=1)) for start, end in pairwise(bounds))
     shard = {
         "shards": shards[sent["lang"][0].as_py()],
@@ -149,24 +179,3 @@ def _entries(packed: pa.Scalar) -> list[np.ndarray]:
 
 def _reply(owned: np.ndarray, counters: Sequence[np.ndarray]) -> bytes:
     return pack(*fold_counters([owned, *counters]))
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, order = _sorted_with_order(keys)
-    is_new = np.append(True, keys[1:] != keys[:-1])
-    places = np.empty(len(keys), np.int32)
-    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return keys.compress(is_new), places
-
-
-def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorting keys with their places in the low bits is several times faster than ``argsort``."""
-    place_bits = len(keys).bit_length()
-    lost_bits = max(int(keys.max()).bit_length() + place_bits - 64, 0)
-    both = (keys >> lost_bits << place_bits | np.arange(len(keys))).view(np.uint64)
-    both.sort()
-    order = (both & (1 << place_bits) - 1).view(np.int64)
-    if not lost_bits:
-        return (both >> place_bits).view(np.int64), order
-    order = order[np.argsort(keys[order], kind="stable")]
-    return keys[order], order

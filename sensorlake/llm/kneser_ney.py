@@ -34,7 +34,7 @@ ORDERS = (1, 2, 3)
 # The discounts of counts of 0, 1, 2 and more, where the counts are too few or too even to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _REQUESTS = from_arrow_schema(hash_arrays.REQUESTS)
-_BLOCK = 1 << 15
+_BLOCK = 1 << 13
 _ALL = np.iinfo(np.int64).max
 
 
@@ -121,19 +121,19 @@ def _send_keys(shards: dict[str, int], order: int, stored: pa.Table, _replies: p
     chunk = Chunk.of(stored)
     if chunk.language not in shards:
         return hash_arrays.REQUESTS.empty_table()
-    keys, _ = chunk.ngrams(order, shards[chunk.language])
+    keys, _ = chunk.keyed(order, shards[chunk.language])
     return hash_arrays.requests(chunk.language, chunk.number, keys)
 
 
 def _send_counts(shards: dict[str, int], order: int, stored: pa.Table, replies: pa.Table) -> pa.Table:
     """What a chunk adds to the n-grams of an ``order``, given the ``replies`` for the next higher."""
     chunk = Chunk.of(stored)
-    keys, key_at = chunk.ngrams(order, shards[chunk.language])
+    keys, key_at = chunk.keyed(order, shards[chunk.language])
     tally = partial(np.bincount, minlength=len(keys))
     if order == ORDERS[-1]:
         amounts = [tally(np.delete(key_at, chunk.starts))]
     else:
-        ends = hash_arrays.one_of_each(chunk.ngrams(order + 1, shards[chunk.language])[1])
+        ends = chunk.ngrams(order + 1, shards[chunk.language]).firsts()
         owned, (counts, *_) = hash_arrays.read_replies(replies)
         ends, counts = (values.compress(owned & (counts > 0)) for values in (ends, counts))
         contexts = key_at[ends - 1]
@@ -149,24 +149,6 @@ def _histograms(model: DataFrame) -> dict[str, tuple[int, np.ndarray]]:
     return {language: (shards, np.reshape(totals, (len(ORDERS), -1))) for language, shards, *totals in rows}
 
 
-@dataclass(frozen=True)
-class _Order:
-    """For each token: the count of the n-gram that it ends, and its context's total and discounted mass."""
-
-    counts: np.ndarray
-    total: np.ndarray
-    freed: np.ndarray
-    discounts: np.ndarray
-
-    def probability(self, left_out: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        counts, total = self.counts - left_out, np.maximum(self.total, self.counts) - left_out
-        discount = self.discounts[np.minimum(counts, 3)]
-        freed = self.freed - self.discounts[np.minimum(self.counts, 3)] + discount
-        # The floor changes nothing unless two n-grams share a key.
-        freed = np.maximum(freed, self.discounts[1:].min())
-        return np.where(total > 0, (counts - discount + freed * lower) / np.maximum(total, 1), lower)
-
-
 def _score(languages: dict, left_out: list[int], names: list[str], stored: pa.Table, replies: pa.Table) -> pa.Table:
     chunk, rows = Chunk.of(stored), carried_rows(stored)
     entropies = [pa.nulls(rows.num_rows, pa.float64())] * len(names)
@@ -179,37 +161,54 @@ def _score(languages: dict, left_out: list[int], names: list[str], stored: pa.Ta
 def _costs(chunk: Chunk, shards: int, histograms: np.ndarray, replies: pa.Table, left_out: list[int]) -> np.ndarray:
     """The negative log probability of every token, in a row for each number of counts left out."""
     discounts = list(map(_discounts, histograms))
-    key_at, counts, contexts = [], [], []
+    key_at, figures = [], []
     for order in ORDERS:
-        key_at.append(chunk.ngrams(order, shards)[1])
-        own, *as_context = hash_arrays.read_replies(replies.filter(pc.field("order") == order))[1]
-        counts.append(own)
+        key_at.append(chunk.keyed(order, shards)[1])
+        counts, *as_context = hash_arrays.read_replies(replies.filter(pc.field("order") == order))[1]
         if as_context:
-            contexts.append((as_context[0], sum(map(np.multiply, discounts[order][1:], as_context[1:]))))
+            as_context = as_context[0], sum(map(np.multiply, discounts[order][1:], as_context[1:]))
+        figures.append(np.stack([counts, *as_context], axis=1, dtype=float))
     by_count, total = histograms[0, 1:6], histograms[0, 6]
     empty_context = total, by_count @ discounts[0][[1, 2, 3, 3, 3]]
 
-    costs = np.zeros((len(left_out), len(chunk.tokens)))
-    for start in range(1, len(chunk.tokens), _BLOCK):
-        end = min(start + _BLOCK, len(chunk.tokens))
-        before = ([sums[at[start - 1 : end - 1]] for sums in context] for context, at in zip(contexts, key_at))
-        orders = [
-            _Order(count[at[start:end]], *context, discount)
-            for count, at, context, discount in zip(counts, key_at, (empty_context, *before), discounts)
-        ]
+    costs = np.zeros((len(left_out), len(chunk.codes)))
+    for start in range(1, len(chunk.codes), _BLOCK):
+        # An n-gram is the context of the longer one that ends a place later.
+        found = [rows.take(at[start - 1 : start + _BLOCK], axis=0).T.copy() for rows, at in zip(figures, key_at)]
+        contexts = [empty_context, *(rows[1:, :-1] for rows in found)]
+        orders = [_Order(rows[0, 1:], *context, own) for rows, context, own in zip(found, contexts, discounts)]
         for row, most in enumerate(left_out):
-            costs[row, start:end] = -np.log(_probability(orders, most, 1 / max(by_count.sum(), 1)))
+            costs[row, start : start + _BLOCK] = -np.log(_probability(orders, most, 1 / max(by_count.sum(), 1)))
     return costs
 
 
-def _probability(orders: list[_Order], most_left_out: np.ndarray | int, uniform: float) -> np.ndarray | float:
+class _Order:
+    """For each token: the count of the n-gram that it ends, and what the others of its context add up to."""
+
+    def __init__(self, counts: np.ndarray, total: np.ndarray, freed: np.ndarray, discounts: np.ndarray):
+        self.counts, self._discounts = counts, discounts
+        # The floors change nothing unless two n-grams share a key.
+        self._others = np.maximum(total - counts, 0)
+        self._freed_by_others = np.maximum(freed - self._discount(counts), discounts[1:].min() * (self._others > 0))
+
+    def _discount(self, counts: np.ndarray) -> np.ndarray:
+        return self._discounts.take(counts.astype(np.int64), mode="clip")
+
+    def probability(self, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of each token if its n-gram had these ``counts``."""
+        discount, total = self._discount(counts), self._others + counts
+        unseen = total == 0
+        return (counts - discount + (self._freed_by_others + discount + unseen) * lower) / (total + unseen)
+
+
+def _probability(orders: list[_Order], left_out: np.ndarray | int, uniform: float) -> np.ndarray | float:
     if not orders:
         return uniform
     *lower, highest = orders
-    left_out = np.minimum(highest.counts, most_left_out)
+    remaining = np.maximum(highest.counts - left_out, 0)
     # A lower order loses a count only if the longer n-gram vanishes altogether.
-    vanishes = (left_out > 0) & (left_out == highest.counts)
-    return highest.probability(left_out, _probability(lower, vanishes, uniform))
+    vanishes = (remaining == 0) & (highest.counts > 0)
+    return highest.probability(remaining, _probability(lower, vanishes, uniform))
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:

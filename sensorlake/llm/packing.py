@@ -27,7 +27,7 @@ def pack(*arrays: np.ndarray) -> bytes:
         while len(values):
             more = values >= _MORE
             planes.append(codec.compress(values.astype(np.uint8) | more.view(np.uint8) << 7))
-            values = values.compress(more) >> 7
+            values = (values if more.all() else values.compress(more)) >> 7
     return np.array([len(planes), *map(len, planes)], "<u4").tobytes() + b"".join(planes)
 
 
@@ -72,5 +72,5 @@ def _joined(planes: list[np.ndarray]) -> np.ndarray:
     values = planes[-1].astype(np.int64)
     for plane in planes[-2::-1]:
         higher, values = values << 7, (plane & _MORE - 1).astype(np.int64)
-        values[np.flatnonzero(plane >= _MORE)] |= higher
+        values[... if len(higher) == len(plane) else np.flatnonzero(plane >= _MORE)] |= higher
     return values

@@ -6,17 +6,20 @@ The model's trigrams see rare words, word order and punctuation, and characters
 """
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.joins import attach
 from sensorlake.llm.kneser_ney import count_ngrams
-from sensorlake.llm.texts import as_bytes, whole_text
-from sensorlake.llm.token_chunks import TextCounts
+from sensorlake.llm.texts import as_bytes, combine_hashes, utf8, whole_text
+from sensorlake.llm.token_chunks import TextCounts, stretch_hashes
 from sensorlake.sources.scratch import materialize, workspace
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -62,7 +65,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     whole. Rows with a null ``lang`` form one more language. Repeated rows and null ids are all
     returned, and no rows give no rows. Other columns are ignored.
     """
-    texts = docs.select("doc_id", whole_text("lang").alias("lang"), whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text("lang").alias("lang"), F.col("text").cast("string"))
     waves = [_measure(texts.where(F.col("lang").isin(wave))) for wave in _language_waves(texts)]
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -94,26 +97,40 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
-def base_counts(text: bytes) -> tuple[int, ...]:
-    """The ``BASE_COUNTS`` of one text in UTF-8."""
-    words = text.split()
+def base_counts(texts: pa.Array) -> list[Sequence[int]]:
+    """A column for each of the ``BASE_COUNTS``."""
+    data, offsets = utf8(texts)
+    filled = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+    apart = np.ones(len(data) + 1, bool)
+    apart[1:-1] = filled[1:] != filled[:-1]
+    apart[offsets] = True
+    starts, lasts = (np.flatnonzero(edges & filled) for edges in (apart[:-1], apart[1:]))
+    n_words = np.diff(np.searchsorted(starts, offsets))
+    repeated = _repeated_words(stretch_hashes(data, starts, lasts + 1 - starts), n_words)
+    return [n_words, *zip(*map(_character_and_line_counts, as_bytes(texts))), repeated]
+
+
+def _character_and_line_counts(text: bytes) -> tuple[int, int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
-        len(words),
         len(text.translate(None, _WHITE_SPACE_AND_CONTINUATIONS)),
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
-        _repeated_words(words),
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    shifted = [words[shift:] for shift in range(_REPEAT_WINDOW)]
-    if len(set(zip(*shifted))) == len(shifted[-1]):
-        return 0
-    seen = Counter(zip(*shifted))
-    starts = np.flatnonzero(np.fromiter(map(seen.__getitem__, zip(*shifted)), np.int64) > 1)
-    return _REPEAT_WINDOW + int(np.minimum(np.diff(starts), _REPEAT_WINDOW).sum())
+def _repeated_words(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """How many of each text's ``words`` lie in a window that it has twice. Windows are known by 64-bit hashes."""
+    text_of = np.repeat(np.arange(len(n_words)), n_words)
+    count = max(len(words) - _REPEAT_WINDOW + 1, 0)
+    windows = combine_hashes(text_of[:count], *(words[shift : shift + count] for shift in range(_REPEAT_WINDOW)))
+    starts = np.flatnonzero(text_of[:count] == text_of[_REPEAT_WINDOW - 1 :])
+    in_order = np.sort(windows[starts])
+    twice = pa.array(in_order[1:].compress(in_order[1:] == in_order[:-1]))
+    starts = starts.compress(pc.is_in(windows[starts], twice).to_numpy(zero_copy_only=False))
+    covered = np.zeros(len(words), bool)
+    covered[starts[:, None] + np.arange(_REPEAT_WINDOW)] = True
+    return np.bincount(text_of.compress(covered), minlength=len(n_words))
 
 
 def _language_waves(texts: DataFrame) -> list[list[str]]:
@@ -135,7 +152,7 @@ def _language_waves(texts: DataFrame) -> list[list[str]]:
 def _measure(texts: DataFrame) -> DataFrame:
     """Each row's counts and entropies, from one reading of the ``texts``."""
     described = texts.withColumns({"text_key": F.xxhash64("lang", "text"), "n_chars": F.length("text")})
-    counts = TextCounts(BASE_COUNTS, lambda batch: zip(*map(base_counts, as_bytes(batch))))
+    counts = TextCounts(BASE_COUNTS, base_counts)
     with workspace(texts.sparkSession, "language-model") as space:
         return materialize(count_ngrams(described, space, counts).held_out_entropies(), "measures")
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorlake.llm.hash_arrays import distinct_keys
+from sensorlake.llm.hash_arrays import Distinct, distinct_keys
 from sensorlake.llm.packing import pack, unpack
 from sensorlake.llm.texts import UNSPACED_SCRIPTS, offsets_of, slices, utf8, whole_text
 
@@ -28,6 +28,8 @@ _CHUNKS = pa.schema(
     {"chunk": pa.int64(), "lang": pa.string(), "size": pa.int64(), "tokens": pa.binary(), "rows": pa.binary()}
 )
 _TOKEN_MASK = (1 << 48) - 1
+# The published factors of SplitMix64.
+_FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _STANDS_ALONE = UNSPACED_SCRIPTS + r"|[^\x00-\x7f\pL\pM\pN]"
 _BLANK, _SYMBOL, _IN_WORD = range(3)
 _BYTE_KINDS = bytes(
@@ -74,18 +76,24 @@ class Chunk:
         sums, counts = (np.add.reduceat(part, self.starts, dtype=float) for part in (np.where(among, values, 0), among))
         return pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
 
-    def ngrams(self, order: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of the n-grams, and which of them ends at each place. None spans two texts."""
-        hashes = _scrambled(self.vocabulary.copy())
-        if order == 1:
-            keys, key_of_code = distinct_keys(hashes, shards)
-            return keys, key_of_code[self.codes]
-        hashes = hashes[self.codes]
+    def ngrams(self, order: int, shards: int) -> Distinct:
+        """The keys of the n-grams that end at each place. None spans two texts."""
+        hashes = last = _scrambled(self.vocabulary.copy())[self.codes]
         for _ in range(1, order):
-            hashes = _scrambled(np.roll(hashes, 1) + self.tokens)
+            hashes = np.roll(hashes, 1)
+            hashes *= _FACTORS[0]
+            hashes += last
             hashes[self.starts] = 0
         return distinct_keys(hashes, shards)
 
+    def keyed(self, order: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of the n-grams, and which of them ends at each place."""
+        if order == 1:
+            words = distinct_keys(_scrambled(self.vocabulary.copy()), shards)
+            return words.values(), words.places()[self.codes]
+        ngrams = self.ngrams(order, shards)
+        return ngrams.values(), ngrams.places()
+
 
 def chunked(docs: DataFrame, counts: TextCounts) -> DataFrame:
     """The chunks of ``text`` by ``lang``, with their ``size`` in tokens. Nothing is shuffled.
@@ -113,11 +121,12 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     apart[offsets] = True
     starts, lasts = (np.flatnonzero(edges & (kinds != _BLANK)) for edges in (apart[:-1], apart[1:]))
     bounds = np.searchsorted(starts, offsets)
-    hashes = np.where(kinds[starts] == _SYMBOL, data[starts], _hashes(data, starts, lasts + 1 - starts))
+    hashes = stretch_hashes(data, starts, lasts + 1 - starts).view(np.int64) & _TOKEN_MASK
+    hashes = np.where(kinds[starts] == _SYMBOL, data[starts], hashes)
     return np.insert(hashes, bounds[:-1], 0), np.diff(bounds) + 1
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash stretches of ``data`` eight bytes at a time, each eight together with how many remain."""
     eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
     n_parts = (lengths + 7) >> 3
@@ -127,12 +136,12 @@ def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     remaining = (lengths[token] - done).view(np.uint64)
     parts = eights[starts[token] + done] << 8 * (8 - np.minimum(remaining, 8))
     sums = np.cumsum(_scrambled(_scrambled(parts) + remaining))
-    return np.diff(sums[bounds[1:] - 1], prepend=np.uint64(0)).view(np.int64) & _TOKEN_MASK
+    return np.diff(sums[bounds[1:] - 1], prepend=np.uint64(0))
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
-    """The finalizer of SplitMix64, with its published shifts and factors. It works in place."""
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+    """The finalizer of SplitMix64. It works in place."""
+    for shift, factor in zip((30, 27), _FACTORS):
         values ^= values >> shift
         values *= factor
     values ^= values >> 31

@@ -71,10 +71,17 @@ def zipf_texts(seeds: range) -> list[str]:
 
 
 def test_base_counts_by_hand():
-    assert base_counts(b"") == (0, 0, 0, 0, 0)
-    assert base_counts("é😀 #a|\n\n \n \né😀 #a|\né😀  #a|".encode()) == (6, 15, 6, 1, 0)
-    assert base_counts(b"a b c d e x y a b c d e z")[4] == 10
-    assert base_counts(b"a b c d x a b c d")[4] == 0
+    texts = ["", "é😀 #a|\n\n \n \né😀 #a|\né😀  #a|", "a b c d e x y a b c d e z", "a b c d x a b c d"]
+    counts = list(zip(*base_counts(pa.array(texts))))
+    assert counts[:2] == [(0, 0, 0, 0, 0), (6, 15, 6, 1, 0)]
+    assert [row[4] for row in counts[2:]] == [10, 0]
+
+
+def test_base_counts_of_random_texts():
+    pieces = ["a", "b ", "é|", "\x08", "\x0e", "\x1f", "\u00a0", " ", "\n", "\t", "\r", *["a "] * 20]
+    texts = ["".join(Random(n).choices(pieces, k=n % 60)) for n in range(2000)]
+    assert list(zip(*base_counts(pa.array(texts)))) == list(map(plain_counts, texts))
+    assert all(list(zip(*base_counts(pa.array([text])))) == [plain_counts(text)] for text in texts[:60])
 
 
 def test_packed_numbers_come_back():
@@ -84,11 +91,11 @@ def test_packed_numbers_come_back():
     assert np.array_equal(unfold_counters(unpack(pack(*fold_counters(counters)))), counters)
 
 
-@pytest.mark.parametrize("shards", [1, 1 << 25])
-def test_keys_are_sorted_however_wide_they_are(shards):
-    hashes = np.random.default_rng(0).integers(0, 3000, 5000).astype(np.uint64) + np.uint64(1 << 61)
-    expected = np.unique(hashes % np.uint64(shards << 37), return_inverse=True)
-    assert all(map(np.array_equal, hash_arrays.distinct_keys(hashes, shards), expected))
+@pytest.mark.parametrize("lowest", [0, 1 << 50, 1 << 62])
+def test_keys_are_sorted_however_wide_they_are(lowest):
+    keys = np.random.default_rng(0).integers(0, 3000, 5000) + lowest
+    found, expected = hash_arrays.Distinct(keys), np.unique(keys, return_index=True, return_inverse=True)
+    assert all(map(np.array_equal, (found.values(), found.firsts(), found.places()), expected))
 
 
 def test_equal_tokens_and_no_others_have_equal_hashes():
