@@ -12,7 +12,6 @@ are counted, so that any leaf can be spread over the cluster and row order does
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +36,17 @@ class TemplateRules:
     A line whose common tokens are under the share ``similarity`` is its own template. Exact copies
     of a document are one text, so they do not turn its lines into boilerplate. A line of
     ``long_tokens`` or more does not recur by chance, so a second text is enough for it.
+
+    A long line is *shared* if another text has one that opens with the same ``long_tokens``. A text is
+    a near copy if shared lines hold the share ``similarity`` of its tokens, or ``article_tokens`` more
+    than its rest. Near copies whose longest shared lines open alike are a family, and count as one text.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.8
     min_texts: int = 5
     long_tokens: int = 10
+    article_tokens: int = 100
 
 
 def drop_template_lines(
@@ -50,14 +54,15 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from ``text`` every line whose template recurs, in all documents that have it.
 
-    A long line that is in several texts, but too few for boilerplate, stays only in the text with
-    the smallest id and in its exact copies. Such lines must be equal but for their white space.
-    A text of nothing but such lines is a near copy, and keeps them for deduplication to find.
+    An article does not recur through its own near copies: they keep every long line that is mostly
+    found in one family, and so stay alike for deduplication to find. A long template that is in
+    several texts, but too few for boilerplate, stays in the text with the smallest id, null ids last,
+    and in any text that is mostly shared lines.
 
     Lines end at ``\\n``. Blank ones are kept, and so is a line that repeats only within one text.
     Every row stays, also a repeated one or one with a null id, even if its text becomes empty. A
-    null text stays null. Other columns are untouched, but for ``count_column``, which gets the
-    number of lines removed.
+    null text stays null, a long one is parsed whole, and no rows give no rows. Other columns are
+    untouched, but for ``count_column``, which gets the number of lines removed.
     """
     numbers = spare_name()
     recurring = _recurring_lines(docs, rules).groupBy("document")
@@ -80,44 +85,61 @@ def _without(numbers: str) -> Column:
 def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``document`` key and number of each ``line`` to drop. Only hashes are shuffled."""
     parse = vectorized(
-        lambda texts: [_parse(texts, rules)],
-        "lines array<struct<line: int, leaf: long, form: long, passage: long>>",
+        lambda texts: _parse(texts, rules),
+        "n_tokens long, lines array<struct<line: int, width: int, leaf: long, form: long, opening: long>>",
+    )
+    parsed = docs.select(document_key(), F.inline(F.array(parse(whole_text()))))
+    lines = materialize(parsed.select("document", "n_tokens", F.inline("lines")), "lines")
+    candidates = attach(_with_templates(docs, lines, rules), _mostly_shared(lines, rules), ["document"], "left")
+
+    text_hash, is_long = F.col("document.text_hash"), F.col("width") >= rules.long_tokens
+    first = F.min(F.struct(F.isnull("document.doc_id"), "document.doc_id", text_hash))
+    templates = (
+        candidates.groupBy("template", F.coalesce("family", text_hash))
+        .agg(F.count_distinct(text_hash).alias("size"), first.alias("first"))
+        .groupBy("template")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.min("first")["text_hash"].alias("owner"),
+            (2 * F.max("size") > F.sum("size")).alias("of_one_family"),
+        )
+        .where("n_texts > 1")
     )
-    lines = materialize(docs.select(document_key(), F.inline(parse(whole_text()).lines)), "lines")
+    in_article = is_long & F.col("family").isNotNull() & F.col("of_one_family")
+    boilerplate = (F.col("n_texts") >= rules.min_texts) & ~in_article
+    borrowed = is_long & F.isnull("shared") & (text_hash != F.col("owner"))
+    return attach(candidates, templates, ["template"]).where(boilerplate | borrowed)
+
+
+def _with_templates(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``lines`` that another text has too or that the tree generalises, each with its ``template``."""
     n_texts = F.count_distinct("document.text_hash").alias("n_texts")
     forms = materialize(
         lines.groupBy("leaf", "form").agg(n_texts, F.min(F.struct("document", "line")).alias("at")),
         "forms",
     )
-    # A form that is common by itself recurs. Rare ones can only recur together, under a template.
-    common = F.col("n_texts") >= rules.min_texts
-    generalised = materialize(attach(lines, _templates(docs, forms, rules), ["form"]), "templates")
-    templates = generalised.groupBy("template").agg(n_texts).where(common).select("template")
-    by_form = attach(lines, forms.where(common).select("form"), ["form"], "left_semi")
-    by_template = attach(generalised, templates, ["template"], "left_semi")
-    found = (rows.select("document", "line") for rows in (by_form, by_template, _repeated_passages(lines)))
-    return reduce(DataFrame.union, found)
-
-
-def _repeated_passages(lines: DataFrame) -> DataFrame:
-    """The long ``lines`` that an earlier text has too. Null ids come last."""
-    long_lines = lines.where(F.col("passage").isNotNull())
-    text_hash = F.col("document.text_hash")
-    first = F.min(F.struct(F.isnull("document.doc_id"), "document.doc_id", text_hash))["text_hash"]
-    owners = (
-        long_lines.groupBy("passage")
-        .agg(first.alias("owner"), (F.min(text_hash) != F.max(text_hash)).alias("shared"))
-        .where("shared")
-        .select("passage", "owner")
+    templates = (
+        forms.where("n_texts > 1")
+        .join(_templates(docs, forms, rules), "form", "full")
+        .select("form", F.coalesce("template", "form").alias("template"))
     )
-    repeated = attach(long_lines, owners, ["passage"]).where(text_hash != F.col("owner"))
-    sizes = lines.groupBy("document").agg(F.count_distinct("line").alias("n_lines"))
+    return materialize(attach(lines, templates, ["form"]).select("document", "line", "width", "template"), "templates")
+
+
+def _mostly_shared(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``document`` with over half its tokens in ``shared`` lines, and its ``family`` if it is a near copy."""
+    long_lines, text_hash = lines.where(F.col("width") >= rules.long_tokens), F.col("document.text_hash")
+    openings = long_lines.groupBy("opening").agg((F.min(text_hash) != F.max(text_hash)).alias("twice")).where("twice")
+    shared, n_tokens = F.col("shared"), F.col("n_tokens")
+    near_copy = (shared / n_tokens >= rules.similarity) | (2 * shared - n_tokens >= rules.article_tokens)
     return (
-        repeated.groupBy("document")
-        .agg(F.collect_set("line").alias("lines"))
-        .join(sizes, "document")
-        .where(F.size("lines") < F.col("n_lines"))
-        .select("document", F.explode("lines").alias("line"))
+        attach(long_lines, openings.select("opening"), ["opening"], "left_semi")
+        .select("document", "n_tokens", "line", "width", "opening")
+        .distinct()
+        .groupBy("document", "n_tokens")
+        .agg(F.sum("width").alias("shared"), F.min(F.struct(-F.col("width"), "line", "opening")).alias("longest"))
+        .where(2 * shared > n_tokens)
+        .select("document", "shared", F.when(near_copy, F.col("longest.opening")).alias("family"))
     )
 
 
@@ -169,23 +191,21 @@ def _leaf(tokens: list[bytes], leading_tokens: int) -> int:
     return xxh3_64_intdigest(b"\n".join(tokens[:leading_tokens]), len(tokens))
 
 
-def _parse(texts: pa.Array, rules: TemplateRules) -> pa.Array:
-    """Each line's number and hashes. Only a long line has a ``passage``, the hash of its unmasked tokens."""
-    numbers, leaves, forms, passages, ends = [], [], [], [], [0]
+def _parse(texts: pa.Array, rules: TemplateRules) -> list:
+    """Each text's number of tokens, and its lines with their number, width and hashes."""
+    numbers, widths, leaves, forms, openings, ends = [], [], [], [], [], [0]
     for text in as_bytes(texts):
         for number, line in enumerate(text.split(b"\n")):
             if tokens := _masked_tokens(line):
                 numbers.append(number)
+                widths.append(len(tokens))
                 leaves.append(_leaf(tokens, rules.leading_tokens))
                 forms.append(xxh3_64_intdigest(b"\n".join(tokens)))
-                if len(tokens) < rules.long_tokens:
-                    passages.append(None)
-                else:
-                    passages.append(xxh3_64_intdigest(b"\n".join(line.split())) if _WILDCARD in tokens else forms[-1])
+                openings.append(xxh3_64_intdigest(b"\n".join(tokens[: rules.long_tokens])))
         ends.append(len(numbers))
-    passages = pa.array(passages, pa.uint64()).view(pa.int64())
-    columns = [pa.array(numbers, pa.int32()), _signed(leaves), _signed(forms), passages]
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["line", "leaf", "form", "passage"]))
+    columns = [pa.array(numbers, pa.int32()), pa.array(widths, pa.int32()), *map(_signed, (leaves, forms, openings))]
+    lines = pa.StructArray.from_arrays(columns, ["line", "width", "leaf", "form", "opening"])
+    return [np.diff(offsets_of(widths)[ends]), pa.ListArray.from_arrays(ends, lines)]
 
 
 def _cells(texts: pa.Array, numbers: pa.Array, leading_tokens: int) -> pa.Array:

@@ -64,3 +64,25 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     third = next(row for row in kept if row.doc_id == 3)
     assert third.n_chars == len(prose(3))
     assert third.decoded.replace(" ", "").replace("</w>", " ").strip() == prose(3)
+
+
+def test_near_copies_lose_their_boilerplate_but_never_their_article(spark):
+    footer, wanted = f"All rights reserved.\n{prose(800, 15)}", {n: prose(n) for n in range(10)}
+    for copies in (2, 4, 5, 50):
+        for n in range(copies):
+            wanted[1000 * copies + n] = f"{prose(100 + copies, 400)}\n{prose(1000 * copies + n, 3)}"
+            paragraphs = [prose(200 + 5 * copies + at, 80) + f" {prose(n, 2)}" * (at == n % 5) for at in range(5)]
+            wanted[1000 * copies + 500 + n] = "\n".join(paragraphs)
+    docs = documents(spark, [(n, f"{text}\n{footer}") for n, text in wanted.items()])
+    cleaned = corpus_pipeline.remove_boilerplate(spark, docs, "")
+    assert dict(cleaned.collect()) == wanted
+    kept = dict(corpus_pipeline.remove_near_duplicates(spark, cleaned, "").collect())
+    assert {n // 500 for n in kept} == {n // 500 for n in wanted} and len(kept) < len(wanted) - 40
+
+
+def test_the_whole_pipeline_on_the_exported_tables(spark, exported):
+    kept = corpus_pipeline.run(spark, exported).toPandas()
+    labels = queries.read_table(spark, exported, "labels").toPandas()
+    share_kept = labels.doc_id.isin(kept.doc_id).groupby(labels.quality).mean()
+    assert kept.doc_id.is_unique and kept.decoded.is_unique and (kept.n_tokens == kept.token_ids.map(len)).all()
+    assert share_kept[0] < 0.15 and share_kept[1] > 0.75
