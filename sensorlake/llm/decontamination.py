@@ -6,7 +6,8 @@ position. A seed is the hash of the tokens that a mask selects. However three su
 is then verified on the tokens around it. A shorter item must agree in about the same share of its
 tokens, and gets further masks that give it the same guarantee.
 
-Tokens are runs of letters and digits, in lower case, so punctuation and layout hide nothing.
+Tokens are runs of letters and digits, in lower case, so punctuation and layout hide nothing. In
+scripts without blanks, each character with its marks is a token.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.joins import attach, document_key, join_documents
 from sensorlake.llm.texts import (
+    UNSPACED_SCRIPTS,
     Words,
     combine_hashes,
     from_utf8,
@@ -45,14 +47,21 @@ _PUNCTUATION_TO_BLANK = np.array(
 class Overlap:
     """What counts as an overlap, and masks that are sure to find it, with 1 for a token in use.
 
-    An item shorter than ``window`` is compared whole, with fewer substitutions allowed. One of under
-    ``min_quoted`` tokens occurs in any prose by chance, so it matches only a text of just these tokens.
+    An item shorter than ``window`` is compared whole, with fewer substitutions allowed. Stock phrases
+    agree with it by chance, so after a substitution it must still share ``min_telling`` telling
+    tokens. A word of four bytes or more is one, since frequent words are short, and a character of a
+    script without blanks is half of one.
+
+    An item of under ``min_quoted`` tokens and under ``min_quoted_bytes`` occurs in any prose by
+    chance, so it matches only a text of just these tokens.
     """
 
     window: int = 16
     agreeing: int = 13
     masks: tuple[str, ...] = ("111111", "1111011", "1101111")
+    min_telling: int = 4
     min_quoted: int = 3
+    min_quoted_bytes: int = 24
 
     @property
     def reach(self) -> int:
@@ -147,7 +156,7 @@ def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _overlaps(docs: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
     """The ``document``, ``position`` and ``members`` of every verified hit."""
-    items = seeds.drop("item_ids", "length")
+    items = seeds.drop("item_ids")
     lengths = [row.length for row in seeds.select("length").distinct().collect()]
     masks = _lengths_by_mask(overlap, [overlap.window, *lengths])
     # Nearly all seeds of the corpus are in no item. The filter keeps them out of the shuffle.
@@ -173,7 +182,10 @@ def _verified(overlap: Overlap) -> Column:
         for place in range(overlap.reach + overlap.window)
     ]
     windows = F.array(*map(agreeing, range(overlap.reach + 1)))
-    return F.array_max(windows) >= F.col("needed")
+    halves = F.zip_with(ours, theirs, lambda own, other: F.when(own == other, own.bitwiseAND(3)).otherwise(0))
+    telling = F.aggregate(halves, F.lit(0), lambda total, half: total + half) >= 2 * overlap.min_telling
+    verbatim = F.forall(F.zip_with(ours, theirs, lambda own, other: (other == 0) | (own == other)), lambda same: same)
+    return (F.array_max(windows) >= F.col("needed")) & ((F.col("length") == overlap.window) | verbatim | telling)
 
 
 def _lengths_by_mask(overlap: Overlap, lengths: Sequence[int]) -> dict[str, list[int]]:
@@ -187,12 +199,14 @@ def _lengths_by_mask(overlap: Overlap, lengths: Sequence[int]) -> dict[str, list
 def _seeds(texts: pa.Array, overlap: Overlap, masks: Mapping[str, list[int]], bloom: np.ndarray | None) -> list:
     """Each text's seeds, with hashes of the surrounding tokens that are zero beyond its ends.
 
+    The two lowest bits of such a hash say how telling the token is, in halves.
     Items come without a ``bloom`` filter, and take only the masks for their own length.
     """
     words = Words.of(_normalized(texts))
     tokens, text_of = words.hashes(), words.text_index
     n_tokens = np.bincount(text_of, minlength=len(texts))
     bounds = offsets_of(n_tokens)
+    sizes = pc.binary_length(words.vocabulary).to_numpy()
     places, seeds = [], []
     for mask, lengths in masks.items():
         count = max(len(tokens) - len(mask) + 1, 0)
@@ -201,14 +215,18 @@ def _seeds(texts: pa.Array, overlap: Overlap, masks: Mapping[str, list[int]], bl
         at = np.arange(count) if bloom is None else _passing(bloom, hashes)
         at = at[text_of[at] == text_of[at + len(mask) - 1]]
         if bloom is None or max(lengths) < overlap.min_quoted:
-            at = at[np.isin(np.minimum(n_tokens[text_of[at]], overlap.window), lengths)]
+            wanted = np.isin(np.minimum(n_tokens[text_of[at]], overlap.window), lengths)
+            if bloom is not None:
+                wanted |= sum(sizes[words.codes[at + shift]] for shift in range(len(mask))) >= overlap.min_quoted_bytes
+            at = at[wanted]
         places.append(at)
         seeds.append(hashes[at])
     order = np.argsort(np.concatenate(places), kind="stable")
     places, seeds = np.concatenate(places)[order], np.concatenate(seeds)[order]
 
     starts, ends = bounds[text_of[places]], bounds[text_of[places] + 1]
-    short_hashes = (tokens >> np.uint64(33)).astype(np.int32) | np.int32(-(1 << 31))
+    halves = np.where(sizes > 3, 2, sizes == 3 * pc.utf8_length(words.vocabulary).to_numpy()).astype(np.int32)
+    short_hashes = (tokens >> np.uint64(35)).astype(np.int32) << 2 | halves[words.codes] | np.int32(-(1 << 31))
     context = np.zeros((len(places), overlap.reach + overlap.window), np.int32)
     for column in range(context.shape[1]):
         at = places + column - overlap.reach
@@ -223,6 +241,7 @@ def _seeds(texts: pa.Array, overlap: Overlap, masks: Mapping[str, list[int]], bl
 
 def _normalized(texts: pa.Array) -> pa.Array:
     letters = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
+    letters = pc.replace_substring_regex(letters, UNSPACED_SCRIPTS + r"\pM*", r" \0 ")
     data, offsets = utf8(pc.utf8_lower(letters))
     return from_utf8(_PUNCTUATION_TO_BLANK[data], offsets)
 

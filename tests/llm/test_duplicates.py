@@ -1,6 +1,8 @@
 """Near copies, boilerplate lines and benchmark passages."""
 
-from itertools import combinations
+import re
+from collections import Counter, defaultdict
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -94,7 +96,72 @@ def test_a_long_line_in_a_few_texts_stays_only_in_the_first(spark):
     rows = [(103, f"{prose(1)}\n{line}"), (216, f"{line}\n{prose(2)}"), (None, f"{prose(3)}\n{line} ")]
     rows += [(400, rows[0][1]), (5, f"{passage}\nshort and shared"), (6, f"{passage}\nshort and shared\nmore")]
     rows += [(7, f"{prose(72, 12)} 1990"), (8, f"{prose(72, 12)} 2024"), (9, passage)]
-    expected = dict(rows) | {216: prose(2), None: prose(3), 6: "short and shared\nmore"}
+    expected = dict(rows) | {216: prose(2), None: prose(3)}
+    assert {row.doc_id: row.text for row in drop_template_lines(documents(spark, rows)).collect()} == expected
+
+
+def test_an_article_survives_hundreds_of_carelessly_edited_copies(spark):
+    article = [prose(40 + at, words) for at, words in enumerate([150, 12, 60, 20, 90, 30, 45])]
+
+    def edited(seed: int) -> str:
+        keep = Random(seed).random
+        return "\n".join(" ".join(word for word in line.split() if keep() > seed / 5_000) for line in article)
+
+    cleaned = by_id(drop_template_lines(documents(spark, [(n, edited(n)) for n in range(300)])))
+    assert cleaned[0].text == "\n".join(article)
+    assert min(len(row.text.split()) for row in cleaned.values()) > 200
+
+
+def plain_line_dedup(rows: list[tuple[int, str]]) -> dict[int, str]:
+    def form_of(line: str) -> tuple:
+        masked = [None if re.search("[0-9@]|://", token) else token for token in line.split()]
+        return tuple(masked if 2 * masked.count(None) <= len(masked) else line.split())
+
+    def cells_of(form: tuple) -> list[tuple]:
+        return [(len(form), form[:2], at, form[at]) for at in range(2, len(form))]
+
+    def template_of(form: tuple) -> tuple:
+        common = tuple(cell for cell in cells_of(form) if cell_counts[cell] >= 5)
+        return common if common and 0.8 <= (len(common) + 2) / len(form) < 1 else form
+
+    forms = {text: list(map(form_of, text.split("\n"))) for _, text in sorted(rows)}
+    form_counts = Counter(form for own in forms.values() for form in set(own))
+    cell_counts = Counter(cell for form in form_counts.elements() for cell in cells_of(form))
+    openings = Counter(opening for own in forms.values() for opening in {form[:10] for form in own})
+    voters, owners, mostly_shared, near_copy = defaultdict(Counter), {}, {}, {}
+    for text, own in forms.items():
+        shared_lines = [form for form in own if len(form) >= 10 and openings[form[:10]] > 1]
+        size, shared = sum(map(len, own)), sum(map(len, shared_lines))
+        mostly_shared[text], near_copy[text] = 2 * shared > size, shared >= 0.8 * size > 0 or 2 * shared - size >= 100
+        for template in set(map(template_of, filter(None, own))):
+            voters[template][max(shared_lines, key=len)[:10] if near_copy[text] else text] += 1
+            owners.setdefault(template, text)
+
+    def stays(text: str, line: str) -> bool:
+        template, is_long = template_of(form_of(line)), len(line.split()) >= 10
+        sizes = voters[template].values()
+        if len(sizes) >= 5:
+            return is_long and near_copy[text] and 2 * max(sizes) > sum(sizes)
+        return not is_long or len(sizes) == 1 or owners[template] == text or mostly_shared[text]
+
+    return {n: "\n".join(line for line in text.split("\n") if stays(text, line)) for n, text in rows}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_line_removal_equals_a_plain_version_on_random_corpora(spark, seed):
+    random = Random(seed)
+
+    def line() -> str:
+        number = int(random.paretovariate(0.25))
+        words = prose(number, [0, 1, 3, 5, 9, 10, 14, 70][number % 8]).split()
+        for _ in range(random.choice([0, 0, 0, 1, 1, 3]) if words else 0):
+            words[random.choice([0, -1, len(words) // 2])] = random.choice(["x", "42", prose(random.getrandbits(6), 1)])
+        return " ".join(words)
+
+    rows = [(n, "\n".join(line() for _ in range(random.randint(1, 7)))) for n in range(500)]
+    rows += [(500 + n, rows[n % 5][1]) for n in range(30)]
+    expected = plain_line_dedup(rows)
+    assert 100 < sum(expected[n] != text for n, text in rows) < 500
     assert {row.doc_id: row.text for row in drop_template_lines(documents(spark, rows)).collect()} == expected
 
 
@@ -143,6 +210,30 @@ def test_short_items_are_found_after_any_allowed_substitutions(spark):
     assert [found[n].item_ids for n in range(len(rows))] == expected
 
 
+def test_items_without_blanks_are_found_verbatim_and_altered(spark):
+    # The items and the texts around them are made up for the test.
+    items = [
+        "小明有十二个苹果，他把其中三分之一分给了同学以后还剩下多少个苹果",
+        "แม่ค้ามีมะม่วงสิบสองผลแบ่งให้เพื่อนสี่ผลจะเหลือมะม่วงกี่ผล",
+        "GATTACAGGCTTAACCGGTATCGATTGCA",
+    ]
+    quotes = [f"今天的作业如下{item}请大家认真完成" for item in items]
+    altered = [quotes[0].replace("明", "红").replace("三", "四").replace("同学", "朋友"), quotes[1].replace("ผล", "ใบ")]
+    clean = ["小明今天和同学去公园，他们买了很多苹果以后就回家了", "แม่ค้าขายมะม่วงที่ตลาดให้เพื่อนทุกวัน"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, list(enumerate(quotes + altered + clean))), benchmark)
+    assert [row.item_ids for row in found.sort("doc_id").collect()] == [[0], [1], [2], [0], [1], [], []]
+
+
+def test_stock_phrases_raise_no_alarm_for_short_items(spark):
+    frames = ["What is the {} of {}?", "Tell me about the {} of {}.", "How big is the {} in {}?", "{}的{}是什么？"]
+    topics, places = "capital history climate army coast".split(), "France Peru Japan Kenya".split()
+    asked = [frame.format(*pair) for pair in product(topics, places) for frame in frames]
+    benchmark = spark.createDataFrame(list(enumerate(asked[:4])), "item_id long, text string")
+    found = find_contamination(documents(spark, [(n, f"{prose(n, 5)} {text}") for n, text in enumerate(asked)]), benchmark)
+    assert {row.doc_id: row.item_ids for row in found.where("contaminated").collect()} == {n: [n] for n in range(4)}
+
+
 def test_every_item_that_shares_a_quoted_passage_is_listed(spark):
     shared = prose(610, 60)
     items = [(n, f"{prose(620 + n, 15)} {shared} {prose(630 + n, 15)}") for n in range(3)]
