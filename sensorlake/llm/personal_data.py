@@ -75,7 +75,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     A finding has a ``kind``, its ``start`` and exclusive ``end`` in code points, whether it is
     ``certain``, and its ``probability``. Certain ones of different kinds may overlap. Any other
     overlaps only certain ones that it encloses. Redaction puts a marker such as ``[EMAIL]`` in place
-    of each run of overlapping findings.
+    of each run of overlapping findings. Of equally likely candidates that overlap, the first one wins.
 
     A null or empty text has no findings and stays as it is. Every row is searched by itself and
     whole, so repeated rows and null ids need no care. Input columns of these names are replaced.

@@ -59,7 +59,8 @@ def filter_urls(
 
     A null url, or one without ``://``, has an empty host and path, and is judged like a host that
     nobody has seen. Null outcomes are ignored, and repeated ones count each time. Without any, only
-    rules block. Repeated pages are all returned, and other columns are ignored.
+    rules block. A url of any length is judged whole. Repeated pages and null ids are all returned, and
+    other columns are ignored.
     """
     located = pages.select("page_id", *_host_and_path())
     labelled = outcomes.where(F.col("bad").isNotNull()).select(*_host_and_path(), "bad")

@@ -7,10 +7,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from sensorlake.llm import queries
+from sensorlake.llm import personal_data, queries
 from sensorlake.llm.boosting import fit_calibration, fit_trees, sigmoid
 from sensorlake.llm.personal_data import find_personal_data, fit_span_classifier
 from sensorlake.llm.personal_examples import labelled_examples
+from sensorlake.llm.personal_spans import Span
 from sensorlake.llm.secret_scan import scan_secrets
 from tests.llm.corpus import ODD_ROWS, by_id, documents, with_clashes
 
@@ -137,3 +138,26 @@ def test_ownership_separates_examples_from_live_credentials(spark, without_broad
     assert summary(10) == [("vendor_token", 2, "live", 10, 1)]
     assert summary(20) == [("assign", 23, "placeholder", 1, 1)]
     assert summary(21) == [("url_password", 2, "live", 1, 1)]
+
+
+def test_ownership_counts_are_those_of_plain_sets(spark):
+    random = Random(0)
+    values = [f"Qw7zPx{n}" for n in range(30)]
+    held = [
+        (random.choice([None, *range(12)]), random.choice([None, *"abc"]), random.choices(values, range(30), k=2))
+        for _ in range(90)
+    ]
+    rows = [(n, " ".join(f"token={value}" for value in own), *holder) for n, (*holder, own) in enumerate(held)]
+    found = by_id(scan_secrets(documents(spark, rows + rows[:9], "project long, source string"), "project"))
+    expected = {}
+    for value in values:
+        holders = {(project, owner) for project, owner, own in held if value in own}
+        owners = {owner for _, owner in holders}
+        expected[value] = len(holders), len(owners), "example" if len(holders) >= 5 and len(owners) >= 3 else "live"
+    for n, (*_, own) in enumerate(held):
+        assert [tuple(finding)[-3:] for finding in found[n].findings] == [expected[value] for value in own]
+
+
+def test_of_equally_likely_candidates_the_first_wins():
+    candidates = [(Span(start, 3, start + 12), 0.75) for start in (4, 0, 12)]
+    assert [finding[1] for finding in personal_data._select([], candidates)] == [0, 12]

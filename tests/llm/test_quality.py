@@ -1,5 +1,8 @@
 """The quality classifier and the URL filter."""
 
+from collections import defaultdict
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import queries
 from sensorlake.llm.quality_classifier import drop_low_quality, fit_neighbours, score_quality, term_weights
-from sensorlake.llm.url_reputation import filter_urls
+from sensorlake.llm.url_reputation import UrlRule, filter_urls
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, with_clashes
 
 
@@ -69,6 +72,58 @@ def test_reputation_is_shared_within_a_registered_domain(spark, without_broadcas
     assert all(0 <= row.bad_rate_lower < row.bad_rate for row in rows)
 
 
+def plain_strength(outcomes: list[tuple[tuple, bool]], depth: int) -> float:
+    """The ratio of the variance within siblings to that between them, by analysis of variance."""
+    families = defaultdict(lambda: defaultdict(list))
+    for labels, bad in outcomes:
+        families[labels[: depth - 1]][labels[:depth]].append(bad)
+    between = within = pages = groups = 0
+    for family in families.values():
+        pooled = sum(family.values(), [])
+        between += sum(len(own) * (np.mean(own) - np.mean(pooled)) ** 2 for own in family.values())
+        within += sum(len(own) * np.var(own) for own in family.values())
+        pages += len(pooled) - sum(len(own) ** 2 for own in family.values()) / len(pooled)
+        groups += len(family)
+    noise = within / (len(outcomes) - groups)
+    spread = (between - noise * (groups - len(families))) / pages
+    return np.clip(noise / spread, 2, 1000) if spread > 0 else 1000
+
+
+def test_posteriors_are_those_of_a_plain_walk_down_the_hierarchy(spark):
+    random = Random(0)
+    hosts = [(suffix, f"d{domain}", f"h{host}") for suffix in ("aa", "bb", "cc") for domain in range(6) for host in range(4)]
+    effect = defaultdict(lambda: random.uniform(0, 0.33))
+    known = random.choices(hosts[:-5], k=1500)
+    outcomes = [(host, random.random() < sum(effect[host[:depth]] for depth in (1, 2, 3))) for host in known]
+    strengths = [plain_strength(outcomes, depth) for depth in (1, 2, 3)]
+    urls = {host: f"http://{'.'.join(reversed(host))}/" for host in hosts}
+    rows = judged_urls(spark, list(urls.values()), [(urls[host], bad) for host, bad in outcomes])
+    for host, row in zip(hosts, rows):
+        mean = (sum(bad for _, bad in outcomes) + 1) / (len(outcomes) + 2)
+        for depth, strength in enumerate(strengths, 1):
+            kin = [bad for other, bad in outcomes if sum(other[:n] == host[:n] for n in (1, 2, 3)) == depth]
+            mean = (sum(kin) + strength * mean) / (len(kin) + strength)
+        lower = max(mean - 1.644853627 * np.sqrt(mean * (1 - mean) / (len(kin) + strength + 1)), 0)
+        assert (row.bad_rate, row.bad_rate_lower) == pytest.approx((mean, lower))
+        assert row.verdict == ("block" if lower > 0.5 else "allow")
+    assert {row.verdict for row in rows} == {"allow", "block"}
+
+
+def test_null_ids_very_long_urls_and_equally_long_rules(spark):
+    path = "/ab" + "c" * 1_000_000
+    pages = spark.createDataFrame([(None, f"http://x.org{path}")], "page_id long, url string")
+    rules = [UrlRule("block", "org", "/ab"), UrlRule("allow", "x.org")]
+    for order in (rules, rules[::-1]):
+        (row,) = filter_urls(pages, pages.selectExpr("url", "false AS bad"), order).collect()
+        assert (row.page_id, row.path, row.verdict) == (None, path, order[0].verdict)
+
+
+def test_neighbours_that_tie_for_the_last_place_all_vote(spark):
+    docs = documents(spark, [(n, prose(0 if n < 4 else n)) for n in range(8)])
+    labels = spark.createDataFrame([(n, int(n == 0)) for n in range(8)], "doc_id long, label int")
+    assert by_id(score_quality(docs, fit_neighbours(docs, labels, neighbours=2)))[0].score == pytest.approx(1 / 4)
+
+
 def test_held_out_labels_never_reach_the_classifier(spark):
     docs = documents(spark, [(n, prose(n)) for n in range(40)])
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
