@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of exported tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
-Null, empty and repeated rows pass as the operators in ``sensorlake.llm`` define it: they survive
-until deduplication, which keeps one of each, and a null text is encoded as no tokens.
+Every stage reads texts of any length whole, and gives no rows for no rows. Further columns pass
+through untouched whatever their names, except those that the last stage replaces with its results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +20,19 @@ from sensorlake.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble those labelled poor. Without labels, all stay."""
+    """Drop the documents that resemble those labelled poor. Without labels, all stay.
+
+    A null or empty text scores the share of good labels, so it goes only where those are few. A score
+    on the threshold stays, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines and bring ``n_chars`` up to date. Every row stays."""
+    """Remove recurring lines and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one, and a null text stays null. Near copies keep their article.
+    """
     cleaned = drop_template_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -33,17 +40,23 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null ids come last, and one of any repeated rows stays. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item, repeats included. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and the text ``decoded`` from those ids."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and the text ``decoded`` from those ids.
+
+    Every row is encoded, and a null or empty text has no tokens.
+    """
     return bpe.encode(docs, tokenizer_file(ENCODING_TOKENIZER), with_decoded=True).drop("text")
 
 
