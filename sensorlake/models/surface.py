@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import destination, earth_centred, east_north, has_position
-from sensorlake.functions.times import hour_start
+from sensorlake.functions.times import WEEK_HOURS, hour_start
 from sensorlake.operators.levels import pm25_levels
 from sensorlake.operators.spatial import within_radius
 from sensorlake.schemas import POSITION
@@ -106,12 +106,16 @@ def pm25_surface(
     areas: DataFrame,
     rings: int = 2,
     confidence: float = 0.9,
+    pooled: bool = True,
 ) -> DataFrame:
     """Estimate PM2.5 on a lattice over every area, for every hour in which any station measured.
 
     The lattice is the area's centre and ``rings`` circles around it, numbered by ``point_no``.
     A station at that point would read between ``pm25_low`` and ``pm25_high`` with the given
     ``confidence``. Where ``station_count`` is 0, that is the range of stations in general.
+
+    Without ``pooled``, every station enters the regression at its own position. That is exact, but
+    its cost grows with the cube of an area's distinct positions.
     """
     levels = pm25_levels(gold, sensors, "location_id", "hour")
     levels = levels.select("location_id", "hour", F.log1p("level").alias("log_level"))
@@ -120,12 +124,13 @@ def pm25_surface(
 
     areas = areas.where(has_position()).select("area_id", *POSITION, "radius_m")
     lattice = _lattice(rings)
+    cell = _pooling_cell(lattice) if pooled else F.xxhash64("east", "north")
     # The calendar bounds this array.
     hours = levels.agg(F.collect_set("hour")).scalar()
     tasks = (
         areas.select("area_id", "radius_m", *POSITION, hours.alias("hour"))
         .withColumn("hour", F.explode("hour"))
-        .join(_pooled_stations(levels, stations, areas, lattice), ["area_id", "hour"], "left")
+        .join(_pooled_stations(levels, stations, areas, cell), ["area_id", "hour"], "left")
     )
     points = _krige(tasks, field, lattice).select(
         "*", F.posexplode(F.arrays_zip("means", "deviations")).alias("point_no", "point")
@@ -177,10 +182,13 @@ def _pooling_cell(lattice: np.ndarray) -> Column:
     return F.xxhash64(F.array_min(F.transform(points, seen_from)).cell)
 
 
-def _pooled_stations(
-    levels: DataFrame, stations: DataFrame, areas: DataFrame, lattice: np.ndarray
-) -> DataFrame:
-    """Per area and hour, its occupied pooling cells: some 30 for each lattice point at most."""
+def _pooled_stations(levels: DataFrame, stations: DataFrame, areas: DataFrame, cell: Column) -> DataFrame:
+    """Per area and hour, the mean of the stations in each occupied ``cell``.
+
+    A station meets its areas with a week of levels in each row, which are pooled in the same task.
+    """
+    hours = F.collect_list(F.struct("hour", "log_level")).alias("hours")
+    weeks = levels.groupBy("location_id", F.floor(F.col("hour") / WEEK_HOURS)).agg(hours)
     station = {"station_latitude": F.col("latitude"), "station_longitude": F.col("longitude")}
     members = within_radius(
         areas.withColumn("reach_m", F.greatest("radius_m", F.lit(0)).cast("long") + _REACH_M),
@@ -189,8 +197,9 @@ def _pooled_stations(
     ).withColumns(east_north(*map(F.col, station)))
     measures = ["east", "north", "log_level"]
     return (
-        members.withColumn("cell", _pooling_cell(lattice))
-        .join(levels, "location_id")
+        members.withColumn("cell", cell)
+        .join(weeks, "location_id")
+        .select("area_id", "cell", "east", "north", F.inline("hours"))
         .groupBy("area_id", "hour", "cell")
         .agg(*(F.avg(name).alias(name) for name in measures), F.count("*").alias("stations"))
         .groupBy("area_id", "hour")

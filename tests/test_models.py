@@ -255,6 +255,22 @@ def test_the_surface_of_a_large_area_resolves_its_points_own_neighbourhood(spark
     assert np.mean(estimates) < math.exp(1.5)
 
 
+def test_pooling_moves_the_surface_far_less_than_its_uncertainty(spark):
+    make = np.random.default_rng(8)
+    north, east = make.uniform(-0.1, 0.1, (2, 500))
+    logs = 3 + 0.4 * np.sin(north * 40 + np.arange(4)[:, None]) * np.cos(east * 30) + make.normal(0, 0.15, (4, 500))
+    readings, sensors, _ = network(spark, dict(enumerate(np.expm1(logs).T)))
+    stations = frame(spark, schemas.STATIONS, [(n, None, 10 + north[n], 20 + east[n], 0, False) for n in range(500)])
+    areas = frame(spark, schemas.SEARCH_AREAS, [(1, None, 10.0, 20.0, 10_000), (2, None, 10.05, 20.0, 2_000)])
+    columns = "area_id", "hour_start", "point_no", "pm25_estimate", "pm25_high"
+    pooled, exact = (
+        np.log1p([row[3:] for row in tuples(surface.pm25_surface(readings, sensors, stations, areas, pooled=how), *columns)])
+        for how in (True, False)
+    )
+    errors = (pooled - exact) / np.diff(exact)
+    assert 0 < rmse(errors) < 0.05 and np.abs(errors).max() < 0.2
+
+
 def test_a_short_history_is_learnt_from(spark):
     readings, sensors, _ = network(spark, {1: [30.0, 50.0] * 30})
     result = forecast.next_hour_forecast(readings, sensors, START + timedelta(hours=48))
