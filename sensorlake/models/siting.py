@@ -3,13 +3,14 @@
 This is greedy maximum coverage: take the site that reaches the most uncovered boardings, and
 repeat. A site that is the best offer for every stop it reaches cannot be overtaken, so all such
 sites are taken in the same pass, with the result of taking them one by one.
+
+Pairs of a site and a stop are reduced in the task that forms them. Only sites and stops are stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import has_position
-from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import concat_batches
 from sensorlake.operators.ridership import CATCHMENT_M, hourly_boardings
 from sensorlake.operators.spatial import nearest, within_radius
@@ -43,29 +44,26 @@ def propose_sites(demand: DataFrame, radius_m: float = CATCHMENT_M) -> DataFrame
     the most ``covered_boardings``, as that is the order in which the greedy rule takes them.
     """
     demand = materialize(demand, "demand")
-    offers = within_radius(candidate_sites(demand), demand, radius_m)
-    passes = []
-    while True:
-        offers = materialize(offers.select("site_id", "stop_id", "boardings"), "offers")
-        if passes and offers.isEmpty():
-            break
-        passes.append(materialize(_unbeaten(offers), "sites"))
-        covered = offers.join(passes[-1], "site_id", "left_semi")
-        offers = offers.join(covered.select("stop_id"), "stop_id", "left_anti")
-    sites = concat_batches(*passes).withColumnRenamed("site_id", "stop_id")
-    return demand.select("stop_id", *POSITION).join(sites, "stop_id")
+    sites, passes = candidate_sites(demand), []
+    while not (passes and demand.isEmpty()):
+        sites = materialize(_with_gains(sites, demand, radius_m), "sites")
+        choices = materialize(_choices(sites, demand, radius_m), "choices")
+        votes = choices.groupBy("site_id").agg(F.count("*").alias("covered_stops"))
+        passes.append(sites.join(votes, ["site_id", "covered_stops"], "left_semi"))
+        demand = choices.join(passes[-1], "site_id", "left_anti").drop("site_id")
+    chosen = concat_batches(*passes).withColumnRenamed("site_id", "stop_id")
+    return chosen.select("stop_id", *POSITION, "covered_stops", "covered_boardings")
 
 
-def _unbeaten(offers: DataFrame) -> DataFrame:
-    """The sites that are the best offer for all their stops; ties go to the lowest id."""
-    gains = offers.groupBy("site_id").agg(
+def _with_gains(sites: DataFrame, demand: DataFrame, radius_m: float) -> DataFrame:
+    """The ``sites`` that still reach any ``demand``, with how much."""
+    offers = within_radius(sites.select("site_id", *POSITION), demand, radius_m)
+    return offers.groupBy("site_id", *POSITION).agg(
         F.count("*").alias("covered_stops"), F.sum("boardings").alias("covered_boardings")
     )
-    ranked = offers.drop("boardings").join(gains, "site_id")
-    return (
-        first_per_key(ranked, ["stop_id"], [-F.col("covered_boardings"), "site_id"])
-        .groupBy(*gains.columns)
-        .count()
-        .where(F.col("count") == F.col("covered_stops"))
-        .drop("count")
-    )
+
+
+def _choices(sites: DataFrame, demand: DataFrame, radius_m: float) -> DataFrame:
+    """Each stop with the ``site_id`` of its best offer; ties go to the lowest id."""
+    best = F.min(F.struct(-F.col("covered_boardings"), "site_id"))["site_id"]
+    return within_radius(demand, sites, radius_m).groupBy(*demand.columns).agg(best.alias("site_id"))
