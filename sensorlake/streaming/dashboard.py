@@ -14,8 +14,6 @@ from sensorlake.session import tuned_for_state
 from sensorlake.streaming.runner import start
 from sensorlake.streaming.stores import KeyedTable, Snapshot
 
-LATEST_BUCKETS = 16
-
 _TOTALS = "rows bigint, valued_rows bigint, sensors bigint, value_sum double, newest timestamp"
 _LATEST = (
     "location_id bigint, sensor_id bigint, measurement_value double, utc_timestamp timestamp, "
@@ -54,19 +52,17 @@ def read_kpis(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_latest(
-    bronze: DataFrame, folder: str, every: str | None = None, buckets: int = LATEST_BUCKETS
-) -> StreamingQuery:
+def keep_latest(bronze: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each sensor's newest reading. Late arrivals cannot set it back, nor silence drop it."""
     latest = latest_per_sensor(timed_readings(bronze), first_by=["batch_id"])
-    writer = latest.writeStream.outputMode("update").foreachBatch(_latest(folder, buckets).upsert)
+    writer = latest.writeStream.outputMode("update").foreachBatch(_latest(folder).upsert)
     with tuned_for_state(bronze.sparkSession):
         return start(writer, f"{folder}/checkpoint", every)
 
 
-def read_latest(spark: SparkSession, folder: str, buckets: int = LATEST_BUCKETS) -> DataFrame:
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The table that :func:`keep_latest` maintains."""
-    return _latest(folder, buckets).read(spark)
+    return _latest(folder).read(spark)
 
 
 def _debuts(gold: DataFrame) -> DataFrame:
@@ -89,5 +85,5 @@ def _summed(parts: DataFrame) -> DataFrame:
     return parts.agg(*counts, F.sum("value_sum").alias("value_sum"), F.max("newest").alias("newest"))
 
 
-def _latest(folder: str, buckets: int) -> KeyedTable:
-    return KeyedTable(f"{folder}/table", _LATEST, ("location_id", "sensor_id"), buckets)
+def _latest(folder: str) -> KeyedTable:
+    return KeyedTable(f"{folder}/table", _LATEST, ("location_id", "sensor_id"))

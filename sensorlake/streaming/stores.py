@@ -5,7 +5,7 @@ the first attempt, because no store overwrites what the same increment reads. A
 date, counted from the epoch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import concat_batches
 from sensorlake.operators.runs import number_spans
 from sensorlake.sources import folders
@@ -57,51 +58,51 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, in hash buckets. An increment rewrites only the buckets that it changes.
+    """One row per key, kept as a few layers of changes of which the newest counts.
 
-    Each bucket alternates between two slots, and a :class:`Snapshot` names the current ones, so
-    readers see all of an increment or none of it. The number of ``buckets`` must never change.
+    The layers follow the binary digits of the number of upserts. Every other upsert writes just its
+    own rows, and the others fold the newer layers into one. After n of them, a row has been written
+    at most log n times, and a reader merges at most log n layers. A :class:`Snapshot` holds the
+    number, so readers see all of an increment or none of it.
     """
 
     folder: str
     ddl: str
     keys: tuple[str, ...]
-    buckets: int
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest complete version."""
-        return self._read(spark, self._slots(spark))
+        upserts = self._upserts(spark)
+        filled = [digit for digit in range(upserts.bit_length()) if upserts >> digit & 1]
+        return self._over_layers(no_rows(spark, self.ddl), filled)
 
     def upsert(self, changes: DataFrame, increment: int) -> None:
         """Put ``changes``, which have one row per key, in place of the stored rows of their keys."""
-        spark, bucket = changes.sparkSession, F.pmod(F.hash(*self.keys), F.lit(self.buckets))
-        slots = self._slots(spark, before=increment)
-        # The changes are read twice, but the stream's state must be updated only once.
-        incoming = Snapshot(f"{self.folder}/changes", self.ddl)
-        incoming.publish(changes, increment)
-        fresh = incoming.read(spark)
-        touched = [row[0] for row in fresh.select(bucket).distinct().collect()]
-        stored = self._read(spark, {n: slots[n] for n in touched if n in slots})
-        slots |= {n: 1 - slots.get(n, 1) for n in touched}
-        by_bucket = F.lit([slots.get(n, _NO_SLOT) for n in range(self.buckets)])
-        rows = stored.join(fresh, list(self.keys), "left_anti").unionByName(fresh)
-        filed = rows.withColumns({"bucket": bucket, "slot": by_bucket[bucket]})
-        write_partitioned(filed, f"{self.folder}/rows", ["bucket", "slot"], Replace.SAME_PARTITIONS)
-        self._index().publish(spark.range(0, 1, numPartitions=1).select(by_bucket.alias("slots")), increment)
+        spark = changes.sparkSession
+        upserts = self._upserts(spark, before=increment) + 1
+        digit = (upserts & -upserts).bit_length() - 1
+        rows = self._over_layers(changes.to(StructType.fromDDL(self.ddl)), range(digit))
+        rows.write.mode("overwrite").parquet(self._layer(digit))
+        self._index().publish(spark.range(upserts, upserts + 1, numPartitions=1).toDF("upserts"), increment)
 
     def _index(self) -> Snapshot:
-        return Snapshot(f"{self.folder}/index", "slots array<int>")
-
-    def _slots(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
-        index = self._index().read(spark, before).first()
-        slots = dict(enumerate(index.slots if index else ()))
-        if slots and len(slots) != self.buckets:
-            raise ValueError(f"{self.folder} has {len(slots)} buckets, not {self.buckets}")
-        return {bucket: slot for bucket, slot in slots.items() if slot != _NO_SLOT}
-
-    def _read(self, spark: SparkSession, slots: dict[int, int]) -> DataFrame:
-        paths = [f"{self.folder}/rows/bucket={bucket}/slot={slot}" for bucket, slot in slots.items()]
-        return spark.read.schema(self.ddl).parquet(*paths) if paths else no_rows(spark, self.ddl)
+        return Snapshot(f"{self.folder}/index", "upserts bigint")
+
+    def _upserts(self, spark: SparkSession, before: int | None = None) -> int:
+        (upserts,) = self._index().read(spark, before).first() or (0,)
+        if upserts is None:
+            raise ValueError(f"{self.folder} is not laid out in layers; start the stream in a new folder")
+        return upserts
+
+    def _layer(self, digit: int) -> str:
+        return f"{self.folder}/layers/{digit}"
+
+    def _over_layers(self, newest: DataFrame, digits: Sequence[int]) -> DataFrame:
+        if not digits:
+            return newest
+        stored = (newest.sparkSession.read.schema(self.ddl).parquet(self._layer(digit)) for digit in digits)
+        aged = (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate([newest, *stored]))
+        return first_per_key(concat_batches(*aged), self.keys, ["_age"]).drop("_age")
 
 
 @dataclass(frozen=True)

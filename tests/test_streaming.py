@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from sensorlake.sources.tables import Tables
 from sensorlake.streaming import dashboard, ingest, monitoring, transit
 from sensorlake.streaming.replay import increments, replay
 from sensorlake.streaming.stores import SpanTable
+from sensorlake.streaming.stores import KeyedTable
 from tests.comparison import assert_matches_sql
 from tests.rows import at, bronze, data_files, frame, gold, landed, merged, tuples
 
@@ -224,22 +226,19 @@ def test_a_long_session_grows_without_its_earlier_days_being_rewritten(spark, tm
     assert len(changed) == 2
 
 
-def test_one_new_reading_rewrites_one_bucket_of_the_latest_table(spark, tmp_path):
-    rows, seen = tmp_path / "table" / "rows", []
-
-    def job(readings):
-        stream = dashboard.keep_latest(readings, str(tmp_path))
-        stream.awaitTermination()
-        seen.append(data_files(rows))
-        return stream
-
-    everyone = bronze(spark, *(landed("2024-03-01", 1.0, sensor_id=n) for n in range(100)))
-    replay(job, [everyone, bronze(spark, landed("2024-03-02", 2.0, sensor_id=7))])
-    assert len({name.split("/")[0] for name, _ in seen[0].items() ^ seen[1].items()}) == 1
-    latest = tuples(dashboard.read_latest(spark, str(tmp_path)), "sensor_id", "measurement_value")
-    assert latest == [(n, 2.0 if n == 7 else 1.0) for n in range(100)]
-    with pytest.raises(ValueError, match="buckets"):
-        dashboard.read_latest(spark, str(tmp_path), buckets=3)
+def test_a_small_increment_of_the_latest_table_writes_few_rows(spark, tmp_path):
+    table, expected, written = KeyedTable(str(tmp_path), "key bigint, value bigint", ("key",)), {}, []
+    for increment in range(7):
+        changes = dict.fromkeys(range(100) if increment == 3 else (7, 10 + increment), increment)
+        before = data_files(tmp_path / "layers")
+        # Every increment is delivered twice.
+        for _ in range(2):
+            table.upsert(frame(spark, table.ddl, list(changes.items())), increment)
+        files = [name for name in data_files(tmp_path / "layers").keys() - before if name.endswith(".parquet")]
+        written.append(sum(pq.read_metadata(tmp_path / "layers" / name).num_rows for name in files))
+        expected |= changes
+        assert tuples(table.read(spark)) == sorted(expected.items())
+    assert written == [2, 3, 2, 100, 2, 3, 2]
 
 
 def test_figures_before_any_increment_are_those_of_an_empty_table(spark, tmp_path):
