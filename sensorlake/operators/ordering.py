@@ -11,6 +11,7 @@ which puts the repetitive rows of a busy key back together. Keys must not be nul
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +22,11 @@ from sensorlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Blocks have about this many rows at most, until the sample for their boundaries reaches its limit.
+_BLOCK_ROWS = 4_000_000
+_SAMPLE_PER_BLOCK = 16
+_MAX_SAMPLE = 1_000_000
+
 
 def _with_origin(rows: DataFrame) -> DataFrame:
     """Add ``_origin``: the row's input partition and, if it has one, the stretch of its file."""
@@ -43,16 +49,38 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     return ranged.select(*rows.columns).sortWithinPartitions(*order)
 
 
-def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
+def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_block``, which never decreases along ``order``. No two rows may tie in ``order``.
 
     Each block is one partition, and Spark knows it: windows and aggregations whose keys include
-    ``_block`` need no further shuffle. The boundaries are sampled anew for every use of the
-    result, so a plan that reads it twice must store it first.
+    ``_block`` need no further shuffle. The boundaries are fixed here, so a row falls in the same
+    block however often it is computed.
     """
-    blocks = task_count(rows.sparkSession)
-    ranged = rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id())
-    return ranged.repartitionById(blocks, "_block")
+    bounds = _block_bounds(rows, order)
+    listed = F.array_sort(F.collect_list(F.struct(*order)))
+    starts = rows.sparkSession.createDataFrame(bounds, rows.select(*order).schema).coalesce(1).agg(listed).scalar()
+    rows = rows.withColumn("_block", F.lit(0))
+    for bit in reversed(range(bounds.num_rows.bit_length())):
+        further = F.col("_block") + (1 << bit)
+        rows = rows.withColumn("_block", F.when(F.get(starts, further - 1) <= F.struct(*order), further).otherwise(F.col("_block")))
+    return rows.repartitionById(bounds.num_rows + 1, "_block")
+
+
+def _block_bounds(rows: DataFrame, order: Sequence[str]) -> pa.Table:
+    """Where each block but the first begins. There is one per task, or more if they would be too large.
+
+    The sample is drawn by a hash of the ``order`` columns. If those are the keys of an aggregation,
+    Spark draws it before aggregating. It starts thin, and is drawn again more densely for a small table.
+    """
+    blocks, one_in, lot = task_count(rows.sparkSession), _BLOCK_ROWS // _SAMPLE_PER_BLOCK, F.xxhash64(*order)
+    while True:
+        sample = rows.select(*order).where(lot % one_in == 0).sort(lot).limit(_MAX_SAMPLE).toArrow()
+        if one_in == 1 or sample.num_rows >= blocks * _SAMPLE_PER_BLOCK:
+            break
+        one_in = max(one_in * (sample.num_rows + 1) // (8 * blocks * _SAMPLE_PER_BLOCK), 1)
+    blocks = min(max(blocks, sample.num_rows * one_in // _BLOCK_ROWS), sample.num_rows)
+    places = pa.array((sample.num_rows * block // blocks for block in range(1, blocks)), pa.int64())
+    return sample.sort_by([(name, "ascending") for name in order]).take(places)
 
 
 def _positioned(rows: DataFrame, order: Order) -> DataFrame:
