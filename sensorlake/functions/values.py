@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Makes the median absolute deviation of normal data equal their standard deviation.
 MAD_TO_SIGMA = 1.4826
 
+# Levels that differ by no more than this are equal but for rounding.
+NO_CHANGE = 1e-9
+
 # Means of equal values can differ in their last bits. A spread below this share of their size
 # is such noise, not variation.
 _ROUNDING_NOISE = 1e-12

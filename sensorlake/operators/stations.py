@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_M, distance_m, has_position
-from sensorlake.operators.ranking import top_per_key
+from sensorlake.operators.nearest import nearest_few
 from sensorlake.operators.spatial import within_radius
 from sensorlake.schemas import POSITION
 
@@ -58,8 +58,5 @@ def nearest_stations_per_area(
     areas: DataFrame, stations: DataFrame, limit: int = Search.station_limit
 ) -> DataFrame:
     """Each area's ``limit`` nearest stations, numbered as ``seq_no``; ties go to the lowest id."""
-    # Of the stations that share a position, only the lowest ids can ever be chosen.
-    candidates = top_per_key(stations.where(has_position()), POSITION, ["location_id"], limit)
-    pairs = stations_in_areas(areas, candidates)
-    chosen = top_per_key(pairs, ["area_id"], ["distance_m", "location_id"], limit)
+    chosen = nearest_few(areas, stations, "area_id", "location_id", "radius_m", limit)
     return chosen.select("area_id", "seq_no", "location_id", "distance_m")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.models import trends
 from sensorlake.reports import pollution
 from sensorlake.sources.tables import Tables
 
@@ -40,3 +41,15 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pollutant's estimated median and high percentiles, per day and overall."""
     tables = Tables(spark, tables_dir)
     return pollution.value_quantiles(tables.gold, tables.sensors)
+
+
+def pollution_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each pollutant is rising or falling at each station, over the whole history."""
+    tables = Tables(spark, tables_dir)
+    return trends.pollution_trends(tables.gold, tables.sensors)
+
+
+def background_and_local_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's hourly pollution, split into its region's share and its own."""
+    tables = Tables(spark, tables_dir)
+    return pollution.background_and_local_excess(tables.gold, tables.sensors, tables.stations)

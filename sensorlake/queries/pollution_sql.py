@@ -1,6 +1,6 @@
 """What the pollution reports must return, in DuckDB's SQL."""
 
-from sensorlake.queries.common_sql import MEASURED
+from sensorlake.queries.common_sql import MEASURED, distance, placed
 from sensorlake.queries.jobs_sql import DAILY_STATION_SUMMARY
 
 _MEANS = ", ".join(
@@ -59,3 +59,34 @@ SELECT *, count(*) OVER station_day AS pollutant_count,
 FROM rated WINDOW station_day AS (PARTITION BY location_id, reading_date)
 QUALIFY row_number() OVER (station_day ORDER BY round(air_index, 6) DESC, worst_pollutant) = 1
 """
+
+POLLUTION_TRENDS = f"""
+WITH {MEASURED}, levels AS (
+  SELECT location_id, pollutant, reading_date, median(measurement_value) AS level
+  FROM measured GROUP BY ALL
+), pairs AS (
+  SELECT a.*, b.reading_date - a.reading_date AS days,
+    if(abs(b.level - a.level) <= 1e-9, 0, b.level - a.level) AS change
+  FROM levels a LEFT JOIN levels b
+    ON a.location_id = b.location_id AND a.pollutant = b.pollutant AND a.reading_date < b.reading_date
+)
+SELECT location_id, pollutant, count(DISTINCT reading_date)::INT AS day_count,
+  median(change / days) AS slope_per_day, avg(sign(change)) AS tau
+FROM pairs GROUP BY ALL
+"""
+
+BACKGROUND_AND_EXCESS = f"""
+WITH {MEASURED}, means AS (
+  SELECT location_id, pollutant, hour_start, avg(measurement_value) AS hour_mean FROM measured GROUP BY ALL
+), neighbours AS (
+  SELECT a.location_id, b.location_id AS peer_id FROM {placed("stations")} a
+  JOIN {placed("stations")} b ON a.location_id <> b.location_id AND {distance("a", "b")} <= 25000
+), peers AS (
+  SELECT n.location_id, pollutant, hour_start, count(*) AS found,
+    list_sort(list(hour_mean))[(count(*) + 3) // 4] AS background
+  FROM neighbours n JOIN means ON means.location_id = peer_id GROUP BY ALL
+)
+SELECT means.*, coalesce(found, 0) AS peer_count, background,
+  if(hour_mean - background < 1e-9, 0, hour_mean - background) AS local_excess
+FROM means LEFT JOIN peers USING (location_id, pollutant, hour_start)
+"""

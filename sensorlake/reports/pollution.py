@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import hour_start
+from sensorlake.functions.values import NO_CHANGE
 from sensorlake.operators.joins import look_up
 from sensorlake.operators.levels import (
     local_readings,
     mean_value,
     merged_totals,
     pollutant_of,
+    pollutant_totals,
     usable_readings,
     with_pollutant,
 )
 from sensorlake.operators.ordering import distribution, median
+from sensorlake.operators.peers import peer_percentile
 from sensorlake.operators.ranking import first_per_key, top_per_key
 from sensorlake.operators.runs import merge_spans
 
@@ -162,3 +165,26 @@ def value_quantiles(gold: DataFrame, sensors: DataFrame) -> DataFrame:
             *(F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)),
         )
     )
+
+
+def background_and_local_excess(
+    gold: DataFrame, sensors: DataFrame, stations: DataFrame, radius_m: float = 25_000, percent: int = 25
+) -> DataFrame:
+    """Split each station's hourly means into what its region shares and what is its own.
+
+    The ``background`` is a low percentile of the other stations' means within the radius, as no
+    local measure could bring the air below that. ``local_excess`` is what the station has above it,
+    or 0. Both are null where ``peer_count`` is 0.
+    """
+    totals = pollutant_totals(usable_readings(gold), pollutant_of(sensors), "location_id", "hour")
+    means = totals.select("location_id", "pollutant", "hour", mean_value().alias("hour_mean"))
+    excess = F.col("hour_mean") - F.col("peer_value")
+    return peer_percentile(means, stations, ["pollutant"], "hour_mean", radius_m, percent).select(
+        "location_id",
+        "pollutant",
+        hour_start("hour").alias("hour_start"),
+        "hour_mean",
+        "peer_count",
+        F.col("peer_value").alias("background"),
+        F.when(excess < NO_CHANGE, 0.0).otherwise(excess).alias("local_excess"),
+    )

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_M, destination, east_north
+from sensorlake.operators import peers
 from sensorlake.operators.components import connected_components
 from sensorlake.operators.linkage import link_clusters
+from sensorlake.operators.nearest import candidate_pairs, nearest_few
 from sensorlake.operators.spatial import hourly_sums_around, nearest, within_radius
 from tests.rows import NAN, frame, tuples
 
@@ -144,3 +146,48 @@ def test_hourly_sums_follow_the_pairs_across_weeks(spark):
     pairs = within_radius(places.drop("id").distinct(), places, 2_000).join(hourly, "id")
     expected = tuples(pairs.groupBy("latitude", "longitude", "hour").agg(F.sum("amount")))
     assert expected and tuples(hourly_sums_around(places, places, hourly, "id", 2_000)) == expected
+
+
+def test_the_nearest_few_are_those_of_sorting_all_points(spark):
+    centres, points = scatter(80, seed=3), scatter(600, seed=4)
+    points += [(1_000 + n, *points[0][1:]) for n in range(30)]
+    radii = [[-5, 0, 300, 2_000, 25_000, 21_000_000][n % 6] for n, *_ in centres]
+    centres, radii = [*centres, (999, -40.0, 100.0)], [*radii, 21_000_000]
+    circles = [(*centre, radius) for centre, radius in zip(centres + NOWHERE, radii + [10**7] * 4)]
+    circles = frame(spark, f"{POINTS}, radius int", circles).withColumnRenamed("id", "centre")
+    found = nearest_few(circles, frame(spark, POINTS, points + NOWHERE), "centre", "id", "radius", 4, crowd=10)
+    expected = [
+        (centre, place, point)
+        for (centre, *_), radius, apart in zip(centres, radii, distances(centres, points))
+        for place, (metres, point) in enumerate(sorted(zip(apart, (n for n, *_ in points)))[:4], 1)
+        if metres <= radius
+    ]
+    assert tuples(found, "centre", "seq_no", "id") == expected
+
+
+def test_centres_in_and_around_a_crowd_meet_few_of_its_points(spark):
+    def square(count: int, degrees: float):
+        offsets = (f"{start} + (xxhash64(id, {start}, {count}) % 1e9) * {degrees / 1e9:e}" for start in (10, 20))
+        return spark.range(count).selectExpr("id", *offsets).toDF("id", "latitude", "longitude")
+
+    centres = square(300, 0.002).union(square(301, 0.1).withColumn("id", F.col("id") + 300))
+    centres = centres.selectExpr("id AS centre", "latitude", "longitude", "25000 AS radius")
+    pairs = candidate_pairs(centres, square(60_000, 0.002), "centre", "id", "radius", 5, crowd=100)
+    met = [count for _, count in tuples(pairs.groupBy("centre").count())]
+    assert len(met) == 601 and min(met) >= 5 and np.mean(met) < 60_000 / 30
+
+
+@pytest.mark.parametrize("percent, group_values", [(25, 20_000), (100, 100)])
+def test_peer_percentiles_are_those_of_listing_all_peers(spark, monkeypatch, percent, group_values):
+    monkeypatch.setattr(peers, "_GROUP_VALUES", group_values)
+    monkeypatch.setattr(peers, "_BLOCK", 500)
+    stations, make = scatter(150, seed=5), random.Random(0)
+    values = {(n, hour): make.randrange(9) / 2 for n in range(-6, 160) for hour in range(-2, 3) if make.random() < 0.7}
+    near, expected = distances(stations, stations) <= 1_500, []
+    for n, hour in sorted(values):
+        others = sorted(v for (m, at), v in values.items() if at == hour and m != n and min(m, n) >= 0 and near[n, m])
+        expected.append((n, hour, len(others), others[math.ceil(len(others) * percent / 100) - 1] if others else None))
+    hourly = frame(spark, "location_id long, hour long, value double", [(*key, v) for key, v in values.items()])
+    placed = frame(spark, POINTS, stations + NOWHERE).withColumnRenamed("id", "location_id")
+    found = peers.peer_percentile(hourly, placed, [], "value", 1_500, percent)
+    assert tuples(found, "location_id", "hour", "peer_count", "peer_value") == expected
