@@ -1,5 +1,6 @@
 """The Gold jobs: merge, backfill, upsert, repair and compaction. Each is safe to run twice."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from heapq import nlargest
@@ -28,12 +29,14 @@ from sensorlake.schemas import READING_KEY
 from sensorlake.sources.gold import (
     append_gold,
     create_gold,
+    date_folders,
     measured_day,
     read_gold,
     read_gold_days,
     refresh_gold_table,
     rewrite_gold,
 )
+from sensorlake.sources.gold_keys import bucketed_keys
 from sensorlake.sources.partitioned import on_dates_of, skip_if_empty
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.silver import read_staging
@@ -52,13 +55,34 @@ def merge_gold(
     they would be inserted again on every run.
     """
     create_gold(silver.sparkSession, gold)
-    source = _keyed(silver)
-    stored = _stored_near(source, gold)
     if dedupe:
-        fresh = _absent(dedupe_readings(source), stored)
+        fresh = missing_readings(silver, gold)
     else:
-        fresh = new_readings(source, stored, "utc_timestamp")
-    _insert(fresh, gold, run_ts)
+        source = keyed_readings(silver)
+        fresh = new_readings(source, stored_near(source, gold), "utc_timestamp")
+    insert_readings(fresh, gold, run_ts)
+
+
+def missing_readings(silver: DataFrame, gold: str, first_by: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """What a merge inserts: for each key that Gold lacks, the row with the lowest ``first_by``."""
+    source = keyed_readings(silver)
+    return _absent(dedupe_readings(source, first_by), stored_near(source, gold))
+
+
+def merge_gold_by_buckets(silver: DataFrame, gold: str, buckets: int, run_ts: datetime | None = None) -> None:
+    """Like :func:`merge_gold`, for small loads into large dates: Gold's keys are not shuffled.
+
+    They are matched in a bucketed copy, to which each key is added once. Choose ``buckets`` so that
+    one bucket of the dates in a load fits a task, and keep the number from load to load.
+    """
+    spark, source = silver.sparkSession, keyed_readings(silver)
+    create_gold(spark, gold)
+    with bucketed_keys(read_gold_days(spark, gold, _days_of(source)), gold, buckets) as keys:
+        # In any other number of partitions, the source could make Spark shuffle the keys after all.
+        # An anti join would be moved ahead of this step, and an outer join is not.
+        distinct = dedupe_readings(source).repartition(buckets, *READING_KEY)
+        matched = distinct.join(keys.withColumn("stored", F.lit(True)), READING_KEY, "left")
+        insert_readings(matched.where("stored IS NULL"), gold, run_ts)
 
 
 def silver_to_gold(
@@ -90,7 +114,7 @@ def backfill_gold(
     recent = lookback_filter(conform_gold(checked_feed(feed).where("is_valid")), run_ts, days)
     history = cap_per_station(dedupe_readings(recent.drop("is_valid"), first_by=()), cap)
     history = materialize(history, "history")
-    _insert(_absent(history, _stored_near(history, gold)), gold, run_ts)
+    insert_readings(_absent(history, stored_near(history, gold)), gold, run_ts)
 
 
 def upsert_gold(silver: DataFrame, gold: str, run_ts: datetime | None = None) -> None:
@@ -103,8 +127,8 @@ def upsert_gold(silver: DataFrame, gold: str, run_ts: datetime | None = None) ->
     run_ts = run_ts or datetime.now(UTC)
     create_gold(spark, gold)
     order = [F.desc("batch_id"), *lowest_measurement()]
-    winners = materialize(top_per_key(_keyed(silver), READING_KEY, order, 1), "winners")
-    stored = _stored_near(winners, gold)
+    winners = materialize(top_per_key(keyed_readings(silver), READING_KEY, order, 1), "winners")
+    stored = stored_near(winners, gold)
 
     # Wrapped in a struct, an offer of a null value differs from no offer.
     offers = winners.select(*READING_KEY, F.struct("measurement_value").alias("offer"))
@@ -118,7 +142,7 @@ def upsert_gold(silver: DataFrame, gold: str, run_ts: datetime | None = None) ->
     )
     corrections = materialize(corrections, "corrections")
 
-    _insert(_absent(winners, stored), gold, run_ts)
+    insert_readings(_absent(winners, stored), gold, run_ts)
     if not corrections.isEmpty():
         news = {"measurement_value": offered, "last_updated": instant(run_ts)}
         changes = {name: F.when(differs, new).otherwise(F.col(name)) for name, new in news.items()}
@@ -141,7 +165,7 @@ def repair_gold(spark: SparkSession, gold: str, quarantine: str) -> None:
     has_key = all_present(*READING_KEY)
     append_gold(stored.where(~has_key).exceptAll(read_gold(spark, quarantine)), quarantine)
     kept = dedupe_readings(stored.where(has_key).drop("ingest_date"), ["last_updated"])
-    rewrite_gold(kept.withColumn("ingest_date", utc_date("utc_timestamp")), gold, every_date=True)
+    rewrite_gold(kept.withColumn("ingest_date", utc_date("utc_timestamp")), gold, date_folders(spark, gold))
 
 
 def compact_gold(spark: SparkSession, gold: str, small_file_bytes: int = 16 * 2**20) -> None:
@@ -159,11 +183,13 @@ def compact_gold(spark: SparkSession, gold: str, small_file_bytes: int = 16 * 2*
     skip_if_empty(on_dates_of(stored, fragmented), lambda rows: rewrite_gold(rows, gold))
 
 
-def _keyed(silver: DataFrame) -> DataFrame:
+def keyed_readings(silver: DataFrame) -> DataFrame:
+    """The ``silver`` rows that have a whole key, in Gold's terms."""
     return conform_gold(silver).drop("ingest_date").where(all_present(*READING_KEY))
 
 
-def _insert(readings: DataFrame, gold: str, run_ts: datetime | None) -> None:
+def insert_readings(readings: DataFrame, gold: str, run_ts: datetime | None) -> None:
+    """Append ``readings`` to Gold under their UTC dates, stamped with the run time."""
     dated = readings.withColumn("ingest_date", utc_date("utc_timestamp"))
     append_gold(audit_stamp(dated, run_ts), gold, under_utc_dates=True)
 
@@ -173,13 +199,13 @@ def _absent(distinct_readings: DataFrame, stored: DataFrame) -> DataFrame:
     return distinct_readings.join(stored.select(*READING_KEY).distinct(), READING_KEY, "left_anti")
 
 
-def _stored_near(readings: DataFrame, gold: str) -> DataFrame:
+def stored_near(readings: DataFrame, gold: str) -> DataFrame:
     """The Gold rows that could match one of ``readings``: those measured on the same dates.
 
     Only the folders that hold such rows are listed, and within them Parquet statistics can act
     on the instants.
     """
-    days = sorted(row[0] for row in readings.select(measured_day()).distinct().collect())
+    days = _days_of(readings)
 
     def within(first: int, last: int) -> Column:
         start, end = (F.timestamp_seconds(F.lit(n * DAY_SECONDS)) for n in (first, last + 1))
@@ -191,6 +217,10 @@ def _stored_near(readings: DataFrame, gold: str) -> DataFrame:
     return stored.where(reduce(or_, ranges, F.lit(False)))
 
 
+def _days_of(readings: DataFrame) -> list[int]:
+    return sorted(row[0] for row in readings.select(measured_day()).distinct().collect())
+
+
 def _cover(days: list[int]) -> list[tuple[int, int]]:
     """Cover sorted ``days`` with few ranges, by breaking them at their widest gaps."""
     gaps = [(later - earlier, earlier, later) for earlier, later in pairwise(days)]

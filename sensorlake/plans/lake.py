@@ -6,9 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from sensorlake.plans.extract import valid_readings
-from sensorlake.plans.gold import silver_to_gold
-from sensorlake.plans.silver import rebuild_silver
+from sensorlake.plans.gold import merge_gold, silver_to_gold
+from sensorlake.plans.silver import checksum, rebuild_silver, refresh_silver
 from sensorlake.sources.bronze import read_bronze, write_bronze
+from sensorlake.sources.partitioned import no_rows, partition_folders, read_parquet
+from sensorlake.sources.scratch import materialize
+from sensorlake.sources.silver import MERGED_BATCHES, read_silver
+from sensorlake.sources.withdrawals import without_withdrawn
 
 
 @dataclass(frozen=True)
@@ -37,17 +41,40 @@ class Lake:
         """Rows that a job set aside."""
         return f"{self.root}/quarantine"
 
+    @property
+    def ledger(self) -> str:
+        """What became of each extract run's items."""
+        return f"{self.root}/ledger"
+
 
 def load(bronze: DataFrame, lake: Lake, run_ts: datetime | None = None) -> None:
     """One scheduled load: rebuild Silver from all of ``bronze`` and merge it into Gold.
 
     After a stop at any point, run it again. Silver is derived, and the merge inserts only what
-    is still missing.
+    is still missing. Batches that were withdrawn from the lake stay out.
     """
-    if rebuild_silver(bronze, lake.silver):
+    if rebuild_silver(without_withdrawn(bronze, lake.landing), lake.silver):
         silver_to_gold(bronze.sparkSession, lake.silver, lake.gold, run_ts)
 
 
+def load_changes(bronze: DataFrame, lake: Lake, run_ts: datetime | None = None) -> DataFrame:
+    """Like :func:`load`, but open only the dates of the batches that are new or have grown.
+
+    A batch is recorded as merged only after its rows are in Gold, so a load that stops halfway is
+    completed by the next. Returns the change set of :func:`refresh_silver`.
+    """
+    spark, record = bronze.sparkSession, f"{lake.silver}/{MERGED_BATCHES}"
+    bronze = without_withdrawn(bronze, lake.landing)
+    batches = bronze.groupBy("batch_id").agg(checksum().alias("checksum"))
+    batches = materialize(batches.subtract(read_parquet(spark, record, batches.schema)), "batches")
+    if batches.isEmpty():
+        return no_rows(spark, "ingest_date date, silver_added bigint")
+    changes = refresh_silver(bronze.join(batches, "batch_id", "left_semi"), lake.silver)
+    merge_gold(read_silver(spark, lake.silver, partition_folders(changes, "ingest_date")), lake.gold, run_ts)
+    batches.coalesce(1).write.mode("append").parquet(record)
+    return changes
+
+
 def responses_to_gold(responses: DataFrame, lake: Lake, run_ts: datetime | None = None) -> None:
     """Land the valid items of ``responses`` and load them. With none, nothing is written."""
     if write_bronze(valid_readings(responses), lake.landing):

@@ -49,6 +49,13 @@ REJECTED_ITEMS = _struct(
     reasons=StringType(),
     item=StringType(),
 )
+LEDGER = _struct(
+    run_ts=TimestampType(),
+    accepted=LongType(),
+    rejected=LongType(),
+    unreadable=LongType(),
+    inserted=LongType(),
+)
 
 STATIONS = _struct(
     location_id=LongType(),

@@ -20,7 +20,8 @@ from sensorlake.schemas import BRONZE, FLAT_READING
 from sensorlake.session import tuned
 from sensorlake.sources import folders
 from sensorlake.sources.archive import original_name
-from sensorlake.sources.partitioned import Replace, no_rows, skip_if_empty, write_partitioned
+from sensorlake.sources.partitioned import NULL_PARTITION, Replace, no_rows, skip_if_empty, write_partitioned
+from sensorlake.sources.withdrawals import without_withdrawn
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -29,7 +30,6 @@ _BATCH_FOLDERS = "batch_id=*"
 _DELIVERED_FILE = r"/batch_id=[^/]+/delivery=[^/]+/[^/]+\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FINISHED = ".json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
 
@@ -51,30 +51,30 @@ def write_bronze(readings: DataFrame, landing: str, delivery: str | None = None)
         rows = rows.select(*BRONZE.names, F.lit(delivery or uuid4().hex).alias("delivery"))
         replace = Replace.SAME_PARTITIONS if delivery else Replace.NOTHING
         if delivery and (landed := _delivered_batches(rows.sparkSession, landing, delivery)):
-            rows = rows.where(~F.coalesce("batch_id", F.lit(_NULL_PARTITION)).isin(landed))
+            rows = rows.where(~F.coalesce("batch_id", F.lit(NULL_PARTITION)).isin(landed))
         write_partitioned(rows, landing, ["batch_id", "delivery"], replace, "json", **_OMIT_NULLS)
 
     return skip_if_empty(readings, land)
 
 
 def read_bronze(spark: SparkSession, landing: str) -> DataFrame:
-    """Every reading ever landed. A missing folder and a malformed file hold none."""
+    """Every reading ever landed and not withdrawn. A missing folder and a malformed file hold none."""
     if not folders.exists(spark, landing):
         return no_rows(spark, BRONZE)
     with tuned(spark):
-        uploaded = _read_uploads(spark.read, landing)
-        if not folders.has_match(spark, f"{landing}/{_BATCH_FOLDERS}"):
-            return uploaded
-        return uploaded.unionByName(_read_deliveries(spark.read, landing))
+        landed = _read_uploads(spark.read, landing)
+        if folders.has_match(spark, f"{landing}/{_BATCH_FOLDERS}"):
+            landed = landed.unionByName(_read_deliveries(spark.read, landing))
+    return without_withdrawn(landed, landing)
 
 
 def stream_bronze(spark: SparkSession, landing: str) -> DataFrame:
-    """Every reading ever landed, and all that are yet to be, as a stream that reads a file once."""
+    """Like :func:`read_bronze` with all that is yet to be landed, as a stream that reads a file once."""
     folders.make_folder(spark, landing)
     # By default a file is ignored if it is a week older than the newest, as restored ones are.
     uploads, deliveries = (spark.readStream.option("maxFileAge", "36500d") for _ in range(2))
     delivered = _read_deliveries(deliveries.option("ignoreMissingFiles", "true"), landing)
-    return _read_uploads(uploads, landing).unionByName(delivered)
+    return without_withdrawn(_read_uploads(uploads, landing).unionByName(delivered), landing)
 
 
 def read_files(reader: Reader, landing: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folder operations on whichever file system Spark is configured for."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit, urlunsplit
 from uuid import uuid4
 
@@ -32,6 +32,32 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def listing_digests(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """For each folder that matches ``pattern``, by name, a text that changes with the names of its files."""
+    system, location = _locate(spark, pattern)
+    hash_code, digests = spark._jvm.org.apache.commons.lang3.ArrayUtils.hashCode, {}
+    for status in system.globStatus(location) or ():
+        files = system.listStatus(folder := status.getPath())
+        digests[folder.getName()] = f"{len(files)}:{hash_code(files)}"
+    return digests
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, which is empty if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
     system, location = _locate(spark, path)
@@ -75,6 +101,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def task_uri(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, for :func:`open_in_task`."""
     system, location = _locate(spark, path)

@@ -3,33 +3,27 @@
 Gold takes one writer at a time. Unlike Silver it cannot be rebuilt, so it is never overwritten
 in place: :func:`rewrite_gold` writes the new folders aside first and then swaps them in.
 
-Most rows are filed under the UTC date on which they were measured. A small index lists the folders
-that hold rows of other days, so that a merge opens only those that concern it. :func:`append_gold`
-keeps it up. Without it all folders are opened, so remove ``_strays`` after writing in another way.
+Most rows are filed under the UTC date on which they were measured. A small index lists the other days
+that each folder holds, so that a merge opens only the folders that concern it. Each entry has a
+digest of its folder's file names. A folder that changed in any other way is indexed again before use.
 """
 
-import logging
-import re
-from collections.abc import Collection
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from datetime import date
-from posixpath import basename, dirname
-from uuid import uuid4
+from posixpath import basename
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import day_number
 from sensorlake.schemas import GOLD
-from sensorlake.session import tuned
 from sensorlake.sources import folders
-from sensorlake.sources.partitioned import Replace, no_rows, read_parquet, write_partitioned
+from sensorlake.sources.partitioned import Replace, finish_rewrites, read_parquet, rewrite_partitions, write_partitioned
 
-_log = logging.getLogger(__name__)
-
-# Spark's readers skip folders whose name starts with an underscore.
-_REWRITES = "_rewrites"
-_STRAYS = "_strays"
-_INDEXED = f"{_STRAYS}/_COMPLETE"
+_INDEX = "_strays/index.json"
 _DATE_FOLDERS = "ingest_date=*"
 _EPOCH = date(1970, 1, 1)
 
@@ -43,9 +37,7 @@ def create_gold(spark: SparkSession, path: str, table: str | None = None) -> Non
     With a ``table`` name, it is also declared in the catalog.
     """
     folders.make_folder(spark, path)
-    for marker in folders.matching(spark, f"{path}/{_REWRITES}/*/PENDING"):
-        _log.warning("finishing the interrupted rewrite in %s", dirname(marker))
-        _swap_in(spark, dirname(marker), path)
+    finish_rewrites(spark, path)
     if table:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({GOLD.toDDL()}) "
@@ -67,8 +59,6 @@ def read_gold_table(spark: SparkSession, table: str) -> DataFrame:
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """Scan Gold in its declared column order. Gold that does not exist yet has no rows."""
-    if folders.has_match(spark, f"{path}/{_REWRITES}/*/PENDING"):
-        raise RuntimeError(f"a rewrite of {path} is unfinished; any Gold job will complete it")
     return read_parquet(spark, path, GOLD)
 
 
@@ -82,83 +72,84 @@ def measured_day() -> Column:
 
 def read_gold_days(spark: SparkSession, path: str, days: Collection[int]) -> DataFrame:
     """Scan only the folders that can hold a row whose :func:`measured_day` is one of ``days``."""
-    if not folders.exists(spark, f"{path}/{_INDEXED}"):
-        return read_gold(spark, path)
-    stored = folders.matching(spark, f"{path}/{_DATE_FOLDERS}")
-    strays = spark.read.schema("day long, folder long").parquet(f"{path}/{_STRAYS}").collect()
-    wanted = {*days, *(folder for day, folder in strays if day in days), None}
-    chosen = [folder for folder in stored if _folder_day(folder) in wanted]
-    if not chosen:
-        return no_rows(spark, GOLD)
-    with tuned(spark):
-        return spark.read.schema(GOLD).option("basePath", path).parquet(*chosen).select(*GOLD.names)
-
-
-def _record_strays(rows: DataFrame, index: str) -> None:
-    """Add to the index each pair of a day and another day's folder. The calendar bounds them."""
-    folder = F.greatest(F.unix_date("ingest_date"), F.lit(-1))
-    pairs = rows.select(measured_day().cast("long").alias("day"), folder.cast("long").alias("folder"))
-    strays = pairs.where("day <> folder").distinct().toArrow()
-    if strays.num_rows:
-        rows.sparkSession.createDataFrame(strays).coalesce(1).write.mode("append").parquet(index)
+    wanted = {*days, None}
+    chosen = [name for name, strays in _update_index(spark, path).items() if wanted & {_folder_day(name), *strays}]
+    return read_parquet(spark, path, GOLD, chosen)
 
 
-def _folder_day(folder: str) -> int | None:
-    """None for the folder of null dates, and for any other that is always read."""
-    try:
-        return max((date.fromisoformat(folder.rpartition("=")[2]) - _EPOCH).days, -1)
-    except ValueError:
-        return None
+def date_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of all of Gold's date folders."""
+    return list(map(basename, folders.matching(spark, f"{path}/{_DATE_FOLDERS}")))
+
+
+def write_id() -> Column:
+    """In a scan of Gold, a name for the write that made the row's file."""
+    return F.regexp_replace(F.col("_metadata.file_name"), _FILE_NUMBERS, "")
 
 
 def rows_added(earlier: DataFrame, path: str) -> DataFrame:
     """The rows that were appended to Gold since the scan ``earlier`` was made."""
-    known = sorted({re.sub(_FILE_NUMBERS, "", basename(file)) for file in earlier.inputFiles()})
-    write = F.regexp_replace(F.col("_metadata.file_name"), _FILE_NUMBERS, "")
     current = read_gold(earlier.sparkSession, path)
-    return current.where(~write.isin(known)) if known else current
+    if not is_file_scan(earlier):
+        return current
+    return current.where(~write_id().isin([row[0] for row in earlier.select(write_id()).distinct().collect()]))
+
+
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files, unlike those of a Gold that does not exist yet."""
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
 
 
 def append_gold(rows: DataFrame, path: str, *, under_utc_dates: bool = False) -> None:
     """Add ``rows`` to Gold as they are. Saying that none is filed under another date saves a pass."""
-    spark, dates, marker = rows.sparkSession, f"{path}/{_DATE_FOLDERS}", f"{path}/{_INDEXED}"
-    is_new = not folders.has_match(spark, dates)
-    if not under_utc_dates:
-        _record_strays(rows, f"{path}/{_STRAYS}")
-    _write(rows, path)
-    if is_new and folders.has_match(spark, dates):
-        folders.make_marker(spark, marker)
+    spark = rows.sparkSession
+    strays = _update_index(spark, path) if under_utc_dates else None
+    write_partitioned(rows.select(*GOLD.names), path, ["ingest_date"], Replace.NOTHING)
+    _update_index(spark, path, strays)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    write_partitioned(rows.select(*GOLD.names), path, ["ingest_date"], Replace.NOTHING)
+def rewrite_gold(rows: DataFrame, path: str, replaced: Iterable[str] = ()) -> None:
+    """Replace the dates that ``rows`` fall on, and empty any others among the ``replaced`` folders.
 
+    ``rows`` may be read from Gold itself. After a stop, the next :func:`create_gold` leaves Gold
+    either as it was or wholly rewritten.
+    """
+    rewrite_partitions(rows.select(*GOLD.names), path, "ingest_date", replaced)
+    _update_index(rows.sparkSession, path)
 
-def rewrite_gold(rows: DataFrame, path: str, *, every_date: bool = False) -> None:
-    """Replace the dates that ``rows`` fall on; with ``every_date``, empty the others too.
 
-    Each row must keep its date or get its UTC date.
+def _update_index(spark: SparkSession, path: str, known: dict[str, list[int]] | None = None) -> dict[str, list[int]]:
+    """The other days in each folder. Changed folders are read for them, unless they are ``known``."""
+    try:
+        stored = json.loads(folders.read_text(spark, f"{path}/{_INDEX}"))
+    except json.JSONDecodeError:
+        stored = {}
+    digests = folders.listing_digests(spark, f"{path}/{_DATE_FOLDERS}")
+    strays = {name: entry["days"] for name, entry in stored.items() if entry["files"] == digests.get(name)}
+    if changed := sorted(digests.keys() - strays.keys()):
+        found = _find_strays(spark, path, changed) if known is None else known
+        strays |= {name: found.get(name, []) for name in changed}
+        index = {name: {"files": digests[name], "days": days} for name, days in strays.items()}
+        folders.write_text(spark, f"{path}/{_INDEX}", json.dumps(index, sort_keys=True))
+    return strays
+
+
+def _find_strays(spark: SparkSession, path: str, names: list[str]) -> dict[str, list[int]]:
+    """The calendar bounds the pairs of a folder and a day."""
+    rows, strays = read_parquet(spark, path, GOLD, names), defaultdict(list)
+    misfiled = rows.where(measured_day() != F.greatest(F.unix_date("ingest_date"), F.lit(-1)))
+    for filed, day in misfiled.select(F.col("ingest_date").cast("string"), measured_day()).distinct().collect():
+        strays[f"ingest_date={filed}"].append(day)
+    return strays
 
-    ``rows`` may be read from Gold itself. A stop before they are all written leaves Gold as it
-    was, and a stop during the swap is completed by the next :func:`create_gold`. The replaced
-    folders stay under ``_rewrites/<id>/old`` as a backup.
-    """
-    spark = rows.sparkSession
-    rewrite = f"{path}/{_REWRITES}/{uuid4().hex}"
-    _write(rows, f"{rewrite}/new")
-    if every_date:
-        for stored in folders.matching(spark, f"{path}/{_DATE_FOLDERS}"):
-            folders.make_folder(spark, f"{rewrite}/new/{basename(stored)}")
-    folders.make_marker(spark, f"{rewrite}/PENDING")
-    _swap_in(spark, rewrite, path)
-
-
-def _swap_in(spark: SparkSession, rewrite: str, path: str) -> None:
-    """Move a rewrite's remaining dates into Gold. Safe to repeat after a stop at any point."""
-    for fresh in folders.matching(spark, f"{rewrite}/new/{_DATE_FOLDERS}"):
-        stored = f"{path}/{basename(fresh)}"
-        if folders.exists(spark, stored):
-            folders.move(spark, stored, f"{rewrite}/old/{basename(fresh)}")
-        folders.move(spark, fresh, stored)
-    folders.move(spark, f"{rewrite}/PENDING", f"{rewrite}/DONE")
-    _log.info("rewrote %s; what it replaced is kept in %s/old", path, rewrite)
+
+def _folder_day(folder: str) -> int | None:
+    """None for the folder of null dates, and for any other that is always read."""
+    try:
+        return max((date.fromisoformat(folder.rpartition("=")[2]) - _EPOCH).days, -1)
+    except ValueError:
+        return None

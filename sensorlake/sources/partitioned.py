@@ -2,8 +2,10 @@
 
 import logging
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from enum import Enum
+from posixpath import basename, dirname
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from sensorlake.sources import folders
 
 _log = logging.getLogger(__name__)
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's readers skip folders whose name starts with an underscore.
+REWRITES = "_rewrites"
+
 
 class Replace(Enum):
     """Which stored rows a write replaces, as Spark's save mode and partition overwrite mode."""
@@ -47,6 +53,39 @@ def write_partitioned(
     _log.info("wrote to %s, replacing %s", path, replace.name.lower().replace("_", " "))
 
 
+def rewrite_partitions(rows: DataFrame, path: str, by: str, replaced: Iterable[str] = (), **options: str) -> None:
+    """Put ``rows`` in place of the partitions that they fall in, and of the folders named as ``replaced``.
+
+    ``rows`` may be read from the table itself. A stop before they are all written leaves it as it
+    was, and a stop during the swap is completed by :func:`finish_rewrites`. The replaced folders
+    stay under ``_rewrites/<id>/old`` as a backup.
+    """
+    spark, rewrite = rows.sparkSession, f"{path}/{REWRITES}/{uuid4().hex}"
+    write_partitioned(rows, f"{rewrite}/new", [by], Replace.NOTHING, **options)
+    for name in replaced:
+        folders.make_folder(spark, f"{rewrite}/new/{name}")
+    folders.make_marker(spark, f"{rewrite}/PENDING")
+    _swap_in(spark, rewrite, path)
+
+
+def finish_rewrites(spark: SparkSession, path: str) -> None:
+    """Complete any rewrite of a table that stopped while swapping its folders."""
+    for marker in folders.matching(spark, f"{path}/{REWRITES}/*/PENDING"):
+        _log.warning("finishing the interrupted rewrite in %s", dirname(marker))
+        _swap_in(spark, dirname(marker), path)
+
+
+def _swap_in(spark: SparkSession, rewrite: str, path: str) -> None:
+    """Move a rewrite's remaining folders into the table. Safe to repeat after a stop at any point."""
+    for fresh in folders.matching(spark, f"{rewrite}/new/*=*"):
+        stored = f"{path}/{basename(fresh)}"
+        if folders.exists(spark, stored):
+            folders.move(spark, stored, f"{rewrite}/old/{basename(fresh)}")
+        folders.move(spark, fresh, stored)
+    folders.move(spark, f"{rewrite}/PENDING", f"{rewrite}/DONE")
+    _log.info("rewrote %s; what it replaced is kept in %s/old", path, rewrite)
+
+
 def skip_if_empty(rows: DataFrame, sink: Callable[[DataFrame], None]) -> bool:
     """Hand ``rows`` to ``sink`` unless there are none, and tell whether that happened.
 
@@ -60,12 +99,27 @@ def skip_if_empty(rows: DataFrame, sink: Callable[[DataFrame], None]) -> bool:
     return True
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a table in its declared column order. One that does not exist yet has no rows."""
+def read_parquet(spark: SparkSession, path: str, schema: StructType, only: Iterable[str] | None = None) -> DataFrame:
+    """Scan a table in its declared column order. One that does not exist yet has no rows.
+
+    If ``only`` names some of its folders, no other is listed.
+    """
     if not folders.exists(spark, path):
         return no_rows(spark, schema)
+    if folders.has_match(spark, f"{path}/{REWRITES}/*/PENDING"):
+        raise RuntimeError(f"a rewrite of {path} is unfinished; running its job again will complete it")
+    reader, paths = spark.read.schema(schema), [path]
+    if only is not None:
+        reader = reader.option("basePath", path)
+        paths = [folder for name in only if folders.exists(spark, folder := f"{path}/{name}")]
     with tuned(spark):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names) if paths else no_rows(spark, schema)
+
+
+def partition_folders(rows: DataFrame, by: str) -> list[str]:
+    """The names of the folders that ``rows`` fall in. ``by`` is a date or a plain name."""
+    values = rows.select(F.col(by).cast("string")).distinct().collect()
+    return sorted(f"{by}={value or NULL_PARTITION}" for (value,) in values)
 
 
 def on_dates_of(table: DataFrame, others: DataFrame) -> DataFrame:

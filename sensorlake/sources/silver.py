@@ -1,15 +1,26 @@
 """Silver: every landed reading with a parsed time, as Parquet in one folder per UTC date."""
 
+from collections.abc import Iterable
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.schemas import SILVER
 from sensorlake.sources import folders
-from sensorlake.sources.partitioned import Replace, read_parquet, skip_if_empty, write_partitioned
+from sensorlake.sources.partitioned import (
+    REWRITES,
+    Replace,
+    read_parquet,
+    rewrite_partitions,
+    skip_if_empty,
+    write_partitioned,
+)
 
-# How the names in a Silver folder may begin: dates, and what Spark's writers leave beside them.
-_OWN_ENTRIES = ("ingest_date=", "_SUCCESS", "_temporary", ".")
+# The batches that have been merged into Gold. It lies within Silver, so that a rebuild clears it.
+MERGED_BATCHES = "_merged"
+
+# How the names in a Silver folder may begin: dates, its records, and what Spark's writers leave.
+_OWN_ENTRIES = ("ingest_date=", MERGED_BATCHES, REWRITES, "_SUCCESS", "_temporary", ".")
 
 
 def write_silver(readings: DataFrame, path: str) -> bool:
@@ -22,9 +33,14 @@ def append_silver(readings: DataFrame, path: str) -> None:
     _write(readings, path, Replace.NOTHING)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Scan Silver. The date comes from the folder names."""
-    return read_parquet(spark, path, SILVER)
+def rewrite_silver(readings: DataFrame, path: str, replaced: Iterable[str]) -> None:
+    """Put ``readings``, which may be read from Silver itself, in place of the ``replaced`` date folders."""
+    rewrite_partitions(readings.select(*SILVER.names), path, "ingest_date", replaced, compression="snappy")
+
+
+def read_silver(spark: SparkSession, path: str, only: Iterable[str] | None = None) -> DataFrame:
+    """Scan Silver, or ``only`` some of its date folders. The date comes from their names."""
+    return read_parquet(spark, path, SILVER, only)
 
 
 def read_staging(spark: SparkSession, path: str, view: str = "staging_readings") -> DataFrame:
@@ -38,13 +54,21 @@ def read_staging(spark: SparkSession, path: str, view: str = "staging_readings")
 
 
 def declare_staging(spark: SparkSession, path: str, table: str) -> None:
-    """Make Silver a catalog ``table`` that any session can query, with the dates it has now."""
+    """Make Silver a catalog ``table`` that any session can query, with the dates it has now.
+
+    No file is copied, and declaring it again changes nothing. A name that stands for another folder
+    is refused. A session that has read the table before needs ``REFRESH TABLE`` to see later writes.
+    """
     folders.make_folder(spark, path)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({SILVER.toDDL()}) "
         "USING parquet PARTITIONED BY (ingest_date) LOCATION :path",
-        {"table": table, "path": path},
+        {"table": table, "path": folders.qualified(spark, path)},
     )
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
+    location = next(row.data_type for row in described if row.col_name == "Location")
+    if folders.qualified(spark, location) != folders.qualified(spark, path):
+        raise ValueError(f"the table {table} already stands for {location}")
     spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
 
 

@@ -2,10 +2,16 @@
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,3 +90,17 @@ def data_files(folder: Path | str) -> dict[str, int]:
     """Every file below ``folder``, with the time it was last changed."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+@contextmanager
+def stopping_at(module: ModuleType, step: str, calls_before: int = 0) -> Iterator[None]:
+    """Have the job in the ``with`` block die on reaching ``step``, after that has run so many times."""
+    function, calls = getattr(module, step), count()
+
+    def until_stop(*arguments):
+        if next(calls) == calls_before:
+            raise InterruptedError
+        return function(*arguments)
+
+    with patch.object(module, step, until_stop), pytest.raises(InterruptedError):
+        yield

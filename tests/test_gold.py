@@ -16,6 +16,7 @@ from sensorlake.plans.gold import (
     backfill_gold,
     compact_gold,
     merge_gold,
+    merge_gold_by_buckets,
     repair_gold,
     silver_to_gold,
     upsert_gold,
@@ -29,6 +30,7 @@ from sensorlake.sources.gold import (
     read_gold,
     read_gold_days,
     read_gold_table,
+    rewrite_gold,
 )
 from tests.rows import NAN, at, body, bronze, data_files, frame, gold, item, landed, merged, tuples
 
@@ -270,3 +272,39 @@ def test_a_restarted_repair_quarantines_each_row_once(spark, path, tmp_path):
     append_gold(gold(spark, keyless), quarantine)
     repair_gold(spark, path, quarantine)
     assert read_gold(spark, quarantine).count() == 2
+
+
+def test_rows_that_others_wrote_under_a_wrong_date_still_match(spark, path):
+    merge(spark, path, landed("2024-01-01"), landed("2024-01-09"))
+    create_gold(spark, path, "edited_gold")
+    gold(spark, merged(TIME, 1.0, ingest_date=date(2024, 1, 1))).createOrReplaceTempView("edit")
+    spark.sql("INSERT INTO edited_gold BY NAME SELECT * FROM edit")
+    merge(spark, path, landed(TEXT))
+    assert values(spark, path) == [(1.0, TIME), (10.0, RUN), (10.0, RUN)]
+
+
+@pytest.mark.parametrize("index", [None, '{"ingest_date=2024-01-01": {"fi'], ids=["no index", "cut off"])
+def test_a_gold_from_elsewhere_gets_its_index(spark, path, index):
+    rows = merged(TIME, ingest_date=date(2024, 1, 1)), merged(RUN), merged(TIME, sensor_id=12, ingest_date=None)
+    gold(spark, *rows).write.partitionBy("ingest_date").parquet(path)
+    if index:
+        folders.write_text(spark, f"{path}/_strays/index.json", index)
+    merge(spark, path, landed(TEXT), landed(TEXT, sensor_id=12))
+    assert read_gold(spark, path).count() == 3
+    assert len(read_gold_days(spark, path, {(TIME.date() - date(1970, 1, 1)).days}).inputFiles()) == 2
+
+
+def test_bucketed_keys_follow_whatever_happens_to_gold(spark, path):
+    def merge_sensors(*sensors: int) -> list[tuple]:
+        merge_gold_by_buckets(refine(bronze(spark, *(landed(TEXT, sensor_id=n) for n in sensors))), path, 3, RUN)
+        return tuples(read_gold(spark, path), "sensor_id")
+
+    assert merge_sensors(1, 2) == merge_sensors(2, 1) == [(1,), (2,)]
+    before = data_files(path)
+    merge_sensors(1)
+    assert data_files(path) == before
+
+    stray = gold(spark, merged(TIME, sensor_id=3, ingest_date=date(2020, 1, 1)))
+    stray.write.mode("append").partitionBy("ingest_date").parquet(path)
+    rewrite_gold(read_gold(spark, path).where("sensor_id = 1"), path)
+    assert merge_sensors(1, 2, 3, 4) == [(1,), (2,), (3,), (4,)]

@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators import joins, ordering
 from sensorlake.operators.readings import new_readings, refine
 from sensorlake.operators.spatial import hourly_sums_around
+from sensorlake.plans import gold
 from sensorlake.plans.extract import valid_readings
 from sensorlake.plans.silver import rebuild_silver
 from sensorlake.queries import dashboard, places, pollution, pollution_sql, quality, steps, transit
@@ -98,6 +101,18 @@ def test_pairs_in_a_dense_spot_are_summed_without_being_shuffled(spark, configur
     assert 0 < max(rows_shuffled(sums._jdf.queryExecution().executedPlan())) <= 8 * places * hours
 
 
+def test_a_bucketed_merge_shuffles_only_the_source(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    source, plans = refine(bronze(spark, *(landed("2024-01-01", sensor_id=n) for n in range(50)))), []
+    gold.merge_gold(source.where("sensor_id < 30"), str(tmp_path))
+    monkeypatch.setattr(gold, "insert_readings", lambda rows, *_: plans.append((len(rows.collect()), plan_of(rows))))
+    for buckets in (3, 8, 20):
+        gold.merge_gold_by_buckets(source, str(tmp_path), buckets)
+        inserted, plan = plans.pop()
+        gold_side = re.split(r"\n +\+- ", plan.split("LeftAnti")[1], maxsplit=1)[1]
+        assert inserted == 20 and "Bucketed: true" in gold_side and "Exchange" not in gold_side
+
+
 def test_a_hot_key_in_the_source_of_a_merge_is_split(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
@@ -158,6 +173,21 @@ def test_row_numbers_survive_the_loss_of_all_shuffle_output_and_cached_blocks(sp
         assert tuples(numbered) == before == [(n + 1, n // 500) for n in range(50_000)]
 
 
+def test_blocks_take_one_shuffle_follow_the_data_and_survive_its_loss(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_BLOCK_ROWS", 2_000)
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id")
+    in_block = Window.partitionBy("_block", "key").orderBy("id")
+    blocked = ordering.in_blocks(rows, ["key", "id"]).withColumn("place", F.row_number().over(in_block))
+    before = blocked.collect()
+    assert plan_of(blocked).count("Exchange") == 1
+    blocks = [row._block for row in sorted(before)]
+    assert blocks == sorted(blocks) and 25 < len(set(blocks)) < 35 and max(Counter(blocks).values()) < 4_000
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert blocked.collect() == before
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     root = spark.conf.get(scratch.CHECKPOINT_SETTING).removeprefix("file:")

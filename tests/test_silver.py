@@ -119,3 +119,11 @@ def test_a_repeated_delivery_adds_only_its_missing_batches(spark, tmp_path):
     write_bronze(bronze(spark, *rows), str(tmp_path), "one")
     assert before.items() < data_files(tmp_path).items()
     assert read_bronze(spark, str(tmp_path)).count() == 3
+
+
+def test_a_staging_table_cannot_be_taken_over_by_another_folder(spark, tmp_path):
+    for _ in range(2):
+        rebuild_silver(bronze(spark, *FIRST), str(tmp_path / "first silver"), table="claimed_staging")
+    with pytest.raises(ValueError, match="already stands for"):
+        rebuild_silver(bronze(spark, FIRST[0]), str(tmp_path / "second"), table="claimed_staging")
+    assert spark.newSession().table("claimed_staging").count() == len(FIRST)
