@@ -49,6 +49,11 @@ def member_array(spark: SparkSession, text: str, member: str) -> Column:
     return _parse_whole(text, ddl, f'{{"{_END}":true}}', lambda last: last[_END])[member]
 
 
+def json_value(text: str) -> Column:
+    """A document of any one JSON value, as a variant."""
+    return _parse_whole(text, "variant", f'"{_END}"', lambda last: last.try_cast("string") == _END)
+
+
 def is_json_null(node: Column) -> Column:
     """Whether a variant is absent or the JSON ``null``."""
     return node.isNull() | F.is_variant_null(node)

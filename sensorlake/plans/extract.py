@@ -1,10 +1,11 @@
 """The extract jobs: from the source, through the data contract, into Bronze."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.documents import json_value
 from sensorlake.functions.values import all_present
 from sensorlake.operators.contract import (
     check_contract,
@@ -14,9 +15,12 @@ from sensorlake.operators.contract import (
     unnest_results,
     validate_contract,
 )
+from sensorlake.operators.filters import with_costly_columns
 from sensorlake.operators.joins import fits_broadcast
 from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import (
+    LOOKBACK_DAYS,
+    STATION_CAP,
     flatten_readings,
     lowest_measurement,
     newest,
@@ -28,6 +32,7 @@ from sensorlake.operators.stations import Search, limit_stations, stations_in_ar
 from sensorlake.schemas import BRONZE, FLAT_READING, REJECTED_ITEMS
 from sensorlake.sources.api import Transport, fetch_station_payloads
 from sensorlake.sources.bronze import write_bronze
+from sensorlake.sources.history import HistorySource, fetch_history
 from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 from sensorlake.sources.scratch import materialize
 
@@ -73,6 +78,31 @@ def extract_live(
     return write_bronze(tag_batch(flatten_readings(validate_contract(items)), run_ts), landing)
 
 
+def extract_history(
+    stations: DataFrame,
+    source: HistorySource,
+    landing: str,
+    run_ts: datetime,
+    days: int = LOOKBACK_DAYS,
+    limit: int = STATION_CAP,
+) -> DataFrame:
+    """Fetch every station's last ``days`` in pages of ``limit`` items, and land the valid ones as one batch.
+
+    Repeats and future times are kept. A failed request fails the job, and nothing is landed.
+    Returns each ``location_id`` that had any items, valid or not, with its ``page_count``.
+    """
+    fetched = fetch_history(stations, source, run_ts - timedelta(days=days), limit)
+    valid = validate_contract(parsed_items(fetched.select("item")))
+    write_bronze(tag_batch(flatten_readings(valid), run_ts), landing)
+    return fetched.groupBy("location_id").agg(F.count_distinct("page").alias("page_count"))
+
+
+def parsed_items(stored: DataFrame) -> DataFrame:
+    """Turn the JSON text in ``item`` back into a variant."""
+    parsed = with_costly_columns(stored.withColumnRenamed("item", "_text"), item=json_value("_text"))
+    return parsed.drop("_text")
+
+
 def extract_recorded(
     stations: DataFrame, responses: DataFrame, landing: str, search: Search = Search()
 ) -> bool:

@@ -62,6 +62,11 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def pushing_filters(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a data source that is written in Python take over filters."""
+    return _defaults(spark, {"spark.sql.python.filterPushdown.enabled": "true"})
+
+
 def tuned_for_state(spark: SparkSession) -> AbstractContextManager[None]:
     """The settings under which to start a stream that keeps state. Its checkpoint retains them."""
     settings = {

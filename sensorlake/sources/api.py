@@ -22,14 +22,13 @@ def url_transport(
 
     A timeout or a status from 400 up raises.
     """
-    headers = dict(headers or {})
+    return lambda location_id: get_text(template.format(location_id=location_id), headers, timeout_s)
 
-    def get(location_id: int) -> str:
-        request = Request(template.format(location_id=location_id), headers=headers)
-        with urlopen(request, timeout=timeout_s) as response:
-            return response.read().decode(response.headers.get_content_charset("utf-8"))
 
-    return get
+def get_text(url: str, headers: Mapping[str, str] | None, timeout_s: float) -> str:
+    """The body that ``url`` answers with."""
+    with urlopen(Request(url, headers=dict(headers or {})), timeout=timeout_s) as response:
+        return response.read().decode(response.headers.get_content_charset("utf-8"))
 
 
 def fetch_station_payloads(
