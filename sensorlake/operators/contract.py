@@ -4,8 +4,8 @@ A contract is plain data, compiled to Spark expressions over JSON variants. It c
 only. Extra keys, ranges and time formats never reject an item.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 from typing import Literal
@@ -30,13 +30,15 @@ class Field:
     * ``"number"`` takes numbers, NaN, booleans and strings that spell a number.
     * ``"integer"`` takes those of them that are whole and fit in 64 bits.
 
-    An ``optional`` key may be absent or null. ``column`` renames it in the typed output.
+    An ``optional`` key may be absent or null. ``column`` renames it in the typed output. Where
+    the key is absent, the first of its ``aliases`` that is present stands for it, even with a null.
     """
 
     key: str
     kind: Literal["string", "number", "integer"] | tuple["Field", ...]
     optional: bool = False
     column: str | None = None
+    aliases: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -58,6 +60,13 @@ READING_CONTRACT = (
 )
 
 
+def with_aliases(renames: Mapping[str, Sequence[str]], contract: Contract = READING_CONTRACT) -> Contract:
+    """The ``contract``, also taking the other names that ``renames`` lists for its top-level keys."""
+    if unknown := renames.keys() - {field.key for field in contract}:
+        raise ValueError(f"the contract has no key {min(unknown)!r}")
+    return tuple(replace(field, aliases=(*field.aliases, *renames.get(field.key, ()))) for field in contract)
+
+
 def succeeded() -> Column:
     """Whether a response came with a status below 400. A timeout has none."""
     return F.coalesce(F.col("http_status") < 400, F.lit(False))
@@ -115,7 +124,7 @@ def typed_row_is_valid(contract: Contract = READING_CONTRACT) -> Column:
 
 
 def _child(parent: Column, field: Field) -> Column:
-    return F.try_variant_get(parent, f'$["{field.key}"]', "variant")
+    return F.coalesce(*(F.try_variant_get(parent, f'$["{key}"]', "variant") for key in (field.key, *field.aliases)))
 
 
 def _passes(parent: Column, converted: Column, field: Field) -> Column:
