@@ -16,13 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake import schemas
 from sensorlake.operators.readings import LOOKBACK_DAYS, STATION_CAP
 from sensorlake.operators.stations import Search
-from sensorlake.plans import extract, gold, lake, publish, silver
+from sensorlake.plans import extract, gold, lake, ledger, publish, recovery, silver
 from sensorlake.queries.catalog import named_queries
 from sensorlake.reports.intake import file_audit
 from sensorlake.session import session_builder, tuned
 from sensorlake.sources.api import url_transport
 from sensorlake.sources.bronze import read_bronze, read_files, stream_bronze
 from sensorlake.sources.gold import read_gold
+from sensorlake.sources.history import url_history_source
 from sensorlake.sources.silver import read_staging
 from sensorlake.streaming import dashboard, ingest, monitoring, transit
 
@@ -53,6 +54,11 @@ def _header(setting: str) -> tuple[str, str]:
     return name, os.environ[variable]
 
 
+def _rename(setting: str) -> tuple[str, list[str]]:
+    key, _, others = setting.partition("=")
+    return _filled(key), list(map(_filled, others.split(",")))
+
+
 def _required(description: str) -> dict:
     return {"required": True, "type": _filled, "help": description}
 
@@ -82,6 +88,15 @@ _SETTINGS = {
     "station-limit": {"type": int, "default": Search.station_limit, "help": "stations to poll"},
     "days": {"type": int, "default": LOOKBACK_DAYS, "help": "how far back to go"},
     "cap": {"type": int, "default": STATION_CAP, "help": "the most readings per station"},
+    "page-size": {"type": int, "default": STATION_CAP, "help": "the most readings per request"},
+    "buckets": {"type": int, "required": True, "help": "of Gold's keys; the same in every run"},
+    "batch": {**_required("a batch id, or the beginning of some followed by *"), "action": "append"},
+    "rename": {
+        **_required("other names of one of the contract's keys, by precedence"),
+        "type": _rename,
+        "action": "append",
+        "metavar": "KEY=OTHER,...",
+    },
     "strict": {"action": "store_true", "help": "fail on an unreadable time"},
     "keep-repeats": {"action": "store_true", "help": "insert every copy of a new reading"},
     "table": {"help": "also declare the layer in the catalog, under this name"},
@@ -127,6 +142,14 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     extract.extract_live(stations, transport, args.landing, _run_time(args), _search(args))
 
 
+@_job("extract-history", "stations url header landing run-time days page-size")
+def _extract_history(spark: SparkSession, args: Namespace) -> None:
+    """Land every station's last days. The address also takes {since}, {limit} and {page}."""
+    (stations,) = _read(spark, args, "stations")
+    source = url_history_source(args.url, dict(args.header))
+    extract.extract_history(stations, source, args.landing, _run_time(args), args.days, args.page_size)
+
+
 @_job("extract-recorded", f"stations responses landing {_SEARCH}")
 def _extract_recorded(spark: SparkSession, args: Namespace) -> None:
     """Land the nearest stations' readings from recorded responses, one batch per run."""
@@ -172,6 +195,12 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
     gold.silver_to_gold(spark, args.silver, args.gold, _run_time(args), **options)
 
 
+@_job("gold-bucketed", "silver gold run-time buckets")
+def _gold_bucketed(spark: SparkSession, args: Namespace) -> None:
+    """Insert Silver's new readings into Gold without shuffling Gold's keys."""
+    gold.merge_gold_by_buckets(read_staging(spark, args.silver), args.gold, args.buckets, _run_time(args))
+
+
 @_job("gold-upsert", "silver gold run-time")
 def _gold_upsert(spark: SparkSession, args: Namespace) -> None:
     """Insert Silver's new readings into Gold and apply its corrected values."""
@@ -209,6 +238,31 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     lake.load(read_bronze(spark, layers.landing), layers, _run_time(args))
 
 
+@_job("load-changes", "root run-time")
+def _load_changes(spark: SparkSession, args: Namespace) -> None:
+    """Take only the new batches through Silver into Gold, opening only their dates."""
+    layers = lake.Lake(args.root)
+    lake.load_changes(read_bronze(spark, layers.landing), layers, _run_time(args))
+
+
+@_job("load-runs", "responses root run-time")
+def _load_runs(spark: SparkSession, args: Namespace) -> None:
+    """Take the recorded runs that the ledger lacks through to Gold, and enter their counts."""
+    ledger.load_runs(*_read(spark, args, "responses"), lake.Lake(args.root), _run_time(args))
+
+
+@_job("withdraw", "root batch run-time")
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take bad batches out of Silver and Gold, and keep later loads from bringing them back."""
+    recovery.withdraw_batches(spark, lake.Lake(args.root), args.batch, _run_time(args))
+
+
+@_job("replay", "root rename run-time")
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the items in the lake's quarantine that pass the contract under renamed keys."""
+    recovery.replay_quarantine(spark, lake.Lake(args.root), dict(args.rename), _run_time(args))
+
+
 @_job("dashboard", "gold output")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's figures, map points, series and newest rows."""

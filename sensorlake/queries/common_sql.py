@@ -181,9 +181,12 @@ def _integer(path: str) -> str:
     return f"CASE WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"
 
 
-CONVERTED = f"""converted AS (
+def converted(*sensor_keys: str) -> str:
+    """``converted``: the items' typed fields, with the sensor's id under the first key that is present."""
+    cases = " ".join(f"WHEN json_exists(item, '$.{key}') THEN {_integer(f'$.{key}')}" for key in sensor_keys)
+    return f"""converted AS (
   WITH {ITEMS}
-  SELECT *, {_integer("$.locationsId")} AS location_id, {_integer("$.sensorsId")} AS sensor_id,
+  SELECT *, {_integer("$.locationsId")} AS location_id, CASE {cases} END AS sensor_id,
     {_number("$.value")} AS measurement_value, {_string("$.datetime.utc")} AS utc_timestamp,
     {_number("$.coordinates.latitude")} AS latitude,
     {_number("$.coordinates.longitude")} AS longitude,
@@ -193,6 +196,9 @@ CONVERTED = f"""converted AS (
   FROM items
 )"""
 
+
+CONVERTED = converted("sensorsId")
+
 VALID_ITEMS = f"valid_items AS (WITH {CONVERTED} SELECT * FROM converted WHERE is_valid)"
 
 UPLOADED = """uploaded AS (

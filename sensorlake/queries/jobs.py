@@ -1,11 +1,14 @@
 """The batch jobs, rehearsed on a scratch lake that is loaded from the tables."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.operators.readings import BATCH_PREFIX, LOOKBACK_DAYS, refine
-from sensorlake.plans import extract, gold, lake, publish, silver
+from sensorlake.operators.readings import BATCH_PREFIX, LOOKBACK_DAYS, concat_batches, refine
+from sensorlake.plans import extract, gold, lake, ledger, publish, recovery, silver
 from sensorlake.plans.lake import Lake
 from sensorlake.queries import EXPORTED_AT
 from sensorlake.reports import layers
@@ -16,6 +19,9 @@ from sensorlake.sources.scratch import scratch_folder
 from sensorlake.sources.silver import read_silver, read_staging
 from sensorlake.sources.tables import Tables
 
+# Since 5 March, some stations spell the sensor's key in one of these ways.
+_DRIFTED_KEYS = {"sensorsId": ("sensorId", "sensorsid")}
+
 
 def empty_lake(spark: SparkSession) -> Lake:
     """A scratch lake with nothing in it."""
@@ -82,6 +88,29 @@ def silver_incremental_refresh(
     return layers.silver_growth(before, read_silver(spark, path))
 
 
+def lasting_staging_table(spark: SparkSession, tables_dir: str, split: str = "measurements_20240304") -> DataFrame:
+    """What a new session finds under the staging table's name after each of three Silver jobs.
+
+    Silver is built from the batches before ``split``, refreshed with the others, and rebuilt from those alone.
+    """
+    bronze, scratch = Tables(spark, tables_dir).bronze, empty_lake(spark)
+    table, early = f"`{spark.catalog.currentDatabase()}`.staging_{uuid4().hex}", bronze.batch_id < split
+    stages = {
+        "build": (silver.rebuild_silver, early),
+        "refresh": (silver.refresh_silver, ~early),
+        "rebuild": (silver.rebuild_silver, ~early),
+    }
+    for stage, (job, batches) in stages.items():
+        job(bronze.where(batches), scratch.silver, table=table)
+        seen = spark.newSession().table(table).groupBy(F.lit(stage).alias("stage"), "ingest_date").agg(
+            F.count("*").alias("readings"),
+            F.count_distinct("batch_id").alias("batch_count"),
+            F.max("timestamp_casted").alias("last_reading"),
+        )
+        seen.write.mode("append").parquet(f"{scratch.root}/seen")
+    return spark.read.parquet(f"{scratch.root}/seen")
+
+
 def silver_to_gold(
     spark: SparkSession, tables_dir: str, run_ts: datetime = EXPORTED_AT
 ) -> DataFrame:
@@ -103,6 +132,17 @@ def gold_merge_keep_repeats(
     return read_gold(spark, path)
 
 
+def gold_merge_bucketed(
+    spark: SparkSession, tables_dir: str, run_ts: datetime = EXPORTED_AT, buckets: int = 8
+) -> DataFrame:
+    """All of Gold after merging the earlier batches and then the last day's, against its bucketed keys."""
+    tables = Tables(spark, tables_dir)
+    path, earlier = lake_with_gold(tables).gold, F.col("batch_id") < f"{BATCH_PREFIX}{run_ts - timedelta(days=1):%Y%m%d}"
+    for batches in (earlier, ~earlier):
+        gold.merge_gold_by_buckets(refine(tables.bronze.where(batches)), path, buckets, run_ts)
+    return read_gold(spark, path)
+
+
 def gold_upsert_corrections(
     spark: SparkSession, tables_dir: str, run_ts: datetime = EXPORTED_AT
 ) -> DataFrame:
@@ -140,6 +180,59 @@ def responses_to_gold(
     return read_gold(spark, scratch.gold)
 
 
+def change_set_load(
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts: datetime = EXPORTED_AT,
+    loads_before: Sequence[str] = ("measurements_20240306", "measurements_20240306_23"),
+) -> DataFrame:
+    """What each load adds to each date, when one runs before each of these batches lands and one at the end."""
+    tables = Tables(spark, tables_dir)
+    scratch, reports = lake_with_gold(tables), []
+    for number, landed in enumerate([*(F.col("batch_id") < batch for batch in loads_before), F.lit(True)], 1):
+        before = read_gold(spark, scratch.gold)
+        changes = lake.load_changes(tables.bronze.where(landed), scratch, run_ts)
+        report = layers.load_report(changes, rows_added(before, scratch.gold), read_gold(spark, scratch.gold))
+        reports.append(report.select(F.lit(number).alias("load_no"), "*"))
+    return concat_batches(*reports)
+
+
+def run_ledger(spark: SparkSession, tables_dir: str, run_ts: datetime = EXPORTED_AT) -> DataFrame:
+    """The ledger after loading every recorded run through to Gold."""
+    tables = Tables(spark, tables_dir)
+    scratch = lake_with_gold(tables)
+    ledger.load_runs(tables.responses, scratch, run_ts)
+    return ledger.read_ledger(spark, scratch)
+
+
+def withdraw_bad_batches(
+    spark: SparkSession,
+    tables_dir: str,
+    batches: Sequence[str] = ("measurements_20240304*",),
+    run_ts: datetime = EXPORTED_AT + timedelta(days=1),
+) -> DataFrame:
+    """A new Gold after loading all of Bronze and then withdrawing some ``batches``."""
+    scratch = empty_lake(spark)
+    lake.load(Tables(spark, tables_dir).bronze, scratch, EXPORTED_AT)
+    recovery.withdraw_batches(spark, scratch, batches, run_ts)
+    return read_gold(spark, scratch.gold)
+
+
+def replay_quarantine_to_gold(
+    spark: SparkSession,
+    tables_dir: str,
+    renames: Mapping[str, Sequence[str]] = _DRIFTED_KEYS,
+    run_ts: datetime = EXPORTED_AT,
+) -> DataFrame:
+    """The rows that Gold gains when the rejected items are quarantined and then replayed with renamed keys."""
+    tables = Tables(spark, tables_dir)
+    scratch = lake_with_gold(tables)
+    extract.quarantine_rejected_items(tables.responses, scratch.quarantine)
+    before = read_gold(spark, scratch.gold)
+    recovery.replay_quarantine(spark, scratch, renames, run_ts)
+    return rows_added(before, scratch.gold)
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline figures, read back after delivering all of the dashboard's tables."""
     folder = scratch_folder(spark, "dashboard")

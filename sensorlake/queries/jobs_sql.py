@@ -2,6 +2,7 @@
 
 from sensorlake.queries.common_sql import (
     AREA_STATIONS,
+    CONVERTED,
     FEED,
     FIGURES,
     FIRST_LANDED,
@@ -19,6 +20,7 @@ from sensorlake.queries.common_sql import (
     TIMED,
     UPLOADED,
     VALID_ITEMS,
+    converted,
     instant,
 )
 
@@ -119,6 +121,73 @@ WHERE utc_timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY batch_id, {LOWEST}) = 1
 """
 
+STAGING_BY_STAGE = f"""
+WITH {SILVER},
+early AS (FROM silver WHERE batch_id < 'measurements_20240304'),
+late AS (FROM silver WHERE batch_id >= 'measurements_20240304'),
+seen AS (
+  SELECT 'build' AS stage, * FROM early UNION ALL SELECT 'refresh', * FROM silver
+  UNION ALL SELECT 'rebuild', * FROM late
+  UNION ALL SELECT 'rebuild', * FROM early WHERE NOT EXISTS (FROM late)
+)
+SELECT stage, ingest_date, count(*) AS readings, count(DISTINCT batch_id) AS batch_count,
+  max(timestamp_casted) AS last_reading
+FROM seen GROUP BY ALL
+"""
+
+CHANGES_PER_LOAD = f"""
+WITH {GOLD}, {TIMED}, loaded AS (
+  SELECT *, utc_timestamp::DATE AS ingest_date,
+    CASE WHEN batch_id < 'measurements_20240306' THEN 1
+         WHEN batch_id < 'measurements_20240306_23' THEN 2 ELSE 3 END AS load_no
+  FROM timed
+), inserted AS (
+  SELECT * FROM loaded ANTI JOIN gold USING ({KEY})
+  QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY batch_id, {LOWEST}) = 1
+), gains AS (
+  SELECT load_no, ingest_date, count(*) AS gained,
+    avg(measurement_value) FILTER (isfinite(measurement_value)) AS mean_inserted
+  FROM inserted GROUP BY ALL
+)
+SELECT load_no, ingest_date, silver_added, coalesce(gained, 0) AS gold_inserted,
+  (coalesce(at_first, 0)
+   + sum(coalesce(gained, 0)) OVER (PARTITION BY ingest_date ORDER BY load_no))::BIGINT AS gold_rows,
+  mean_inserted
+FROM (SELECT load_no, ingest_date, count(*) AS silver_added FROM loaded GROUP BY ALL)
+LEFT JOIN gains USING (load_no, ingest_date)
+LEFT JOIN (SELECT ingest_date, count(*) AS at_first FROM gold GROUP BY ALL) USING (ingest_date)
+"""
+
+RUN_LEDGER = f"""
+WITH {GOLD}, {RESPONSES}, {CONVERTED}, dated AS (
+  SELECT * REPLACE ({instant("utc_timestamp")} AS utc_timestamp) FROM converted
+), firsts AS (
+  SELECT min(run_ts) AS run_ts FROM dated ANTI JOIN gold USING ({KEY})
+  WHERE is_valid AND utc_timestamp IS NOT NULL GROUP BY {KEY}
+)
+SELECT run_ts, count(*) FILTER (is_valid) AS accepted, count(*) FILTER (NOT is_valid) AS rejected,
+  count(*) FILTER (is_valid AND utc_timestamp IS NULL) AS unreadable,
+  (SELECT count(*) FROM firsts WHERE firsts.run_ts = runs.run_ts) AS inserted
+FROM (SELECT DISTINCT run_ts FROM responses) runs LEFT JOIN dated USING (run_ts) GROUP BY run_ts
+"""
+
+GOLD_AFTER_WITHDRAWAL = f"""
+WITH {TIMED}, offers AS (SELECT *, min(batch_id) OVER (PARTITION BY {KEY}) AS first_batch FROM timed)
+SELECT {FLAT}, utc_timestamp::DATE AS ingest_date,
+  if(starts_with(first_batch, 'measurements_20240304'), TIMESTAMP '2024-03-08', {RUN_TIME}) AS last_updated
+FROM offers WHERE NOT starts_with(batch_id, 'measurements_20240304')
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY batch_id, {LOWEST}) = 1
+"""
+
+RECOVERED_READINGS = f"""
+WITH {GOLD}, {converted("sensorId", "sensorsid")}, recovered AS (
+  SELECT * REPLACE ({instant("utc_timestamp")} AS utc_timestamp) FROM converted
+  WHERE is_valid AND NOT json_exists(item, '$.sensorsId')
+)
+SELECT {_INSERTED} FROM recovered ANTI JOIN gold USING ({KEY}) WHERE utc_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY run_ts, {LOWEST}) = 1
+"""
+
 LABELLED_FIGURES = f"""
 SELECT *, if(isfinite(mean_measurement), printf('%.2f µg/m³', mean_measurement), NULL) AS mean_label
 FROM (SELECT {FIGURES} FROM gold_readings)

@@ -151,7 +151,8 @@ def _responses(make: _Maker, stations: list[tuple], sensors: list[tuple]) -> lis
             return make.choice(ODD_ITEMS)
         station, sensor, moment = make.reading(sensors[:6])
         times = {"utc": make.spelled(moment), "local": "x"}
-        return item(datetime=times, value=make.value(), sensorsId=sensor, locationsId=station)
+        key = "sensorsId" if moment.day % 3 else ["sensorId", "sensorsid"][sensor % 2]
+        return item("sensorsId", datetime=times, value=make.value(), locationsId=station) | {key: sensor}
 
     rows = []
     for run in range(8):

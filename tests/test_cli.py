@@ -75,3 +75,17 @@ def test_the_streams_chain_from_responses_and_uploads_to_gold(spark, run, tmp_pa
 def test_a_named_query_is_written_to_a_folder(spark, run, exported, tmp_path):
     run(f"query --name recent_readings --tables {exported} --output {tmp_path}/recent")
     assert spark.read.parquet(f"{tmp_path}/recent").count() == 100
+
+
+def test_the_jobs_that_put_a_lake_right(spark, run, tmp_path):
+    drifted = item("sensorsId", sensorId=12)
+    responses = [(1, at("2024-03-01"), 1, 200, body(item(value=1), drifted)), (2, at("2024-03-02"), 1, 200, body(item()))]
+    frame(spark, schemas.RESPONSES, responses).write.parquet(f"{tmp_path}/responses")
+    run(f"quarantine --responses {tmp_path}/responses --quarantine {tmp_path}/quarantine")
+    run(f"load-runs --responses {tmp_path}/responses --root {tmp_path}")
+    run(f"replay --root {tmp_path} --rename sensorsId=sensorId,sensorsid")
+    assert tuples(read_gold(spark, f"{tmp_path}/gold"), "sensor_id", "measurement_value") == [(11, 1), (12, 12.5)]
+    run(f"withdraw --root {tmp_path} --batch measurements_20240301*")
+    run(f"load-changes --root {tmp_path}")
+    run(f"gold-bucketed --silver {tmp_path}/silver --gold {tmp_path}/gold --buckets 2")
+    assert tuples(read_gold(spark, f"{tmp_path}/gold"), "sensor_id", "measurement_value") == [(11, 12.5)]

@@ -38,6 +38,12 @@ STATEMENTS = {
     jobs.history_backfill_to_gold: jobs_sql.BACKFILL_INSERTS,
     jobs.gold_repair: jobs_sql.REPAIRED_GOLD,
     jobs.responses_to_gold: jobs_sql.GOLD_FROM_RESPONSES,
+    jobs.lasting_staging_table: jobs_sql.STAGING_BY_STAGE,
+    jobs.gold_merge_bucketed: jobs_sql.MERGED_GOLD,
+    jobs.change_set_load: jobs_sql.CHANGES_PER_LOAD,
+    jobs.run_ledger: jobs_sql.RUN_LEDGER,
+    jobs.withdraw_bad_batches: jobs_sql.GOLD_AFTER_WITHDRAWAL,
+    jobs.replay_quarantine_to_gold: jobs_sql.RECOVERED_READINGS,
     jobs.dashboard_refresh: jobs_sql.LABELLED_FIGURES,
     jobs.newest_first_export: jobs_sql.NUMBERED_GOLD,
     jobs.daily_station_summary: jobs_sql.DAILY_STATION_SUMMARY,
@@ -100,6 +106,8 @@ STATEMENTS = {
     pollution.pollution_episodes: pollution_sql.POLLUTION_EPISODES,
     pollution.worst_stations_per_day: pollution_sql.WORST_STATIONS_PER_DAY,
     pollution.hourly_pollutant_matrix: pollution_sql.HOURLY_POLLUTANT_MATRIX,
+    pollution.pollution_trends: pollution_sql.POLLUTION_TRENDS,
+    pollution.background_and_local_excess: pollution_sql.BACKGROUND_AND_EXCESS,
     pollution.local_hour_profile: pollution_sql.LOCAL_HOUR_PROFILE,
     places.stations_within_radius: places_sql.STATIONS_WITHIN_RADIUS,
     places.nearest_stations_per_area: places_sql.NEAREST_STATIONS_PER_AREA,
