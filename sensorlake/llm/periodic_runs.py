@@ -57,8 +57,8 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     period, and joins the others with one blank.
 
     A null, empty or blank text has no runs and collapses to the empty text. A long one is searched
-    whole, in about 150 bytes per word. Every row gets its result, whatever its id and however often
-    it repeats. No rows give no rows, and input columns with the names of the results are replaced.
+    whole, in a few hundred bytes per word. Every row gets its result, whatever its id and however
+    often it repeats. No rows give no rows, and input columns of these names are replaced.
     """
     return with_fields(docs, vectorized(lambda texts: _search(texts, rule), _FIELDS)(whole_text()))
 

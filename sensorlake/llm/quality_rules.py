@@ -138,7 +138,7 @@ def _language_waves(texts: DataFrame) -> list[list[str]]:
 
     Languages share no counts, so one group's model can leave the disk before the next is counted.
     """
-    sizes = Counter(dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()))
+    sizes = Counter(dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).fillna(0).collect()))
     half, waves, filled = sizes.total() / 2, [[]], 0
     for language, size in sizes.most_common():
         if waves[-1] and filled + size > half:

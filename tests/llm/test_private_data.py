@@ -107,6 +107,26 @@ def test_held_out_spans_are_found(spark, classifier):
     assert true / proposed > 0.9
 
 
+# Written by hand, apart from the generator: documentation values, in sentences with and without a hint.
+HAND_WRITTEN = {
+    "email": ["anna [at] example [dot] org", "j.silva(at)example.com", "kim at example dot net", "rené@example.fr"],
+    "ip": ["2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1ff:fe23:4567:890a", "192.0.2.7"],
+    "card": ["4242 4242 4242 4242", "5555-5555-5555-4444", "3782 822463 10005", "6011111111111117"],
+    "phone": ["(415) 555-0132", "202.555.0188", "020 7946 0321", "01 99 00 12 34"],
+    "national_id": ["078-05-1120", "219-09-9999", "123 45 6789", "987-65-4321"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "NL91ABNA0417164300", "FR14 2004 1010 0505 0001 3M02 606", "BE68539007547034"],
+}
+SENTENCES = ["She left {} on a note by the door.", "Hers is {}, if you need it", "{}", "Details ({}) were leaked.", "{kind}: {}"]
+
+
+@pytest.mark.parametrize("kind", HAND_WRITTEN)
+def test_recall_on_texts_that_the_generator_did_not_make(spark, classifier, kind):
+    cases = [(value, sentence.format(value, kind=kind)) for value in HAND_WRITTEN[kind] for sentence in SENTENCES]
+    found = by_id(find_personal_data(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)]), classifier))
+    recall = np.mean([any(value in text[f.start : f.end] for f in found[n].findings) for n, (value, text) in enumerate(cases)])
+    assert recall >= 0.9
+
+
 def test_a_classifier_without_examples_accepts_nothing(spark):
     blind = fit_span_classifier(labelled_examples(spark, 0))
     row = find_personal_data(documents(spark, [(1, "(212) 555-0143 jo@example.org")]), blind).first()

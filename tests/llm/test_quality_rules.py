@@ -160,7 +160,7 @@ def test_each_language_rejects_what_is_unusual_for_it(spark):
     rows += [(n, prose(n, 150)[::-1], "back") for n in range(100, 200)]
     rows += [(200, gibberish, "forth"), (201, padded, "forth"), (202, prose(301, 150)[::-1], "forth")]
     rows += [(203, prose(302, 9), "forth"), (204, " ".join([prose(303, 30)] * 2), "forth"), (205, "", "none")]
-    rows += [(*row, None) for row in ODD_ROWS]
+    rows += [(206, None, "only null"), *((*row, None) for row in ODD_ROWS)]
     judged = judge_quality(with_clashes(documents(spark, rows, "lang string"), "kept", "entropy")).collect()
     found = {row.doc_id: row for row in judged}
     assert len(judged) == len(rows)
@@ -168,7 +168,7 @@ def test_each_language_rejects_what_is_unusual_for_it(spark):
     assert all(found[n].perplexity > found[n].max_perplexity for n in (200, 202))
     assert found[201].fresh_perplexity < found[201].min_fresh_perplexity
     assert not any(found[n].kept or found[n].base_failed for n in (200, 201, 202))
-    assert all(found[n].base_failed and found[n].kept is False for n in (203, 204, 205, 901, 902, 903))
+    assert all(found[n].base_failed and found[n].kept is False for n in (203, 204, 205, 206, 901, 902, 903))
     assert (found[901].perplexity, found[905].n_words) == (None, 100_000)
 
 
