@@ -86,7 +86,7 @@ def fetch_history(
     spark = stations.sparkSession
 
     def fetch(pages: DataFrame) -> DataFrame:
-        dealt = pages.repartition(connections or spark.sparkContext.defaultParallelism, *pages.columns).distinct()
+        dealt = pages.distinct().repartition(connections or spark.sparkContext.defaultParallelism)
         with pushing_filters(spark):
             items = _scan(materialize(dealt, "requests"), source, limit)
             return materialize(items.where(F.col("measured_at") >= instant(since)), "history")

@@ -49,6 +49,7 @@ def test_every_page_is_asked_for_once_with_the_bound_and_the_limit(spark, tmp_pa
     requests = sorted(json.loads(log.read_text()) for log in tmp_path.glob("*.log"))
     asked = [*([1, page] for page in range(1, 21)), [2, 1], [2, 2], [3, 1]]
     assert [request[:4] for request in requests] == [[*page, SINCE.isoformat(), 5] for page in asked]
+    assert len({task for _, page, *_, task in requests if page == 1}) > 1
     assert len({task for station, page, *_, task in requests if station == 1 and page > 1}) > 1
 
 
