@@ -233,7 +233,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 @_job("load", "root run-time")
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild Silver and merge it into Gold: the job to put on a schedule."""
+    """Rebuild Silver from all of Bronze and merge it into Gold."""
     layers = lake.Lake(args.root)
     lake.load(read_bronze(spark, layers.landing), layers, _run_time(args))
 

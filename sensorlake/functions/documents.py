@@ -1,7 +1,8 @@
 """Strict parsing of whole JSON documents.
 
 Bare ``NaN`` is accepted, as collectors write it. Anything else that is not exactly one JSON
-value gives null.
+value gives null. So does a document beyond the limits of Spark's parser: one with a number of over
+1,000 digits, or with about 1,000 levels of nesting.
 """
 
 from collections.abc import Callable
@@ -32,7 +33,11 @@ def _parse_whole(text: str, ddl: str, ending: str, marker: Callable[[Column], Co
 
 
 def record_array(text: str, record: StructType) -> Column:
-    """The records of a document that is one JSON array of objects."""
+    """The records of a document that is one JSON array of objects.
+
+    A field of the wrong type is null, as are all fields of a ``null`` element. Any other element
+    that is no object makes the document malformed.
+    """
     ddl = f"array<struct<{record.toDDL()}, {_END} boolean>>"
     records = _parse_whole(text, ddl, f'[{{"{_END}":true}}]', lambda last: F.get(last, 0)[_END])
     return F.transform(records, lambda parsed: parsed.dropFields(_END))

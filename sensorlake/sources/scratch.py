@@ -54,8 +54,9 @@ class Workspace:
     def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
         """Store ``rows`` so that they can be grouped or joined by ``key`` without a shuffle."""
         spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         # Only a catalog table has buckets. Its scan keeps them when the name is gone.
-        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{self.folder}/{name}")
+        rows.write.bucketBy(min(buckets, most), key).saveAsTable(name, "parquet", path=f"{self.folder}/{name}")
         stored = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
         return stored

@@ -6,12 +6,14 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators.contract import Field, check_contract, unnest_results, validate_contract
 from sensorlake.operators.readings import flatten_readings
 from sensorlake.queries import jobs, steps
 from sensorlake.reports.intake import item_verdicts
+from sensorlake.sources.bronze import file_records
 from tests.rows import INF, NAN, at, body, frame, item, tuples
 
 FLAT = {
@@ -128,6 +130,19 @@ def test_an_item_with_a_repeated_key_does_not_affect_its_neighbours(spark):
     ]
 
 
+def test_the_parser_s_limits_void_a_response_and_nothing_below_them_does(spark):
+    extras = ["9" * 1_000, "[" * 990 + "]" * 990, "9" * 1_001, "[" * 1_001 + "]" * 1_001]
+    bodies = [(n, body(item(), item(extra="?")).replace('"?"', extra)) for n, extra in enumerate(extras)]
+    items = validate_contract(unnest_results(frame(spark, "n int, body string", bodies)))
+    assert tuples(items, "n") == [(0,), (0,), (1,), (1,)]
+
+
+def test_a_landed_file_is_malformed_by_its_shape_and_not_by_its_fields(spark):
+    contents = ['[{"location_id": "x", "sensor_id": 1}]', '[null, {"sensor_id": 2}]', '[5, {"sensor_id": 3}]']
+    files = frame(spark, "content string", [(content,) for content in contents])
+    assert tuples(files.select(F.inline(file_records())), "sensor_id", "location_id") == [(1, None), (2, None), (None, None)]
+
+
 def test_another_feed_can_bring_its_own_contract(spark):
     contract = [Field("stop id", "integer", column="stop"), Field("note", "string", optional=True)]
     items = [{"stop id": "7"}, {"stop id": 8, "note": "x"}, {"stop id": 9, "note": 1}, {}]

@@ -109,7 +109,7 @@ def test_a_bucketed_merge_shuffles_only_the_source(spark, tmp_path, configure, m
     for buckets in (3, 8, 20):
         gold.merge_gold_by_buckets(source, str(tmp_path), buckets)
         inserted, plan = plans.pop()
-        gold_side = re.split(r"\n +\+- ", plan.split("LeftAnti")[1], maxsplit=1)[1]
+        gold_side = re.split(r"\n +\+- ", plan.split("SortMergeJoin")[1], maxsplit=1)[1]
         assert inserted == 20 and "Bucketed: true" in gold_side and "Exchange" not in gold_side
 
 
