@@ -73,7 +73,9 @@ def _fit_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(map(fit_trend, np.split(days, ends)[:-1], np.split(levels, ends)), _TREND)
 
 
-def _slopes(days: np.ndarray, levels: np.ndarray, first: np.ndarray, second: np.ndarray, noise: float = 0) -> np.ndarray:
+def _slopes(
+    days: np.ndarray, levels: np.ndarray, first: np.ndarray, second: np.ndarray, noise: float = 0
+) -> np.ndarray:
     change = levels[second] - levels[first]
     return np.where(np.abs(change) > noise, change / (days[second] - days[first]), 0)
 

@@ -75,8 +75,8 @@ def _split(points: DataFrame, width: float, crowd: int) -> tuple[DataFrame, Data
     cells = points.groupBy("parent", "cell").agg(*_ball(), F.count("*").alias("points"))
     balls = cells.where((F.col("points") > crowd) & F.lit(width > _FINEST_M)).drop("points")
     balls = materialize(balls, "crowds")
-    marked = salted_join(points, balls.drop(*POSITION), ["parent", "cell"], F.xxhash64(*POSITION), _ROWS_PER_SLICE, "left")
-    marked = materialize(marked, "points")
+    crowded, salt = balls.drop(*POSITION), F.xxhash64(*POSITION)
+    marked = materialize(salted_join(points, crowded, ["parent", "cell"], salt, _ROWS_PER_SLICE, "left"), "points")
     return balls, marked.where("extent IS NULL").drop("extent"), marked.where("extent > 0").drop("parent", "extent")
 
 

@@ -59,10 +59,12 @@ def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     bounds = _block_bounds(rows, order)
     listed = F.array_sort(F.collect_list(F.struct(*order)))
     starts = rows.sparkSession.createDataFrame(bounds, rows.select(*order).schema).coalesce(1).agg(listed).scalar()
+    # A binary search, with one projection for each bit of the block's number.
     rows = rows.withColumn("_block", F.lit(0))
     for bit in reversed(range(bounds.num_rows.bit_length())):
         further = F.col("_block") + (1 << bit)
-        rows = rows.withColumn("_block", F.when(F.get(starts, further - 1) <= F.struct(*order), further).otherwise(F.col("_block")))
+        reached = F.get(starts, further - 1) <= F.struct(*order)
+        rows = rows.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
     return rows.repartitionById(bounds.num_rows + 1, "_block")
 
 

@@ -7,7 +7,6 @@ more stations a cell sees, the fewer hours a task takes at once, down to one.
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +37,12 @@ def peer_percentile(
     # Values without a position need no company, but travel with the rest so that ``hourly`` is computed once.
     period = F.coalesce(F.floor(F.col("hour") / F.col("hours")), F.col("location_id"))
     chord = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
-    compare = partial(_compare, hourly.columns, value, chord, percent)
+    columns, schema = hourly.columns, f"{hourly.schema.toNullable().toDDL()}, peer_count long, peer_value double"
     return (
         placed.withColumn("period", period)
         .repartition(task_count(hourly.sparkSession), *group)
         .groupBy(*group)
-        .applyInArrow(lambda rows: compare(rows), f"{hourly.schema.toNullable().toDDL()}, peer_count long, peer_value double")
+        .applyInArrow(lambda rows: _compare(columns, value, chord, percent, rows), schema)
     )
 
 
@@ -56,7 +55,8 @@ def _cells(stations: DataFrame, radius_m: float) -> DataFrame:
         low, own, high = (F.floor((F.col(axis) + side * reach) / (2 * reach)) for side in (-1, 0, 1))
         rows, home = rows.withColumn(cell, F.explode(F.sequence(low, high))), home & (F.col(cell) == own)
     rows = rows.withColumn("home", home)
-    cells = rows.groupBy(*_CELL).agg(F.ceil(_GROUP_VALUES / F.count("*")).alias("hours"), F.max("home").alias("inhabited"))
+    hours = F.ceil(_GROUP_VALUES / F.count("*"))
+    cells = rows.groupBy(*_CELL).agg(hours.alias("hours"), F.max("home").alias("inhabited"))
     return rows.join(cells.where("inhabited").drop("inhabited"), _CELL)
 
 

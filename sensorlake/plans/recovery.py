@@ -25,6 +25,7 @@ from sensorlake.sources.withdrawals import is_among, withdrawing, without_withdr
 
 # What tells the versions of one reading apart.
 _MEASURED = ["measurement_value", *POSITION]
+_REPLACED = [*_MEASURED, "last_updated"]
 _QUARANTINED = StructType([*REJECTED_ITEMS, BRONZE["batch_id"]])
 
 
@@ -53,7 +54,7 @@ def _successors(readings: DataFrame, withdrawn: Column, run_ts: datetime | None)
     """Each ``version`` of a key that a withdrawn batch brought first, with its ``successor`` or null."""
     versions = readings.groupBy(*READING_KEY, _version()).agg(F.min("batch_id").alias("batch_id"))
     winners = audit_stamp(dedupe_readings(readings.where(~withdrawn)), run_ts)
-    successors = winners.select(*READING_KEY, F.struct(*_MEASURED, "last_updated").alias("successor"))
+    successors = winners.select(*READING_KEY, F.struct(*_REPLACED).alias("successor"))
     return materialize(versions.where(withdrawn).join(successors, READING_KEY, "left"), "withdrawn")
 
 
@@ -63,7 +64,7 @@ def _apply(changes: DataFrame, gold: str) -> None:
 
     if dates := partition_folders(matched(stored_near(changes, gold), "left_semi"), "ingest_date"):
         replaced = F.col("successor").isNotNull()
-        news = {name: F.when(replaced, F.col("successor")[name]).otherwise(F.col(name)) for name in (*_MEASURED, "last_updated")}
+        news = {name: F.when(replaced, F.col("successor")[name]).otherwise(F.col(name)) for name in _REPLACED}
         rows = matched(read_parquet(changes.sparkSession, gold, GOLD, dates), "left")
         rewrite_gold(rows.where(F.col("batch_id").isNull() | replaced).withColumns(news), gold, dates)
 

@@ -137,7 +137,8 @@ def gold_merge_bucketed(
 ) -> DataFrame:
     """All of Gold after merging the earlier batches and then the last day's, against its bucketed keys."""
     tables = Tables(spark, tables_dir)
-    path, earlier = lake_with_gold(tables).gold, F.col("batch_id") < f"{BATCH_PREFIX}{run_ts - timedelta(days=1):%Y%m%d}"
+    path = lake_with_gold(tables).gold
+    earlier = F.col("batch_id") < f"{BATCH_PREFIX}{run_ts - timedelta(days=1):%Y%m%d}"
     for batches in (earlier, ~earlier):
         gold.merge_gold_by_buckets(refine(tables.bronze.where(batches)), path, buckets, run_ts)
     return read_gold(spark, path)
