@@ -4,7 +4,7 @@ A row is late if it reached Gold more than a day after it was measured. That is
 row alone, so the tables do not depend on the order of the stream or on how it is split.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,14 +24,14 @@ from sensorlake.functions.times import (
 from sensorlake.operators.levels import (
     as_totals,
     mean_value,
-    merge_totals,
+    merged_totals,
     pollutant_of,
-    pollutant_totals,
     usable_readings,
+    with_pollutant,
 )
 from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 from sensorlake.streaming.runner import start
-from sensorlake.streaming.stores import DailyLog, SpanTable
+from sensorlake.streaming.stores import DailySummaries, SpanTable
 
 _HOURLY = (
     "location_id bigint, pollutant string, hour_start timestamp, readings bigint, "
@@ -48,12 +48,12 @@ def keep_hourly_means(
     gold: DataFrame, sensors: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of each station's readings per pollutant and hour, open hours included."""
-    log = DailyLog(f"{folder}/summaries")
+    summaries = DailySummaries(f"{folder}/summaries", ("location_id", "pollutant", "hour"), merged_totals)
 
     def update(readings: DataFrame, number: int) -> None:
-        fresh = pollutant_totals(readings, pollutant_of(sensors), "location_id", "hour")
-        _, summaries = log.add(fresh.withColumn("day", day_of_hour("hour")), number)
-        figures = merge_totals(summaries, "location_id", "pollutant", "hour", "day").select(
+        fresh = with_pollutant(readings, pollutant_of(sensors), "location_id", "hour")
+        _, hours = summaries.add(fresh.withColumn("day", day_of_hour("hour")), number)
+        figures = hours.select(
             "location_id",
             "pollutant",
             hour_start("hour").alias("hour_start"),
@@ -91,16 +91,15 @@ def keep_limit_alerts(
     A further reading can pull an hour back under the limit, and so split or withdraw an alert.
     The runs of the days that an increment can affect are therefore worked out afresh.
     """
-    log = DailyLog(f"{folder}/summaries")
+    summaries = DailySummaries(f"{folder}/summaries", ("sensor_id", "hour"), merged_totals)
     limits = sensors.join(pollutants, "pollutant").select("sensor_id", "daily_limit")
 
     def update(readings: DataFrame, number: int) -> None:
-        fresh = merge_totals(as_totals(readings), "sensor_id", "hour")
-        days, hours = log.add(fresh.withColumn("day", day_of_hour("hour")), number, onwards=True)
+        fresh = as_totals(readings).withColumn("day", day_of_hour("hour"))
+        days, hours = summaries.add(fresh, number, onwards=True)
         at = F.col("hour") * HOUR_MICROS
         high_hours = (
-            merge_totals(hours, "sensor_id", "day", "hour")
-            .join(limits, "sensor_id")
+            hours.join(limits, "sensor_id")
             .withColumns({"start": at, "end": at, "peak_mean": mean_value()})
             .where(F.col("peak_mean") > F.col("daily_limit"))
         )
@@ -126,6 +125,10 @@ def _sessions(folder: str) -> SpanTable:
     return SpanTable(f"{folder}/table", "location_id", "readings", "bigint")
 
 
+def _merged_slots() -> list[Column]:
+    return [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("readings").alias("readings")]
+
+
 def keep_station_sessions(
     gold: DataFrame, folder: str, every: str | None = None, max_silence_s: int = 3 * HOUR_SECONDS
 ) -> StreamingQuery:
@@ -136,15 +139,15 @@ def keep_station_sessions(
     """
     if not 0 < max_silence_s <= DAY_SECONDS:
         raise ValueError("max_silence_s must be positive and at most a day")
-    log = DailyLog(f"{folder}/summaries")
+    summaries = DailySummaries(f"{folder}/summaries", ("location_id", "slot"), _merged_slots)
 
     def update(readings: DataFrame, number: int) -> None:
         at, slot = F.unix_micros("utc_timestamp"), period_number("utc_timestamp", max_silence_s)
-        fresh = readings.groupBy(
-            "location_id", day_number("utc_timestamp").alias("day"), slot.alias("slot")
-        ).agg(F.min(at).alias("start"), F.max(at).alias("end"), F.count("*").alias("readings"))
-        days, slots = log.add(fresh.drop("slot"), number, onwards=True)
-        _sessions(folder).update(slots, days, F.sum, max_silence_s * SECOND_MICROS)
+        fresh = readings.withColumns(
+            {"day": day_number("utc_timestamp"), "slot": slot, "start": at, "end": at, "readings": F.lit(1)}
+        )
+        days, slots = summaries.add(fresh, number, onwards=True)
+        _sessions(folder).update(slots.drop("slot"), days, F.sum, max_silence_s * SECOND_MICROS)
 
     readings = on_time(gold).select("location_id", "utc_timestamp").dropna()
     return start(readings.writeStream.foreachBatch(update), f"{folder}/checkpoint", every)

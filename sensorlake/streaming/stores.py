@@ -5,8 +5,10 @@ the first attempt, because no store overwrites what the same increment reads. A
 date, counted from the epoch.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,11 +18,12 @@ from pyspark.sql.types import StructType
 from sensorlake.operators.ranking import first_per_key
 from sensorlake.operators.readings import concat_batches
 from sensorlake.operators.runs import number_spans
+from sensorlake.session import tuned
 from sensorlake.sources import folders
 from sensorlake.sources.partitioned import Replace, no_rows, read_parquet, write_partitioned
 
 _MARKER = "_increment_"
-_NO_SLOT = -1
+_DAY_VERSION = re.compile(rf"/day=(-?\d+)/version=(\d)/{_MARKER}(\d+)$")
 
 
 @dataclass(frozen=True)
@@ -106,32 +109,67 @@ class KeyedTable:
 
 
 @dataclass(frozen=True)
-class DailyLog:
-    """Every increment's mergeable summaries, filed by their ``day``.
+class DailySummaries:
+    """Mergeable summaries of all that has arrived, one per ``day`` and ``keys``.
 
     It stands in for watermarked state. A watermark follows the newest reading time, so a single
     sensor with its clock set ahead would make Spark drop everyone else's rows as late. Here
     nothing is dropped, and an increment only has to reread the days that it touches.
+
+    ``merged`` gives the aggregates that fold an increment into those days. A day thus grows with its
+    keys, not with the increments that brought them. Like a :class:`Snapshot`, it alternates between
+    two folders.
     """
 
     folder: str
+    keys: tuple[str, ...]
+    merged: Callable[[], list[Column]]
 
-    def add(
-        self, summaries: DataFrame, increment: int, *, onwards: bool = False
-    ) -> tuple[list[int], DataFrame]:
-        """Store an increment's ``summaries``; return their days and all summaries of those days.
+    def add(self, fresh: DataFrame, increment: int, *, onwards: bool = False) -> tuple[list[int], DataFrame]:
+        """Fold in an increment's ``fresh`` summaries; return their days and all summaries of those days.
 
-        With ``onwards``, the days are all that the log has from the eve of the earliest one on.
+        With ``onwards``, the days are all that are stored from the eve of the earliest one on.
         """
-        spark = summaries.sparkSession
-        filed = summaries.withColumn("increment", F.lit(increment).cast("long"))
-        write_partitioned(filed, self.folder, ["day", "increment"], Replace.SAME_PARTITIONS)
-        written = folders.matching(spark, f"{self.folder}/day=*/increment={increment}")
-        days = _days_of([dirname(path) for path in written])
+        spark = fresh.sparkSession
+        # The calendar bounds this list.
+        days = sorted(day for (day,) in fresh.select("day").distinct().collect())
+        schema, previous = self._merge(fresh).schema, self._versions(spark, days, before=increment)
+        following = {day: 1 - previous.get(day, 1) for day in days}
+        if days:
+            version = F.col("day").isin([day for day in days if following[day]]).cast("int")
+            rows = self._merge(concat_batches(fresh, self._read(spark, previous, schema)))
+            by = ["day", "version"]
+            write_partitioned(rows.withColumn("version", version), self.folder, by, Replace.SAME_PARTITIONS)
+            for path in self._paths(following):
+                folders.make_marker(spark, f"{path}/{_MARKER}{increment}")
         if days and onwards:
-            logged = _days_of(folders.matching(spark, f"{self.folder}/day=*"))
-            days = [day for day in logged if day >= days[0] - 1]
-        return days, _read_days(spark, self.folder, days, filed.schema)
+            later = [day for day in _days_of(folders.matching(spark, f"{self.folder}/day=*")) if day >= days[0] - 1]
+            following = self._versions(spark, later, before=increment + 1)
+        return sorted(following), self._read(spark, following, schema)
+
+    def _merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*self.keys, "day").agg(*self.merged())
+
+    def _versions(self, spark: SparkSession, days: list[int], before: int) -> dict[int, int]:
+        """For those of ``days`` that have one, the complete version that the increment ``before`` builds on."""
+        if not days:
+            return {}
+        day_folders = f"{self.folder}/day={{{','.join(map(str, days))}}}"
+        if folders.has_match(spark, f"{day_folders}/increment=*"):
+            raise ValueError(f"{self.folder} is not laid out in versions; start the stream in a new folder")
+        markers = folders.matching(spark, f"{day_folders}/version=*/{_MARKER}*")
+        complete = sorted((tuple(map(int, _DAY_VERSION.search(path).groups())) for path in markers), key=itemgetter(2))
+        return {day: version for day, version, increment in complete if increment < before}
+
+    def _paths(self, versions: Mapping[int, int]) -> list[str]:
+        return [f"{self.folder}/day={day}/version={version}" for day, version in versions.items()]
+
+    def _read(self, spark: SparkSession, versions: Mapping[int, int], schema: StructType) -> DataFrame:
+        if not versions:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", self.folder)
+        with tuned(spark):
+            return reader.parquet(*self._paths(versions)).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -162,7 +200,7 @@ class SpanTable:
     ) -> None:
         """Replace ``days`` with the spans made of ``pieces`` that are at most ``max_gap`` apart.
 
-        ``days`` and the ``pieces`` on them are as :meth:`DailyLog.add` gives them ``onwards``.
+        ``days`` and the ``pieces`` on them are as :meth:`DailySummaries.add` gives them ``onwards``.
         ``combine`` is the aggregate that merges amounts. Bounds and lengths are in microseconds,
         and the gap is a day at most.
         """

@@ -1,20 +1,20 @@
 """A live table of boardings next to PM2.5, joined from two streams by place and hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sensorlake.functions.times import day_of_hour, hour_start
 from sensorlake.functions.values import all_present
-from sensorlake.operators.levels import mean_value, merge_totals, pm25_totals, usable_readings
+from sensorlake.operators.levels import mean_value, merged_totals, pm25_totals, usable_readings
 from sensorlake.operators.readings import concat_batches
 from sensorlake.operators.ridership import CATCHMENT_M, hourly_boardings
 from sensorlake.operators.spatial import within_radius
 from sensorlake.sources.partitioned import Replace, read_parquet, write_partitioned
 from sensorlake.sources.scratch import materialize
 from sensorlake.streaming.runner import start
-from sensorlake.streaming.stores import DailyLog
+from sensorlake.streaming.stores import DailySummaries
 
 _JOINED = (
     "stop_id bigint, location_id bigint, hour_start timestamp, boardings int, readings bigint, "
@@ -22,6 +22,10 @@ _JOINED = (
 )
 
 
+def _merged_hours() -> list[Column]:
+    return [F.max("boardings").alias("boardings"), *merged_totals()]
+
+
 def keep_transit_join(
     counts: DataFrame,
     gold: DataFrame,
@@ -38,22 +42,16 @@ def keep_transit_join(
     only allow by keeping every raw row for ever. Both streams are summarised per hour instead,
     under one checkpoint, and the days that an increment touches are joined again.
     """
-    log = DailyLog(f"{folder}/summaries")
+    summaries = DailySummaries(f"{folder}/summaries", ("stop_id", "location_id", "hour"), _merged_hours)
     pairs = within_radius(stops, stations, radius_m).select("stop_id", "location_id")
     pairs = materialize(pairs, "stop-stations")
 
     def update(arrived: DataFrame, number: int) -> None:
         fresh_levels = pm25_totals(arrived, sensors, "location_id", "hour")
         fresh = concat_batches(hourly_boardings(arrived), fresh_levels)
-        _, summaries = log.add(fresh.withColumn("day", day_of_hour("hour")), number)
-        boardings = (
-            summaries.where(all_present("stop_id"))
-            .groupBy("stop_id", "hour")
-            .agg(F.max("boardings").alias("boardings"))
-        )
-        levels = merge_totals(
-            summaries.where(all_present("location_id")), "location_id", "hour", "day"
-        )
+        _, hours = summaries.add(fresh.withColumn("day", day_of_hour("hour")), number)
+        boardings = hours.where(all_present("stop_id")).select("stop_id", "hour", "boardings")
+        levels = hours.where(all_present("location_id")).drop("stop_id", "boardings")
         joined = (
             boardings.join(pairs, "stop_id")
             .join(levels, ["location_id", "hour"])

@@ -17,8 +17,7 @@ from sensorlake.sources.silver import read_silver
 from sensorlake.sources.tables import Tables
 from sensorlake.streaming import dashboard, ingest, monitoring, transit
 from sensorlake.streaming.replay import increments, replay
-from sensorlake.streaming.stores import SpanTable
-from sensorlake.streaming.stores import KeyedTable
+from sensorlake.streaming.stores import DailySummaries, KeyedTable, SpanTable
 from tests.comparison import assert_matches_sql
 from tests.rows import at, bronze, data_files, frame, gold, landed, merged, tuples
 
@@ -241,6 +240,45 @@ def test_a_small_increment_of_the_latest_table_writes_few_rows(spark, tmp_path):
     assert written == [2, 3, 2, 100, 2, 3, 2]
 
 
+def daily_sums(folder) -> DailySummaries:
+    return DailySummaries(str(folder), ("key",), lambda: [F.sum("amount").alias("amount")])
+
+
+def amounts(spark, *rows):
+    return frame(spark, "key bigint, day int, amount bigint", list(rows))
+
+
+def test_a_day_grows_with_its_keys_and_not_with_its_increments(spark, tmp_path):
+    sums = daily_sums(tmp_path)
+    sums.add(amounts(spark, (1, -3, 5), (1, 9, 1), (1, 12, 4)), 0)
+    untouched = data_files(tmp_path / "day=-3")
+    for increment in range(1, 6):
+        # Every increment is delivered twice.
+        for _ in range(2):
+            days, rows = sums.add(amounts(spark, (1, 9, 1), (2, 9, 10)), increment)
+        assert (days, tuples(rows)) == ([9], [(1, 9, 1 + increment), (2, 9, 10 * increment)])
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "day=9").rglob("*.parquet")) == 4
+    assert data_files(tmp_path / "day=-3") == untouched
+    assert sums.add(amounts(spark), 6, onwards=True)[0] == []
+    days, rows = sums.add(amounts(spark, (1, 10, 7)), 7, onwards=True)
+    assert (days, tuples(rows)) == ([9, 10, 12], [(1, 9, 6), (1, 10, 7), (1, 12, 4), (2, 9, 50)])
+
+
+def test_a_stop_after_some_of_the_days_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    sums, both_days, mark = daily_sums(tmp_path), amounts(spark, (1, 1, 1), (1, 2, 1)), folders.make_marker
+    sums.add(both_days, 0)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "make_marker", lambda _, path: mark(spark, path) if "/day=1/" in path else stop())
+        sums.add(both_days, 1)
+    assert tuples(sums.add(both_days, 1)[1]) == [(1, 1, 2), (1, 2, 2)]
+
+
+def test_summaries_that_are_filed_by_increment_are_refused(spark, tmp_path):
+    (tmp_path / "day=1" / "increment=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new folder"):
+        daily_sums(tmp_path).add(amounts(spark, (1, 1, 1)), 1)
+
+
 def test_figures_before_any_increment_are_those_of_an_empty_table(spark, tmp_path):
     assert tuples(dashboard.read_kpis(spark, str(tmp_path))) == [(0, 0, None, None)]
 
