@@ -14,7 +14,7 @@ from sensorlake.session import task_count
 # A catalogue of this many rows makes a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# No key beyond the busiest few can be hot, and Spark broadcasts a list of this length by itself.
+# No key beyond the busiest few can be hot, and a list of this length is safe to broadcast.
 _MAX_SPLIT_KEYS = 100_000
 _READINGS_PER_SLICE = 100_000
 
@@ -55,20 +55,21 @@ def salted_join(
     Every slice meets its own copy of the key's rows in ``few``, so ``how`` is any kind of join
     that keeps no unmatched row of ``few``. The ``salt`` of a row must be the same when a lost task
     runs again.
+
+    The keys are counted once, when this is called. If none is busy, Spark is left to choose the join.
     """
-    most_slices = 4 * task_count(many.sparkSession)
-    busy = (
-        many.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .sort(F.desc("_slices"), *keys)
-        .limit(_MAX_SPLIT_KEYS)
-    )
+    spark, keys = many.sparkSession, list(keys)
+    slices_needed = F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(4 * task_count(spark)))
+    counted = many.groupBy(*keys).agg(slices_needed.alias("_slices")).where(F.col("_slices") > 1)
+    busiest = counted.sort(F.desc("_slices"), *keys).limit(_MAX_SPLIT_KEYS).toArrow()
+    if not busiest.num_rows:
+        return many.join(few, keys, how)
+    busy = F.broadcast(spark.createDataFrame(busiest, counted.schema))
 
     def sliced(rows: DataFrame, which: Column) -> DataFrame:
-        return rows.join(busy, list(keys), "left").withColumn("_slice", which).drop("_slices")
+        return rows.join(busy, keys, "left").withColumn("_slice", which).drop("_slices")
 
-    slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(most_slices))
+    slices = F.coalesce("_slices", F.lit(1))
     many = sliced(many.withColumn("_salt", salt), F.pmod("_salt", slices)).drop("_salt")
     few = sliced(few, F.explode(F.sequence(F.lit(0), slices - 1)))
     # A broadcast would leave the rows of ``many`` where they are, and the slices together.

@@ -161,6 +161,19 @@ def test_copies_of_one_row_are_shared_between_the_tasks_of_a_lookup(spark, many_
     assert max(size for *_, size in per_task) < listed / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("rows_per_slice", [10, 1000])
+def test_a_salted_join_counts_its_keys_once_and_salts_only_busy_ones(spark, how, rows_per_slice):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    many = spark.range(300).select(key.alias("key"), "id")
+    few = spark.range(40).select((F.col("id") % 20).alias("key"), F.col("id").alias("partner"))
+    joined = joins.salted_join(many, few, ["key"], F.xxhash64("id"), rows_per_slice, how)
+    plan = plan_of(joined)
+    assert "Aggregate" not in plan and plan.count("Range (0, 300") == 1
+    assert ("SortMergeJoin" in plan) == (rows_per_slice == 10)
+    assert Counter(joined.collect()) == Counter(many.join(few, "key", how).collect())
+
+
 def test_row_numbers_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark):
     rows = spark.range(0, 50_000, numPartitions=8).select((F.col("id") % 100).alias("value"))
     with ordering.numbered_in_order(rows, ["value"]) as numbered:
