@@ -7,8 +7,10 @@ the median slope is found by sampling some, narrowing the bounds and counting ag
 A series of n dates takes a few sorts per doubling of n, and memory for n log n numbers.
 """
 
-from collections.abc import Iterator
-from math import isqrt
+from collections.abc import Callable, Iterator
+from functools import partial
+from math import comb, isqrt
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from sensorlake.session import task_count
 PAIR_BUDGET = 1 << 15
 
 _SERIES = ["location_id", "pollutant"]
-_TREND = pa.struct({"slope_per_day": pa.float64(), "tau": pa.float64()})
 
 
 def daily_medians(gold: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -41,11 +42,23 @@ def pollution_trends(gold: DataFrame, sensors: DataFrame) -> DataFrame:
     ``slope_per_day`` is the median change per calendar day between two dates. ``tau`` is the share
     of rising pairs less that of falling ones. Both are null for a single date.
     """
-    # The calendar bounds a series. Fitting is much work per byte, so the number of tasks is named.
-    levels = daily_medians(gold, sensors).repartition(task_count(gold.sparkSession), *_SERIES)
-    series = levels.groupBy(*_SERIES).agg(F.array_sort(F.collect_list(F.struct("day", "level"))).alias("series"))
-    trend = F.arrow_udf(_fit_all, "slope_per_day double, tau double")("series")
-    return series.select(*_SERIES, F.size("series").alias("day_count"), F.inline(F.array(trend)))
+    return _fitted(daily_medians(gold, sensors), fit_trend, ["slope_per_day", "tau"])
+
+
+def trend_significance(gold: DataFrame, sensors: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Whether each trend of :func:`pollution_trends` is more than chance, by the Mann-Kendall test.
+
+    The ``verdict`` is "rising" or "falling" if ``z_score`` is significant at the two-sided ``confidence``,
+    and else "unclear". ``slope_low`` and ``slope_high`` bound the slope (Sen, 1968), and are null where
+    the dates are too few. The test takes days as independent, so lasting weather makes it too sure.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must lie between 0 and 1")
+    critical, z_score = NormalDist().inv_cdf((1 + confidence) / 2), F.col("z_score")
+    figures = ["slope_per_day", "slope_low", "slope_high", "z_score"]
+    verdict = F.when(z_score > critical, "rising").when(z_score < -critical, "falling").otherwise("unclear")
+    assessed = _fitted(daily_medians(gold, sensors), partial(assess_trend, critical=critical), figures)
+    return assessed.withColumn("verdict", verdict)
 
 
 def fit_trend(days: np.ndarray, levels: np.ndarray, budget: int = PAIR_BUDGET) -> tuple[float | None, float | None]:
@@ -54,23 +67,61 @@ def fit_trend(days: np.ndarray, levels: np.ndarray, budget: int = PAIR_BUDGET) -
     A change within ``NO_CHANGE`` counts as none. Where that leaves the median slope itself
     so small but not zero, a series with more pairs than the ``budget`` gets it only to within that much.
     """
-    pairs = len(days) * (len(days) - 1) // 2
+    pairs = comb(len(days), 2)
     if not pairs:
         return None, None
+    balance, middle = _ranked_slopes(days, levels, [(pairs - 1) // 2, pairs // 2], budget)
+    return np.mean(middle), balance / pairs
+
+
+def assess_trend(
+    days: np.ndarray, levels: np.ndarray, critical: float, budget: int = PAIR_BUDGET
+) -> tuple[float | None, ...]:
+    """The slope of :func:`fit_trend`, its bounds at ``critical`` standard deviations, and the z-score."""
+    pairs = comb(len(days), 2)
+    if not pairs:
+        return None, None, None, None
+    breaks = np.flatnonzero(np.diff(np.sort(levels)) > NO_CHANGE) + 1
+    ties = np.diff(breaks, prepend=0, append=len(days))
+    deviation = np.sqrt(_variance(len(days)) - _variance(ties).sum())
+    outside = int((pairs - critical * deviation) // 2)
+    ranks = [(pairs - 1) // 2, pairs // 2, *([outside - 1, pairs - outside] if outside > 0 else [])]
+    balance, slopes = _ranked_slopes(days, levels, ranks, budget)
+    z_score = (balance - np.sign(balance)) / deviation if deviation else 0.0
+    return np.mean(slopes[:2]), *(slopes[2:] or [None, None]), z_score
+
+
+def _variance(dates: np.ndarray | int) -> np.ndarray | float:
+    """Of the rising less the falling pairs, among so many different levels in random order."""
+    return dates * (dates - 1.0) * (2 * dates + 5) / 18
+
+
+def _ranked_slopes(days: np.ndarray, levels: np.ndarray, ranks: list[int], budget: int) -> tuple[int, list[float]]:
+    """The rising less the falling pairs, and the slopes with these ``ranks``, counted from 0."""
+    pairs = comb(len(days), 2)
     if pairs <= budget:
         slopes = _slopes(days, levels, *np.triu_indices(len(days), 1), NO_CHANGE)
-        return np.median(slopes), np.sign(slopes).mean()
+        return int(np.sign(slopes).sum()), np.partition(slopes, ranks)[ranks].tolist()
     falling, rising = (_Inversions(signed, signed + NO_CHANGE).count for signed in (levels, -levels))
-    middle = {(pairs - 1) // 2, pairs // 2}
-    slopes = [0.0 if falling <= rank < pairs - rising else _select(days, levels, rank, budget) for rank in middle]
-    return np.mean(slopes), (rising - falling) / pairs
+    sloping = {rank: _select(days, levels, rank, budget) for rank in set(ranks) if not falling <= rank < pairs - rising}
+    return rising - falling, [sloping.get(rank, 0.0) for rank in ranks]
+
 
+def _fitted(levels: DataFrame, fit: Callable[[np.ndarray, np.ndarray], tuple], figures: list[str]) -> DataFrame:
+    """Each series' ``day_count``, and the ``figures`` that ``fit`` makes of its days and levels."""
+    result = pa.struct(dict.fromkeys(figures, pa.float64()))
 
-def _fit_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for series in batches:
-        days, levels = (np.nan_to_num(part.to_numpy()) for part in series.flatten().flatten())
-        ends = np.cumsum(series.value_lengths().to_numpy())
-        yield pa.array(map(fit_trend, np.split(days, ends)[:-1], np.split(levels, ends)), _TREND)
+    def fit_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            days, values = (np.nan_to_num(part.to_numpy()) for part in batch.flatten().flatten())
+            ends = np.cumsum(batch.value_lengths().to_numpy())
+            yield pa.array(map(fit, np.split(days, ends)[:-1], np.split(values, ends)), result)
+
+    # The calendar bounds a series. Fitting is much work per byte, so the number of tasks is named.
+    levels = levels.repartition(task_count(levels.sparkSession), *_SERIES)
+    series = levels.groupBy(*_SERIES).agg(F.array_sort(F.collect_list(F.struct("day", "level"))).alias("series"))
+    trend = F.arrow_udf(fit_all, ", ".join(f"{name} double" for name in figures))("series")
+    return series.select(*_SERIES, F.size("series").alias("day_count"), F.inline(F.array(trend)))
 
 
 def _slopes(

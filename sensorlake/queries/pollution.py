@@ -49,6 +49,12 @@ def pollution_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.pollution_trends(tables.gold, tables.sensors)
 
 
+def trend_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of those trends are more than chance, with a confidence interval for each slope."""
+    tables = Tables(spark, tables_dir)
+    return trends.trend_significance(tables.gold, tables.sensors)
+
+
 def background_and_local_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's hourly pollution, split into its region's share and its own."""
     tables = Tables(spark, tables_dir)

@@ -75,6 +75,43 @@ SELECT location_id, pollutant, count(DISTINCT reading_date)::INT AS day_count,
 FROM pairs GROUP BY ALL
 """
 
+# The standard normal distribution's 97.5th percentile.
+_CRITICAL = 1.959963984540054
+
+TREND_SIGNIFICANCE = f"""
+WITH {MEASURED}, levels AS (
+  SELECT location_id, pollutant, reading_date, median(measurement_value) AS level
+  FROM measured GROUP BY ALL
+), breaks AS (
+  SELECT *, coalesce(level - lag(level) OVER (PARTITION BY location_id, pollutant ORDER BY level) > 1e-9, false) AS new
+  FROM levels
+), ties AS (
+  SELECT location_id, pollutant, tie, count(*) AS t FROM (
+    SELECT *, sum(new::INT) OVER (PARTITION BY location_id, pollutant ORDER BY level) AS tie FROM breaks
+  ) GROUP BY ALL
+), spreads AS (
+  SELECT location_id, pollutant, sum(t) AS n,
+    sqrt((n * (n - 1) * (2 * n + 5) - sum(t * (t - 1) * (2 * t + 5))) / 18) AS deviation
+  FROM ties GROUP BY 1, 2
+), pairs AS (
+  SELECT location_id, pollutant,
+    if(abs(b.level - a.level) <= 1e-9, 0, b.level - a.level) / (b.reading_date - a.reading_date) AS slope
+  FROM levels a JOIN levels b USING (location_id, pollutant) WHERE a.reading_date < b.reading_date
+), ranked AS (
+  SELECT location_id, pollutant, median(slope) AS slope_per_day, sum(sign(slope)) AS balance,
+    list(slope ORDER BY slope) AS slopes
+  FROM pairs GROUP BY ALL
+), tested AS (
+  SELECT *, floor((len(slopes) - {_CRITICAL} * deviation) / 2)::BIGINT AS outside,
+    if(deviation = 0 AND n > 1, 0, (balance - sign(balance)) / deviation) AS z_score
+  FROM spreads LEFT JOIN ranked USING (location_id, pollutant)
+)
+SELECT location_id, pollutant, n::INT AS day_count, slope_per_day,
+  if(outside > 0, slopes[outside], NULL) AS slope_low, if(outside > 0, slopes[-outside], NULL) AS slope_high, z_score,
+  CASE WHEN z_score > {_CRITICAL} THEN 'rising' WHEN z_score < -{_CRITICAL} THEN 'falling' ELSE 'unclear' END AS verdict
+FROM tested
+"""
+
 BACKGROUND_AND_EXCESS = f"""
 WITH {MEASURED}, means AS (
   SELECT location_id, pollutant, hour_start, avg(measurement_value) AS hour_mean FROM measured GROUP BY ALL

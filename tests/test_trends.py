@@ -36,6 +36,28 @@ def test_selection_equals_all_pairs(shape, budget):
         assert trends.fit_trend(days, levels, budget) == pytest.approx(all_pairs(days, levels), rel=1e-12, abs=0)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_selected_bounds_equal_listed_ones(shape):
+    for size in (1, 2, 4, 5, 17, 120):
+        days = np.arange(size) * 3
+        levels = SHAPES[shape](days, np.random.default_rng(size))
+        selected, listed = (np.array(trends.assess_trend(days, levels, 1.96, budget), float) for budget in (8, 10**6))
+        np.testing.assert_allclose(selected, listed, rtol=1e-12)
+
+
+def test_a_worked_significance_test_with_a_tie():
+    # Of 15 pairs, 13 rise and 1 falls. The variance is (6 * 5 * 17 - 2 * 1 * 9) / 18.
+    figures = trends.assess_trend(np.arange(6), np.array([1.0, 3, 3, 5, 4, 9]), 1.96)
+    assert figures == pytest.approx((4 / 3, 0, 2, 11 / (492 / 18) ** 0.5))
+
+
+def test_the_interval_covers_the_true_slope_and_noise_is_seldom_significant():
+    days, noises = np.arange(40), np.random.default_rng(0).standard_t(2, (1_000, 40))
+    bounds = np.array([trends.assess_trend(days, 0.3 * days + noise, 1.96)[1:3] for noise in noises])
+    assert 0.93 < np.mean((bounds[:, 0] <= 0.3) & (bounds[:, 1] >= 0.3)) < 0.97
+    assert 0.03 < np.mean([abs(trends.assess_trend(days, noise, 1.96)[3]) > 1.96 for noise in noises]) < 0.07
+
+
 def test_decades_of_dates_list_a_tiny_share_of_their_pairs(monkeypatch):
     slopes, listed = trends._slopes, []
     monkeypatch.setattr(trends, "_slopes", lambda *pairs: listed.append(len(pairs[2])) or slopes(*pairs))
