@@ -251,12 +251,24 @@ def _load_runs(spark: SparkSession, args: Namespace) -> None:
     ledger.load_runs(*_read(spark, args, "responses"), lake.Lake(args.root), _run_time(args))
 
 
+@_job("preview-withdrawal", "root batch output")
+def _preview_withdrawal(spark: SparkSession, args: Namespace) -> None:
+    """Write the Gold rows that withdrawing some batches would delete or replace, to a new folder."""
+    recovery.preview_withdrawal(spark, lake.Lake(args.root), args.batch).write.parquet(args.output)
+
+
 @_job("withdraw", "root batch run-time")
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
     """Take bad batches out of Silver and Gold, and keep later loads from bringing them back."""
     recovery.withdraw_batches(spark, lake.Lake(args.root), args.batch, _run_time(args))
 
 
+@_job("suggest-renames", "root output")
+def _suggest_renames(spark: SparkSession, args: Namespace) -> None:
+    """Write the renames that would recover items from the lake's quarantine, to a new folder."""
+    recovery.suggest_renames(spark, lake.Lake(args.root)).write.parquet(args.output)
+
+
 @_job("replay", "root rename run-time")
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Load the items in the lake's quarantine that pass the contract under renamed keys."""

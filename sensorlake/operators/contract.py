@@ -111,6 +111,26 @@ def validate_contract(items: DataFrame, contract: Contract = READING_CONTRACT) -
     return check_contract(items, contract).where("is_valid").drop("item", "is_valid", "reasons")
 
 
+def curing_renames(rejected: DataFrame, contract: Contract = READING_CONTRACT) -> DataFrame:
+    """Each ``rejected`` item once per ``other_key`` that makes it valid in place of an absent ``contract_key``.
+
+    ``rejected`` has the ``item`` and its ``reasons``. Keys of the contract never stand for one another.
+    """
+    keys, lacking = [field.key for field in contract], F.col("contract_key")
+    one_fault = rejected.where(F.col("reasons").isin(keys)).withColumnRenamed("reasons", "contract_key")
+    members = with_costly_columns(one_fault, _members=F.col("item").try_cast("map<string,variant>")).drop("item")
+    known = F.map_filter("_members", lambda key, _: key.isin(keys))
+    others = F.map_filter("_members", lambda key, _: ~key.isin(keys))
+    trials = (
+        members.where(~F.array_contains(F.map_keys("_members"), lacking))
+        .withColumn("_known", known)
+        .select("*", F.explode(others).alias("other_key", "_offered"))
+        .drop("_members")
+    )
+    renamed = F.to_variant_object(F.map_concat("_known", F.create_map(lacking, "_offered")))
+    return validate_contract(with_costly_columns(trials, item=renamed).drop("_known", "_offered"), contract)
+
+
 def typed_row_is_valid(contract: Contract = READING_CONTRACT) -> Column:
     """The contract for rows that are typed already, where only a null can break it."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.operators.contract import validate_contract, with_aliases
+from sensorlake.operators.contract import curing_renames, validate_contract, with_aliases
 from sensorlake.operators.readings import audit_stamp, dedupe_readings, flatten_readings, refine
 from sensorlake.plans.extract import parsed_items
 from sensorlake.plans.gold import insert_readings, keyed_readings, missing_readings, stored_near
@@ -21,7 +21,7 @@ from sensorlake.sources.gold import create_gold, rewrite_gold
 from sensorlake.sources.partitioned import finish_rewrites, partition_folders, read_parquet, rewrite_partitions
 from sensorlake.sources.scratch import materialize
 from sensorlake.sources.silver import read_silver, rewrite_silver
-from sensorlake.sources.withdrawals import is_among, withdrawing, without_withdrawn
+from sensorlake.sources.withdrawals import checked_entries, is_among, withdrawing, without_withdrawn
 
 # What tells the versions of one reading apart.
 _MEASURED = ["measurement_value", *POSITION]
@@ -50,6 +50,23 @@ def withdraw_batches(spark: SparkSession, lake: Lake, batches: Iterable[str], ru
             rewrite_silver(silver.where(~withdrawn), lake.silver, dates)
 
 
+def preview_withdrawal(spark: SparkSession, lake: Lake, batches: Iterable[str]) -> DataFrame:
+    """The Gold rows that :func:`withdraw_batches` would change. No row is changed, and no batch is barred.
+
+    Each comes with the ``batch_id`` that it is traced to and the ``action``, "delete" or "replace".
+    A replacement has its ``new_measurement_value``, ``new_latitude`` and ``new_longitude``.
+    """
+    withdrawn = is_among(checked_entries(batches))
+    dates = partition_folders(read_silver(spark, lake.silver).where(withdrawn), "ingest_date")
+    changes = _successors(keyed_readings(read_silver(spark, lake.silver, dates)), withdrawn, None)
+    return _matched(stored_near(changes, lake.gold), changes, "inner").select(
+        *GOLD.names,
+        "batch_id",
+        F.when(F.col("successor").isNull(), "delete").otherwise("replace").alias("action"),
+        *(F.col("successor")[name].alias(f"new_{name}") for name in _MEASURED),
+    )
+
+
 def _successors(readings: DataFrame, withdrawn: Column, run_ts: datetime | None) -> DataFrame:
     """Each ``version`` of a key that a withdrawn batch brought first, with its ``successor`` or null."""
     versions = readings.groupBy(*READING_KEY, _version()).agg(F.min("batch_id").alias("batch_id"))
@@ -58,14 +75,15 @@ def _successors(readings: DataFrame, withdrawn: Column, run_ts: datetime | None)
     return materialize(versions.where(withdrawn).join(successors, READING_KEY, "left"), "withdrawn")
 
 
-def _apply(changes: DataFrame, gold: str) -> None:
-    def matched(stored: DataFrame, how: str) -> DataFrame:
-        return stored.select("*", _version()).join(changes, [*READING_KEY, "version"], how)
+def _matched(stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+    return stored.select("*", _version()).join(changes, [*READING_KEY, "version"], how)
+
 
-    if dates := partition_folders(matched(stored_near(changes, gold), "left_semi"), "ingest_date"):
+def _apply(changes: DataFrame, gold: str) -> None:
+    if dates := partition_folders(_matched(stored_near(changes, gold), changes, "left_semi"), "ingest_date"):
         replaced = F.col("successor").isNotNull()
         news = {name: F.when(replaced, F.col("successor")[name]).otherwise(F.col(name)) for name in _REPLACED}
-        rows = matched(read_parquet(changes.sparkSession, gold, GOLD, dates), "left")
+        rows = _matched(read_parquet(changes.sparkSession, gold, GOLD, dates), changes, "left")
         rewrite_gold(rows.where(F.col("batch_id").isNull() | replaced).withColumns(news), gold, dates)
 
 
@@ -73,6 +91,21 @@ def _version() -> Column:
     return F.struct(*_MEASURED).alias("version")
 
 
+def suggest_renames(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The renames under which :func:`replay_quarantine` would recover something.
+
+    Each row says how many ``items`` pass if ``other_key`` alone is taken for ``contract_key``, and
+    between which runs they came. Any key of a fitting type is listed, so the choice needs judgement.
+    ``edit_distance``, which ignores case, is small for a mere change of spelling.
+    """
+    cured = curing_renames(parsed_items(read_parquet(spark, lake.quarantine, _QUARANTINED)))
+    return (
+        cured.groupBy("contract_key", "other_key")
+        .agg(F.count("*").alias("items"), F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run"))
+        .withColumn("edit_distance", F.levenshtein(F.lower("contract_key"), F.lower("other_key")))
+    )
+
+
 def replay_quarantine(
     spark: SparkSession, lake: Lake, renames: Mapping[str, Sequence[str]], run_ts: datetime | None = None
 ) -> None:

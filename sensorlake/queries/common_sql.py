@@ -181,11 +181,11 @@ def _integer(path: str) -> str:
     return f"CASE WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"
 
 
-def converted(*sensor_keys: str) -> str:
+def converted(*sensor_keys: str, items: str = ITEMS) -> str:
     """``converted``: the items' typed fields, with the sensor's id under the first key that is present."""
     cases = " ".join(f"WHEN json_exists(item, '$.{key}') THEN {_integer(f'$.{key}')}" for key in sensor_keys)
     return f"""converted AS (
-  WITH {ITEMS}
+  WITH {items}
   SELECT *, {_integer("$.locationsId")} AS location_id, CASE {cases} END AS sensor_id,
     {_number("$.value")} AS measurement_value, {_string("$.datetime.utc")} AS utc_timestamp,
     {_number("$.coordinates.latitude")} AS latitude,

@@ -21,6 +21,7 @@ from sensorlake.sources.tables import Tables
 
 # Since 5 March, some stations spell the sensor's key in one of these ways.
 _DRIFTED_KEYS = {"sensorsId": ("sensorId", "sensorsid")}
+_BAD_BATCHES = ("measurements_20240304*",)
 
 
 def empty_lake(spark: SparkSession) -> Lake:
@@ -206,10 +207,17 @@ def run_ledger(spark: SparkSession, tables_dir: str, run_ts: datetime = EXPORTED
     return ledger.read_ledger(spark, scratch)
 
 
+def withdrawal_preview(spark: SparkSession, tables_dir: str, batches: Sequence[str] = _BAD_BATCHES) -> DataFrame:
+    """The rows that withdrawing some ``batches`` would delete or replace, in a Gold loaded from all of Bronze."""
+    scratch = empty_lake(spark)
+    lake.load(Tables(spark, tables_dir).bronze, scratch, EXPORTED_AT)
+    return recovery.preview_withdrawal(spark, scratch, batches)
+
+
 def withdraw_bad_batches(
     spark: SparkSession,
     tables_dir: str,
-    batches: Sequence[str] = ("measurements_20240304*",),
+    batches: Sequence[str] = _BAD_BATCHES,
     run_ts: datetime = EXPORTED_AT + timedelta(days=1),
 ) -> DataFrame:
     """A new Gold after loading all of Bronze and then withdrawing some ``batches``."""
@@ -219,6 +227,13 @@ def withdraw_bad_batches(
     return read_gold(spark, scratch.gold)
 
 
+def rename_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The renamed keys that the quarantined items suggest, with how many items each would recover."""
+    scratch = empty_lake(spark)
+    extract.quarantine_rejected_items(Tables(spark, tables_dir).responses, scratch.quarantine)
+    return recovery.suggest_renames(spark, scratch)
+
+
 def replay_quarantine_to_gold(
     spark: SparkSession,
     tables_dir: str,

@@ -9,6 +9,7 @@ from sensorlake.queries.common_sql import (
     FLAT,
     GOLD,
     HAS_KEY,
+    ITEMS,
     KEY,
     LOWEST,
     MEASURED,
@@ -179,6 +180,32 @@ FROM offers WHERE NOT starts_with(batch_id, 'measurements_20240304')
 QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY batch_id, {LOWEST}) = 1
 """
 
+WITHDRAWAL_CHANGES = f"""
+WITH {FIRST_LANDED}
+SELECT landed.* EXCLUDE (batch_id, copies), utc_timestamp::DATE AS ingest_date, {RUN_TIME} AS last_updated, batch_id,
+  if(kept.last_updated IS NULL, 'delete', 'replace') AS action, kept.measurement_value AS new_measurement_value,
+  kept.latitude AS new_latitude, kept.longitude AS new_longitude
+FROM first_landed landed LEFT JOIN ({GOLD_AFTER_WITHDRAWAL}) kept USING ({KEY})
+WHERE starts_with(batch_id, 'measurements_20240304')
+"""
+
+_REQUIRED_KEYS = "'datetime', 'value', 'sensorsId', 'locationsId'"
+_RENAMED_ITEMS = f"""{ITEMS.replace("items", "sent", 1)}, members AS (
+  SELECT run_ts, item AS original, unnest(list_distinct(json_keys(item))) AS other_key FROM sent
+), items AS (
+  SELECT run_ts, contract_key, other_key,
+    json_merge_patch(original, json_object(contract_key, json_extract(original, '/' || other_key))) AS item
+  FROM members, unnest([{_REQUIRED_KEYS}]) required(contract_key)
+  WHERE NOT json_exists(original, '$.' || contract_key) AND other_key NOT IN ({_REQUIRED_KEYS}, 'coordinates')
+)"""
+
+CURING_RENAMES = f"""
+WITH {converted("sensorsId", items=_RENAMED_ITEMS)}
+SELECT contract_key, other_key, count(*) AS items, min(run_ts) AS first_run, max(run_ts) AS last_run,
+  levenshtein(lower(contract_key), lower(other_key))::INT AS edit_distance
+FROM converted WHERE is_valid GROUP BY 1, 2
+"""
+
 RECOVERED_READINGS = f"""
 WITH {GOLD}, {converted("sensorId", "sensorsid")}, recovered AS (
   SELECT * REPLACE ({instant("utc_timestamp")} AS utc_timestamp) FROM converted

@@ -20,6 +20,13 @@ from sensorlake.sources import folders
 _PENDING, _DONE = "pending-", "done-"
 
 
+def checked_entries(batches: Iterable[str]) -> set[str]:
+    """The distinct ``batches``. A lone string, an empty entry and one that fits everything are refused."""
+    if isinstance(batches, str) or (batches := set(batches)) & {"", "*"}:
+        raise ValueError("give a list of batch ids, or of their beginnings followed by *")
+    return batches
+
+
 def is_among(batches: Iterable[str]) -> Column:
     """Whether a row's ``batch_id`` fits one of the entries ``batches``. A null one fits none."""
     batches, batch_id = list(batches), F.col("batch_id")
@@ -45,8 +52,7 @@ def withdrawing(spark: SparkSession, landing: str, batches: Iterable[str]) -> It
 
     The block gets them together with those of any withdrawal that stopped halfway.
     """
-    if isinstance(batches, str) or (batches := set(batches)) & {"", "*"}:
-        raise ValueError("give a list of batch ids, or of their beginnings followed by *")
+    batches = checked_entries(batches)
     for entry in batches - _entries(spark, landing, _DONE):
         folders.make_marker(spark, _marker(landing, _PENDING, entry))
     pending = _entries(spark, landing, _PENDING)

@@ -83,8 +83,12 @@ def test_the_jobs_that_put_a_lake_right(spark, run, tmp_path):
     frame(spark, schemas.RESPONSES, responses).write.parquet(f"{tmp_path}/responses")
     run(f"quarantine --responses {tmp_path}/responses --quarantine {tmp_path}/quarantine")
     run(f"load-runs --responses {tmp_path}/responses --root {tmp_path}")
+    run(f"suggest-renames --root {tmp_path} --output {tmp_path}/renames")
+    assert tuples(spark.read.parquet(f"{tmp_path}/renames"), "other_key", "items") == [("sensorId", 1)]
     run(f"replay --root {tmp_path} --rename sensorsId=sensorId,sensorsid")
     assert tuples(read_gold(spark, f"{tmp_path}/gold"), "sensor_id", "measurement_value") == [(11, 1), (12, 12.5)]
+    run(f"preview-withdrawal --root {tmp_path} --batch measurements_20240301* --output {tmp_path}/preview")
+    assert tuples(spark.read.parquet(f"{tmp_path}/preview"), "sensor_id", "action") == [(11, "replace"), (12, "delete")]
     run(f"withdraw --root {tmp_path} --batch measurements_20240301*")
     run(f"load-changes --root {tmp_path}")
     run(f"gold-bucketed --silver {tmp_path}/silver --gold {tmp_path}/gold --buckets 2")

@@ -44,6 +44,8 @@ STATEMENTS = {
     jobs.run_ledger: jobs_sql.RUN_LEDGER,
     jobs.withdraw_bad_batches: jobs_sql.GOLD_AFTER_WITHDRAWAL,
     jobs.replay_quarantine_to_gold: jobs_sql.RECOVERED_READINGS,
+    jobs.withdrawal_preview: jobs_sql.WITHDRAWAL_CHANGES,
+    jobs.rename_candidates: jobs_sql.CURING_RENAMES,
     jobs.dashboard_refresh: jobs_sql.LABELLED_FIGURES,
     jobs.newest_first_export: jobs_sql.NUMBERED_GOLD,
     jobs.daily_station_summary: jobs_sql.DAILY_STATION_SUMMARY,
@@ -107,6 +109,7 @@ STATEMENTS = {
     pollution.worst_stations_per_day: pollution_sql.WORST_STATIONS_PER_DAY,
     pollution.hourly_pollutant_matrix: pollution_sql.HOURLY_POLLUTANT_MATRIX,
     pollution.pollution_trends: pollution_sql.POLLUTION_TRENDS,
+    pollution.trend_significance: pollution_sql.TREND_SIGNIFICANCE,
     pollution.background_and_local_excess: pollution_sql.BACKGROUND_AND_EXCESS,
     pollution.local_hour_profile: pollution_sql.LOCAL_HOUR_PROFILE,
     places.stations_within_radius: places_sql.STATIONS_WITHIN_RADIUS,

@@ -11,7 +11,7 @@ from sensorlake import schemas
 from sensorlake.plans import recovery
 from sensorlake.plans.extract import quarantine_rejected_items, read_rejected_items
 from sensorlake.plans.lake import Lake, load, load_changes
-from sensorlake.plans.recovery import replay_quarantine, withdraw_batches
+from sensorlake.plans.recovery import preview_withdrawal, replay_quarantine, suggest_renames, withdraw_batches
 from sensorlake.plans.silver import bronze_to_silver
 from sensorlake.sources import folders
 from sensorlake.sources.bronze import read_bronze, write_bronze
@@ -48,6 +48,22 @@ def silver_batches(spark, lake):
     return {batch for (batch,) in tuples(read_silver(spark, lake.silver), "batch_id")}
 
 
+def test_a_preview_names_the_rows_that_a_withdrawal_changes_and_touches_nothing(spark, lake):
+    assert preview_withdrawal(spark, lake, BAD).isEmpty()
+    load(bronze(spark, *ROWS), lake, LOAD)
+    before = data_files(lake.root)
+    preview = tuples(preview_withdrawal(spark, lake, BAD), "sensor_id", "batch_id", "action", "new_measurement_value")
+    assert preview == [
+        (1, "bad1", "replace", 2.0),
+        (2, "bad2", "replace", "NaN"),
+        (4, "x", "delete", None),
+        (5, "bad2", "delete", None),
+    ]
+    assert preview_withdrawal(spark, lake, ["unknown"]).isEmpty() and data_files(lake.root) == before
+    with pytest.raises(ValueError, match="batch ids"):
+        preview_withdrawal(spark, lake, "bad1")
+
+
 def test_withdrawn_readings_are_replaced_or_deleted_and_never_come_back(spark, lake):
     write_bronze(bronze(spark, *ROWS), lake.landing)
     load(read_bronze(spark, lake.landing), lake, LOAD)
@@ -149,6 +165,26 @@ def still_rejected(spark, lake):
     return [json.loads(text) for _, text in tuples(read_rejected_items(spark, lake.quarantine), "item_index", "item")]
 
 
+def test_suggested_renames_count_the_items_that_each_would_cure(spark, quarantined):
+    assert tuples(suggest_renames(spark, quarantined)) == [
+        ("sensorsId", "SensorId", 1, LOAD, LOAD, 1),
+        ("sensorsId", "sensorId", 5, LOAD, LOAD + timedelta(hours=1), 1),
+        ("sensorsId", "sensorsid", 3, LOAD, LOAD, 0),
+    ]
+
+
+def test_only_unknown_keys_of_a_fitting_type_are_suggested(spark, lake):
+    assert suggest_renames(spark, lake).isEmpty()
+    items = [
+        item("datetime", when=item()["datetime"], day={"utc": TEXT}),
+        item("value", **{'a "b".c': NAN, "unit": "ppm", "flag": None}),
+        item("value", "sensorsId", both=1),
+    ]
+    quarantine_rejected_items(frame(spark, schemas.RESPONSES, [(1, LOAD, 1, 200, body(*items))]), lake.quarantine)
+    suggested = tuples(suggest_renames(spark, lake), "contract_key", "other_key")
+    assert suggested == [("datetime", "when"), ("value", 'a "b".c')]
+
+
 def test_a_replay_loads_what_the_renames_cure_and_leaves_the_rest(spark, quarantined):
     replay_quarantine(spark, quarantined, RENAMES, REPAIR)
     assert stored(spark, quarantined) == RECOVERED and still_rejected(spark, quarantined) == HOPELESS
