@@ -17,6 +17,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,11 +26,13 @@ from sensorlake.llm import warc_format
 from sensorlake.llm.joins import attach, spare_name
 from sensorlake.llm.texts import SLICE_BYTES, SLICE_ROWS, quoted, slices, whole_text
 from sensorlake.llm.warc_format import Record
+from sensorlake.session import task_count
 from sensorlake.sources import folders
 from sensorlake.sources.scratch import materialize
 
 _SUFFIX = ".warc.zst"
 _INDEX = pa.schema({"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+_VERDICTS = _INDEX.append(pa.field("problem", pa.string()))
 _RECORDS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -41,6 +44,7 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_DAMAGE = (ValueError, KeyError, zstandard.ZstdError)
 # The trainer refuses a handful of samples, so fewer than this are given to it several times.
 _MIN_SAMPLES = 64
 
@@ -127,8 +131,26 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
                 frames = (file.read_at(entry["length"], entry["offset"]) for entry in wanted)
                 yield from _as_batches(Record.parse(decompress(frame)) for frame in frames)
 
-    by_file = entries.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
-    return by_file.mapInArrow(fetch, from_arrow_schema(_RECORDS))
+    return _in_file_order(entries.select("file", "offset", "length")).mapInArrow(fetch, from_arrow_schema(_RECORDS))
+
+
+def verify_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of the index with its ``problem``, which is null if the record is sound.
+
+    A problem is "missing file", "damaged dictionary", "damaged record" or "other record". Damage to a
+    frame spoils no other, so :func:`fetch_records` salvages the entries without one. A revisit is
+    judged by its own frame. Trouble in reaching a file fails the job, and is never taken for damage.
+    """
+    uri = folders.task_uri(spark, folder)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = folders.open_in_task(uri)
+        for batch in batches:
+            by_file = groupby(batch.to_pylist(), itemgetter("file"))
+            problems = [found for name, entries in by_file for found in _problems(system, f"{root}/{name}", entries)]
+            yield batch.append_column("problem", pa.array(problems, pa.string()))
+
+    return _in_file_order(read_index(spark, folder)).mapInArrow(verify, from_arrow_schema(_VERDICTS))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -149,6 +171,37 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
 
 
+def _in_file_order(entries: DataFrame) -> DataFrame:
+    """An entry is tiny beside its record, so Spark must not size the tasks by the entries' bytes."""
+    return entries.repartition(task_count(entries.sparkSession), "file").sortWithinPartitions("file", "offset")
+
+
+def _problems(system: FileSystem, path: str, entries: Iterable[dict]) -> list[str | None]:
+    try:
+        file = system.open_input_file(path)
+    except FileNotFoundError:
+        return ["missing file" for _ in entries]
+    with file:
+        try:
+            decompressor = warc_format.read_dictionary(file)
+        except _DAMAGE:
+            return ["damaged dictionary" for _ in entries]
+        return [_problem(file, decompressor, entry) for entry in entries]
+
+
+def _problem(file: pa.NativeFile, decompressor: zstandard.ZstdDecompressor, entry: dict) -> str | None:
+    data = file.read_at(entry["length"], entry["offset"]) if entry["offset"] < file.size() else b""
+    # As a stream, a frame cannot claim memory by the size in its damaged header.
+    frame = decompressor.decompressobj()
+    try:
+        page_id = Record.parse(frame.decompress(data)).fields.get("WARC-Page-ID")
+    except _DAMAGE:
+        return "damaged record"
+    if not frame.eof or frame.unused_data:
+        return "damaged record"
+    return None if (page_id and int(page_id)) == entry["page_id"] else "other record"
+
+
 def _captures(pages: DataFrame, date: str) -> DataFrame:
     """Each row's ``payload``, its ``content`` hash, and the ``page`` that sorts by precedence."""
     payload = whole_text("html").cast("binary")

@@ -114,6 +114,41 @@ def test_damage_is_noticed(spark, tmp_path):
             warc_format.Record.parse(damaged)
 
 
+def test_verification_names_the_spoilt_records_and_the_rest_is_salvaged(spark, tmp_path):
+    folder, files = str(tmp_path / "a"), archived(spark, tmp_path / "a", SITE, file_bytes=30_000)
+    entries = warc.verify_archive(spark, folder).sort("offset").collect()
+    assert [entry.problem for entry in entries] == [None] * len(SITE)
+
+    # The damage is made up for the test.
+    held = {file: [entry for entry in entries if entry.file == file.name] for file in files}
+    *_, missing, headless, flipped, cut = sorted(files, key=lambda file: len(held[file]))
+    missing.unlink()
+    headless.write_bytes(headless.read_bytes()[1:])
+    data = bytearray(flipped.read_bytes())
+    data[held[flipped][1].offset + 20] ^= 1
+    flipped.write_bytes(data)
+    cut.write_bytes(cut.read_bytes()[: held[cut][-1].offset - 2])
+    spoilt = {
+        "missing file": held[missing],
+        "damaged dictionary": held[headless],
+        "damaged record": [held[flipped][1], *held[cut][-2:]],
+    }
+    expected = {entry.page_id: problem for problem, hit in spoilt.items() for entry in hit}
+    verdicts = warc.verify_archive(spark, folder)
+    assert {row.page_id: row.problem for row in verdicts.collect() if row.problem} == expected
+    salvaged = warc.fetch_records(verdicts.where("problem IS NULL"), folder).collect()
+    intact = [page for page in SITE if page[0] not in expected]
+    assert sorted((row.page_id, row.url, row.payload.decode()) for row in salvaged) == intact
+
+
+def test_verification_notices_an_index_that_names_another_page(spark, tmp_path, monkeypatch):
+    archived(spark, tmp_path / "a", [(None, None, None), (1, "http://a/", "x")])
+    shifted = warc.read_index(spark, str(tmp_path / "a")).selectExpr("page_id + 1 AS page_id", "* EXCEPT (page_id)")
+    monkeypatch.setattr(warc, "read_index", lambda *_: shifted)
+    verdicts = warc.verify_archive(spark, str(tmp_path / "a")).collect()
+    assert {row.page_id: row.problem for row in verdicts} == {None: None, 2: "other record"}
+
+
 def test_the_exported_pages_and_copies_of_them(spark, exported, tmp_path):
     rows = sorted(queries.read_table(spark, exported, "pages").select("page_id", "url", "html").collect())
     rows += [(10**9 + n, "http://copy/", rows[n % 7].html) for n in range(30)]
