@@ -36,7 +36,7 @@ from sensorlake.operators.joins import salted_join
 from sensorlake.sources.scratch import materialize
 
 _MAX_FILTER_WORDS = 1 << 22
-_HITS_PER_SLICE = 100_000
+_CONTEXTS_PER_SLICE = 100_000
 _SEED_FIELDS = "n_tokens int, seeds array<struct<seed: long, position: int, context: array<int>>>"
 _PUNCTUATION_TO_BLANK = np.array(
     [byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8
@@ -155,21 +155,26 @@ def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _overlaps(docs: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
-    """The ``document``, ``position`` and ``members`` of every verified hit."""
+    """The ``document``, ``position`` and ``members`` of every verified hit.
+
+    Hits with the same seed and context are verified once, however many documents share the passage.
+    """
     items = seeds.drop("item_ids")
     lengths = [row.length for row in seeds.select("length").distinct().collect()]
     masks = _lengths_by_mask(overlap, [overlap.window, *lengths])
     # Nearly all seeds of the corpus are in no item. The filter keeps them out of the shuffle.
     bloom = share(docs.sparkSession, _bloom_filter(items))
     likely_seeds = vectorized(lambda texts: _seeds(texts, overlap, masks, bloom.value), _SEED_FIELDS)
-    hits = materialize(
-        docs.select(document_key(), F.inline(likely_seeds(whole_text()).seeds)), "hits"
-    )
-    return (
-        salted_join(hits, items, ["seed"], F.xxhash64("document", "position"), _HITS_PER_SLICE)
+    hits = docs.select(document_key(), F.inline(likely_seeds(whole_text()).seeds))
+    hits, site = materialize(hits.withColumn("around", F.xxhash64("context")), "hits"), ["seed", "around"]
+    contexts = materialize(hits.select(*site, "context").distinct(), "contexts")
+    verified = (
+        salted_join(contexts, items, ["seed"], F.col("around"), _CONTEXTS_PER_SLICE)
         .where(_verified(overlap))
-        .select("document", "position", "members")
+        .groupBy(*site)
+        .agg(F.collect_set("members").alias("members"))
     )
+    return attach(hits, verified, site).select("document", "position", F.explode("members").alias("members"))
 
 
 def _verified(overlap: Overlap) -> Column:

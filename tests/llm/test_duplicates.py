@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
+from sensorlake.llm import decontamination
 from sensorlake.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from sensorlake.llm.line_templates import drop_template_lines
 from sensorlake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
@@ -243,6 +244,16 @@ def test_every_item_that_shares_a_quoted_passage_is_listed(spark):
     assert [found[n].item_ids for n in (1, 2)] == [[0, 1, 2, 7], [0, 7]]
 
 
+def test_a_passage_in_many_documents_is_verified_once(spark, monkeypatch):
+    join, verified, passage = decontamination.salted_join, [], prose(650, 30)
+    monkeypatch.setattr(decontamination, "salted_join", lambda *sides: verified.append(sides[0]) or join(*sides))
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    for copies in (1, 200):
+        rows = [(n, f"{passage} {prose(651, 20)} {prose(700 + n, 5)}") for n in range(copies)]
+        assert find_contamination(documents(spark, rows), benchmark).where("contaminated").count() == copies
+    assert verified[0].count() == verified[1].count()
+
+
 def test_odd_items_and_odd_documents(spark, without_broadcasts):
     short, unnamed = "Which river flows through the old town?", prose(600, 20)
     items = [(2, short), (1, short), (None, unnamed), (3, None), (4, ""), (5, "the of")]
