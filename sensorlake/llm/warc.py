@@ -4,7 +4,8 @@ An archive is a folder of ``.warc.zst`` files, with a table ``_index`` that says
 record lies. Equal payloads are stored once: the other pages get a revisit record that names the first.
 
 Each task streams its rows into files of its own under ``_staging``. Only those that the committed
-index names are then moved into the folder, so a lost or repeated task adds no record twice.
+index names are then moved into the folder, so a lost or repeated task adds no record twice. An empty
+file names the archive's state, so that one which stopped halfway is never read as if it were whole.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -31,6 +32,7 @@ from sensorlake.sources import folders
 from sensorlake.sources.scratch import materialize
 
 _SUFFIX = ".warc.zst"
+_WRITING, _WRITTEN, _COMPLETE = "_WRITING", "_WRITTEN", "_COMPLETE"
 _INDEX = pa.schema({"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _VERDICTS = _INDEX.append(pa.field("problem", pa.string()))
 _RECORDS = pa.schema(
@@ -87,12 +89,28 @@ def write_archive(
     dictionary = _train_dictionary(pages, date, settings)
 
     staging = f"{folder}/_staging"
+    folders.make_marker(spark, f"{folder}/{_WRITING}")
     folders.make_folder(spark, staging)
     write = partial(_write_files, folders.task_uri(spark, staging), dictionary, date, settings)
     captures.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/_index")
+    folders.move(spark, f"{folder}/{_WRITING}", f"{folder}/{_WRITTEN}")
+    return finish_archive(spark, folder)
+
+
+def finish_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Move an archive's written files into place, and return its index.
+
+    This completes a :func:`write_archive` that stopped after its last record, and changes nothing in a
+    complete archive. One that stopped earlier is refused, and must be written again to a new folder.
+    """
+    if not folders.exists(spark, f"{folder}/{_WRITTEN}"):
+        _refuse_unfinished(spark, folder)
+        return read_index(spark, folder)
     index = read_index(spark, folder)
     for row in index.select("file").distinct().toLocalIterator():
-        folders.move(spark, f"{staging}/{row.file}", f"{folder}/{row.file}")
+        if not folders.exists(spark, f"{folder}/{row.file}"):
+            folders.move(spark, f"{folder}/_staging/{row.file}", f"{folder}/{row.file}")
+    folders.move(spark, f"{folder}/{_WRITTEN}", f"{folder}/{_COMPLETE}")
     return index
 
 
@@ -105,8 +123,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits in the files of ``folder``. The index is not needed.
 
     A response has its ``payload``, checked against its ``payload_digest`` (SHA-1 in base32). A
-    revisit has the ``record_id`` of its response as ``original_id``. A damaged file fails the job.
+    revisit has the ``record_id`` of its response as ``original_id``. A damaged file fails the job,
+    and an archive whose writer has not finished is refused.
     """
+    _refuse_unfinished(spark, folder)
     uri = folders.task_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +191,12 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
 
 
+def _refuse_unfinished(spark: SparkSession, folder: str) -> None:
+    for state, remedy in ((_WRITING, "if its writer has stopped, write it anew"), (_WRITTEN, "call finish_archive")):
+        if folders.exists(spark, f"{folder}/{state}"):
+            raise RuntimeError(f"the archive {folder} is unfinished; {remedy}")
+
+
 def _in_file_order(entries: DataFrame) -> DataFrame:
     """An entry is tiny beside its record, so Spark must not size the tasks by the entries' bytes."""
     return entries.repartition(task_count(entries.sparkSession), "file").sortWithinPartitions("file", "offset")

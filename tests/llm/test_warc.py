@@ -11,7 +11,9 @@ import pytest
 import zstandard
 
 from sensorlake.llm import queries, warc, warc_format
+from sensorlake.sources import folders
 from tests.llm.corpus import LONG_TEXT, prose, with_clashes
+from tests.rows import stopping_at
 
 CAPTURED = datetime(2024, 3, 7, 12, tzinfo=UTC)
 SITE = [(n, f"http://example.com/{n}", f"<nav>{prose(0, 200)}</nav><p>{prose(n, 20)}</p>") for n in range(1, 200)]
@@ -159,3 +161,23 @@ def test_the_exported_pages_and_copies_of_them(spark, exported, tmp_path):
         kind = ("response", None) if first.setdefault(payload, page_id) == page_id else ("revisit", first[payload])
         expected.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
     assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == expected
+
+
+def test_an_archive_with_only_some_files_in_place_is_refused_until_it_is_finished(spark, tmp_path):
+    folder = tmp_path / "archive"
+    with stopping_at(folders, "move", 2):
+        archived(spark, folder, SITE)
+    assert len(list(folder.glob("*.warc.zst"))) == 1
+    with pytest.raises(RuntimeError, match="call finish_archive"):
+        warc.read_archive(spark, str(folder))
+    for _ in range(2):
+        assert warc.finish_archive(spark, str(folder)).count() == len(SITE)
+    assert sorted(restored(spark, folder, "page_id", "url")) == [page[:2] for page in SITE]
+
+
+def test_an_archive_that_may_lack_records_cannot_be_finished(spark, tmp_path):
+    with stopping_at(folders, "move"):
+        archived(spark, tmp_path / "archive", SITE)
+    for job in (warc.read_archive, warc.finish_archive):
+        with pytest.raises(RuntimeError, match="write it anew"):
+            job(spark, str(tmp_path / "archive"))
