@@ -1,4 +1,4 @@
-"""Finding and collapsing stretches in which a text repeats the same words over and over.
+"""Finding and collapsing stretches in which a text repeats the same words or characters over and over.
 
 Runs are found by internal pattern matching (Kociumaka, Radoszewski, Rytter and Waleń, 2015). The
 words are cut into blocks of 2, 4, 8 and so on. A run always holds a whole block about as long as its
@@ -12,6 +12,7 @@ That takes O(n log n) steps for a text of n words, besides sorting, even if it i
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.suffix_array import SuffixArray
-from sensorlake.llm.texts import Words, offsets_of, vectorized, whole_text, with_fields
+from sensorlake.llm.texts import SLICE_BYTES, Words, from_utf8, offsets_of, utf8, vectorized, whole_text, with_fields
 from sensorlake.llm.wavelet import WaveletMatrix
 
 _FIELDS = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
+# So many bytes hold no more characters than a whole slice holds words.
+_CHARACTER_SLICE_BYTES = SLICE_BYTES // 8
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,17 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     whole, in a few hundred bytes per word. Every row gets its result, whatever its id and however
     often it repeats. No rows give no rows, and input columns of these names are replaced.
     """
-    return with_fields(docs, vectorized(lambda texts: _search(texts, rule), _FIELDS)(whole_text()))
+    search = vectorized(lambda texts: _search(Words.of(texts), len(texts), " ", rule), _FIELDS)
+    return with_fields(docs, search(whole_text()))
+
+
+def find_character_runs(docs: DataFrame, rule: RunRule = RunRule(20)) -> DataFrame:
+    """Like :func:`find_runs` with every code point as a word, white space included.
+
+    That finds loops in scripts without blanks, and within one endless word. ``collapsed`` is the text
+    itself but for the dropped characters. Nulls, repeated rows and clashing names fare as they do there.
+    """
+    return with_fields(docs, vectorized(lambda texts: _search_characters(texts, rule), _FIELDS)(whole_text()))
 
 
 def strongest_run(runs: Column) -> Column:
@@ -72,10 +85,22 @@ def strongest_run(runs: Column) -> Column:
     return F.aggregate(runs, F.get(runs, 0), stronger)
 
 
-def _search(texts: pa.Array, rule: RunRule) -> list[pa.Array]:
+def _search_characters(texts: pa.Array, rule: RunRule) -> list[pa.Array]:
+    part_of = utf8(texts)[1][:-1] // _CHARACTER_SLICE_BYTES
+    parts = (texts[start:end] for start, end in pairwise(np.flatnonzero(np.diff(part_of, prepend=-1, append=-1))))
+    return list(map(pa.concat_arrays, zip(*(_search(_characters(part), len(part), "", rule) for part in parts))))
+
+
+def _characters(texts: pa.Array) -> Words:
+    data, offsets = utf8(texts)
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    encoded = from_utf8(data, np.append(starts, len(data))).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(offsets, starts, "right") - 1)
+
+
+def _search(words: Words, n_texts: int, separator: str, rule: RunRule) -> list[pa.Array]:
     """Search a slice of texts at once. They share no symbols, and each ends in one of its own."""
-    words = Words.of(texts)
-    word_bounds = offsets_of(np.bincount(words.text_index, minlength=len(texts)))
+    word_bounds = offsets_of(np.bincount(words.text_index, minlength=n_texts))
     bounds = word_bounds + np.arange(len(word_bounds))
     places = np.arange(len(words.codes)) + words.text_index
     symbols = -1 - np.arange(bounds[-1])
@@ -88,7 +113,8 @@ def _search(texts: pa.Array, rule: RunRule) -> list[pa.Array]:
     opened, closed = (np.bincount(starts + step, minlength=len(symbols)) for step in (periods, lengths))
     kept = np.flatnonzero(np.cumsum(opened - closed)[places] == 0)
     kept_words = _lists(np.searchsorted(kept, word_bounds), words.vocabulary.take(words.codes[kept]))
-    return [_lists(np.searchsorted(starts, bounds), runs), pc.binary_join(kept_words, pa.scalar(" ", texts.type))]
+    collapsed = pc.binary_join(kept_words, pa.scalar(separator, words.vocabulary.type))
+    return [_lists(np.searchsorted(starts, bounds), runs), collapsed]
 
 
 def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from sensorlake.llm.periodic_runs import RunRule, find_runs
+from sensorlake.llm.periodic_runs import RunRule, find_character_runs, find_runs
 from sensorlake.llm.queries import run_digests
 from sensorlake.llm.suffix_array import SuffixArray
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents, prose, with_clashes
@@ -90,3 +90,22 @@ def test_the_strongest_run_and_the_digests(spark):
 def test_squares_are_refused():
     with pytest.raises(ValueError, match="three or more"):
         RunRule(min_repeats=2)
+
+
+def test_character_runs_are_those_of_trying_every_period(spark):
+    rule, alphabets = RunRule(8, 3), ("abc", "哈😀é", " \n\0")
+    texts = ["".join(nested_loops(n)).translate(str.maketrans("abc", alphabets[n % 3])) for n in range(300)]
+    found = by_id(find_character_runs(documents(spark, list(enumerate(texts))), rule))
+    for n, text in enumerate(texts):
+        runs = plain_runs(list(map(ord, text)), rule)
+        assert (list(map(tuple, found[n].runs)), found[n].collapsed) == (runs, plain_collapsed(list(text), runs)[::2])
+
+
+def test_a_loop_without_blanks_is_found_among_odd_rows(spark):
+    rows = [(1, "开始\n" + "点击这里。" * 30_000), *ODD_ROWS, (2, "1000000  stays")]
+    found = find_character_runs(with_clashes(documents(spark, rows).coalesce(1), "runs", "collapsed")).collect()
+    assert [(row.doc_id, row.text) for row in found] == rows
+    assert (list(map(tuple, found[0].runs)), found[0].collapsed) == ([(3, 150_000, 5)], "开始\n点击这里。")
+    assert all(row.runs == [] and row.collapsed == (row.text or "") for row in found[1:])
+    assert find_character_runs(documents(spark, [(1, None)])).first()[2:] == ([], "")
+    assert find_character_runs(documents(spark, [])).collect() == []
