@@ -1,6 +1,10 @@
 """Asking the source for each station's latest readings, from the executors."""
 
 from collections.abc import Callable, Iterator, Mapping
+from http.client import IncompleteRead
+from random import SystemRandom
+from time import sleep
+from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -14,21 +18,52 @@ Transport = Callable[[int], str]
 # Bodies handed back to Spark at a time, which bounds a task's memory.
 _BODIES_PER_BATCH = 64
 
+# The statuses of a source that is slow, busy or restarting, and the pauses in seconds before asking again.
+_PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+_PAUSES_S = (1, 2, 4, 8)
+_LONGEST_WAIT_S = 300
+
 
 def url_transport(
     template: str, headers: Mapping[str, str] | None = None, timeout_s: float = 30
 ) -> Transport:
     """A transport that GETs ``template`` with ``{location_id}`` filled in.
 
-    A timeout or a status from 400 up raises.
+    A timeout or a status from 400 up raises, once :func:`get_text` has given up.
     """
     return lambda location_id: get_text(template.format(location_id=location_id), headers, timeout_s)
 
 
 def get_text(url: str, headers: Mapping[str, str] | None, timeout_s: float) -> str:
-    """The body that ``url`` answers with."""
-    with urlopen(Request(url, headers=dict(headers or {})), timeout=timeout_s) as response:
-        return response.read().decode(response.headers.get_content_charset("utf-8"))
+    """The body that ``url`` answers with. Trouble that may pass is waited out a few times.
+
+    Spark's own retry would repeat all of a task's requests at once, which a busy source refuses again.
+    The pauses double, vary so that tasks do not return together, and respect a ``Retry-After`` in seconds.
+    """
+
+    def get() -> str:
+        with urlopen(Request(url, headers=dict(headers or {})), timeout=timeout_s) as response:
+            return response.read().decode(response.headers.get_content_charset("utf-8"))
+
+    for pause in _PAUSES_S:
+        try:
+            return get()
+        except (OSError, IncompleteRead) as error:
+            if not _may_pass(error) or _wait_asked(error) > _LONGEST_WAIT_S:
+                raise
+            sleep(_wait_asked(error) + SystemRandom().uniform(pause / 2, pause))
+    return get()
+
+
+def _may_pass(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code in _PASSING_STATUSES
+    return isinstance(getattr(error, "reason", error), TimeoutError | ConnectionError | IncompleteRead)
+
+
+def _wait_asked(error: Exception) -> int:
+    seconds = error.headers.get("Retry-After", "").strip() if isinstance(error, HTTPError) else ""
+    return int(seconds) if seconds.isdecimal() else 0
 
 
 def fetch_station_payloads(

@@ -78,8 +78,9 @@ def fetch_history(
     """Every ``item`` of every station from ``since`` on, as JSON text with its ``location_id`` and ``page``.
 
     The answers are stored before this returns, so a failed request fails the call and reading the
-    result never asks again. So does a page that breaks the bound or the limit. ``connections`` is
-    the most requests in flight, by default one per core.
+    result never asks again. So does a page that breaks the bound or the limit, or that is shorter than
+    its total implies, as when the source has a lower limit of its own. ``connections`` is the most
+    requests in flight, by default one per core.
     """
     if limit < 1:
         raise ValueError("a page must hold at least one item")
@@ -153,6 +154,8 @@ class _PageReader(DataSourceReader):
         times = list(map(_measured_at, page.items))
         if len(times) > request.limit or any(time and time < request.since for time in times):
             raise ValueError(f"the source ignored the bound or the limit of {request}")
+        if len(times) < min(request.limit, page.total - (request.page - 1) * request.limit):
+            raise ValueError(f"the source cut {request} short at {len(times)} of {page.total} items; lower the limit")
         repeated = ([value] * len(times) for value in (request.location_id, request.page, page.total))
         return pa.record_batch([*repeated, times, list(map(json.dumps, page.items))], _ITEMS)
 

@@ -55,8 +55,8 @@ def test_every_page_is_asked_for_once_with_the_bound_and_the_limit(spark, tmp_pa
 
 @pytest.mark.parametrize(
     "second_page, complaint",
-    [(None, "unreachable"), ([reading(1, -1)], "ignored"), ([reading(1, 1)] * 2, "ignored")],
-    ids=["failure", "older item", "overlong page"],
+    [(None, "unreachable"), ([reading(1, -1)], "ignored"), ([reading(1, 1)] * 2, "ignored"), ([], "short at 0")],
+    ids=["failure", "older item", "overlong page", "short page"],
 )
 def test_a_bad_answer_fails_the_job_and_lands_nothing(spark, tmp_path, second_page, complaint):
     pages = [[reading(1, 0)], second_page]
