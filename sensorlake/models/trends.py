@@ -14,7 +14,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.values import NO_CHANGE
@@ -22,6 +22,7 @@ from sensorlake.operators.joins import look_up
 from sensorlake.operators.levels import pollutant_of, usable_readings
 from sensorlake.operators.ordering import distribution, median
 from sensorlake.session import task_count
+from sensorlake.sources.scratch import materialize
 
 # The most pairs of one series that are in memory at a time.
 PAIR_BUDGET = 1 << 15
@@ -61,6 +62,64 @@ def trend_significance(gold: DataFrame, sensors: DataFrame, confidence: float =
     return assessed.withColumn("verdict", verdict)
 
 
+def trend_breaks(gold: DataFrame, sensors: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Whether a series changed at once, as when a road closes or a sensor is swapped, or little by little.
+
+    ``break_date`` begins the later part of the split whose parts differ most in rank (Pettitt, 1979), the
+    earliest if several do. ``level_before`` and ``level_after`` are their medians. ``step_error`` is the mean
+    distance of the daily levels from these two, and ``trend_error`` that from the Theil-Sen line.
+
+    The ``shape`` is "unclear" unless the approximate ``p_value`` is significant at the ``confidence``. It
+    is then "step" if the two levels fit better than the line, and else "drift". A single date has no
+    break, later level, p-value or line. Days are taken as independent, as in :func:`trend_significance`.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must lie between 0 and 1")
+    levels = materialize(daily_medians(gold, sensors), "levels")
+    slopes = _fitted(levels, fit_trend, ["slope_per_day", "tau"])
+    series, level, later = Window.partitionBy(*_SERIES), F.col("level"), F.col("later")
+    days = (
+        _with_strongest_split(levels.join(slopes, _SERIES))
+        .withColumn("later", F.coalesce(F.col("day") >= F.col("split.day"), F.lit(False)))
+        .withColumn("detrended", level - F.col("slope_per_day") * (F.col("day") - F.min("day").over(series)))
+        .withColumn("intercept", F.median("detrended").over(series))
+        .withColumn("part_level", F.median(level).over(Window.partitionBy(*_SERIES, later)))
+    )
+    n, strength = F.col("day_count").cast("double"), F.max("split.strength").cast("double")
+    chance = 2 * F.exp(-6 * strength**2 / (n**3 + n**2))
+    breaks = days.groupBy(*_SERIES, "day_count").agg(
+        F.date_from_unix_date(F.max("split.day")).alias("break_date"),
+        F.max(F.when(~later, F.col("part_level"))).alias("level_before"),
+        F.max(F.when(later, F.col("part_level"))).alias("level_after"),
+        F.when(chance > 1, 1.0).otherwise(chance).alias("p_value"),
+        F.avg(F.abs(level - F.col("part_level"))).alias("step_error"),
+        F.avg(F.abs(F.col("detrended") - F.col("intercept"))).alias("trend_error"),
+    )
+    better_fit = F.when(F.col("step_error") + NO_CHANGE < F.col("trend_error"), "step").otherwise("drift")
+    return breaks.withColumn("shape", F.when(F.col("p_value") < 1 - confidence, better_fit).otherwise("unclear"))
+
+
+def _with_strongest_split(levels: DataFrame) -> DataFrame:
+    """Add each series' ``split``: the first later ``day``, and the ``strength`` of the change across it.
+
+    That is the size of the rising less the falling pairs with a date on either side. Pairs within the earlier
+    side cancel, so it is a running sum of each date's higher less lower levels, and no pair is formed.
+    """
+    series = Window.partitionBy(*_SERIES)
+
+    def levels_up_to_own(direction: str) -> Column:
+        frame = f"ORDER BY level {direction} RANGE BETWEEN UNBOUNDED PRECEDING AND {NO_CHANGE:e} FOLLOWING"
+        return F.expr(f"count(*) OVER (PARTITION BY {', '.join(_SERIES)} {frame})")
+
+    earlier = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    split = F.struct("strength", (-F.col("day")).alias("earliness"), "day")
+    return (
+        levels.withColumn("balance", levels_up_to_own("DESC") - levels_up_to_own("ASC"))
+        .withColumn("strength", F.abs(F.sum("balance").over(earlier)))
+        .withColumn("split", F.max(F.when(F.col("strength").isNotNull(), split)).over(series))
+    )
+
+
 def fit_trend(days: np.ndarray, levels: np.ndarray, budget: int = PAIR_BUDGET) -> tuple[float | None, float | None]:
     """The slope and tau of ``levels`` on distinct, ascending ``days``.
 

@@ -55,6 +55,12 @@ def trend_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.trend_significance(tables.gold, tables.sensors)
 
 
+def trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date on which each series changed most, and whether that was a sudden step or a slow drift."""
+    tables = Tables(spark, tables_dir)
+    return trends.trend_breaks(tables.gold, tables.sensors)
+
+
 def background_and_local_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's hourly pollution, split into its region's share and its own."""
     tables = Tables(spark, tables_dir)

@@ -112,6 +112,37 @@ SELECT location_id, pollutant, n::INT AS day_count, slope_per_day,
 FROM tested
 """
 
+TREND_BREAKS = f"""
+WITH {MEASURED}, levels AS (
+  SELECT location_id, pollutant, reading_date, median(measurement_value) AS level
+  FROM measured GROUP BY ALL
+), splits AS (
+  SELECT location_id, pollutant, cut.reading_date AS break_date,
+    abs(sum(if(abs(b.level - a.level) <= 1e-9, 0, sign(b.level - a.level))))::DOUBLE AS strength
+  FROM levels cut JOIN levels a USING (location_id, pollutant) JOIN levels b USING (location_id, pollutant)
+  WHERE a.reading_date < cut.reading_date AND b.reading_date >= cut.reading_date GROUP BY ALL
+), strongest AS (
+  FROM splits QUALIFY row_number() OVER (PARTITION BY location_id, pollutant ORDER BY strength DESC, break_date) = 1
+), sided AS (
+  SELECT *, coalesce(reading_date >= break_date, false) AS later,
+    level - slope_per_day * (reading_date - min(reading_date) OVER (PARTITION BY location_id, pollutant)) AS detrended
+  FROM levels JOIN ({POLLUTION_TRENDS}) USING (location_id, pollutant)
+  LEFT JOIN strongest USING (location_id, pollutant)
+), fitted AS (
+  SELECT *, median(level) OVER (PARTITION BY location_id, pollutant, later) AS part_level,
+    median(detrended) OVER (PARTITION BY location_id, pollutant) AS intercept
+  FROM sided
+), breaks AS (
+  SELECT location_id, pollutant, day_count, break_date,
+    max(part_level) FILTER (NOT later) AS level_before, max(part_level) FILTER (later) AS level_after,
+    if(day_count > 1, least(1, 2 * exp(-6 * pow(max(strength), 2) / (pow(day_count, 3) + pow(day_count, 2)))), NULL)
+      AS p_value,
+    avg(abs(level - part_level)) AS step_error, avg(abs(detrended - intercept)) AS trend_error
+  FROM fitted GROUP BY 1, 2, 3, 4
+)
+SELECT *, if(p_value < 0.05, if(step_error + 1e-9 < trend_error, 'step', 'drift'), 'unclear') AS shape FROM breaks
+"""
+
 BACKGROUND_AND_EXCESS = f"""
 WITH {MEASURED}, means AS (
   SELECT location_id, pollutant, hour_start, avg(measurement_value) AS hour_mean FROM measured GROUP BY ALL

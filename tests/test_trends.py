@@ -75,3 +75,27 @@ def test_spikes_and_outages_do_not_bend_a_trend_of_years(spark):
     single, long = tuples(trends.pollution_trends(gold(spark, *rows), sensors))
     assert single == (1, "no2", 1, None, None)
     assert long == (1, "pm25", len(days), -0.125, pytest.approx(all_pairs(np.array(days), np.array(levels))[1]))
+
+
+def test_a_step_is_dated_and_told_from_a_drift_and_from_noise(spark):
+    start, days = at("2023-01-01"), np.array([day for day in range(120) if not 20 < day < 30])
+    noise = np.random.default_rng(0).normal(0, 1, len(days)) + np.where(days == 5, 900, 0)
+    series = {
+        1: np.where(days < 70, 40, 20) + noise,
+        2: 20 + days / 4 + noise,
+        3: 20 + noise,
+        4: np.full(len(days), 7.0),
+        5: [7.0],
+    }
+    rows = [
+        merged(start + timedelta(int(day)), float(level), location_id=station)
+        for station, levels in series.items()
+        for day, level in zip(days, levels)
+    ]
+    breaks = trends.trend_breaks(gold(spark, *rows), frame(spark, schemas.SENSORS, [(11, 1, "pm25")]))
+    found = tuples(breaks, "location_id", "shape", "break_date", "level_before", "level_after", "p_value")
+    step, drift, noisy, constant, single = (row[1:] for row in found)
+    assert step[:2] == ("step", (start + timedelta(70)).date()) and step[2:4] == pytest.approx((40, 20), abs=0.5)
+    assert (drift[0], noisy[0]) == ("drift", "unclear")
+    assert constant == ("unclear", (start + timedelta(1)).date(), 7, 7, 1)
+    assert single == ("unclear", None, 7, None, None)
