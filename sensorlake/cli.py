@@ -263,6 +263,14 @@ def _withdraw(spark: SparkSession, args: Namespace) -> None:
     recovery.withdraw_batches(spark, lake.Lake(args.root), args.batch, _run_time(args))
 
 
+@_job("reinstate", "root batch run-time")
+def _reinstate(spark: SparkSession, args: Namespace) -> None:
+    """Bring batches that were withdrawn by mistake back into Silver and Gold."""
+    layers = lake.Lake(args.root)
+    bronze = read_bronze(spark, layers.landing, with_withdrawn=True)
+    recovery.reinstate_batches(bronze, layers, args.batch, _run_time(args))
+
+
 @_job("suggest-renames", "root output")
 def _suggest_renames(spark: SparkSession, args: Namespace) -> None:
     """Write the renames that would recover items from the lake's quarantine, to a new folder."""
@@ -316,8 +324,7 @@ def _stream_silver(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_job("stream-gold", "landing gold checkpoint every")
 def _stream_gold(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Merge Bronze rows into Gold as they arrive."""
-    bronze = stream_bronze(spark, args.landing)
-    return ingest.bronze_to_gold(bronze, args.gold, args.checkpoint, args.every)
+    return ingest.files_to_gold(spark, args.landing, args.gold, args.checkpoint, args.every)
 
 
 @_job("stream-kpis", "gold output every")

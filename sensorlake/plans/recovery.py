@@ -12,16 +12,29 @@ from pyspark.sql.types import StructType
 from sensorlake.operators.contract import curing_renames, validate_contract, with_aliases
 from sensorlake.operators.readings import audit_stamp, dedupe_readings, flatten_readings, refine
 from sensorlake.plans.extract import parsed_items
-from sensorlake.plans.gold import insert_readings, keyed_readings, missing_readings, stored_near
+from sensorlake.plans.gold import insert_readings, keyed_readings, merge_gold, missing_readings, stored_near
 from sensorlake.plans.lake import Lake
 from sensorlake.plans.silver import refresh_silver
 from sensorlake.schemas import BRONZE, GOLD, POSITION, READING_KEY, REJECTED_ITEMS
-from sensorlake.sources.bronze import write_bronze
+from sensorlake.sources.bronze import read_bronze, write_bronze
 from sensorlake.sources.gold import create_gold, rewrite_gold
-from sensorlake.sources.partitioned import finish_rewrites, partition_folders, read_parquet, rewrite_partitions
+from sensorlake.sources.partitioned import (
+    finish_rewrites,
+    on_dates_of,
+    partition_folders,
+    read_parquet,
+    rewrite_partitions,
+)
 from sensorlake.sources.scratch import materialize
-from sensorlake.sources.silver import read_silver, rewrite_silver
-from sensorlake.sources.withdrawals import checked_entries, is_among, withdrawing, without_withdrawn
+from sensorlake.sources.silver import check_silver_folder, read_silver, rewrite_silver
+from sensorlake.sources.withdrawals import (
+    checked_entries,
+    is_among,
+    reinstating,
+    withdrawing,
+    withdrawn_entries,
+    without_withdrawn,
+)
 
 # What tells the versions of one reading apart.
 _MEASURED = ["measurement_value", *POSITION]
@@ -30,24 +43,25 @@ _QUARANTINED = StructType([*REJECTED_ITEMS, BRONZE["batch_id"]])
 
 
 def withdraw_batches(spark: SparkSession, lake: Lake, batches: Iterable[str], run_ts: datetime | None = None) -> None:
-    """Take ``batches`` out of Silver and Gold for good. An entry that ends in ``*`` is a prefix.
+    """Take ``batches`` out of Silver and Gold, and keep them out. An entry that ends in ``*`` is a prefix.
 
-    A Gold row is traced to the earliest batch in Silver that has its key, value and position. If
+    A Gold row is traced to the earliest batch in Silver or Bronze that has its key, value and position. If
     that is withdrawn, the row becomes what a merge of the remaining batches would insert, stamped
     with the run time, or is deleted if they lack its key. Every other row stays as it is, and only
     the dates concerned are rewritten. Bronze keeps its files, but no later load takes them.
 
-    After a stop at any point, run it again. Once it is complete, that changes nothing.
+    After a stop at any point, run it again. Once it is complete, that changes nothing. A Silver that
+    a stream writes is refused beforehand, as its log would go on naming the replaced files.
     """
+    check_silver_folder(spark, lake.silver)
     create_gold(spark, lake.gold)
     finish_rewrites(spark, lake.silver)
     with withdrawing(spark, lake.landing, batches) as entries:
         withdrawn = is_among(entries)
+        # Gold comes first, while Silver still shows where its rows came from.
+        _apply(_successors(_known_near(spark, lake, withdrawn), withdrawn, run_ts), lake.gold)
         if dates := partition_folders(read_silver(spark, lake.silver).where(withdrawn), "ingest_date"):
-            silver = read_silver(spark, lake.silver, dates)
-            # Gold comes first, while Silver still shows where its rows came from.
-            _apply(_successors(keyed_readings(silver), withdrawn, run_ts), lake.gold)
-            rewrite_silver(silver.where(~withdrawn), lake.silver, dates)
+            rewrite_silver(read_silver(spark, lake.silver, dates).where(~withdrawn), lake.silver, dates)
 
 
 def preview_withdrawal(spark: SparkSession, lake: Lake, batches: Iterable[str]) -> DataFrame:
@@ -57,8 +71,7 @@ def preview_withdrawal(spark: SparkSession, lake: Lake, batches: Iterable[str])
     A replacement has its ``new_measurement_value``, ``new_latitude`` and ``new_longitude``.
     """
     withdrawn = is_among(checked_entries(batches))
-    dates = partition_folders(read_silver(spark, lake.silver).where(withdrawn), "ingest_date")
-    changes = _successors(keyed_readings(read_silver(spark, lake.silver, dates)), withdrawn, None)
+    changes = _successors(_known_near(spark, lake, withdrawn), withdrawn, None)
     return _matched(stored_near(changes, lake.gold), changes, "inner").select(
         *GOLD.names,
         "batch_id",
@@ -67,14 +80,54 @@ def preview_withdrawal(spark: SparkSession, lake: Lake, batches: Iterable[str])
     )
 
 
-def _successors(readings: DataFrame, withdrawn: Column, run_ts: datetime | None) -> DataFrame:
+def reinstate_batches(bronze: DataFrame, lake: Lake, batches: Iterable[str], run_ts: datetime | None = None) -> None:
+    """Undo the withdrawal of ``batches``, from a ``bronze`` that includes the withdrawn rows.
+
+    Their rows return to Silver, and Gold gets the keys that it lacks on their dates. A load would stop
+    there, and leave the versions of later batches that stood in for them. These give way again
+    wherever value or position differ. Inserted and changed rows are stamped with the run time.
+
+    After a stop at any point, run it again. Batches that are not withdrawn change nothing.
+    """
+    spark = bronze.sparkSession
+    check_silver_folder(spark, lake.silver)
+    with reinstating(spark, lake.landing, batches) as returning:
+        create_gold(spark, lake.gold)
+        if not refresh_silver(bronze.where(returning), lake.silver).isEmpty():
+            known = _known_near(spark, lake, returning)
+            _apply(_stand_ins(known, returning, run_ts), lake.gold)
+            merge_gold(known, lake.gold, run_ts)
+
+
+def _known_near(spark: SparkSession, lake: Lake, chosen: Column) -> DataFrame:
+    """All rows on the dates of the ``chosen`` ones. Bronze is asked too, as a stream loads Gold without Silver."""
+    landed = read_bronze(spark, lake.landing, with_withdrawn=True)
+    allowed = landed.where(~is_among(withdrawn_entries(spark, lake.landing)))
+    known = read_silver(spark, lake.silver).unionByName(refine(allowed))
+    return materialize(on_dates_of(known, known.where(chosen)), "known")
+
+
+def _successors(known: DataFrame, withdrawn: Column, run_ts: datetime | None) -> DataFrame:
     """Each ``version`` of a key that a withdrawn batch brought first, with its ``successor`` or null."""
+    readings = keyed_readings(known)
     versions = readings.groupBy(*READING_KEY, _version()).agg(F.min("batch_id").alias("batch_id"))
-    winners = audit_stamp(dedupe_readings(readings.where(~withdrawn)), run_ts)
-    successors = winners.select(*READING_KEY, F.struct(*_REPLACED).alias("successor"))
+    successors = _as_successors(dedupe_readings(readings.where(~withdrawn)), run_ts)
     return materialize(versions.where(withdrawn).join(successors, READING_KEY, "left"), "withdrawn")
 
 
+def _stand_ins(known: DataFrame, returning: Column, run_ts: datetime | None) -> DataFrame:
+    """Each ``version`` of a key that wins only without the returning batches, with its ``successor``."""
+    readings = keyed_readings(known)
+    versions = dedupe_readings(readings.where(~returning)).select(*READING_KEY, _version(), "batch_id")
+    successors = _as_successors(dedupe_readings(readings).where(returning), run_ts)
+    differs = F.col("version") != F.col("successor").dropFields("last_updated")
+    return materialize(versions.join(successors, READING_KEY).where(differs), "reinstated")
+
+
+def _as_successors(winners: DataFrame, run_ts: datetime | None) -> DataFrame:
+    return audit_stamp(winners, run_ts).select(*READING_KEY, F.struct(*_REPLACED).alias("successor"))
+
+
 def _matched(stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
     return stored.select("*", _version()).join(changes, [*READING_KEY, "version"], how)
 

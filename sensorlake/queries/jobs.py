@@ -227,6 +227,21 @@ def withdraw_bad_batches(
     return read_gold(spark, scratch.gold)
 
 
+def reinstate_withdrawn_batches(
+    spark: SparkSession,
+    tables_dir: str,
+    bad: Sequence[str] = _BAD_BATCHES,
+    mistaken: Sequence[str] = ("measurements_20240303*",),
+    run_ts: datetime = EXPORTED_AT + timedelta(days=2),
+) -> DataFrame:
+    """A new Gold after withdrawing ``bad`` and ``mistaken`` batches, and reinstating the latter a day later."""
+    bronze, scratch = Tables(spark, tables_dir).bronze, empty_lake(spark)
+    lake.load(bronze, scratch, EXPORTED_AT)
+    recovery.withdraw_batches(spark, scratch, [*bad, *mistaken], run_ts - timedelta(days=1))
+    recovery.reinstate_batches(bronze, scratch, mistaken, run_ts)
+    return read_gold(spark, scratch.gold)
+
+
 def rename_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The renamed keys that the quarantined items suggest, with how many items each would recover."""
     scratch = empty_lake(spark)

@@ -189,6 +189,26 @@ FROM first_landed landed LEFT JOIN ({GOLD_AFTER_WITHDRAWAL}) kept USING ({KEY})
 WHERE starts_with(batch_id, 'measurements_20240304')
 """
 
+GOLD_AFTER_REINSTATEMENT = f"""
+WITH {TIMED}, offers AS (
+  SELECT *, min(batch_id) OVER (PARTITION BY {KEY}) AS first_batch,
+    starts_with(batch_id, 'measurements_20240304') AS bad, starts_with(batch_id, 'measurements_20240303') AS mistaken
+  FROM timed
+), meanwhile AS (
+  FROM offers WHERE NOT bad AND NOT mistaken
+  QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY batch_id, {LOWEST}) = 1
+), winners AS (
+  FROM offers WHERE NOT bad QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY batch_id, {LOWEST}) = 1
+), changed AS (
+  SELECT {KEY}, true AS reinstated FROM (SELECT {FLAT} FROM winners EXCEPT SELECT {FLAT} FROM meanwhile)
+)
+SELECT {FLAT}, utc_timestamp::DATE AS ingest_date,
+  CASE WHEN reinstated THEN TIMESTAMP '2024-03-09'
+       WHEN regexp_matches(first_batch, '^measurements_2024030[34]') THEN TIMESTAMP '2024-03-08'
+       ELSE {RUN_TIME} END AS last_updated
+FROM winners LEFT JOIN changed USING ({KEY})
+"""
+
 _REQUIRED_KEYS = "'datetime', 'value', 'sensorsId', 'locationsId'"
 _RENAMED_ITEMS = f"""{ITEMS.replace("items", "sent", 1)}, members AS (
   SELECT run_ts, item AS original, unnest(list_distinct(json_keys(item))) AS other_key FROM sent

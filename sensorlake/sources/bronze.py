@@ -57,24 +57,28 @@ def write_bronze(readings: DataFrame, landing: str, delivery: str | None = None)
     return skip_if_empty(readings, land)
 
 
-def read_bronze(spark: SparkSession, landing: str) -> DataFrame:
-    """Every reading ever landed and not withdrawn. A missing folder and a malformed file hold none."""
+def read_bronze(spark: SparkSession, landing: str, *, with_withdrawn: bool = False) -> DataFrame:
+    """Every reading ever landed and, by default, not withdrawn. A missing folder and a malformed file hold none."""
     if not folders.exists(spark, landing):
         return no_rows(spark, BRONZE)
     with tuned(spark):
         landed = _read_uploads(spark.read, landing)
         if folders.has_match(spark, f"{landing}/{_BATCH_FOLDERS}"):
             landed = landed.unionByName(_read_deliveries(spark.read, landing))
-    return without_withdrawn(landed, landing)
+    return landed if with_withdrawn else without_withdrawn(landed, landing)
 
 
-def stream_bronze(spark: SparkSession, landing: str) -> DataFrame:
-    """Like :func:`read_bronze` with all that is yet to be landed, as a stream that reads a file once."""
+def stream_bronze(spark: SparkSession, landing: str, *, with_withdrawn: bool = False) -> DataFrame:
+    """Like :func:`read_bronze` with all that is yet to be landed, as a stream that reads a file once.
+
+    The batches left out are those that are withdrawn at the time of the call.
+    """
     folders.make_folder(spark, landing)
     # By default a file is ignored if it is a week older than the newest, as restored ones are.
     uploads, deliveries = (spark.readStream.option("maxFileAge", "36500d") for _ in range(2))
     delivered = _read_deliveries(deliveries.option("ignoreMissingFiles", "true"), landing)
-    return without_withdrawn(_read_uploads(uploads, landing).unionByName(delivered), landing)
+    landed = _read_uploads(uploads, landing).unionByName(delivered)
+    return landed if with_withdrawn else without_withdrawn(landed, landing)
 
 
 def read_files(reader: Reader, landing: str) -> DataFrame:

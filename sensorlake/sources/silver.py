@@ -72,10 +72,14 @@ def declare_staging(spark: SparkSession, path: str, table: str) -> None:
     spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
 
 
-def _write(readings: DataFrame, path: str, replace: Replace) -> None:
+def check_silver_folder(spark: SparkSession, path: str) -> None:
     """Refuse a folder that holds anything else, such as a mistyped path or a stream's own log."""
-    for entry in folders.matching(readings.sparkSession, f"{path}/*"):
+    for entry in folders.matching(spark, f"{path}/*"):
         if not basename(entry).startswith(_OWN_ENTRIES):
             raise ValueError(f"{path} is not a Silver folder for batch jobs: it holds {entry}")
+
+
+def _write(readings: DataFrame, path: str, replace: Replace) -> None:
+    check_silver_folder(readings.sparkSession, path)
     rows = readings.select(*SILVER.names)
     write_partitioned(rows, path, ["ingest_date"], replace, compression="snappy")

@@ -2,7 +2,8 @@
 
 Bronze is never edited, so the list lies beside the batches, in ``_withdrawn``. An entry is a batch
 id, or the beginning of some followed by ``*``. It is stored as the name of an empty file, which
-appears whole or not at all.
+appears whole or not at all. The file is renamed from state to state, and stays as a record when its
+batches are reinstated.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,13 +12,15 @@ from functools import reduce
 from operator import or_
 from posixpath import basename
 from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.sources import folders
 
-_PENDING, _DONE = "pending-", "done-"
+_PENDING, _DONE, _RETURNING, _LIFTED = "pending-", "done-", "returning-", "lifted-"
+_JOB_OF = {_PENDING: "withdrawal", _RETURNING: "reinstatement"}
 
 
 def checked_entries(batches: Iterable[str]) -> set[str]:
@@ -34,15 +37,20 @@ def is_among(batches: Iterable[str]) -> Column:
     return batch_id.isNotNull() & reduce(or_, begun, batch_id.isin(batches))
 
 
+def withdrawn_entries(spark: SparkSession, landing: str) -> set[str]:
+    """The entries whose withdrawal is complete."""
+    return _entries(spark, landing, _DONE)
+
+
 def without_withdrawn(rows: DataFrame, landing: str) -> DataFrame:
     """The ``rows`` whose batch has not been withdrawn from ``landing``.
 
-    An unfinished withdrawal still needs its rows in Silver, so no load may start during one.
+    An unfinished withdrawal still needs its rows in Silver, so no load may start during one, nor
+    during a reinstatement.
     """
     spark = rows.sparkSession
-    if unfinished := _entries(spark, landing, _PENDING):
-        raise RuntimeError(f"the withdrawal of {min(unfinished)} is unfinished; run it again")
-    withdrawn = _entries(spark, landing, _DONE)
+    _refuse_during(spark, landing, _PENDING, _RETURNING)
+    withdrawn = withdrawn_entries(spark, landing)
     return rows.where(~is_among(withdrawn)) if withdrawn else rows
 
 
@@ -53,12 +61,46 @@ def withdrawing(spark: SparkSession, landing: str, batches: Iterable[str]) -> It
     The block gets them together with those of any withdrawal that stopped halfway.
     """
     batches = checked_entries(batches)
-    for entry in batches - _entries(spark, landing, _DONE):
+    _refuse_during(spark, landing, _RETURNING)
+    for entry in batches - withdrawn_entries(spark, landing):
         folders.make_marker(spark, _marker(landing, _PENDING, entry))
     pending = _entries(spark, landing, _PENDING)
     yield batches | pending
-    for entry in pending:
-        folders.move(spark, _marker(landing, _PENDING, entry), _marker(landing, _DONE, entry))
+    _advance(spark, landing, pending, _PENDING, _DONE)
+
+
+@contextmanager
+def reinstating(spark: SparkSession, landing: str, batches: Iterable[str]) -> Iterator[Column]:
+    """Take the entries that ``batches`` cover off the list, once the ``with`` block has succeeded.
+
+    The block gets the condition for their rows, and for those of any reinstatement that stopped
+    halfway. A part of a listed prefix is refused, as the list could not say what remains of it.
+    """
+    batches = checked_entries(batches)
+    _refuse_during(spark, landing, _PENDING)
+    listed = withdrawn_entries(spark, landing)
+    lifted = {entry for entry in listed if any(_covers(batch, entry) for batch in batches)}
+    if wider := {entry for entry in listed - lifted if any(_covers(entry, batch) for batch in batches)}:
+        raise ValueError(f"{min(wider)} was withdrawn as a whole; reinstate it, and withdraw its bad part again")
+    _advance(spark, landing, lifted, _DONE, _RETURNING)
+    returning = _entries(spark, landing, _RETURNING)
+    yield is_among(returning) & ~is_among(listed - lifted)
+    _advance(spark, landing, returning, _RETURNING, f"{_LIFTED}{uuid4().hex}-")
+
+
+def _covers(entry: str, other: str) -> bool:
+    return other.startswith(entry[:-1]) if entry.endswith("*") else other == entry
+
+
+def _refuse_during(spark: SparkSession, landing: str, *states: str) -> None:
+    for state in states:
+        if unfinished := _entries(spark, landing, state):
+            raise RuntimeError(f"the {_JOB_OF[state]} of {min(unfinished)} is unfinished; run it again")
+
+
+def _advance(spark: SparkSession, landing: str, entries: set[str], state: str, next_state: str) -> None:
+    for entry in sorted(entries):
+        folders.move(spark, _marker(landing, state, entry), _marker(landing, next_state, entry))
 
 
 def _marker(landing: str, state: str, entry: str) -> str:

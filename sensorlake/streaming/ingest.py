@@ -11,6 +11,7 @@ from sensorlake.plans.extract import valid_readings
 from sensorlake.plans.gold import merge_gold
 from sensorlake.schemas import SILVER
 from sensorlake.sources.bronze import stream_bronze, write_bronze
+from sensorlake.sources.withdrawals import without_withdrawn
 from sensorlake.streaming.runner import start
 
 
@@ -55,3 +56,19 @@ def bronze_to_gold(
         merge_gold(refine(increment), gold)
 
     return start(bronze.writeStream.foreachBatch(merge), checkpoint, every)
+
+
+def files_to_gold(
+    spark: SparkSession, landing: str, gold: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`bronze_to_gold` for the files in ``landing``, less the withdrawn batches.
+
+    Every increment reads the list afresh, so it also obeys a withdrawal that came after the stream
+    started. One that meets an unfinished withdrawal stops the stream, and is merged on its restart.
+    """
+
+    def merge(increment: DataFrame, _number: int) -> None:
+        merge_gold(refine(without_withdrawn(increment, landing)), gold)
+
+    landed = stream_bronze(spark, landing, with_withdrawn=True)
+    return start(landed.writeStream.foreachBatch(merge), checkpoint, every)
