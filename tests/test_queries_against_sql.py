@@ -45,6 +45,7 @@ STATEMENTS = {
     jobs.withdraw_bad_batches: jobs_sql.GOLD_AFTER_WITHDRAWAL,
     jobs.replay_quarantine_to_gold: jobs_sql.RECOVERED_READINGS,
     jobs.withdrawal_preview: jobs_sql.WITHDRAWAL_CHANGES,
+    jobs.reinstate_withdrawn_batches: jobs_sql.GOLD_AFTER_REINSTATEMENT,
     jobs.rename_candidates: jobs_sql.CURING_RENAMES,
     jobs.dashboard_refresh: jobs_sql.LABELLED_FIGURES,
     jobs.newest_first_export: jobs_sql.NUMBERED_GOLD,
@@ -110,6 +111,7 @@ STATEMENTS = {
     pollution.hourly_pollutant_matrix: pollution_sql.HOURLY_POLLUTANT_MATRIX,
     pollution.pollution_trends: pollution_sql.POLLUTION_TRENDS,
     pollution.trend_significance: pollution_sql.TREND_SIGNIFICANCE,
+    pollution.trend_breaks: pollution_sql.TREND_BREAKS,
     pollution.background_and_local_excess: pollution_sql.BACKGROUND_AND_EXCESS,
     pollution.local_hour_profile: pollution_sql.LOCAL_HOUR_PROFILE,
     places.stations_within_radius: places_sql.STATIONS_WITHIN_RADIUS,
