@@ -1,9 +1,8 @@
 """Putting a lake right afterwards: undoing a bad load, and recovering what was wrongly kept out."""
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from sensorlake.plans.gold import insert_readings, keyed_readings, merge_gold, m
 from sensorlake.plans.lake import Lake
 from sensorlake.plans.silver import refresh_silver
 from sensorlake.schemas import BRONZE, GOLD, POSITION, READING_KEY, REJECTED_ITEMS
-from sensorlake.sources.bronze import read_bronze, write_bronze
+from sensorlake.sources.bronze import read_bronze, read_delivered, write_bronze
 from sensorlake.sources.gold import create_gold, rewrite_gold
 from sensorlake.sources.partitioned import (
     finish_rewrites,
@@ -170,7 +169,8 @@ def replay_quarantine(
     stored row changes.
 
     They leave the quarantine last, so a replay that stops can be run again. Items that still fail
-    stay there, and a second replay changes nothing.
+    stay there, and a second replay changes nothing. If a run is quarantined again, only the readings
+    that no earlier replay landed are added to its batch.
     """
     contract = with_aliases(renames)
     finish_rewrites(spark, lake.quarantine)
@@ -182,8 +182,8 @@ def replay_quarantine(
         return
 
     wanted = without_withdrawn(recovered, lake.landing)
-    name = sha256(json.dumps(dict(renames), sort_keys=True).encode()).hexdigest()[:16]
-    write_bronze(recovered, lake.landing, delivery=f"replay-{name}")
+    unlanded = recovered.select(*BRONZE.names).exceptAll(read_delivered(spark, lake.landing, "replay-*"))
+    write_bronze(materialize(unlanded, "unlanded"), lake.landing, delivery=f"replay-{uuid4().hex}")
     refresh_silver(wanted, lake.silver)
     create_gold(spark, lake.gold)
     insert_readings(missing_readings(refine(wanted), lake.gold, first_by=["run_ts"]), lake.gold, run_ts)

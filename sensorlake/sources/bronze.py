@@ -81,6 +81,14 @@ def stream_bronze(spark: SparkSession, landing: str, *, with_withdrawn: bool = F
     return landed if with_withdrawn else without_withdrawn(landed, landing)
 
 
+def read_delivered(spark: SparkSession, landing: str, deliveries: str) -> DataFrame:
+    """The readings, withdrawn or not, of the deliveries whose name fits the glob pattern ``deliveries``."""
+    chosen = f"{_BATCH_FOLDERS}/delivery={deliveries}"
+    if not folders.has_match(spark, f"{landing}/{chosen}"):
+        return no_rows(spark, BRONZE)
+    return _read_deliveries(spark.read, landing, chosen)
+
+
 def read_files(reader: Reader, landing: str) -> DataFrame:
     """``file_path`` and ``content`` of every file that a collector uploaded, finished or not.
 
@@ -118,6 +126,6 @@ def _read_uploads(reader: Reader, landing: str) -> DataFrame:
     return files.select(batch_id.alias("batch_id"), F.inline(file_records())).select(*BRONZE.names)
 
 
-def _read_deliveries(reader: Reader, landing: str) -> DataFrame:
-    stored = reader.schema(_STORED).option("basePath", landing).json(f"{landing}/{_BATCH_FOLDERS}")
+def _read_deliveries(reader: Reader, landing: str, chosen: str = _BATCH_FOLDERS) -> DataFrame:
+    stored = reader.schema(_STORED).option("basePath", landing).json(f"{landing}/{chosen}")
     return stored.select(*BRONZE.names)

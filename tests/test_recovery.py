@@ -205,6 +205,15 @@ def test_a_replay_that_stops_loses_and_repeats_nothing(spark, quarantined, modul
     assert (read_bronze(spark, quarantined.landing).count(), read_silver(spark, quarantined.silver).count()) == (6, 5)
 
 
+def test_a_run_that_is_quarantined_again_lands_its_further_items_and_no_other(spark, lake):
+    responses = [(sensor, LOAD, sensor, 200, body(drifted(sensorId=sensor, value=NAN))) for sensor in (1, 2)]
+    for arrived in (responses[:1], responses):
+        quarantine_rejected_items(frame(spark, schemas.RESPONSES, arrived), lake.quarantine)
+        replay_quarantine(spark, lake, RENAMES)
+    for layer in (read_bronze(spark, lake.landing), read_silver(spark, lake.silver), read_gold(spark, lake.gold)):
+        assert tuples(layer, "sensor_id") == [(1,), (2,)]
+
+
 def test_a_rename_of_an_unknown_key_is_refused(spark, lake):
     with pytest.raises(ValueError, match="sensorId"):
         replay_quarantine(spark, lake, {"sensorId": ["sensorsId"]})
