@@ -4,6 +4,9 @@ How quickly levels stop agreeing with distance is learned once from all stations
 hour is then a small Gaussian-process regression. Stations are pooled in cells that are small
 next to the points being estimated and grow with the distance from them. Each point thus sees its
 own neighbourhood in detail, and the regression stays small however crowded the area is.
+
+Areas and stations are never paired in a shuffle. Nearby areas share a tile, which receives each
+day of a station's levels once and pools them for all its areas.
 """
 
 import math
@@ -16,23 +19,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.geo import destination, earth_centred, east_north, has_position
-from sensorlake.functions.times import WEEK_HOURS, hour_start
+from sensorlake.functions.geo import EARTH_RADIUS_M, destination, distance_m, earth_centred, has_position
+from sensorlake.functions.times import day_of_hour, hour_start
 from sensorlake.operators.levels import pm25_levels
 from sensorlake.operators.spatial import within_radius
 from sensorlake.schemas import POSITION
+from sensorlake.session import task_count
 from sensorlake.sources.scratch import materialize
 
 # Stations this far outside an area still inform it.
 _REACH_M = 10_000
+# Areas share a tile of this width, or a wider one if they reach further.
+_TILE_M = 65_536
 # The innermost pooling cells around a point end here, and each further ring is twice as wide.
 _FINEST_CELL_M = 50
 # The scales at which agreement is measured, and the correlation lengths that are tried.
+# Each scale divides the last, so that no cell straddles two of the widest.
 _SCALES_M = (1_000.0, 4_000.0, 16_000.0, 64_000.0)
 _RANGES_M = (1_000.0, 2_000.0, 4_000.0, 8_000.0, 16_000.0, 32_000.0, 64_000.0)
 _MIN_VARIANCE = 1e-4
 # Numbers in the covariance matrices that a task solves at once.
 _SOLVE_BUDGET = 4_000_000
+_AREAS_PER_BATCH = 64
+_CELL_MEANS = ["east", "north", "log_level", "stations"]
+_AREA = ["area_id", "radius_m", *POSITION]
 
 
 @dataclass(frozen=True)
@@ -51,26 +61,50 @@ class Field:
 
     def covariance(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Between two stacks of places, given as complex numbers of metres east and north."""
-        apart = np.abs(a[:, :, None] - b[:, None, :])
-        return self.regional + self.local * np.exp(-apart / self.range_m)
+        apart = np.sqrt(_squared_distances(a, b))
+        return self.regional + self.local * np.exp(apart / -self.range_m)
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """From each place in ``a`` to each in ``b``. Complex magnitudes would take several times as long."""
+    east, north = (part(a)[..., :, None] - part(b)[..., None, :] for part in (np.real, np.imag))
+    return east * east + north * north
+
+
+def station_days(levels: DataFrame) -> DataFrame:
+    """One row per station and ``day``, with the ``hours`` that have a ``level`` and their ``log_levels``."""
+    listed = F.collect_list(F.struct("hour", F.log1p("level").alias("log_level"))).alias("listed")
+    days = levels.withColumn("day", day_of_hour("hour")).repartition("location_id", "day")
+    return days.groupBy("location_id", "day").agg(listed).select(
+        "location_id", "day", F.col("listed.hour").alias("hours"), F.col("listed.log_level").alias("log_levels")
+    )
 
 
-def learn_field(levels: DataFrame, stations: DataFrame) -> Field:
-    """Fit an exponential variogram to the stations' hourly ``log_level``.
+def learn_field(days: DataFrame, stations: DataFrame) -> Field:
+    """Fit an exponential variogram to the stations' ``days``, as :func:`station_days` gives them.
 
     Half the mean squared difference of all pairs in a cell is just the cell's variance. Cells of
     several sizes therefore trace the variogram without a single pair being formed.
     """
+    levels = days.select(F.explode("log_levels").alias("log_level"))
     mean, variance = levels.agg(F.avg("log_level"), F.var_pop("log_level")).first()
     axes = earth_centred()
+
+    def cell(scale: Column) -> Column:
+        return F.xxhash64(scale, *(F.floor(F.col(axis) / scale) for axis in axes))
+
     places = stations.where(has_position()).withColumns(axes)
-    places = places.withColumn("scale", F.explode(F.lit(list(_SCALES_M))))
-    cell = F.xxhash64("scale", *(F.floor(F.col(axis) / F.col("scale")) for axis in axes))
+    places = places.select("location_id", *axes, cell(F.lit(_SCALES_M[-1])).alias("region"))
     spread = F.sqrt(2 * sum((F.var_samp(axis) for axis in axes), F.lit(0.0)))
-    # One row per doubling of the distance.
+    # One row per doubling of the distance. A region's day is shuffled once for all scales.
     bands = (
-        levels.join(places.select("location_id", *axes, cell.alias("cell")), "location_id")
-        .groupBy("cell", "hour")
+        days.join(places, "location_id")
+        .repartition(task_count(days.sparkSession), "region", "day")
+        .withColumn("scale", F.explode(F.lit(list(_SCALES_M))))
+        .withColumn("cell", cell(F.col("scale")))
+        .select("region", "day", "cell", *axes, F.inline(F.arrays_zip("hours", "log_levels")))
+        .withColumnsRenamed({"hours": "hour", "log_levels": "log_level"})
+        .groupBy("region", "day", "cell", "hour")
         .agg(
             (F.count("*") - 1).alias("weight"),
             spread.alias("apart"),
@@ -117,22 +151,12 @@ def pm25_surface(
     Without ``pooled``, every station enters the regression at its own position. That is exact, but
     its cost grows with the cube of an area's distinct positions.
     """
-    levels = pm25_levels(gold, sensors, "location_id", "hour")
-    levels = levels.select("location_id", "hour", F.log1p("level").alias("log_level"))
-    levels = materialize(levels, "levels")
-    field = learn_field(levels, stations)
+    days = materialize(station_days(pm25_levels(gold, sensors, "location_id", "hour")), "levels")
+    field = learn_field(days, stations)
 
     areas = areas.where(has_position()).select("area_id", *POSITION, "radius_m")
     lattice = _lattice(rings)
-    cell = _pooling_cell(lattice) if pooled else F.xxhash64("east", "north")
-    # The calendar bounds this array.
-    hours = levels.agg(F.collect_set("hour")).scalar()
-    tasks = (
-        areas.select("area_id", "radius_m", *POSITION, hours.alias("hour"))
-        .withColumn("hour", F.explode("hour"))
-        .join(_pooled_stations(levels, stations, areas, cell), ["area_id", "hour"], "left")
-    )
-    points = _krige(tasks, field, lattice).select(
+    points = _krige(_tile_days(days, stations, areas), field, lattice, pooled).select(
         "*", F.posexplode(F.arrays_zip("means", "deviations")).alias("point_no", "point")
     )
 
@@ -166,55 +190,93 @@ def _lattice(rings: int) -> np.ndarray:
     return np.concatenate([[0j], *around])
 
 
-def _pooling_cell(lattice: np.ndarray) -> Column:
-    """The lattice point nearest to a station, and the ring and quadrant around it that it is in."""
-
-    def seen_from(point: Column, number: Column) -> Column:
-        east, north = (
-            F.col(axis) - point[index] * F.col("radius_m")
-            for index, axis in enumerate(("east", "north"))
-        )
-        apart = F.hypot(east, north)
-        ring = F.floor(F.log2(1 + apart / _FINEST_CELL_M))
-        return F.struct(apart, F.struct(number, ring, east < 0, north < 0).alias("cell"))
-
-    points = F.array(*(F.lit([point.real, point.imag]) for point in lattice.tolist()))
-    return F.xxhash64(F.array_min(F.transform(points, seen_from)).cell)
+def _pooling_cells(places: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """A number for the point nearest to each place, and the ring and quadrant around it that it is in."""
+    nearest = _squared_distances(places, points).argmin(1)
+    offset = places - points[nearest]
+    ring = np.log2(1 + np.abs(offset) / _FINEST_CELL_M).astype(np.int64)
+    return ((ring * len(points) + nearest) * 2 + (offset.real < 0)) * 2 + (offset.imag < 0)
+
+
+def _tiles(areas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The areas with their ``tile`` and ``reach_m``, and for each tile a circle that covers all of those."""
+    areas = areas.withColumn("reach_m", F.greatest("radius_m", F.lit(0)).cast("long") + _REACH_M)
+    width = F.greatest(F.pow(4, F.ceil(F.log(4.0, "reach_m"))), F.lit(_TILE_M))
+    areas = areas.withColumn("tile", F.xxhash64(width, *(F.floor(axis / width) for axis in earth_centred().values())))
+    centres = areas.groupBy("tile").agg(F.min(F.struct(*POSITION)).alias("centre"))
+    apart = distance_m(*map(F.col, [*POSITION, "centre.latitude", "centre.longitude"]))
+    circles = areas.join(centres, "tile").groupBy("tile", "centre").agg(F.max(apart + F.col("reach_m") + 1).alias("reach_m"))
+    return areas, materialize(circles.select("tile", "centre.*", "reach_m"), "tiles")
+
+
+def _tile_days(days: DataFrame, stations: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per ``tile`` and ``day``, its areas with the ``hours`` to estimate, and the stations that may inform them."""
+    areas, circles = _tiles(areas)
+    places = stations.select("location_id", *POSITION, F.struct(*POSITION).alias("place"))
+    members = within_radius(circles, places, "reach_m").select("tile", "location_id", "place.*")
+    # The calendar bounds this table.
+    calendar = days.select("day", F.explode("hours").alias("hour")).groupBy("day").agg(F.collect_set("hour").alias("hours"))
+    return areas.crossJoin(F.broadcast(calendar)).unionByName(
+        days.join(members, "location_id").drop("location_id"), allowMissingColumns=True
+    )
 
 
-def _pooled_stations(levels: DataFrame, stations: DataFrame, areas: DataFrame, cell: Column) -> DataFrame:
-    """Per area and hour, the mean of the stations in each occupied ``cell``.
+def _pool_day(rows: pa.Table, lattice: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Pool one day of a tile's stations for each of its areas, which are the ``rows`` with a reach.
 
-    A station meets its areas with a week of levels in each row, which are pooled in the same task.
+    Each area and hour gets the means of its occupied ``cells``. Without a ``lattice``, each position is a cell.
     """
-    hours = F.collect_list(F.struct("hour", "log_level")).alias("hours")
-    weeks = levels.groupBy("location_id", F.floor(F.col("hour") / WEEK_HOURS)).agg(hours)
-    station = {"station_latitude": F.col("latitude"), "station_longitude": F.col("longitude")}
-    members = within_radius(
-        areas.withColumn("reach_m", F.greatest("radius_m", F.lit(0)).cast("long") + _REACH_M),
-        stations.select("location_id", *POSITION).withColumns(station),
-        "reach_m",
-    ).withColumns(east_north(*map(F.col, station)))
-    measures = ["east", "north", "log_level"]
-    return (
-        members.withColumn("cell", cell)
-        .join(weeks, "location_id")
-        .select("area_id", "cell", "east", "north", F.inline("hours"))
-        .groupBy("area_id", "hour", "cell")
-        .agg(*(F.avg(name).alias(name) for name in measures), F.count("*").alias("stations"))
-        .groupBy("area_id", "hour")
-        .agg(
-            F.collect_list(F.struct(*measures, "stations")).alias("cells"),
-            F.sum("stations").alias("station_count"),
-        )
-    )
+    is_area = rows["reach_m"].is_valid().to_numpy()
+    areas, stations = rows.filter(is_area).combine_chunks(), rows.filter(~is_area)
+    hours = np.sort(areas["hours"][0].as_py())
+    measured, log_levels = (stations[name].combine_chunks() for name in ("hours", "log_levels"))
+    slots = measured.value_parent_indices().to_numpy(), np.searchsorted(hours, measured.flatten().to_numpy())
+    present, levels = np.zeros((2, stations.num_rows, len(hours)))
+    present[slots], levels[slots] = 1, log_levels.flatten().to_numpy()
+    latitudes, longitudes = (stations[name].to_numpy() for name in POSITION)
+
+    def sums(latitude: float, longitude: float, radius_m: float, reach_m: float) -> np.ndarray:
+        near, places = _in_reach(latitude, longitude, reach_m, latitudes, longitudes)
+        if not len(near):
+            return np.zeros((4, 0, len(hours)))
+        cell = places if lattice is None else _pooling_cells(places, radius_m * lattice)
+        order = np.argsort(cell, kind="stable")
+        near, places, cell = near[order], places[order, None], cell[order]
+        starts, counted = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), present[near]
+        parts = counted * places.real, counted * places.imag, levels[near], counted
+        return np.stack([np.add.reduceat(part, starts) for part in parts])
+
+    for chunk in areas.to_batches(_AREAS_PER_BATCH):
+        circles = zip(*(chunk[name].to_numpy() for name in (*POSITION, "radius_m", "reach_m")))
+        pooled = [sums(*circle).T for circle in circles]
+        counts = np.concatenate([area[..., 3].sum(1) for area in pooled]).astype(np.int64)
+        sizes = np.concatenate([np.count_nonzero(area[..., 3], axis=1) for area in pooled])
+        *totals, members = np.concatenate([area[area[..., 3] > 0] for area in pooled]).T
+        means = pa.StructArray.from_arrays([*(total / members for total in totals), members], _CELL_MEANS)
+        cells = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), means)
+        batch = chunk.select(_AREA).take(np.arange(chunk.num_rows).repeat(len(hours)))
+        for name, values in {"hour": np.tile(hours, chunk.num_rows), "station_count": counts}.items():
+            batch = batch.append_column(name, pa.array(values))
+        yield batch.append_column("cells", cells)
+
+
+def _in_reach(
+    latitude: float, longitude: float, reach_m: float, latitudes: np.ndarray, longitudes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which positions lie within reach of a centre, and their places in metres east and north of it."""
+    origin, there, turn = math.radians(latitude), np.radians(latitudes), np.radians(longitudes - longitude)
+    haversine = np.sin(np.radians(latitudes - latitude) / 2) ** 2 + math.cos(origin) * np.cos(there) * np.sin(turn / 2) ** 2
+    near = np.flatnonzero(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine).clip(max=1)) <= reach_m)
+    there, turn = there[near], turn[near]
+    north = np.sin(there) * math.cos(origin) - np.cos(there) * math.sin(origin) * np.cos(turn)
+    return near, EARTH_RADIUS_M * np.cos(there) * np.sin(turn) + 1j * EARTH_RADIUS_M * north
 
 
-def _krige(tasks: DataFrame, field: Field, lattice: np.ndarray) -> DataFrame:
-    """Replace ``cells`` by the ``means`` and ``deviations`` of the log level on the lattice."""
+def _krige(tile_days: DataFrame, field: Field, lattice: np.ndarray, pooled: bool) -> DataFrame:
+    """Per area and hour, the ``means`` and ``deviations`` of the log level on the lattice."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pool_day(pa.Table.from_batches(batches), lattice if pooled else None):
             targets = batch["radius_m"].to_numpy()[:, None] * lattice
             means, variances = _posterior(field, batch["cells"], targets)
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * len(lattice)
@@ -223,9 +285,12 @@ def _krige(tasks: DataFrame, field: Field, lattice: np.ndarray) -> DataFrame:
                 batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, values.ravel()))
             yield batch
 
-    tasks = tasks.fillna({"station_count": 0})
-    kept = tasks.drop("cells").schema.toDDL()
-    return tasks.mapInArrow(solve, f"{kept}, means array<double>, deviations array<double>")
+    kept = tile_days.select(*_AREA).schema.toNullable().toDDL()
+    return (
+        tile_days.repartition(task_count(tile_days.sparkSession), "tile", "day")
+        .groupBy("tile", "day")
+        .applyInArrow(solve, f"{kept}, hour long, station_count long, means array<double>, deviations array<double>")
+    )
 
 
 def _posterior(
