@@ -9,8 +9,9 @@ from sensorlake import schemas
 from sensorlake.plans import lake as flow
 from sensorlake.plans import ledger
 from sensorlake.plans.lake import Lake, load, load_changes
+from sensorlake.plans.silver import checksum
 from sensorlake.sources.bronze import read_bronze
-from sensorlake.sources.gold import append_gold, read_gold
+from sensorlake.sources.gold import append_gold, read_gold, rows_added
 from sensorlake.sources.silver import read_silver
 from tests.rows import at, body, bronze, data_files, frame, gold, item, landed, merged, stopping_at, tuples
 
@@ -58,6 +59,23 @@ def test_loads_that_stop_or_find_a_batch_grown_end_like_one_full_load(spark, lak
     assert layers(spark, lake) == layers(spark, whole)
 
 
+def test_the_rows_a_load_added_are_found_without_opening_earlier_files(spark, lake):
+    append_gold(gold(spark, merged(at("2024-01-01"))), lake.gold)
+    before, files = read_gold(spark, lake.gold), [*Path(lake.gold).glob("*/*.parquet")]
+    append_gold(gold(spark, merged(at("2024-01-01 01:00"), 7.0)), lake.gold)
+    # Made unreadable for the test, so that any job that opened them would fail.
+    for file in files:
+        file.write_bytes(b"unreadable")
+    assert tuples(rows_added(before, lake.gold), "measurement_value") == [(7,)]
+
+
+def test_a_checksum_tells_which_column_holds_a_value(spark):
+    places = {"b1": {"latitude": 1.0}, "b2": {"longitude": 1.0}, "b3": {"latitude": 1.0}}
+    rows = bronze(spark, *(landed("2024-01-01", batch_id=batch, **place) for batch, place in places.items()))
+    sums = dict(rows.groupBy("batch_id").agg(checksum()).collect())
+    assert sums["b1"] == sums["b3"] != sums["b2"]
+
+
 STARTS = [RUN, RUN + timedelta(microseconds=5), *(RUN + timedelta(hours=n) for n in (1, 2, 3))]
 RESPONSES = [
     (1, STARTS[0], 1, 200, body(item(), item(sensorsId=1), item(sensorsId=1), item("value"), 5)),
