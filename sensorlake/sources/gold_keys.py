@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +44,22 @@ def bucketed_keys(stored: DataFrame, gold: str, buckets: int) -> Iterator[DataFr
 def _copy_pieces(stored: DataFrame, table: str, folder: str, buckets: int) -> list[str]:
     """Make every piece of ``stored`` a partition of ``table``, and return their names."""
     spark = stored.sparkSession
-    piece = F.md5(F.concat_ws("/", "ingest_date", write_id())).alias("piece")
-    writes = dict(stored.select(piece, write_id()).distinct().collect())
-    markers = {name: f"{folder}/piece={name}/_COMPLETE" for name in writes}
+    file = F.col("_metadata.file_path")
+    piece = F.md5(F.concat_ws("/", "ingest_date", write_id(F.substring_index("file", "/", -1))))
+    # Naming a piece is costly, so it is done for each file and not for each row.
+    pieces = dict(stored.select(file.alias("file"), "ingest_date").distinct().select("file", piece).collect())
+    markers = {name: f"{folder}/piece={name}/_COMPLETE" for name in pieces.values()}
     # What a stopped copy left of a piece stays beside its second copy. A key twice is still one key.
-    if missing := [name for name, marker in markers.items() if not folders.exists(spark, marker)]:
-        rows = stored.where(write_id().isin([writes[name] for name in missing]) & piece.isin(missing))
+    if missing := {name for name, marker in markers.items() if not folders.exists(spark, marker)}:
+        files = {path: name for path, name in pieces.items() if name in missing}
+        named = spark.createDataFrame(pa.table({"file": list(files), "piece": list(files.values())}))
+        rows = stored.where(file.isin(list(files))).select(*READING_KEY, file.alias("file"))
+        rows = rows.join(F.broadcast(named), "file")
         with tuned(spark):
-            rows.select(*READING_KEY, piece).distinct().repartition(buckets, *READING_KEY).write.insertInto(table)
+            rows.select(*READING_KEY, "piece").distinct().repartition(buckets, *READING_KEY).write.insertInto(table)
         for name in missing:
             folders.make_marker(spark, markers[name])
-    if writes:
-        partitions = " ".join(f"PARTITION (piece = '{name}')" for name in writes)
+    if markers:
+        partitions = " ".join(f"PARTITION (piece = '{name}')" for name in markers)
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-    return list(writes)
+    return list(markers)

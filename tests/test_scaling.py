@@ -6,7 +6,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators import joins, ordering
@@ -113,6 +113,16 @@ def test_a_bucketed_merge_shuffles_only_the_source(spark, tmp_path, configure, m
         assert inserted == 20 and "Bucketed: true" in gold_side and "Exchange" not in gold_side
 
 
+def test_copying_the_keys_of_gold_names_no_piece_per_row(spark, tmp_path, monkeypatch):
+    source, plans = refine(bronze(spark, *(landed("2024-01-01", sensor_id=n) for n in range(5)))), []
+    gold.merge_gold(source.where("sensor_id < 3"), str(tmp_path))
+    insert = DataFrameWriter.insertInto
+    monkeypatch.setattr(DataFrameWriter, "insertInto", lambda to, name: plans.append(plan_of(to._df)) or insert(to, name))
+    gold.merge_gold_by_buckets(source, str(tmp_path), 2)
+    assert len(plans) == 1 and not re.search("regexp_replace|md5", plans[0])
+    assert tuples(gold.read_gold(spark, str(tmp_path)), "sensor_id") == [(n,) for n in range(5)]
+
+
 def test_a_hot_key_in_the_source_of_a_merge_is_split(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
