@@ -2,7 +2,7 @@
 
 Stations are never paired in a shuffle. A station's values go to the at most eight grid cells that its
 circle touches, and each cell works out the percentiles of its own stations, a block at a time. The
-more stations a cell sees, the fewer hours a task takes at once, down to one.
+values travel a day to a row. The more stations a cell sees, the fewer days a task takes at once, down to one.
 """
 
 import math
@@ -10,14 +10,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import EARTH_RADIUS_M, earth_centred, has_position
+from sensorlake.functions.times import day_of_hour
 from sensorlake.session import task_count
 
 _CELL = ["cell_x", "cell_y", "cell_z"]
-# A cell takes so many hours at once that it has about this many values.
+# A cell takes so many days at once that it has about this many values.
 _GROUP_VALUES = 20_000
 # Combinations of a position, a peer and an hour that are in memory at a time.
 _BLOCK = 2_000_000
@@ -33,21 +35,28 @@ def peer_percentile(
     listed, or has no position, has no peers and a null ``peer_value``.
     """
     group = [*_CELL, *keys, "period"]
-    placed = hourly.join(_cells(stations, radius_m), "location_id", "left")
+    listed = [name for name in hourly.columns if name not in ("location_id", *keys)]
+    daily = (
+        hourly.repartition("location_id")
+        .groupBy("location_id", *keys, day_of_hour("hour").alias("_day"))
+        .agg(F.collect_list(F.struct(*listed)).alias("_rows"))
+        .select("location_id", *keys, "_day", *(F.col("_rows")[name].alias(name) for name in listed))
+    )
+    placed = daily.join(_cells(stations, radius_m), "location_id", "left")
     # Values without a position need no company, but travel with the rest so that ``hourly`` is computed once.
-    period = F.coalesce(F.floor(F.col("hour") / F.col("hours")), F.col("location_id"))
+    period = F.coalesce(F.floor(F.col("_day") / F.col("days")), F.col("location_id"))
     chord = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
     columns, schema = hourly.columns, f"{hourly.schema.toNullable().toDDL()}, peer_count long, peer_value double"
     return (
         placed.withColumn("period", period)
         .repartition(task_count(hourly.sparkSession), *group)
         .groupBy(*group)
-        .applyInArrow(lambda rows: _compare(columns, value, chord, percent, rows), schema)
+        .applyInArrow(lambda rows: _compare(columns, value, chord, percent, _unlisted(rows, listed)), schema)
     )
 
 
 def _cells(stations: DataFrame, radius_m: float) -> DataFrame:
-    """Each station in its ``home`` cell and in the other inhabited cells in reach, with the cell's ``hours``."""
+    """Each station in its ``home`` cell and in the other inhabited cells in reach, with the cell's ``days``."""
     reach, axes = radius_m + 1, earth_centred()
     rows = stations.where(has_position()).select("location_id", *(axis.alias(name) for name, axis in axes.items()))
     home = F.lit(True)
@@ -55,11 +64,19 @@ def _cells(stations: DataFrame, radius_m: float) -> DataFrame:
         low, own, high = (F.floor((F.col(axis) + side * reach) / (2 * reach)) for side in (-1, 0, 1))
         rows, home = rows.withColumn(cell, F.explode(F.sequence(low, high))), home & (F.col(cell) == own)
     rows = rows.withColumn("home", home)
-    hours = F.ceil(_GROUP_VALUES / F.count("*"))
-    cells = rows.groupBy(*_CELL).agg(hours.alias("hours"), F.max("home").alias("inhabited"))
+    days = F.ceil(_GROUP_VALUES / (24 * F.count("*")))
+    cells = rows.groupBy(*_CELL).agg(days.alias("days"), F.max("home").alias("inhabited"))
     return rows.join(cells.where("inhabited").drop("inhabited"), _CELL)
 
 
+def _unlisted(days: pa.Table, listed: list[str]) -> pa.Table:
+    """One row for each element of the ``listed`` columns."""
+    rows = days.drop_columns(listed).take(pc.list_parent_indices(days["hour"].combine_chunks()))
+    for name in listed:
+        rows = rows.append_column(name, pc.list_flatten(days[name]))
+    return rows
+
+
 def _compare(columns: list[str], value: str, chord: float, percent: int, rows: pa.Table) -> pa.Table:
     at_home = np.flatnonzero(rows["home"].fill_null(True).to_numpy())
     counts, levels = np.zeros(len(at_home), np.int64), np.zeros(len(at_home))
