@@ -8,6 +8,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from sensorlake.operators.stations import Search
 from sensorlake.plans import extract, gold, lake, ledger, publish, recovery, silver
 from sensorlake.queries.catalog import named_queries
 from sensorlake.reports.intake import file_audit
-from sensorlake.session import session_builder, tuned
+from sensorlake.session import listing_small_files, session_builder, tuned
 from sensorlake.sources.api import url_transport
 from sensorlake.sources.bronze import read_bronze, read_files, stream_bronze
 from sensorlake.sources.gold import read_gold
@@ -381,7 +382,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     job, _ = _JOBS[args.job]
     spark = session_builder(f"sensorlake {args.job}").getOrCreate()
-    with tuned(spark):
+    with tuned(spark), listing_small_files(spark) if job is _stream_silver else nullcontext():
         stream = job(spark, args)
         if stream is not None:
             stream.awaitTermination()

@@ -6,7 +6,7 @@ Each table arrives in two increments, and the job is stopped and resumed in betw
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.queries.jobs import empty_lake, lake_with_gold
-from sensorlake.session import tuned
+from sensorlake.session import listing_small_files, tuned
 from sensorlake.sources.archive import unpack_files
 from sensorlake.sources.bronze import read_bronze
 from sensorlake.sources.gold import read_gold, rows_added
@@ -36,7 +36,7 @@ def stream_files_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, checkpoint = empty_lake(spark), scratch_folder(spark, "stream")
     for files in increments(Tables(spark, tables_dir).landing_files, "landed_at"):
         unpack_files(files, lake.landing)
-        with tuned(spark):
+        with tuned(spark), listing_small_files(spark):
             ingest.files_to_silver(spark, lake.landing, lake.silver, checkpoint).awaitTermination()
     return read_silver(spark, lake.silver)
 

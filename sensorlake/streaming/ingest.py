@@ -37,6 +37,9 @@ def files_to_silver(
 
     Spark's file sink keeps a log of the files it has committed, and readers of the folder see
     only those. No other job may write to this ``silver``.
+
+    Spark lists the files with the caller's settings, so keep the stream within
+    :func:`~sensorlake.session.listing_small_files` for as long as it runs.
     """
     readings = refine(stream_bronze(spark, landing)).select(*SILVER.names)
     by_date = readings.hint("rebalance", "ingest_date")

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,15 @@ def test_each_file_reaches_silver_once_and_a_bad_one_stops_nothing(spark, tmp_pa
     assert tuples(read_silver(spark, silver), "batch_id") == [("same",), ("same",)]
 
 
+def test_landed_files_are_listed_without_their_hosts_while_the_stream_runs(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.sources.ignoreDataLocality", []
+    frame(spark, schemas.LANDING_FILES, [("one/a.json", NIGHT, "[]")]).write.parquet(f"{tmp_path}/landing_files.parquet")
+    stream = SimpleNamespace(awaitTermination=lambda: seen.append(spark.conf.get(setting, None)))
+    monkeypatch.setattr(ingest, "files_to_silver", lambda *_: stream)
+    streams.stream_files_to_silver(spark, str(tmp_path))
+    assert seen == ["true", "true"] and spark.conf.get(setting, None) is None
+
+
 def test_a_running_stream_sees_the_first_delivery_to_an_empty_landing_folder(spark, tmp_path):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "live")
     stream = dashboard.keep_latest(stream_bronze(spark, landing), folder, every="100 milliseconds")
