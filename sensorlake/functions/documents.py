@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 # A key that no document can know.
 _END = f"end_{uuid4().hex}"
+# A value that no document can know. As a number it is recognised without a costly cast.
+_END_NUMBER = str(uuid4().int >> 65)
 
 
 def _parse_whole(text: str, ddl: str, ending: str, marker: Callable[[Column], Column]) -> Column:
@@ -56,7 +58,7 @@ def member_array(spark: SparkSession, text: str, member: str) -> Column:
 
 def json_value(text: str) -> Column:
     """A document of any one JSON value, as a variant."""
-    return _parse_whole(text, "variant", f'"{_END}"', lambda last: last.try_cast("string") == _END)
+    return _parse_whole(text, "variant", _END_NUMBER, lambda last: F.to_json(last) == _END_NUMBER)
 
 
 def is_json_null(node: Column) -> Column:

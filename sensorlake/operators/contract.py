@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.documents import is_json_null, member_array
+from sensorlake.functions.documents import member_array
 from sensorlake.operators.filters import with_costly_columns
 
 NOT_OBJECT = "not_object"
@@ -90,14 +90,15 @@ def response_items(responses: DataFrame) -> DataFrame:
 
 def coerce_types(items: DataFrame, contract: Contract = READING_CONTRACT) -> DataFrame:
     """Add each field of ``item`` as a typed column, null where it cannot be converted."""
-    item = F.col("item")
-    return with_costly_columns(items, **{field.name: _convert(item, field) for field in contract})
+    found = {f"_found_{number}": _find(_Node(F.col("item")), field) for number, field in enumerate(contract)}
+    typed = {field.name: _convert(F.col(name), field) for name, field in zip(found, contract)}
+    return with_costly_columns(items.withColumns(found), **typed).drop(*found)
 
 
 def check_contract(items: DataFrame, contract: Contract = READING_CONTRACT) -> DataFrame:
     """Add the typed fields, ``is_valid``, and the failing keys of invalid items as ``reasons``."""
     item = F.col("item")
-    verdicts = {field.key: _passes(item, F.col(field.name), field) for field in contract}
+    verdicts = {field.key: _passes(_Node(item), F.col(field.name), field) for field in contract}
     is_valid = reduce(and_, verdicts.values())
     failing = F.concat_ws(",", *(F.when(~passed, key) for key, passed in verdicts.items()))
     reasons = F.when(F.to_json(item).startswith("{"), failing).otherwise(NOT_OBJECT)
@@ -143,25 +144,48 @@ def typed_row_is_valid(contract: Contract = READING_CONTRACT) -> Column:
     return reduce(and_, (complete(F.col(field.name), field) for field in contract))
 
 
-def _child(parent: Column, field: Field) -> Column:
-    return F.coalesce(*(F.try_variant_get(parent, f'$["{key}"]', "variant") for key in (field.key, *field.aliases)))
+@dataclass(frozen=True)
+class _Node:
+    """A place in a variant, kept as a path because taking out an object on the way would copy it."""
+
+    root: Column
+    path: str = "$"
+
+    def read(self, kind: str) -> Column:
+        return F.try_variant_get(self.root, self.path, kind)
+
+    def child(self, field: Field) -> "_Node":
+        places = [_Node(self.root, f'{self.path}["{key}"]') for key in (field.key, *field.aliases)]
+        return _Node(F.coalesce(*(place.read("variant") for place in places))) if field.aliases else places[0]
+
+    def is_given(self) -> Column:
+        """Neither absent nor null. Objects are told first, which spares spelling them out as text."""
+        return self.read("struct<>").isNotNull() | self.read("string").isNotNull()
 
 
-def _passes(parent: Column, converted: Column, field: Field) -> Column:
+def _passes(parent: _Node, converted: Column, field: Field) -> Column:
+    node = parent.child(field)
     if isinstance(field.kind, str):
         valid = converted.isNotNull()
     else:
-        node = _child(parent, field)
         valid = reduce(and_, (_passes(node, converted[m.name], m) for m in field.kind))
-    return valid | is_json_null(_child(parent, field)) if field.optional else valid
+    return valid | ~node.is_given() if field.optional else valid
 
 
-def _convert(parent: Column, field: Field) -> Column:
-    node = _child(parent, field)
+def _find(parent: _Node, field: Field) -> Column:
+    """The field in its typed shape, with a variant for each scalar, so that each is looked up once."""
+    node = parent.child(field)
     if isinstance(field.kind, str):
-        return _SCALARS[field.kind](node)
-    members = (_convert(node, member).alias(member.name) for member in field.kind)
-    return F.when(~is_json_null(node), F.struct(*members))
+        return node.read("variant")
+    members = (_find(node, member).alias(member.name) for member in field.kind)
+    return F.when(node.is_given(), F.struct(*members))
+
+
+def _convert(found: Column, field: Field) -> Column:
+    if isinstance(field.kind, str):
+        return _SCALARS[field.kind](found)
+    members = (_convert(found[member.name], member).alias(member.name) for member in field.kind)
+    return F.when(found.isNotNull(), F.struct(*members))
 
 
 def _string(node: Column) -> Column:
@@ -169,16 +193,22 @@ def _string(node: Column) -> Column:
 
 
 def _number(node: Column) -> Column:
-    readable = (F.schema_of_variant(node) != "STRING") | node.cast("string").rlike(_NUMBER_TEXT)
-    return F.when(readable, node.try_cast("double"))
+    # Spark sets up a variant's cast anew for every value, so a number is quicker read from its digits.
+    kind = F.substring_index(F.schema_of_variant(node), "(", 1)
+    readable = (kind != "STRING") | node.cast("string").rlike(_NUMBER_TEXT)
+    return (
+        F.when(kind.isin("BIGINT", "DECIMAL"), F.to_json(node).cast("double"))
+        .when(readable, node.try_cast("double"))
+    )
 
 
 def _integer(node: Column) -> Column:
     # A direct cast would cut 11.5 down to 11, and a double would round large ids.
-    text = node.cast("string")
+    kind, text = F.schema_of_variant(node), node.cast("string")
     exact = text.try_cast("decimal(38,18)")
     return (
-        F.when(F.schema_of_variant(node).isin("BIGINT", "BOOLEAN"), node.try_cast("bigint"))
+        F.when(kind == "BIGINT", F.to_json(node).cast("bigint"))
+        .when(kind == "BOOLEAN", node.try_cast("bigint"))
         .when(text.rlike(_NUMBER_TEXT) & (exact == F.floor(exact)), exact.try_cast("bigint"))
     )
 

@@ -2,15 +2,17 @@
 
 A filter on ``measured_at`` becomes the date bound of every request, so older readings never cross
 the network. Each station's first page tells how many more it has. Those are then dealt out over all
-connections, so a station with a third of all readings takes no longer than its share.
+connections, so a station with a third of all readings takes no longer than its share. A connection
+gets runs of neighbouring requests, in order, so the source can read on instead of seeking for each.
 """
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -34,6 +36,10 @@ _ITEMS = pa.schema(
         "item": pa.string(),
     }
 )
+# With a single run each, a stretch of busy stations would fall to one connection.
+_RUNS_PER_CONNECTION = 4
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1, tzinfo=UTC), timedelta(microseconds=1)
+_ENCODER = json.JSONEncoder(separators=(",", ":"))
 
 
 @dataclass(frozen=True)
@@ -85,11 +91,13 @@ def fetch_history(
     if limit < 1:
         raise ValueError("a page must hold at least one item")
     spark = stations.sparkSession
+    connections = connections or spark.sparkContext.defaultParallelism
 
     def fetch(pages: DataFrame) -> DataFrame:
-        dealt = pages.distinct().repartition(connections or spark.sparkContext.defaultParallelism)
+        runs = pages.distinct().repartitionByRange(connections * _RUNS_PER_CONNECTION, "location_id", "page")
         with pushing_filters(spark):
-            items = _scan(materialize(dealt, "requests"), source, limit)
+            stored = materialize(runs.sortWithinPartitions("location_id", "page"), "requests")
+            items = _scan(stored, source, limit, connections)
             return materialize(items.where(F.col("measured_at") >= instant(since)), "history")
 
     first = fetch(stations.where("location_id IS NOT NULL").select("location_id", F.lit(1).alias("page")))
@@ -100,9 +108,10 @@ def fetch_history(
     return first.union(fetch(longer.select("location_id", further.alias("page"))))
 
 
-def _scan(pages: DataFrame, source: HistorySource, limit: int) -> DataFrame:
-    """The items on the stored ``pages``, with one task for each of their files."""
-    spark, files, name = pages.sparkSession, pages.inputFiles(), f"history_{uuid4().hex}"
+def _scan(pages: DataFrame, source: HistorySource, limit: int, connections: int) -> DataFrame:
+    """The items on the stored ``pages``, whose files are dealt in turn to one task per connection."""
+    spark, files, name = pages.sparkSession, sorted(pages.inputFiles()), f"history_{uuid4().hex}"
+    shares = [files[first::connections] for first in range(min(connections, len(files)))]
 
     # Options can only be text, so the class itself carries the source.
     class History(DataSource):
@@ -114,7 +123,7 @@ def _scan(pages: DataFrame, source: HistorySource, limit: int) -> DataFrame:
             return from_arrow_schema(_ITEMS)
 
         def reader(self, schema: StructType) -> DataSourceReader:
-            return _PageReader(files, source, limit)
+            return _PageReader(shares, source, limit)
 
     spark.dataSource.register(History)
     return spark.read.format(name).load()
@@ -122,7 +131,7 @@ def _scan(pages: DataFrame, source: HistorySource, limit: int) -> DataFrame:
 
 @dataclass
 class _PageReader(DataSourceReader):
-    files: Sequence[str]
+    shares: Sequence[Sequence[str]]
     source: HistorySource
     limit: int
     since: datetime = datetime.min.replace(tzinfo=UTC)
@@ -140,29 +149,34 @@ class _PageReader(DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[InputPartition]:
-        return list(map(InputPartition, self.files))
+        return list(map(InputPartition, self.shares))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        system, path = folders.open_in_task(partition.value)
-        with pq.ParquetFile(path, filesystem=system) as pages:
-            for batch in pages.iter_batches():
-                for page in batch.to_pylist():
-                    yield self._answer(HistoryRequest(**page, since=self.since, limit=self.limit))
+        for system, path in map(folders.open_in_task, partition.value):
+            with pq.ParquetFile(path, filesystem=system) as pages:
+                for batch in pages.iter_batches():
+                    for page in batch.to_pylist():
+                        yield self._answer(HistoryRequest(**page, since=self.since, limit=self.limit))
 
     def _answer(self, request: HistoryRequest) -> pa.RecordBatch:
         page = self.source(request)
-        times = list(map(_measured_at, page.items))
-        if len(times) > request.limit or any(time and time < request.since for time in times):
+        times, earliest = list(map(_measured_at, page.items)), _micros(request.since)
+        if len(times) > request.limit or any(time is not None and time < earliest for time in times):
             raise ValueError(f"the source ignored the bound or the limit of {request}")
         if len(times) < min(request.limit, page.total - (request.page - 1) * request.limit):
             raise ValueError(f"the source cut {request} short at {len(times)} of {page.total} items; lower the limit")
-        repeated = ([value] * len(times) for value in (request.location_id, request.page, page.total))
-        return pa.record_batch([*repeated, times, list(map(json.dumps, page.items))], _ITEMS)
+        repeated = (np.full(len(times), value) for value in (request.location_id, request.page, page.total))
+        return pa.record_batch([*repeated, times, list(map(_ENCODER.encode, page.items))], _ITEMS)
 
 
-def _measured_at(item: object) -> datetime | None:
+def _measured_at(item: object) -> int | None:
     try:
         time = datetime.fromisoformat(item["datetime"]["utc"])
     except (KeyError, TypeError, ValueError):
         return None
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
+    return _micros(time if time.tzinfo else time.replace(tzinfo=UTC))
+
+
+def _micros(time: datetime) -> int:
+    """Microseconds since the epoch, which Arrow takes several times as fast as a ``datetime``."""
+    return (time - _EPOCH) // _MICROSECOND

@@ -151,6 +151,22 @@ def test_another_feed_can_bring_its_own_contract(spark):
     assert tuples(valid, "stop", "note") == [(7, None), (8, "x")]
 
 
+def test_validation_looks_a_scalar_up_once(spark, capsys):
+    items = spark.range(1).select(F.parse_json(F.col("id").cast("string")).alias("item"))
+    validate_contract(items).explain("formatted")
+    plan = capsys.readouterr().out
+    keys = ["utc", "local", "value", "latitude", "longitude", "sensorsId", "locationsId"]
+    assert {key: plan.count(f'["{key}"]') for key in keys} == dict.fromkeys(keys, 1)
+
+
+def test_a_number_becomes_the_nearest_double_however_it_is_spelled(spark):
+    spelled = ["0.1", "-0.50", "100", "100.000", "1e-7", "5e-324", "1.7976931348623157E308", "0.30000000000000004"]
+    spelled += [str(2**53 + 1), str(-(2**63)), str(2**63), "9" * 38, "9" * 39, "0." + "0" * 36 + "17", "12345678.123456789"]
+    text = ",".join(json.dumps(item(value="?")).replace('"?"', digits) for digits in spelled)
+    valid = validate_contract(unnest_results(frame(spark, "body string", [(f'{{"results":[{text}]}}',)])))
+    assert dict(valid.select("item_index", "value").collect()) == dict(enumerate(map(float, spelled)))
+
+
 def number(value) -> Decimal | None:
     """The contract's idea of a number, in plain Python."""
     if isinstance(value, str):

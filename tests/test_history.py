@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from itertools import pairwise
 from uuid import uuid4
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from sensorlake import cli
 from sensorlake.plans.extract import extract_history
 from sensorlake.sources.bronze import read_bronze, write_bronze
-from sensorlake.sources.history import HistoryPage
+from sensorlake.sources.history import HistoryPage, fetch_history
 from tests.rows import NAN, at, bronze, frame, item, landed, tuples
 
 RUN, SINCE = at("2024-03-07"), at("2024-03-05")
@@ -53,6 +54,21 @@ def test_every_page_is_asked_for_once_with_the_bound_and_the_limit(spark, tmp_pa
     assert len({task for station, page, *_, task in requests if station == 1 and page > 1}) > 1
 
 
+def test_each_connection_asks_for_a_few_runs_of_neighbours_in_order(spark, tmp_path):
+    def source(request):
+        with (tmp_path / f"{TaskContext.get().taskAttemptId()}.log").open("a") as log:
+            print(request.location_id, file=log)
+        return HistoryPage([reading(request.location_id, 0)], 1)
+
+    fetched = fetch_history(stations(spark, *(n * 7 % 300 for n in range(300))), source, SINCE, 5, connections=3)
+    assert tuples(fetched, "location_id") == [(station,) for station in range(300)]
+    connections = [list(map(int, log.read_text().split())) for log in tmp_path.glob("*.log")]
+    assert len(connections) == 3 and sum(map(len, connections)) == 300
+    for asked in connections:
+        jumps = [later - earlier for earlier, later in pairwise(asked) if later != earlier + 1]
+        assert asked == sorted(asked) and 0 < len(jumps) < 5 and 75 < len(asked) < 125
+
+
 @pytest.mark.parametrize(
     "second_page, complaint",
     [(None, "unreachable"), ([reading(1, -1)], "ignored"), ([reading(1, 1)] * 2, "ignored"), ([], "short at 0")],
